@@ -1,0 +1,118 @@
+"""Exact quantiles without sorting the data or gathering a group's values in one place.
+
+Spark's ``percentile`` keeps every distinct value of a group in one task's memory. Here a first pass
+counts the values in narrow logarithmic bands, which tells in which band each wanted rank lies.
+Further passes look only into those bands, splitting them until they are small enough to list.
+Two passes are usual, and only counts are ever shuffled.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tradeassay.functions.columns import all_filled
+from tradeassay.operators.skew import attach
+from tradeassay.operators.staging import Staged, stage
+from tradeassay.session import rows_per_task
+
+# Bands are about 0.1% wide; all finite doubles together fall into 1.5 million of them.
+_BANDS_PER_LOG_UNIT = 1024
+_CELLS_PER_SPLIT = 4096
+# The rank of an estimated quantile is off by at most one part in this many.
+_ESTIMATE_ACCURACY = 10_000
+
+
+def exact_quantiles(
+    rows: DataFrame, column: str, fractions: Mapping[str, float], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, ``value_count`` and one linearly interpolated quantile per named fraction.
+
+    Rows with a null value or group are ignored. Without ``by`` there is always exactly one row.
+    """
+    value = F.col("value")
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+    values = (
+        rows.where(all_filled([*by, column]))
+        .select(*by, F.col(column).cast("double").alias("value"))
+        .withColumn("band", band)
+    )
+    crowded = (F.col("size") > rows_per_task(rows.sparkSession)) & (F.col("low") < F.col("high"))
+
+    searches = _start_searches(values, list(fractions.values()), by)
+    while True:
+        staged = stage(searches.withColumn("crowded", crowded), crowded=F.count_if("crowded"))
+        searches = _narrow_searches(values, staged, by)
+        if not staged.figures["crowded"]:
+            break
+    return searches.groupBy(*by).agg(
+        F.zeroifnull(F.max("value_count")).alias("value_count"),
+        *(_interpolated(fraction).alias(name) for name, fraction in fractions.items()),
+    )
+
+
+def estimated_quantiles(
+    rows: DataFrame, column: str, fractions: Mapping[str, float], by: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``exact_quantiles`` in a single pass, with each rank off by at most 0.01%."""
+    estimates = F.percentile_approx(column, list(fractions.values()), _ESTIMATE_ACCURACY)
+    return (
+        rows.where(all_filled([*by, column]))
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("value_count"),
+            *(estimates[place].alias(name) for place, name in enumerate(fractions)),
+        )
+    )
+
+
+def _start_searches(values: DataFrame, fractions: Sequence[float], by: Sequence[str]) -> DataFrame:
+    """One search per wanted ``rank``: it is ``offset`` places into ``size`` values in low..high."""
+    ranks = [bound(_position(fraction)) for fraction in fractions for bound in (F.floor, F.ceil)]
+    bands = (
+        _histogram(values, by, "band")
+        .withColumn("value_count", F.sum("size").over(Window.partitionBy(*by)))
+        .withColumn("rank", F.explode(F.array_distinct(F.array(*ranks))))
+        .withColumn("offset", F.col("rank"))
+    )
+    return _cell_at_offset(bands)
+
+
+def _narrow_searches(values: DataFrame, searches: Staged, by: Sequence[str]) -> DataFrame:
+    """Split each search's range evenly if it is crowded, else into its distinct values."""
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    even_cell = F.floor((value - low) / (high - low) * _CELLS_PER_SPLIT)
+    candidates = (
+        attach(values, searches, [*by, "band"], spread_by=["value"], how="inner")
+        .where(value.between(low, high))
+        .withColumn("cell", F.when(F.col("crowded"), even_cell).otherwise(value))
+    )
+    cells = _histogram(candidates, [*by, "value_count", "rank", "band", "offset"], "cell")
+    return _cell_at_offset(cells).drop("cell")
+
+
+def _histogram(values: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
+    """Per cell its size and extremes, and how many values lie in the cells ``before`` it."""
+    so_far = Window.partitionBy(*keys).orderBy(cell).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        values.groupBy(*keys, cell)
+        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumn("before", F.sum("size").over(so_far) - F.col("size"))
+    )
+
+
+def _cell_at_offset(cells: DataFrame) -> DataFrame:
+    offset = F.col("offset")
+    inside = cells.withColumn("offset", offset - F.col("before")).drop("before")
+    return inside.where((offset >= 0) & (offset < F.col("size")))
+
+
+def _position(fraction: float) -> Column:
+    return (F.col("value_count") - 1) * float(fraction)
+
+
+def _interpolated(fraction: float) -> Column:
+    position = _position(fraction)
+    lower = F.max(F.when(F.col("rank") == F.floor(position), F.col("low")))
+    upper = F.max(F.when(F.col("rank") == F.ceil(position), F.col("low")))
+    return lower + (upper - lower) * F.max(position - F.floor(position))

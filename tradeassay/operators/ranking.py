@@ -1,0 +1,29 @@
+"""The newest or best rows of each group, chosen without sending a whole group to one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the last by ``order``, taken whole.
+
+    This is an aggregate, so each task passes on one candidate per key however many versions or
+    copies it has read.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    newest = F.max_by(F.struct(*others), F.struct(*order)).alias("_newest")
+    return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(rows.columns)
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
+    """The first ``count`` rows of each group by ``order``, numbered from 1 in the column ``rank``.
+
+    Spark applies a limit on the row number before the shuffle too, so a group arrives with at most
+    ``count`` rows from each task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= count)

@@ -1,0 +1,76 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Joining
+rows to their own per-key aggregate, which most detectors do, is not such a join.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tradeassay.functions.columns import total
+from tradeassay.operators.staging import Staged, stage
+from tradeassay.session import broadcast_bytes, rows_per_task
+
+# The list of hot keys is broadcast, so it is held to this many 16-byte entries. A key that misses
+# the list has at most 1/20,000 of all rows and is processed whole, like any ordinary key.
+_MAX_HOT_KEYS = 20_000
+# Cutting rows into more pieces than this adds no parallelism on any cluster.
+MAX_SLICES = 100_000
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Staged:
+    """The keys with too many rows for one task, as ``_key_hash`` and the ``_slices`` each needs.
+
+    The figure ``slices`` is their sum. A null key counts like any other.
+    """
+    limit = rows_per_task(rows.sparkSession)
+    slices = F.least(F.ceil(F.col("count") / limit), F.lit(MAX_SLICES))
+    largest = (
+        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .count()
+        .where(F.col("count") > limit)
+        .orderBy(F.desc("count"), "_key_hash")
+        .limit(_MAX_HOT_KEYS)
+        .select("_key_hash", slices.alias("_slices"))
+    )
+    return stage(largest, slices=total("_slices"))
+
+
+def with_slices(rows: DataFrame, keys: Sequence[str], hot: Staged) -> DataFrame:
+    """Add ``_slices``: the number of tasks that the row's key needs, 1 for an ordinary key."""
+    return (
+        rows.withColumn("_key_hash", F.xxhash64(*keys))
+        .join(F.broadcast(hot.frame), "_key_hash", "left")
+        .withColumn("_slices", F.coalesce("_slices", F.lit(1)))
+        .drop("_key_hash")
+    )
+
+
+def attach(
+    rows: DataFrame,
+    lookup: DataFrame | Staged,
+    keys: Sequence[str],
+    *,
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Join per-key facts to rows (``how`` is left or inner), whatever the size of either side.
+
+    The lookup is measured first and broadcast if it is small enough, so the rows do not move.
+    Otherwise the rows of each hot key are dealt to several tasks by the hash of ``spread_by``, and
+    only that key's facts are copied to each of them. The keys must have equal types on both sides.
+    """
+    facts = lookup if isinstance(lookup, Staged) else stage(lookup)
+    if facts.size <= broadcast_bytes(rows.sparkSession):
+        return rows.join(F.broadcast(facts.frame), list(keys), how)
+
+    hot = hot_keys(rows, keys)
+    slices = F.col("_slices")
+    dealt = with_slices(rows, keys, hot).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), slices))
+    copied = with_slices(facts.frame, keys, hot).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
+    )
+    joined = dealt.drop("_slices").join(copied.drop("_slices").hint("merge"), [*keys, "_salt"], how)
+    return joined.drop("_salt")

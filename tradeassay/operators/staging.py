@@ -1,0 +1,59 @@
+"""Intermediate results that are computed once, kept on shared storage and measured on the way."""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+from tradeassay.session import shared_folder
+
+# Bytes that a row takes in a broadcast hash table beyond its fields, and that each field takes
+# beyond its variable-length content.
+_ROW_OVERHEAD, _FIELD_OVERHEAD = 64, 12
+
+
+@dataclass(frozen=True)
+class Staged:
+    """A checkpointed frame with its row count, its size in memory and any figures asked for."""
+
+    frame: DataFrame
+    rows: int
+    size: int
+    figures: Mapping[str, Any]
+
+    def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Staged":
+        """Fewer rows or columns of the frame; the measurements remain as upper bounds."""
+        return replace(self, frame=narrow(self.frame))
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute the frame now and keep it where it outlives any executor."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def stage(frame: DataFrame, **figures: Column) -> Staged:
+    """Checkpoint the frame, taking its size and the given aggregates in the same pass."""
+    observation = Observation()
+    observed = frame.observe(
+        observation,
+        F.expr("count(*) AS _rows"),
+        F.expr(f"coalesce(sum({_row_bytes(frame.schema)}), 0) AS _size"),
+        *(figure.alias(name) for name, figure in figures.items()),
+    )
+    kept = checkpointed(observed)
+    measured = dict(observation.get)
+    return Staged(kept, measured.pop("_rows"), measured.pop("_size"), measured)
+
+
+def _row_bytes(schema: StructType) -> str:
+    parts = [f"{_ROW_OVERHEAD + _FIELD_OVERHEAD * len(schema)}L"]
+    for field in schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            parts.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            parts.append(f"coalesce(8L * octet_length(to_json(`{field.name}`)), 0)")
+    return " + ".join(parts)

@@ -1,0 +1,127 @@
+"""Order-dependent calculations per key that hold up when one key has a third of all rows.
+
+A window sends all rows of a key to one task. That is the cheapest plan for ordinary keys, so they
+get it. The rows of hot keys are cut into consecutive ranges instead; each range runs the same
+window and receives one carried value from the ranges before it. ``per_timeline`` runs one
+calculation both ways and unites the results.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tradeassay.operators.skew import MAX_SLICES, hot_keys, with_slices
+from tradeassay.operators.staging import checkpointed
+
+
+class Timeline:
+    """Ordered operations on keys whose rows fit one task. The order must have no ties."""
+
+    def previous(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Add ``previous``: the order columns of the key's preceding row, null for its first."""
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumn("previous", F.lag(F.struct(*order)).over(window))
+
+    def running_sums(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        values: Mapping[str, Column],
+    ) -> DataFrame:
+        """Add the sum of each non-null value over the key's rows up to and including this one."""
+        window = Window.partitionBy(*keys).orderBy(*order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
+
+    def trailing_sums(
+        self,
+        rows: DataFrame,
+        key: str,
+        order: tuple[str, str],
+        span: Column,
+        values: Mapping[str, Column],
+        *,
+        include_start: bool,
+    ) -> DataFrame:
+        """Like ``running_sums`` over ``order`` = (time, id), but only ``span`` back in time.
+
+        Every row enters the sum at its own time and leaves it one span later. The cost is one sort
+        however many rows a span holds, whereas a sliding frame is summed anew for every row.
+        """
+        time, row_id = order
+        entering = F.col("_entering")
+        events = rows.withColumn("_entering", F.explode(F.array(F.lit(True), F.lit(False))))
+        events = events.withColumn("_at", F.when(entering, F.col(time)).otherwise(F.col(time) + span))
+        signed = {name: F.when(entering, value).otherwise(-value) for name, value in values.items()}
+        turn = entering.desc() if include_start else entering.asc()
+        summed = self.running_sums(events, [key], ["_at", turn, row_id], signed)
+        return summed.where(entering).drop("_entering", "_at")
+
+
+class SplitTimeline(Timeline):
+    """The same operations with the rows cut into consecutive ranges of similar size.
+
+    Only the first key of a range can continue from the range before, so there are fewer carried
+    values than ranges, and those are at most ``MAX_SLICES``. That bounds the broadcasts below.
+    """
+
+    def __init__(self, ranges: int):
+        self.ranges = min(ranges, MAX_SLICES)
+
+    def previous(self, rows, keys, order):
+        rows = self._cut(rows, keys, order)
+        earlier_ranges = Window.partitionBy(*keys).orderBy("_range")
+        carried = (
+            rows.groupBy(*keys, "_range")
+            .agg(F.max(F.struct(*order)).alias("_carried"))
+            .withColumn("_carried", F.lag("_carried").over(earlier_ranges))
+        )
+        within = super().previous(rows, [*keys, "_range"], order)
+        return self._continue(within, keys, carried, previous=F.coalesce("previous", "_carried"))
+
+    def running_sums(self, rows, keys, order, values):
+        rows = self._cut(rows, keys, order)
+        in_order = Window.partitionBy(*keys).orderBy("_range")
+        earlier_ranges = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        earlier_sums = F.struct(*(F.sum(name).over(earlier_ranges).alias(name) for name in values))
+        carried = (
+            rows.groupBy(*keys, "_range")
+            .agg(*(F.sum(value).alias(name) for name, value in values.items()))
+            .withColumn("_carried", F.when(F.row_number().over(in_order) > 1, earlier_sums))
+            .drop(*values)
+        )
+        within = super().running_sums(rows, [*keys, "_range"], order, values)
+        sums = {name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in values}
+        return self._continue(within, keys, carried, **sums)
+
+    def _cut(self, rows: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
+        """Number the ranges. Their bounds are sampled, so the numbers are fixed by a checkpoint."""
+        ranged = rows.repartitionByRange(self.ranges, *keys, *order)
+        return checkpointed(ranged.withColumn("_range", F.spark_partition_id()))
+
+    @staticmethod
+    def _continue(
+        rows: DataFrame, keys: Sequence[str], carried: DataFrame, **columns: Column
+    ) -> DataFrame:
+        carried = F.broadcast(carried.where(F.col("_carried").isNotNull()))
+        joined = rows.join(carried, [*keys, "_range"], "left")
+        return joined.withColumns(columns).drop("_range", "_carried")
+
+
+def per_timeline(
+    rows: DataFrame, key: str, calculate: Callable[[DataFrame, Timeline], DataFrame]
+) -> DataFrame:
+    """Apply ``calculate(rows, timeline)`` to every key's rows.
+
+    Ordinary keys are shuffled once; whatever ``calculate`` groups or orders by the key reuses that.
+    """
+    hot = hot_keys(rows, [key])
+    if not hot.rows:
+        return calculate(rows.repartition(key), Timeline())
+    marked = with_slices(rows, [key], hot)
+    ordinary = marked.where(F.col("_slices") == 1).drop("_slices").repartition(key)
+    crowded = marked.where(F.col("_slices") > 1).drop("_slices")
+    split = SplitTimeline(hot.figures["slices"])
+    return calculate(ordinary, Timeline()).unionByName(calculate(crowded, split))

@@ -1,0 +1,118 @@
+"""Per-vendor totals that follow deliveries of new deals and corrections without being rebuilt."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tradeassay.functions.columns import EXACT_AMOUNT, holds
+from tradeassay.operators.feed import LINE_ORDER
+from tradeassay.operators.ranking import latest
+from tradeassay.operators.staging import stage
+from tradeassay.sources.versioned import VersionedTable
+
+_JOURNAL = (
+    "transaction_id string, received_at timestamp_ntz, line_id bigint, vendor_id string, "
+    "txn_date date, total_value_usd double, volume_mt double, sign int"
+)
+_TOTALS = (
+    f"vendor_id string, txn_count bigint, total_value_usd {EXACT_AMOUNT}, "
+    f"total_volume_mt {EXACT_AMOUNT}, first_date date, last_date date"
+)
+_BOOKED = (*LINE_ORDER, "vendor_id", "txn_date", "total_value_usd", "volume_mt")
+_SUMS = {"total_value_usd": "total_value_usd", "total_volume_mt": "volume_mt"}
+
+
+class VendorTotals:
+    """Count, value, volume and date span per vendor, kept by double entry.
+
+    A journal gets one entry for each version of a deal and one reversal for the version it
+    replaces. The totals then take in only the journal's new entries. Sums are decimal, so a
+    reversal cancels exactly. Lines that are not newer than the booked version change nothing, so
+    deliveries may be repeated or come in any order.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.journal = VersionedTable(spark, f"{path}/journal", _JOURNAL)
+        self.totals = VersionedTable(spark, f"{path}/totals", _TOTALS, key=["vendor_id"])
+
+    def open(self, ledger: DataFrame) -> None:
+        """Book the starting ledger, unless the books are already open."""
+        no_line = {name: F.lit(None).cast(self.journal.schema[name].dataType) for name in LINE_ORDER}
+        self.journal.replace(ledger.withColumns({**no_line, "sign": F.lit(1)}), version=0)
+        self.totals.replace(_summed(_movements(self.journal.read(version=0))), version=0)
+
+    def apply(self, lines: DataFrame) -> None:
+        """Book valid feed lines and bring the stored totals up to date."""
+        self.journal.add(self._entries_for(lines))
+        self._catch_up()
+
+    def read(self) -> DataFrame:
+        """The stored totals of the vendors that have deals."""
+        rows = self.totals.read().where(F.col("txn_count") > 0)
+        return rows.withColumns({name: F.col(name).cast("double") for name in _SUMS})
+
+    def _entries_for(self, lines: DataFrame) -> DataFrame:
+        booked = self.journal.read().where(F.col("sign") > 0)
+        booked = booked.join(lines.select("transaction_id"), "transaction_id", "left_semi")
+        old, new = (
+            latest(side.select("transaction_id", *_BOOKED), ["transaction_id"], LINE_ORDER).select(
+                "transaction_id",
+                F.struct(*LINE_ORDER).alias(f"{name}_line"),
+                F.struct(*_BOOKED, F.lit(sign).alias("sign")).alias(name),
+            )
+            for name, side, sign in (("old", booked, -1), ("new", lines, 1))
+        )
+        return (
+            new.join(old, "transaction_id", "left")
+            .where(F.col("old").isNull() | (F.col("new_line") > F.col("old_line")))
+            .select("transaction_id", F.inline(F.array("old", "new")))
+            .where(F.col("sign").isNotNull())
+        )
+
+    def _catch_up(self) -> None:
+        """Take in all journal entries that the totals lack, those of an interrupted run too."""
+        moved = _movements(self.journal.read_changes(after=self.totals.version))
+        before = self.totals.read().join(moved.select("vendor_id"), "vendor_id", "left_semi")
+        summed = _summed(moved.unionByName(before, allowMissingColumns=True))
+        after = stage(summed, doubtful=F.count_if("dates_in_doubt"))
+        rows = self._with_dates_checked(after.frame) if after.figures["doubtful"] else after.frame
+        self.totals.add(rows, version=self.journal.version)
+
+    def _with_dates_checked(self, totals: DataFrame) -> DataFrame:
+        """An extreme cannot be subtracted: look dates up for vendors that lost a first or last."""
+        doubtful = totals.where("dates_in_doubt").drop("first_date", "last_date")
+        dates = (
+            self.journal.read()
+            .join(doubtful.select("vendor_id"), "vendor_id", "left_semi")
+            .groupBy("vendor_id", "txn_date")
+            .agg(F.sum("sign").alias("deals"))
+            .where(F.col("deals") > 0)
+            .groupBy("vendor_id")
+            .agg(F.min("txn_date").alias("first_date"), F.max("txn_date").alias("last_date"))
+        )
+        checked = doubtful.join(dates, "vendor_id", "left")
+        return totals.where(~F.col("dates_in_doubt")).unionByName(checked)
+
+
+def _movements(entries: DataFrame) -> DataFrame:
+    """Each journal entry as its effect on a vendor's totals."""
+    adds = F.col("sign") > 0
+    amounts = {name: F.zeroifnull(source).cast(EXACT_AMOUNT) for name, source in _SUMS.items()}
+    return entries.where(F.col("vendor_id").isNotNull()).select(
+        "vendor_id",
+        F.col("sign").cast("bigint").alias("txn_count"),
+        *(F.when(adds, amount).otherwise(-amount).alias(name) for name, amount in amounts.items()),
+        F.when(adds, F.col("txn_date")).alias("first_date"),
+        F.when(adds, F.col("txn_date")).alias("last_date"),
+        F.when(~adds, F.col("txn_date")).alias("reversed_date"),
+    )
+
+
+def _summed(movements: DataFrame) -> DataFrame:
+    first, last = F.min("first_date"), F.max("last_date")
+    lost_extreme = (F.min("reversed_date") <= first) | (F.max("reversed_date") >= last)
+    return movements.groupBy("vendor_id").agg(
+        *(F.sum(name).alias(name) for name in ("txn_count", *_SUMS)),
+        first.alias("first_date"),
+        last.alias("last_date"),
+        holds(lost_extreme).alias("dates_in_doubt"),
+    )

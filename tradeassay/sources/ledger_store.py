@@ -1,0 +1,65 @@
+"""The ledger laid out for selective reads by date, commodity, country and vendor.
+
+Folders separate the quarters. Within one, rows are sorted by commodity, country and vendor, so the
+minimum and maximum that Parquet keeps per row group and page rule most of them out. A Bloom filter
+skips the remaining row groups that do not hold a wanted vendor.
+"""
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tradeassay.sources import storage
+from tradeassay.sources.schemas import TABLES, ddl
+
+# The id comes last so that the range partitioner can cut a hot vendor's rows between tasks.
+_SORT_ORDER = ("txn_quarter", "commodity", "vendor_country", "vendor_id", "transaction_id")
+
+
+class LedgerStore:
+    """A stored ledger and its four lookups."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = ddl({**TABLES["ledger"], "txn_quarter": "int"})
+        self._rows = spark.read.schema(schema).parquet(storage.require(spark, path))
+
+    @classmethod
+    def write(cls, ledger: DataFrame, path: str) -> "LedgerStore":
+        """Store the whole ledger in place of any earlier one."""
+        (
+            ledger.withColumn("txn_quarter", _quarter(F.col("txn_date")))
+            .repartitionByRange(*_SORT_ORDER)
+            .sortWithinPartitions(*_SORT_ORDER)
+            .write.mode("overwrite")
+            .partitionBy("txn_quarter")
+            .option("partitionOverwriteMode", "static")
+            .option("parquet.bloom.filter.enabled#vendor_id", "true")
+            .option("parquet.bloom.filter.adaptive.enabled", "true")
+            .parquet(path)
+        )
+        return cls(ledger.sparkSession, path)
+
+    def by_vendor(self, vendor_id: str) -> DataFrame:
+        """The deals of one vendor."""
+        return self._matching(F.col("vendor_id") == vendor_id)
+
+    def by_country(self, country: str) -> DataFrame:
+        """The deals with vendors in one country."""
+        return self._matching(F.col("vendor_country") == country)
+
+    def by_commodity(self, commodity: str) -> DataFrame:
+        """The deals in one commodity."""
+        return self._matching(F.col("commodity") == commodity)
+
+    def by_dates(self, first: dt.date, last: dt.date) -> DataFrame:
+        """The deals from the first date to the last, both included."""
+        folders = F.col("txn_quarter").between(_quarter(F.lit(first)), _quarter(F.lit(last)))
+        return self._matching(folders & F.col("txn_date").between(first, last))
+
+    def _matching(self, condition: Column) -> DataFrame:
+        return self._rows.where(condition).drop("txn_quarter")
+
+
+def _quarter(day: Column) -> Column:
+    return F.year(day) * 10 + F.quarter(day)

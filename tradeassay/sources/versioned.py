@@ -1,0 +1,121 @@
+"""A Parquet table that is changed by adding folders, so that a failed write cannot damage it.
+
+Each write goes to a new folder, and counts only once an empty marker names that folder. A write
+costs as much as its own rows, and repeating a version is a no-op, which is what a restarted batch
+job or a replayed micro-batch needs. There must be one writer at a time. Nothing is ever deleted.
+"""
+
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from tradeassay.operators.ranking import latest
+from tradeassay.sources import storage
+
+# Within one version a snapshot sorts after the changes that it sums up.
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_VERSION = "_version"
+
+
+class _Commit(NamedTuple):
+    version: int
+    kind: str
+    folder: str
+
+
+class VersionedTable:
+    """A stored table. With a key, later rows replace earlier ones; without, rows accumulate."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        compact_after: int = 32,
+    ):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.key = list(key)
+        self.compact_after = compact_after
+
+    @property
+    def version(self) -> int:
+        """The newest committed version; -1 for a table that was never written."""
+        return max((commit.version for commit in self._commits()), default=-1)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table's rows, now or as of an earlier version."""
+        commits = self._live_commits(version)
+        snapshot = [commit for commit in commits if commit.kind == _SNAPSHOT]
+        changes = [commit for commit in commits if commit.kind == _CHANGES]
+        if not self.key or len(commits) < 2:
+            return self._load(commits).drop(_VERSION)
+        changed = self._load(changes)
+        rows = latest(changed, self.key, [_VERSION]) if len(changes) > 1 else changed
+        if snapshot:
+            untouched = self._load(snapshot).join(changed.select(self.key), self.key, "left_anti")
+            rows = untouched.unionByName(rows)
+        return rows.select(self.schema.names)
+
+    def read_changes(self, after: int) -> DataFrame:
+        """The rows that ``add`` has written in versions later than the given one."""
+        added = [c for c in self._commits() if c.kind == _CHANGES and c.version > after]
+        return self._load(added).drop(_VERSION)
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make these rows the whole table, unless that version is already committed."""
+        self._commit_once(rows, version, _SNAPSHOT)
+
+    def add(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add rows, at most one per non-null key, unless that version is already committed."""
+        self._commit_once(rows, version, _CHANGES)
+        if self.key and len(self._live_commits()) > self.compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the changes so far into one snapshot, so that reads have less to merge."""
+        if len(self._live_commits()) > 1:
+            self._commit(self.read(), self.version, _SNAPSHOT)
+
+    def _commit_once(self, rows: DataFrame, version: int | None, kind: str) -> None:
+        current = self.version
+        if version is None or version > current:
+            self._commit(rows, current + 1 if version is None else version, kind)
+
+    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+        folder = f"{version:012d}.{kind}.{uuid.uuid4().hex}"
+        stamped = rows.select(*self.schema.names, F.lit(version).cast("bigint").alias(_VERSION))
+        stamped.write.parquet(f"{self.path}/data/{folder}")
+        storage.write_text(self.spark, f"{self.path}/commits/{folder}")
+
+    def _commits(self) -> list[_Commit]:
+        commits = []
+        for folder in storage.list_names(self.spark, f"{self.path}/commits"):
+            version, kind, _ = folder.split(".")
+            commits.append(_Commit(int(version), kind, folder))
+        return commits
+
+    def _live_commits(self, version: int | None = None) -> list[_Commit]:
+        """The newest snapshot up to the version, and the changes after it."""
+        live: list[_Commit] = []
+        for commit in self._commits():
+            if version is not None and commit.version > version:
+                break
+            if commit.kind == _SNAPSHOT:
+                live.clear()
+            live.append(commit)
+        return live
+
+    def _load(self, commits: Sequence[_Commit]) -> DataFrame:
+        stored = StructType([*self.schema.fields, StructField(_VERSION, LongType())])
+        folders = [f"{self.path}/data/{commit.folder}" for commit in commits]
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored]
+            return self.spark.range(0).select(nulls)
+        return self.spark.read.schema(stored).parquet(*folders)
