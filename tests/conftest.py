@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import spark_settings
+from tests.odd_tables import odd_tables
+from tests.support import spark_settings, write_tables
 from tradeassay.session import BROADCAST_BYTES, ROWS_PER_TASK
 
 
@@ -41,6 +42,24 @@ def sample_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    """A folder of small tables full of awkward rows."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    """A folder of tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["small_data", "odd_data"])
+def any_data(request):
+    """The smallest sample tables, and then the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Limits so low that nothing is broadcast and a few dozen rows make a key hot."""

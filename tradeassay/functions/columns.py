@@ -53,8 +53,11 @@ def clip(score: Column) -> Column:
 
 
 def round_half_even(value: Column, digits: int) -> Column:
-    """Round in double arithmetic, which is far cheaper per row than ``bround``'s decimals."""
-    return F.rint(value * 10.0**digits) / 10.0**digits
+    """Round a score in double arithmetic, which is far cheaper per row than ``bround``.
+
+    Rounding to 10 decimals first keeps a half a half, in whatever order its terms were added.
+    """
+    return F.rint(F.rint(value * 1e10) / 10.0 ** (10 - digits)) / 10.0**digits
 
 
 def to_cents(amount: Column) -> Column:

@@ -56,7 +56,8 @@ def _scaled_erfc_coefficients() -> list[float]:
 
 
 def _polynomial(x: Column, coefficients: Sequence[float]) -> Column:
-    value = F.lit(coefficients[-1])
+    """Horner's scheme. A null counts as 0, which spares the generated code a null check per term."""
+    x, value = F.coalesce(x, F.lit(0.0)), F.lit(coefficients[-1])
     for coefficient in reversed(coefficients[:-1]):
         value = value * x + coefficient
     return value

@@ -5,13 +5,14 @@ results, the two that judge against a commodity share one table of models, and e
 to the ledger once.
 """
 
+from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.config import SUSPICION_THRESHOLD, SUSPICIOUS, Detectors, Screening, Weights
-from tradeassay.functions.columns import add_all, flag, round_half_even
+from tradeassay.functions.columns import add_all, computed_once, flag, round_half_even
 from tradeassay.functions.rules import country_in, jurisdiction_risk, suspicion_label
 from tradeassay.operators import benford, outliers, pricing, vendor_activity
 from tradeassay.operators.skew import attach
@@ -109,15 +110,14 @@ def detector_signals() -> dict[str, Column]:
     }
 
 
-def index_terms(weights: Weights) -> dict[str, Column]:
+def index_terms(weights: Weights, signals: Mapping[str, Column]) -> dict[str, Column]:
     """The points that each detector adds to the index. One with no weight takes no part."""
-    signals = detector_signals()
     return {name: 100 * share * signals[name] for name, share in asdict(weights).items() if share}
 
 
-def suspicion_index(weights: Weights) -> Column:
+def suspicion_index(weights: Weights, signals: Mapping[str, Column]) -> Column:
     """The sum of the ``index_terms`` to 2 decimals; null if any of them is."""
-    return round_half_even(add_all(index_terms(weights).values()), 2)
+    return round_half_even(add_all(index_terms(weights, signals).values()), 2)
 
 
 def is_suspicious() -> Column:
@@ -134,6 +134,6 @@ def score(
     """Add ``DETECTOR_COLUMNS``, ``suspicion_index`` and ``suspicious_label`` to every deal."""
     return (
         run_detectors(ledger, detectors)
-        .withColumn("suspicion_index", suspicion_index(weights))
+        .withColumn("suspicion_index", computed_once(suspicion_index(weights, detector_signals())))
         .withColumn("suspicious_label", suspicion_label(F.col("suspicion_index") >= threshold))
     )

@@ -3,13 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.config import Weights
 from tradeassay.functions.columns import add_all, as_rows, flag, month_of, rate, total
 from tradeassay.operators.ranking import top_per_group
-from tradeassay.operators.scoring import index_terms, is_suspicious, suspicion_index
+from tradeassay.operators.scoring import (
+    detector_signals,
+    index_terms,
+    is_suspicious,
+    suspicion_index,
+)
 from tradeassay.operators.star import HIGH_RISK
 from tradeassay.sources.schemas import GROUND_TRUTH
 
@@ -54,44 +59,40 @@ def tuning_grid(
 ) -> DataFrame:
     """Alerts, precision and recall per threshold, with all detectors and with each left out.
 
-    One pass counts the deals by their label and by how many thresholds each weighting reaches.
-    The grid is read off those counts.
+    The thresholds are whole numbers, so one pass can count the deals per weighting, label and
+    whole points of the index. The grid is read off those counts.
     """
-    thresholds = sorted(set(thresholds))
     weightings = {"none": weights} | {name: _without(weights, name) for name in asdict(weights)}
-    reached = {
-        name: F.expr(" + ".join(f"if(`{name}` >= {float(limit)}D, 1, 0)" for limit in thresholds))
-        for name in weightings
-    }
+    signals = detector_signals()
+    projected = {name: F.col(name) for name in signals}
+    indices = F.array(*(suspicion_index(each, projected) for each in weightings.values()))
     counts = (
-        detected.select(
-            GROUND_TRUTH, *(suspicion_index(each).alias(name) for name, each in weightings.items())
-        )
-        .withColumns(reached)
-        .groupBy(GROUND_TRUTH, *weightings)
+        detected.select(GROUND_TRUTH, as_rows([signals]))
+        .select(GROUND_TRUTH, F.posexplode(indices).alias("weighting", "index"))
+        .groupBy("weighting", GROUND_TRUTH, F.floor("index").alias("points"))
         .count()
     )
-    # A row that counts nothing keeps the grid complete for an empty ledger.
-    no_deals = detected.sparkSession.range(1, numPartitions=1).toDF("count")
-    cells = (
-        counts.unionByName(no_deals, allowMissingColumns=True)
-        .select("*", as_rows({"dropped": name, "reached": F.col(name)} for name in weightings))
-        .select("*", F.posexplode(F.lit(thresholds)).alias("step", "threshold"))
+    # Rows that count nothing keep the grid complete for an empty ledger.
+    no_deals = detected.sparkSession.range(len(weightings), numPartitions=1).toDF("weighting")
+    cells = counts.unionByName(no_deals, allowMissingColumns=True).select(
+        "*",
+        F.get(F.lit(list(weightings)), F.col("weighting").cast("int")).alias("dropped"),
+        F.explode(F.lit(sorted(set(thresholds)))).alias("threshold"),
     )
 
-    def deals_where(condition):
+    def deals_where(condition: Column) -> Column:
         return total(F.when(condition, F.col("count")))
 
-    flagged, truth = F.col("reached") > F.col("step"), F.col(GROUND_TRUTH)
+    flagged, truth = F.col("points") >= F.col("threshold"), F.col(GROUND_TRUTH)
     tp, fp = deals_where(flagged & (truth == 1)), deals_where(flagged & (truth == 0))
-    fn = deals_where(~flagged & (truth == 1))
+    frauds = deals_where(truth == 1)
     return cells.groupBy("dropped", "threshold").agg(
         deals_where(flagged).alias("flagged"),
         tp.alias("tp"),
         fp.alias("fp"),
-        fn.alias("fn"),
+        (frauds - tp).alias("fn"),
         rate(tp, tp + fp).alias("precision"),
-        rate(tp, tp + fn).alias("recall"),
+        rate(tp, frauds).alias("recall"),
     )
 
 
@@ -105,7 +106,7 @@ def monthly_queue(scored: DataFrame, weights: Weights = Weights(), length: int =
         length,
         "queue_rank",
     )
-    terms = index_terms(weights)
+    terms = index_terms(weights, detector_signals())
     points = F.array(*(F.bround(term, 6) for term in terms.values()))
     largest = F.array_position(points, F.array_max(points)).cast("int")
     return queue.select(

@@ -7,9 +7,9 @@ WITH joined AS (
         coalesce(smurf_cv_score, 0) AS smurf_cv_score,
         coalesce(smurf_burst_score, 0) AS smurf_burst_score,
         coalesce(smurf_threshold_score, 0) AS smurf_threshold_score,
-        round_even(coalesce(smurf_combined, 0) * 1e4, 0) / 1e4 AS smurf_combined,
+        round_even(round(coalesce(smurf_combined, 0) * 1e4, 6), 0) / 1e4 AS smurf_combined,
         coalesce(smurf_anomaly, 0) AS smurf_anomaly,
-        round_even(coalesce(velocity_score, 0) * 1e4, 0) / 1e4 AS velocity_score,
+        round_even(round(coalesce(velocity_score, 0) * 1e4, 6), 0) / 1e4 AS velocity_score,
         coalesce(velocity_anomaly, 0) AS velocity_anomaly,
         mahalanobis_dist, mahalanobis_pvalue, statistical_outlier
     FROM ledger

@@ -6,7 +6,7 @@ WITH weightings (dropped, place, weight) AS (
     SELECT dropped, is_fraud_ground_truth AS truth,
         [terms[k] FOR k IN range(1, 7) IF k <> place] AS kept,
         if(list_count(kept) = len(kept),
-            round_even(list_sum(kept) * 1e4 / (100 - weight), 0) / 100, NULL) AS score,
+            round_even(round(list_sum(kept) * 1e4 / (100 - weight), 8), 0) / 100, NULL) AS score,
         unnest(range(20, 61, 5))::INT AS threshold
     FROM weightings LEFT JOIN detector_results ON true
 )

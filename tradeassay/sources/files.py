@@ -12,7 +12,7 @@ from tradeassay.sources.schemas import TABLES, ddl
 _CSV_ROWS_PER_FILE = 1_000_000
 # Spark reads both a bare and a quoted empty field as null unless null has a spelling of its own.
 # This one is a Unicode non-character, which interchanged text does not contain.
-_CSV_NULL = "￿"
+_CSV_NULL = "\uffff"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,11 +45,12 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Write CSV files with headers in place of any earlier ones.
 
     Null is an empty field, empty text a quoted one, and all other text is kept to the character.
+    Lines end in LF, because with CRLF Spark also rewrites the line breaks inside fields.
     """
     frame.write.mode("overwrite").partitionBy(*partition_by).options(
         header=True,
         escape='"',
-        lineSep="\r\n",
+        lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",

@@ -14,7 +14,7 @@ from tradeassay.operators.staging import stage
 from tradeassay.session import concurrently
 from tradeassay.sources.schemas import DEAL, DEAL_DETAILS, ddl
 from tradeassay.sources.versioned import VersionedTable
-from tradeassay.streaming.job import StreamJob, appending_job
+from tradeassay.streaming.job import StreamJob, appending_job, updating_job
 
 
 def rule_alerts(deals: DataFrame, folder: str, rules: AlertRules = AlertRules()) -> StreamJob:
@@ -68,8 +68,7 @@ def vendor_velocity(deals: DataFrame, folder: str, settings: Monitoring = Monito
     )
     key = ["vendor_id", "window_start"]
     alerts = VersionedTable(deals.sparkSession, f"{folder}/alerts", changed.schema, key)
-    writer = changed.writeStream.outputMode("update").foreachBatch(alerts.add)
-    return StreamJob(writer, folder, alerts.read)
+    return updating_job(changed, folder, alerts.add, alerts.read)
 
 
 def price_model_refresh(deals: DataFrame, folder: str) -> StreamJob:
@@ -81,8 +80,7 @@ def price_model_refresh(deals: DataFrame, folder: str) -> StreamJob:
     def refit(changed: DataFrame, batch_id: int) -> None:
         models.add(pricing.with_price_model(changed), batch_id)
 
-    writer = pricing.price_summaries(deals).writeStream.outputMode("update").foreachBatch(refit)
-    return StreamJob(writer, folder, models.read)
+    return updating_job(pricing.price_summaries(deals), folder, refit, models.read)
 
 
 def price_scoring(
@@ -119,25 +117,21 @@ def ledger_loading(lines: DataFrame, folder: str) -> StreamJob:
     winner = F.max_by(F.struct(*DEAL_DETAILS, *feed.LINE_ORDER), F.struct(*feed.LINE_ORDER))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            arrived = feed.valid_lines(batch).withColumn("version_count", F.lit(1).cast("bigint"))
-            stored = table.read().join(arrived.select("transaction_id"), "transaction_id", "left_semi")
-            merged = (
-                arrived.unionByName(stored)
-                .groupBy("transaction_id")
-                .agg(winner.alias("winner"), F.sum("version_count").alias("version_count"))
-                .select("transaction_id", "winner.*", "version_count")
-            )
-            concurrently(
-                spark,
-                lambda: table.add(merged, batch_id),
-                lambda: quarantine.add(feed.rejected_lines(batch), batch_id),
-            )
-        finally:
-            batch.unpersist()
+        arrived = feed.valid_lines(batch).withColumn("version_count", F.lit(1).cast("bigint"))
+        stored = table.read().join(arrived.select("transaction_id"), "transaction_id", "left_semi")
+        merged = (
+            arrived.unionByName(stored)
+            .groupBy("transaction_id")
+            .agg(winner.alias("winner"), F.sum("version_count").alias("version_count"))
+            .select("transaction_id", "winner.*", "version_count")
+        )
+        concurrently(
+            spark,
+            lambda: table.add(merged, batch_id),
+            lambda: quarantine.add(feed.rejected_lines(batch), batch_id),
+        )
 
     def transactions() -> DataFrame:
         return table.read().drop("received_at").withColumnRenamed("line_id", "source_line_id")
 
-    return StreamJob(judged.writeStream.foreachBatch(merge), folder, transactions)
+    return updating_job(judged, folder, merge, transactions)

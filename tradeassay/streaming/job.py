@@ -40,6 +40,30 @@ def appending_job(rows: DataFrame, folder: str, name: str) -> StreamJob:
     return StreamJob(writer, folder, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
+def updating_job(
+    changes: DataFrame,
+    folder: str,
+    store: Callable[[DataFrame, int], None],
+    result: Callable[[], DataFrame],
+) -> StreamJob:
+    """A job that hands each batch of new or changed rows to ``store``, which may use it often.
+
+    The batch is computed in full first. After a crash, ``store`` may find the batch written and
+    skip it, and the stream's state must advance all the same.
+    """
+
+    def compute_and_store(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch.write.format("noop").mode("append").save()
+            store(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(compute_and_store)
+    return StreamJob(writer, folder, result)
+
+
 def read_inbox(
     spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = 2**38
 ) -> DataFrame:

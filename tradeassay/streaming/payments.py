@@ -15,7 +15,7 @@ from tradeassay.functions.columns import flag, hours, total
 from tradeassay.operators import transfers
 from tradeassay.session import concurrently
 from tradeassay.sources.versioned import VersionedTable
-from tradeassay.streaming.job import StreamJob
+from tradeassay.streaming.job import StreamJob, updating_job
 
 
 def rapid_alerts(messages: DataFrame, folder: str, settings: Structuring = Structuring()) -> StreamJob:
@@ -92,25 +92,20 @@ def daily_totals(
     }
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            added = batch.where(~undated).withColumns({"activity_date": F.to_date("made_at"), **figures})
-            summed = (
-                totals.read()
-                .unionByName(added.select(totals.schema.names))
-                .groupBy("activity_date", "channel")
-                .agg(*(total(name).alias(name) for name in figures))
-            )
-            concurrently(
-                spark,
-                lambda: totals.replace(summed, batch_id),
-                lambda: set_aside.add(batch.where(undated | late), batch_id),
-            )
-        finally:
-            batch.unpersist()
-
-    writer = messages.dropDuplicates(["transfer_id"]).writeStream.foreachBatch(update)
-    return StreamJob(writer, folder, totals.read)
+        added = batch.where(~undated).withColumns({"activity_date": F.to_date("made_at"), **figures})
+        summed = (
+            totals.read()
+            .unionByName(added.select(totals.schema.names))
+            .groupBy("activity_date", "channel")
+            .agg(*(total(name).alias(name) for name in figures))
+        )
+        concurrently(
+            spark,
+            lambda: totals.replace(summed, batch_id),
+            lambda: set_aside.add(batch.where(undated | late), batch_id),
+        )
+
+    return updating_job(messages.dropDuplicates(["transfer_id"]), folder, update, totals.read)
 
 
 class _MessageLog:
