@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables
-from tests.support import spark_settings, write_tables
-from tradeassay.session import BROADCAST_BYTES, ROWS_PER_TASK
+from tests.support import write_tables
+from tradeassay.session import BROADCAST_BYTES, ROWS_PER_TASK, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -64,5 +64,5 @@ def any_data(request):
 def as_if_huge(spark):
     """Limits so low that nothing is broadcast and a few dozen rows make a key hot."""
     limits = {BROADCAST_BYTES: 0, ROWS_PER_TASK: 25, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with spark_settings(spark, limits):
+    with session_settings(spark, limits):
         yield

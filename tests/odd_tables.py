@@ -13,7 +13,7 @@ from tests.support import DAY, NOON, deal, feed_line, transfer
 
 _COUNTRIES = [
     "Japan", "Russia", "Cuba", "Iran ", "", "Sanctioned_Proxy_Beta", "UNSANCTIONED zone", "China",
-    "T\u00fcrkiye", "T\u00fcrkiye", 'Quay "4",\r\nnorth\\', "\U0001f30d", "\uff5e", None,
+    "T\u00fcrkiye", "Tu\u0308rkiye", 'Quay "4",\r\nnorth\\', "\U0001f30d", "\uff5e", None,
 ]
 _AMOUNTS = [0.0, -1_000.0, -150.0, 850.0, 999.0, 8_000.0, 9_800.0, 9_999.0, 9_999.5, 10_000.0, None]
 _PAYMENTS = [0.0, -100.0, 0.1, 4_999.9, 5_000.0, 8_500.0, 9_990.0, 9_999.99, 10_000.0, None]

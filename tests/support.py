@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -130,19 +129,6 @@ def assert_same_rows(actual, expected, tolerance=1e-8):
         assert not wrong, f"(got, wanted) {wrong} in {wanted}"
 
 
-@contextmanager
-def spark_settings(spark, settings):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def _same(got, wanted, tolerance):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=tolerance)

@@ -17,6 +17,8 @@ SCALE_DEPENDENT = [
     "star_join_report",
     "ledger_feed_rejects",
     "ledger_upsert",
+    "double_booked_deals",
+    "vendor_totals_refresh",
     "low_value_share",
     "value_quantiles",
     "one_hot_features",

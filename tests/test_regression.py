@@ -122,6 +122,14 @@ def test_the_pooled_fit_and_its_equation(spark, any_data):
     assert list(fit.values()) == pytest.approx([len(prices), *theta, r2], rel=1e-9)
 
 
+def test_predictions_come_from_the_pooled_fit(spark, any_data):
+    design, prices = pooled_problem(any_data)
+    residuals = prices - design @ shortest_solution(design, prices)
+    found = rows(regression.price_regression_predictions(spark, any_data))
+    assert sorted(row["residual"] for row in found) == pytest.approx(sorted(residuals), abs=1e-7)
+    assert all(row["unit_price_usd"] - row["predicted_price"] == row["residual"] for row in found)
+
+
 def test_descent_takes_the_same_steps_as_a_pass_over_all_rows(spark, any_data):
     design, prices = pooled_problem(any_data)
     design[:, 1:] = (design[:, 1:] - design[:, 1:].mean(axis=0)) / design[:, 1:].std(axis=0)
@@ -151,6 +159,7 @@ def test_no_rows_give_no_model(spark, empty_data):
     (fit,) = rows(regression.price_regression_normal(spark, empty_data))
     assert list(fit.values()) == [0] + [None] * 6
     assert rows(regression.price_regression_descent(spark, empty_data)) == []
+    assert rows(regression.price_regression_predictions(spark, empty_data)) == []
     assert rows(detectors.price_model_fit(spark, empty_data)) == []
     compared = by(regression.price_regression_compare(spark, empty_data), "term", "normal_coef")
     assert list(compared.values()) == [None] * 4

@@ -9,13 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by, spark_settings
+from tests.support import by
 from tradeassay.operators.quantiles import exact_quantiles
 from tradeassay.operators.ranking import latest
 from tradeassay.operators.skew import attach, hot_keys
 from tradeassay.operators.staging import stage
 from tradeassay.operators.timelines import SplitTimeline, Timeline, per_timeline
-from tradeassay.session import concurrently
+from tradeassay.session import concurrently, session_settings
 
 FRACTIONS = {"p0": 0.0, "p25": 0.25, "p50": 0.5, "p99": 0.99, "p100": 1.0}
 
@@ -46,7 +46,7 @@ def test_attach_broadcasts_a_small_lookup(spark, skewed):
 
 @pytest.mark.parametrize(("how", "size"), [("left", 3_000), ("inner", 2_000)])
 def test_attach_spreads_hot_keys_evenly_and_loses_nothing(spark, skewed, as_if_huge, how, size):
-    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = attach(skewed, skewed.groupBy("key").count(), ["key"], spread_by=["id"], how=how)
         found = by(joined.withColumn("task", F.spark_partition_id()), "id").values()
     assert len(found) == size

@@ -43,6 +43,13 @@ def test_csv_keeps_every_character_and_every_bit(spark, tmp_path):
     assert seen_by_others == {row["transaction_id"]: row["vendor_id"] or "" for row in ledger}
 
 
+def test_a_spreadsheet_export_is_read_by_its_headings(spark, tmp_path):
+    text = "Date,Our Note,Transaction_ID,Volume_MT\r\n2023-03-01 00:00:00,checked,A,3\r\n"
+    (tmp_path / "ledger.csv").write_bytes(text.encode("utf-8-sig"))
+    known = {"transaction_id": "A", "txn_date": dt.date(2023, 3, 1), "volume_mt": 3.0}
+    assert rows(read_table(spark, str(tmp_path), "ledger")) == [dict.fromkeys(deal("")) | known]
+
+
 def test_missing_input_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere"):
         read_csv(spark, str(tmp_path / "nowhere"), "id string")

@@ -1,5 +1,6 @@
 """The raw features of a deal: four numbers and three unordered categories."""
 
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import all_filled, as_rows, mapped
 from tradeassay.operators.skew import attach
-from tradeassay.operators.staging import stage
+from tradeassay.operators.staging import Staged, stage
 from tradeassay.operators.timelines import Timeline, per_timeline
 from tradeassay.sources.schemas import DEAL_CATEGORIES, DEAL_NUMBERS
 
@@ -17,15 +18,27 @@ def has_all_features() -> Column:
     return all_filled([*DEAL_NUMBERS, *DEAL_CATEGORIES])
 
 
+def category_levels() -> Column:
+    """A generator of three rows per deal: each ``category`` and the deal's ``level`` of it."""
+    return as_rows({"category": name, "level": F.col(name)} for name in DEAL_CATEGORIES)
+
+
+def with_level_codes(deals: DataFrame, codes: Staged) -> DataFrame:
+    """Add ``<category>_code`` for each category, from rows of category, level and code."""
+    for name in DEAL_CATEGORIES:
+        own = codes.narrowed(partial(_codes_of, name))
+        deals = attach(deals, own, [name], spread_by=["transaction_id"])
+    return deals
+
+
 def one_hot(ledger: DataFrame) -> DataFrame:
     """Each deal's numbers, and its categories as positions and names of sparse indicators.
 
     The levels of a category are sorted by code point and the first is dropped; the rest are
-    numbered on from one category to the next. The levels stay in Spark, so any number of them works.
+    numbered on from one category to the next. Levels stay in Spark, so there may be any number.
     """
-    values = as_rows({"category": name, "level": F.col(name)} for name in DEAL_CATEGORIES)
     levels = stage(
-        ledger.select(values).where(F.col("level").isNotNull()).distinct(),
+        ledger.select(category_levels()).where(F.col("level").isNotNull()).distinct(),
         **{name: F.count_if(F.col("category") == name) for name in DEAL_CATEGORIES},
     )
     widths = (max(levels.figures[name] - 1, 0) for name in DEAL_CATEGORIES)
@@ -38,16 +51,11 @@ def one_hot(ledger: DataFrame) -> DataFrame:
     positions = stage(
         per_timeline(levels.frame, "category", ranked)
         .where(F.col("rank") > 1)
-        .select("category", "level", (start + F.col("rank") - 2).cast("int").alias("position"))
+        .select("category", "level", (start + F.col("rank") - 2).cast("int").alias("code"))
     )
-    deals = ledger
-    for name in DEAL_CATEGORIES:
-        own = positions.narrowed(lambda rows, name=name: _positions_of(rows, name))
-        deals = attach(deals, own, [name], spread_by=["transaction_id"])
-
-    hot = {name: F.col(f"{name}_position") for name in DEAL_CATEGORIES}
+    hot = {name: F.col(f"{name}_code") for name in DEAL_CATEGORIES}
     names = (F.when(hot[name].isNotNull(), F.concat(F.lit(f"{name}_"), name)) for name in hot)
-    return deals.select(
+    return with_level_codes(ledger, positions).select(
         "transaction_id",
         *DEAL_NUMBERS,
         F.lit(indicator_count).alias("indicator_count"),
@@ -56,6 +64,6 @@ def one_hot(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _positions_of(positions: DataFrame, category: str) -> DataFrame:
-    own = positions.where(F.col("category") == category)
-    return own.select(F.col("level").alias(category), F.col("position").alias(f"{category}_position"))
+def _codes_of(category: str, codes: DataFrame) -> DataFrame:
+    own = codes.where(F.col("category") == category)
+    return own.select(F.col("level").alias(category), F.col("code").alias(f"{category}_code"))

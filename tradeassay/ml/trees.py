@@ -1,7 +1,11 @@
-"""Random forest and gradient-boosted trees on the raw features of a deal, trained by MLlib."""
+"""Random forest and gradient-boosted trees on the raw features of a deal, trained by MLlib.
+
+A category enters as its level's share of label 1 in the training rows. Cutting that order is the
+best way to split unordered levels in two, and it works for any number of levels, where indicator
+columns or MLlib's categorical splits need a bin for each.
+"""
 
 import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
@@ -11,18 +15,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.functions.columns import as_rows, flag, mapped
-from tradeassay.ml.features import has_all_features
+from tradeassay.functions.columns import flag, mapped
+from tradeassay.ml.features import category_levels, has_all_features, with_level_codes
 from tradeassay.ml.split import SEED
-from tradeassay.operators.ranking import top_per_group
-from tradeassay.session import concurrently, rows_per_task
+from tradeassay.operators.staging import Staged, stage
+from tradeassay.session import rows_per_task
 from tradeassay.sources.schemas import DEAL_CATEGORIES, DEAL_NUMBERS
 
-# Split points per number, and codes per category. Levels too rare for a code of their own share
-# code 0 with those that training never saw.
-_BINS = 128
-# A training task with fewer rows than this spends more time being scheduled than working.
-_FEWEST_ROWS_PER_TASK = 25_000
+# Each level's share is drawn towards the overall share as if by this many more rows, so that rare
+# levels say little and unseen ones nothing.
+_PRIOR_ROWS = 20
+# A task that visits fewer rows than this per pass spends more time being scheduled than working.
+_FEWEST_VISITS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -30,16 +34,24 @@ class Forest:
     """A random forest in which both classes have the same total weight."""
 
     trees: int = 100
-    depth: int = 12
+    depth: int = 10
     min_leaf_rows: int = 5
+    bins: int = 64
     balanced: bool = True
 
+    @property
+    def trees_per_pass(self) -> int:
+        """The trees are independent, so all grow together."""
+        return self.trees
+
     def estimator(self, seed: int) -> Estimator:
+        """The MLlib estimator with these settings."""
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
-            maxBins=_BINS,
+            cacheNodeIds=True,
+            maxBins=self.bins,
             weightCol="weight",
             seed=seed,
         )
@@ -53,15 +65,22 @@ class Boosting:
     depth: int = 4
     learning_rate: float = 0.05
     subsample: float = 0.8
+    bins: int = 128
     balanced: bool = False
 
+    @property
+    def trees_per_pass(self) -> int:
+        """Each tree corrects the ones before it, so they grow one at a time."""
+        return 1
+
     def estimator(self, seed: int) -> Estimator:
+        """The MLlib estimator with these settings."""
         return GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
             subsamplingRate=self.subsample,
-            maxBins=_BINS,
+            maxBins=self.bins,
             weightCol="weight",
             seed=seed,
         )
@@ -69,26 +88,28 @@ class Boosting:
 
 @dataclass(frozen=True)
 class TreeClassifier:
-    """A trained ensemble with its category codes.
+    """A trained ensemble with the codes of its categories' levels.
 
-    Training rows of a single class teach nothing; ``model`` is then None and that class is predicted.
+    Training rows of a single class teach nothing. There is no model then, and every deal gets the
+    overall share of label 1.
     """
 
-    levels: Mapping[str, list[str]]
-    model: Model | None
-    only_class: int = 0
+    overall_share: float
+    codes: Staged | None = None
+    model: Model | None = None
 
     def score(self, deals: DataFrame, probability: str = "probability") -> DataFrame:
         """Add the score for label 1, from 0 to 1; null for a deal that lacks a feature."""
         if self.model is None:
-            scored, chance = deals, F.lit(float(self.only_class))
+            scored, chance = deals, F.lit(self.overall_share)
         else:
             outputs = {
                 self.model.probabilityCol: "_chances",
                 self.model.rawPredictionCol: "",
                 self.model.predictionCol: "",
             }
-            scored = self.model.transform(_with_features(deals, self.levels), outputs)
+            featured = _with_features(_on_all_cores(deals), self.codes, self.overall_share)
+            scored = self.model.transform(featured, outputs)
             chance = vector_to_array(F.col("_chances"))[1]
         return scored.select(*deals.columns, F.when(has_all_features(), chance).alias(probability))
 
@@ -99,26 +120,36 @@ def fit_trees(
     """Train on all deals that have every feature and a label of 0 or 1."""
     spark = deals.sparkSession
     examples = deals.where(has_all_features() & F.col(label).isin(0, 1))
-    levels, class_sizes = concurrently(
-        spark, lambda: _frequent_levels(examples), lambda: dict(examples.groupBy(label).count().collect())
-    )
+    class_sizes = dict(examples.groupBy(label).count().collect())
+    size = sum(class_sizes.values())
+    overall_share = class_sizes.get(1, 0) / max(size, 1)
     if len(class_sizes) < 2:
-        return TreeClassifier(levels, None, only_class=max(class_sizes, default=0))
+        return TreeClassifier(overall_share)
+
+    share = (F.sum(label) + _PRIOR_ROWS * overall_share) / (F.count("*") + _PRIOR_ROWS)
+    levels = examples.select(label, category_levels()).groupBy("category", "level")
+    codes = stage(levels.agg(share.alias("code")))
 
-    size = sum(class_sizes.values())
     weights = {each: size / (2 * rows) for each, rows in class_sizes.items() if settings.balanced}
-    busy_cores = min(spark.sparkContext.defaultParallelism, size // _FEWEST_ROWS_PER_TASK)
-    tasks = max(busy_cores, math.ceil(size / rows_per_task(spark)))
+    busy_cores = size * settings.trees_per_pass // _FEWEST_VISITS_PER_TASK
+    tasks = max(
+        min(busy_cores, spark.sparkContext.defaultParallelism),
+        math.ceil(size / rows_per_task(spark)),
+    )
     # MLlib draws its samples by partition and position, so both are fixed by the deals' ids.
-    spread = examples.repartition(tasks, "transaction_id").sortWithinPartitions("transaction_id")
-    training = _with_features(spread, levels).select(
-        "features",
-        F.col(label).cast("double").alias("label", metadata=_categorical(2)),
-        mapped(weights, F.col(label), default=1.0).alias("weight"),
+    training = (
+        _with_features(examples, codes, overall_share)
+        .repartition(tasks, "transaction_id")
+        .sortWithinPartitions("transaction_id")
+        .select(
+            "features",
+            F.col(label).cast("double").alias("label"),
+            mapped(weights, F.col(label), default=1.0).alias("weight"),
+        )
+        .persist()
     )
-    training.persist()
     try:
-        return TreeClassifier(levels, settings.estimator(seed).fit(training))
+        return TreeClassifier(overall_share, codes, settings.estimator(seed).fit(training))
     finally:
         training.unpersist()
 
@@ -129,23 +160,16 @@ def with_prediction(scored: DataFrame, prediction: str = "prediction") -> DataFr
     return scored.withColumn(prediction, F.when(probability.isNotNull(), flag(probability > 0.5)))
 
 
-def _frequent_levels(deals: DataFrame) -> dict[str, list[str]]:
-    values = as_rows({"category": name, "level": F.col(name)} for name in DEAL_CATEGORIES)
-    counts = deals.select(values).groupBy("category", "level").count()
-    frequent = top_per_group(counts, ["category"], [F.desc("count"), "level"], _BINS - 1, "code")
-    coded = sorted(frequent.collect(), key=lambda row: row.code)
-    return {name: [row.level for row in coded if row.category == name] for name in DEAL_CATEGORIES}
-
-
-def _with_features(deals: DataFrame, levels: Mapping[str, list[str]]) -> DataFrame:
-    inputs = [F.zeroifnull(name).alias(f"_{name}") for name in DEAL_NUMBERS]
-    for name, known in levels.items():
-        code = F.zeroifnull(F.array_position(F.lit(known), F.col(name))).cast("double")
-        inputs.append(code.alias(f"_{name}", metadata=_categorical(len(known) + 1)))
-    names = [f"_{name}" for name in (*DEAL_NUMBERS, *levels)]
-    return VectorAssembler(inputCols=names, outputCol="features").transform(deals.select("*", *inputs))
+def _on_all_cores(deals: DataFrame) -> DataFrame:
+    """Spread deals that come from few files; a shuffle costs far less than a hundred trees."""
+    cores = deals.sparkSession.sparkContext.defaultParallelism
+    few_files = 0 < len(deals.inputFiles()) < cores
+    return deals.repartition(cores, "transaction_id") if few_files else deals
 
 
-def _categorical(values: int) -> dict:
-    """Column metadata that tells MLlib the values are unordered codes, and how many there are."""
-    return {"ml_attr": {"type": "nominal", "num_vals": values}}
+def _with_features(deals: DataFrame, codes: Staged, unseen_code: float) -> DataFrame:
+    inputs = {f"_{name}": F.zeroifnull(name) for name in DEAL_NUMBERS}
+    for name in DEAL_CATEGORIES:
+        inputs[f"_{name}"] = F.coalesce(f"{name}_code", F.lit(unseen_code))
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    return assembler.transform(with_level_codes(deals, codes).withColumns(inputs))

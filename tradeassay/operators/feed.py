@@ -9,6 +9,7 @@ from tradeassay.functions.columns import computed_once
 from tradeassay.functions.parsing import csv_fields, field_text, parse_date, parse_decimal
 from tradeassay.operators.ranking import latest
 from tradeassay.operators.skew import attach
+from tradeassay.operators.staging import Staged, stage
 from tradeassay.sources.schemas import DEAL, DEAL_COLUMNS, DEAL_DETAILS, GROUND_TRUTH, TABLES, ddl
 from tradeassay.sources.versioned import VersionedTable
 
@@ -55,6 +56,14 @@ def judge_lines(feed: DataFrame) -> DataFrame:
     )
 
 
+def judge_once(feed: DataFrame) -> Staged:
+    """Judge a batch of lines for several uses, counting each status. Only rejects keep their text."""
+    status = F.col("status")
+    judged = judge_lines(feed).withColumn("csv_line", F.when(status == REJECTED, F.col("csv_line")))
+    counts = {name: F.count_if(status == name) for name in (SKIPPED, REJECTED, VALID)}
+    return stage(judged, sized=False, **counts)
+
+
 def valid_lines(judged: DataFrame) -> DataFrame:
     """The deal on each valid line, with the columns that order the lines."""
     return judged.where(F.col("status") == VALID).select(*DEAL_COLUMNS, *LINE_ORDER)

@@ -56,6 +56,21 @@ def with_violation(ledger: DataFrame) -> DataFrame:
     return marked.select(*ledger.columns, violation.alias("violation"))
 
 
+def repeated_bookings(ledger: DataFrame) -> DataFrame:
+    """The deals that equal an earlier one in everything but the id, each with that first id."""
+    deals = ledger.select("transaction_id", F.struct(*DEAL_DETAILS).alias("details"))
+    repeated = (
+        deals.groupBy("details")
+        .agg(F.min("transaction_id").alias("first_transaction_id"), F.count("*").alias("bookings"))
+        .where(F.col("bookings") > 1)
+    )
+    return (
+        attach(deals, repeated, ["details"], spread_by=["transaction_id"], how="inner")
+        .where(F.col("transaction_id") != F.col("first_transaction_id"))
+        .select("transaction_id", "first_transaction_id", "bookings", "details.*")
+    )
+
+
 def _repeats(ledger: DataFrame, keys: Sequence[str], check: str, column: str) -> DataFrame:
     copies = ledger.groupBy(*keys).count()
     return copies.select(as_rows([_result(check, column, total(F.col("count") - 1), total("count"))]))

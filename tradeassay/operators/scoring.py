@@ -78,6 +78,24 @@ def commodity_models(ledger: DataFrame) -> DataFrame:
     )
 
 
+def commodity_findings(ledger: DataFrame, settings: Detectors = Detectors()) -> DataFrame:
+    """Per commodity, how well its fair-price model fits and what its two detectors flag."""
+    models = commodity_models(ledger)
+    return (
+        attach(ledger, models, ["commodity"], spread_by=["transaction_id"], how="inner")
+        .transform(outliers.with_outlier_scores, settings.outlier_significance)
+        .transform(pricing.with_price_scores, settings.price_zscore_limit)
+        .groupBy("commodity")
+        .agg(
+            F.count("*").alias("txn_count"),
+            F.max("r2").alias("r2"),
+            F.max("sigma").alias("sigma"),
+            F.sum("price_anomaly").alias("price_anomalies"),
+            F.sum("statistical_outlier").alias("statistical_outliers"),
+        )
+    )
+
+
 def run_detectors(ledger: DataFrame, settings: Detectors = Detectors()) -> DataFrame:
     """Add ``DETECTOR_COLUMNS``. A deal without a vendor gets the results of a blameless one."""
     vendors, models = concurrently(

@@ -114,6 +114,28 @@ def route_summaries(graded: DataFrame) -> DataFrame:
     )
 
 
+def value_gaps(ledger: DataFrame, shipments: DataFrame, tolerance: float = 0.2) -> DataFrame:
+    """The deals whose consignments are together worth much more or less than their invoice.
+
+    Deals without a positive amount, without consignments or with one of unknown value are left out.
+    """
+    cargo = shipments.groupBy("transaction_id").agg(
+        F.count("*").alias("shipment_count"),
+        F.when(F.count("cargo_value_usd") == F.count("*"), F.sum("cargo_value_usd")).alias(
+            "shipped_value_usd"
+        ),
+    )
+    invoiced, gap = F.col("total_value_usd"), F.col("gap")
+    return (
+        ledger.where(invoiced > 0)
+        .select("transaction_id", "vendor_id", invoiced)
+        .join(cargo, "transaction_id")
+        .withColumn("gap", F.try_divide(F.col("shipped_value_usd") - invoiced, invoiced))
+        .where(F.abs(gap) > tolerance)
+        .withColumn("direction", F.when(gap > 0, "over").otherwise("under"))
+    )
+
+
 def learned_delay_outliers(shipments: DataFrame, zscore_limit: float = 2.5) -> DataFrame:
     """Fit delays as a route effect plus a delivery-term effect, and flag those far from the fit."""
     usable = (

@@ -1,5 +1,6 @@
 """Intermediate results that are computed once, kept on shared storage and measured on the way."""
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
@@ -21,7 +22,7 @@ class Staged:
 
     frame: DataFrame
     rows: int
-    size: int
+    size: float
     figures: Mapping[str, Any]
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Staged":
@@ -35,18 +36,19 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, **figures: Column) -> Staged:
-    """Checkpoint the frame, taking its size and the given aggregates in the same pass."""
+def stage(frame: DataFrame, *, sized: bool = True, **figures: Column) -> Staged:
+    """Checkpoint the frame, taking its size and the given aggregates in the same pass.
+
+    A frame that will not be a lookup need not be ``sized``; it then counts as infinitely large.
+    """
+    measures = {**figures, "_rows": F.count("*")}
+    if sized:
+        measures["_size"] = F.expr(f"coalesce(sum({_row_bytes(frame.schema)}), 0)")
     observation = Observation()
-    observed = frame.observe(
-        observation,
-        F.expr("count(*) AS _rows"),
-        F.expr(f"coalesce(sum({_row_bytes(frame.schema)}), 0) AS _size"),
-        *(figure.alias(name) for name, figure in figures.items()),
-    )
-    kept = checkpointed(observed)
+    named = (measure.alias(name) for name, measure in measures.items())
+    kept = checkpointed(frame.observe(observation, *named))
     measured = dict(observation.get)
-    return Staged(kept, measured.pop("_rows"), measured.pop("_size"), measured)
+    return Staged(kept, measured.pop("_rows"), measured.pop("_size", math.inf), measured)
 
 
 def _row_bytes(schema: StructType) -> str:

@@ -1,12 +1,12 @@
 """Per-vendor totals that follow deliveries of new deals and corrections without being rebuilt."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import EXACT_AMOUNT, holds
 from tradeassay.operators.feed import LINE_ORDER
-from tradeassay.operators.ranking import latest
-from tradeassay.operators.staging import stage
+from tradeassay.operators.skew import attach
+from tradeassay.operators.staging import Staged, stage
 from tradeassay.sources.versioned import VersionedTable
 
 _JOURNAL = (
@@ -17,6 +17,7 @@ _TOTALS = (
     f"vendor_id string, txn_count bigint, total_value_usd {EXACT_AMOUNT}, "
     f"total_volume_mt {EXACT_AMOUNT}, first_date date, last_date date"
 )
+# The order of lines comes first, so the greatest entry of a deal is its latest.
 _BOOKED = (*LINE_ORDER, "vendor_id", "txn_date", "total_value_usd", "volume_mt")
 _SUMS = {"total_value_usd": "total_value_usd", "total_volume_mt": "volume_mt"}
 
@@ -51,19 +52,21 @@ class VendorTotals:
         return rows.withColumns({name: F.col(name).cast("double") for name in _SUMS})
 
     def _entries_for(self, lines: DataFrame) -> DataFrame:
+        """For each deal with a newer line, the reversal of its booked version and the new one."""
+        delivered = lines.select("transaction_id").distinct()
         booked = self.journal.read().where(F.col("sign") > 0)
-        booked = booked.join(lines.select("transaction_id"), "transaction_id", "left_semi")
-        old, new = (
-            latest(side.select("transaction_id", *_BOOKED), ["transaction_id"], LINE_ORDER).select(
-                "transaction_id",
-                F.struct(*LINE_ORDER).alias(f"{name}_line"),
-                F.struct(*_BOOKED, F.lit(sign).alias("sign")).alias(name),
-            )
-            for name, side, sign in (("old", booked, -1), ("new", lines, 1))
-        )
+        reversals = booked.join(delivered, "transaction_id", "left_semi").withColumn("sign", F.lit(-1))
+        bookings = lines.select("transaction_id", *_BOOKED, F.lit(1).alias("sign"))
+
+        def last_with(sign: int) -> Column:
+            return F.max(F.when(F.col("sign") == sign, F.struct(*_BOOKED, "sign")))
+
+        old, new = (F.struct(*(f"{side}.{name}" for name in LINE_ORDER)) for side in ("old", "new"))
         return (
-            new.join(old, "transaction_id", "left")
-            .where(F.col("old").isNull() | (F.col("new_line") > F.col("old_line")))
+            reversals.unionByName(bookings)
+            .groupBy("transaction_id")
+            .agg(last_with(-1).alias("old"), last_with(1).alias("new"))
+            .where(F.col("old").isNull() | (new > old))
             .select("transaction_id", F.inline(F.array("old", "new")))
             .where(F.col("sign").isNotNull())
         )
@@ -71,26 +74,30 @@ class VendorTotals:
     def _catch_up(self) -> None:
         """Take in all journal entries that the totals lack, those of an interrupted run too."""
         moved = _movements(self.journal.read_changes(after=self.totals.version))
-        before = self.totals.read().join(moved.select("vendor_id"), "vendor_id", "left_semi")
+        touched = moved.select("vendor_id").distinct()
+        before = self.totals.read().join(touched, "vendor_id", "left_semi")
         summed = _summed(moved.unionByName(before, allowMissingColumns=True))
         after = stage(summed, doubtful=F.count_if("dates_in_doubt"))
-        rows = self._with_dates_checked(after.frame) if after.figures["doubtful"] else after.frame
+        rows = self._with_dates_checked(after) if after.figures["doubtful"] else after.frame
         self.totals.add(rows, version=self.journal.version)
 
-    def _with_dates_checked(self, totals: DataFrame) -> DataFrame:
+    def _with_dates_checked(self, totals: Staged) -> DataFrame:
         """An extreme cannot be subtracted: look dates up for vendors that lost a first or last."""
-        doubtful = totals.where("dates_in_doubt").drop("first_date", "last_date")
+        doubtful = totals.narrowed(lambda rows: rows.where("dates_in_doubt").select("vendor_id"))
         dates = (
             self.journal.read()
-            .join(doubtful.select("vendor_id"), "vendor_id", "left_semi")
+            .transform(attach, doubtful, ["vendor_id"], spread_by=["transaction_id"], how="inner")
             .groupBy("vendor_id", "txn_date")
             .agg(F.sum("sign").alias("deals"))
             .where(F.col("deals") > 0)
             .groupBy("vendor_id")
-            .agg(F.min("txn_date").alias("first_date"), F.max("txn_date").alias("last_date"))
+            .agg(F.min("txn_date").alias("first"), F.max("txn_date").alias("last"))
         )
-        checked = doubtful.join(dates, "vendor_id", "left")
-        return totals.where(~F.col("dates_in_doubt")).unionByName(checked)
+        checked = {
+            f"{end}_date": F.when(F.col("dates_in_doubt"), F.col(end)).otherwise(F.col(f"{end}_date"))
+            for end in ("first", "last")
+        }
+        return totals.frame.join(dates, "vendor_id", "left").withColumns(checked)
 
 
 def _movements(entries: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeassay.config import FraudRules
-from tradeassay.functions.columns import flag, total
+from tradeassay.functions.columns import flag, holds, total
 from tradeassay.functions.rules import any_fraud_rule, fraud_rules, typology
 from tradeassay.ml.features import has_all_features, one_hot
 from tradeassay.ml.logistic import fit_flag_model
@@ -34,7 +34,7 @@ def rule_model_metrics(
     spark: SparkSession, data_dir: str, *, rules: FraudRules = FraudRules()
 ) -> DataFrame:
     """Judge the three fraud rules, alone and together, against the analysts' labels."""
-    predictions = {f"{name}_rule": holds for name, holds in fraud_rules(rules).items()}
+    predictions = {f"{name}_rule": rule for name, rule in fraud_rules(rules).items()}
     predictions["any_rule"] = any_fraud_rule(rules)
     return classification_metrics(read_table(spark, data_dir, "ledger"), GROUND_TRUTH, predictions)
 
@@ -58,7 +58,7 @@ def fraud_logistic(
     """Learn how much each of the three rules says about fraud, and give every deal a probability."""
     ledger, raised = read_table(spark, data_dir, "ledger"), fraud_rules(rules)
     probability = fit_flag_model(ledger, list(raised.values()), GROUND_TRUTH)
-    flags = (flag(holds).alias(f"{name}_flag") for name, holds in raised.items())
+    flags = (flag(rule).alias(f"{name}_flag") for name, rule in raised.items())
     return with_prediction(ledger.select("transaction_id", *flags, probability.alias("probability")))
 
 
@@ -115,8 +115,8 @@ def six_model_benchmark(
         examples.where(F.col("label").isin(0, 1)).count,
     )
     scored = boosting_model.score(forest_model.score(test, "forest"), "boosting")
-    predictions = {f"{name}_rule": holds for name, holds in raised.items()}
-    predictions |= {name: F.col(name) > 0.5 for name in ("logistic", "forest", "boosting")}
+    predictions = {f"{name}_rule": rule for name, rule in raised.items()}
+    predictions |= {name: holds(F.col(name) > 0.5) for name in ("logistic", "forest", "boosting")}
 
     metrics = classification_metrics(scored.withColumn("logistic", logistic), "label", predictions)
     evaluation = metrics.select(

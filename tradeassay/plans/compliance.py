@@ -100,6 +100,14 @@ def compliance_flag_view(
     return _publish_flags(read_table(spark, data_dir, "ledger"), settings)
 
 
+def compliance_flag_totals(
+    spark: SparkSession, data_dir: str, *, settings: Monitoring = Monitoring()
+) -> DataFrame:
+    """Count the deals with each compliance flag over the whole ledger, incomplete deals too."""
+    ledger = read_table(spark, data_dir, "ledger")
+    return monitoring.flag_totals(monitoring.compliance_flags(ledger, settings))
+
+
 def _publish_flags(deals: DataFrame, settings: Monitoring) -> DataFrame:
     monitoring.compliance_flags(deals, settings).createOrReplaceTempView(FLAG_VIEW)
     return deals.sparkSession.table(FLAG_VIEW)

@@ -91,3 +91,10 @@ def mahalanobis_outliers(
     """Flag the deals whose volume, price and value are jointly unusual for their commodity."""
     measured = outliers.score_outliers(read_table(spark, data_dir, "ledger"), significance)
     return measured.select("transaction_id", "commodity", *outliers.OUTLIER_COLUMNS)
+
+
+def commodity_detector_summary(
+    spark: SparkSession, data_dir: str, *, settings: Detectors = Detectors()
+) -> DataFrame:
+    """Show each commodity's price-model fit beside its numbers of price anomalies and outliers."""
+    return scoring.commodity_findings(read_table(spark, data_dir, "ledger"), settings)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import month_of
 from tradeassay.operators import distribution, feed, quality
-from tradeassay.operators.staging import checkpointed, stage
+from tradeassay.operators.staging import checkpointed
 from tradeassay.operators.vendor_totals import VendorTotals
 from tradeassay.plans.outputs import Outputs
 from tradeassay.session import concurrently
@@ -24,13 +24,7 @@ def ledger_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     ``quarantine`` with their reason and do not stop the load.
     """
     outputs = Outputs(spark, "ledger_ingest", output_dir)
-    status = F.col("status")
-    judged = stage(
-        feed.judge_lines(read_table(spark, data_dir, "ledger_feed")).withColumn(
-            "csv_line", F.when(status == feed.REJECTED, F.col("csv_line"))
-        ),
-        **{name: F.count_if(status == name) for name in (feed.SKIPPED, feed.REJECTED, feed.VALID)},
-    )
+    judged = feed.judge_once(read_table(spark, data_dir, "ledger_feed"))
     loaded = Observation()
     deals = feed.current_deals(judged.frame).select(*DEAL_COLUMNS)
     transactions, _ = concurrently(
@@ -65,14 +59,16 @@ def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Store the ledger and merge the delivered new deals and corrections into it by id."""
     outputs = Outputs(spark, "ledger_upsert", output_dir)
     target = feed.MergedLedger(spark, outputs.path("merged_ledger"))
-    judged = feed.judge_lines(read_table(spark, data_dir, "ledger_feed"))
-    changes, _, _ = concurrently(
+    judged, _ = concurrently(
         spark,
-        lambda: checkpointed(feed.current_deals(judged)),
-        lambda: outputs.table("quarantine", feed.rejected_lines(judged)),
+        lambda: feed.judge_once(read_table(spark, data_dir, "ledger_feed")).frame,
         lambda: target.load(read_table(spark, data_dir, "ledger")),
     )
-    target.merge(changes)
+    concurrently(
+        spark,
+        lambda: target.merge(checkpointed(feed.current_deals(judged))),
+        lambda: outputs.table("quarantine", feed.rejected_lines(judged)),
+    )
     return target.read()
 
 
@@ -135,6 +131,11 @@ def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(read_table(spark, data_dir, "ledger"))
 
 
+def double_booked_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the deals booked again under a new id, which may be one cargo invoiced twice."""
+    return quality.repeated_bookings(read_table(spark, data_dir, "ledger"))
+
+
 def low_value_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many of each vendor's deals are small compared with its own average."""
     return distribution.low_value_shares(read_table(spark, data_dir, "ledger"))

@@ -54,13 +54,23 @@ def market_data_report(
 
 
 def price_history_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, months: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    months: int = 6,
+    commodity: str | None = None,
 ) -> DataFrame:
-    """Export each commodity's last months of daily bars as CSV, naming those without a ticker."""
+    """Export the last months of daily bars as CSV, for one commodity or for all.
+
+    The report gives each one's span and latest close, and names those without a ticker.
+    """
     outputs = Outputs(spark, "price_history_export", output_dir)
     commodities = read_table(spark, data_dir, "commodities")
-    recent = prices.recent_bars(prices.current_bars(read_table(spark, data_dir, "price_bars")), months)
-    bars = checkpointed(prices.commodity_bars(recent, commodities))
+    if commodity is not None:
+        commodities = commodities.where(F.col("commodity") == commodity)
+    current = prices.current_bars(read_table(spark, data_dir, "price_bars"))
+    bars = checkpointed(prices.commodity_bars(prices.recent_bars(current, months), commodities))
     spans = bars.groupBy("commodity").agg(
         F.count("*").alias("bar_count"),
         F.min("bar_date").alias("first_date"),

@@ -26,8 +26,11 @@ def smurfing_screen(
     outputs = Outputs(spark, "smurfing_screen", output_dir)
 
     def screen() -> DataFrame:
-        flagged = F.count_if("smurfing_flag")
-        screened = stage(transfers.screen_amounts(messages, settings), flagged_transfers=flagged)
+        screened = stage(
+            transfers.screen_amounts(messages, settings),
+            sized=False,
+            flagged_transfers=F.count_if("smurfing_flag"),
+        )
         outputs.csv("screened_transfers", screened.frame)
         outputs.report(transfers=screened.rows, **screened.figures)
         return screened.frame

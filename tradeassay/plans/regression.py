@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradeassay.config import Screening
 from tradeassay.functions.columns import all_filled, as_rows
 from tradeassay.functions.rules import jurisdiction_risk
-from tradeassay.operators.regression import equation, fit_linear, standardise
+from tradeassay.operators.regression import equation, fit_linear, prediction, standardise
 from tradeassay.operators.staging import checkpointed
 from tradeassay.plans.outputs import Outputs, figures_of
 from tradeassay.sources.files import read_table
@@ -36,6 +36,19 @@ def price_regression_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the exact fit to every deal, giving its predicted price and residual."""
+    deals = _priced_deals(spark, data_dir)
+    (model,) = fit_linear(deals, _FEATURES, _TARGET).select("exact").first()
+    predicted = F.lit(None).cast("double")
+    if model is not None:
+        predicted = prediction(model.intercept, dict(zip(_FEATURES, model.slopes)))
+    residual = F.col(_TARGET) - predicted
+    return deals.select(
+        "transaction_id", _TARGET, predicted.alias("predicted_price"), residual.alias("residual")
+    )
+
+
 def price_regression_descent(
     spark: SparkSession, data_dir: str, *, learning_rate: float = 0.1, steps: int = 1_000
 ) -> DataFrame:

@@ -39,6 +39,12 @@ def route_delay_summary(
     return shipments.route_summaries(graded)
 
 
+def shipment_value_gap(spark: SparkSession, data_dir: str, *, tolerance: float = 0.2) -> DataFrame:
+    """List over- and under-shipped deals: those whose cargo is worth far from their invoice."""
+    ledger, consignments = (read_table(spark, data_dir, name) for name in ("ledger", "shipments"))
+    return shipments.value_gaps(ledger, consignments, tolerance)
+
+
 def delay_regression_outliers(
     spark: SparkSession, data_dir: str, *, zscore_limit: float = 2.5
 ) -> DataFrame:

@@ -13,8 +13,8 @@ from tradeassay.operators.staging import checkpointed, stage
 from tradeassay.operators.trade_flows import EXPORT, IMPORT
 from tradeassay.plans.outputs import Outputs, rows_of
 from tradeassay.session import concurrently
+from tradeassay.sources.deliveries import split_by_arrival
 from tradeassay.sources.files import read_table
-from tradeassay.streaming.job import split_by_arrival
 
 _REPORTED_PARTNERS = 5
 
@@ -114,11 +114,18 @@ def flow_response_ingest(
     """Turn saved JSON answers into a typed ``trade_records`` table, setting failed answers aside."""
     outputs = Outputs(spark, "flow_response_ingest", output_dir)
     judged = trade_flows.judge_answers(read_table(spark, data_dir, "flow_responses"))
+    failed = F.col("reason").isNotNull()
+    answers = stage(
+        judged.withColumn("payload", F.when(failed, F.col("payload"))),
+        sized=False,
+        answers_failed=F.count_if(failed),
+    )
     records, _ = concurrently(
         spark,
-        lambda: outputs.table("trade_records", trade_flows.answered_records(judged)),
-        lambda: outputs.table("quarantine", trade_flows.failed_answers(judged)),
+        lambda: outputs.table("trade_records", trade_flows.answered_records(answers.frame)),
+        lambda: outputs.table("quarantine", trade_flows.failed_answers(answers.frame)),
     )
+    outputs.report(answers_read=answers.rows, **answers.figures)
     return records
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeassay.sources import storage
@@ -13,26 +14,34 @@ _CSV_ROWS_PER_FILE = 1_000_000
 # Spark reads both a bare and a quoted empty field as null unless null has a spelling of its own.
 # This one is a Unicode non-character, which interchanged text does not contain.
 _CSV_NULL = "\uffff"
+# Spreadsheet headings that stand for a column of another name.
+_CSV_HEADINGS = {"date": "txn_date"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the input table ``<name>.parquet``, or ``<name>.csv`` where only that exists.
 
-    Declared columns that a Parquet table lacks come back as null.
+    Columns are found by name in any order and letter case. Declared columns that the table lacks
+    come back as null, and undeclared ones are left out.
     """
-    path = _locate(spark, data_dir, name)
-    schema = ddl(TABLES[name])
-    if path.endswith(".csv"):
-        return read_csv(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+    path, declared = _locate(spark, data_dir, name), TABLES[name]
+    if not path.endswith(".csv"):
+        return spark.read.schema(ddl(declared)).parquet(path)
+    present = {column: declared.get(column, "string") for column in _csv_columns(spark, path)}
+    return read_csv(spark, path, ddl(present)).select(
+        *(
+            column if column in present else F.lit(None).cast(kind).alias(column)
+            for column, kind in declared.items()
+        )
+    )
 
 
 def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The columns that an input table really has, for jobs with optional ones."""
     path = _locate(spark, data_dir, name)
     if path.endswith(".csv"):
-        return spark.read.csv(path, header=True).columns
-    return spark.read.parquet(path).columns
+        return _csv_columns(spark, path)
+    return [column.lower() for column in spark.read.parquet(path).columns]
 
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
@@ -66,6 +75,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.csv(storage.require(spark, path))
 
 
+def _csv_columns(spark: SparkSession, path: str) -> list[str]:
+    headings = (heading.lower() for heading in spark.read.csv(path, header=True).columns)
+    return [_CSV_HEADINGS.get(heading, heading) for heading in headings]
+
+
 def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
     candidates = [f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"]
     for path in candidates:

@@ -100,4 +100,4 @@ TABLES = {
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Columns and types as a schema string that Spark's readers accept."""
-    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

@@ -27,7 +27,7 @@ def rule_alerts(deals: DataFrame, folder: str, rules: AlertRules = AlertRules())
         "over_invoicing": fraud["price"],
         "round_amount": multiple_of(F.col("total_value_usd"), rules.round_unit),
     }
-    rule = F.explode(F.array(*(F.when(holds, name) for name, holds in broken.items())))
+    rule = F.explode(F.array(*(F.when(breaks, name) for name, breaks in broken.items())))
     alerts = deals.select(
         "transaction_id", rule.alias("rule"), "vendor_id", "txn_date", "total_value_usd"
     )
@@ -68,7 +68,7 @@ def vendor_velocity(deals: DataFrame, folder: str, settings: Monitoring = Monito
     )
     key = ["vendor_id", "window_start"]
     alerts = VersionedTable(deals.sparkSession, f"{folder}/alerts", changed.schema, key)
-    return updating_job(changed, folder, alerts.add, alerts.read)
+    return updating_job(changed, folder, alerts.add, alerts.read, growing_state=True)
 
 
 def price_model_refresh(deals: DataFrame, folder: str) -> StreamJob:
@@ -102,7 +102,7 @@ def price_scoring(
         scores.add(pricing.score_prices(batch, fixed_models, zscore_limit, "line_id"), batch_id)
 
     writer = feed.valid_lines(feed.judge_lines(lines)).writeStream.foreachBatch(score)
-    return StreamJob(writer, folder, scores.read)
+    return StreamJob(lines.sparkSession, writer, folder, scores.read)
 
 
 def ledger_loading(lines: DataFrame, folder: str) -> StreamJob:
@@ -118,7 +118,8 @@ def ledger_loading(lines: DataFrame, folder: str) -> StreamJob:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         arrived = feed.valid_lines(batch).withColumn("version_count", F.lit(1).cast("bigint"))
-        stored = table.read().join(arrived.select("transaction_id"), "transaction_id", "left_semi")
+        delivered = arrived.select("transaction_id").distinct()
+        stored = table.read().join(delivered, "transaction_id", "left_semi")
         merged = (
             arrived.unionByName(stored)
             .groupBy("transaction_id")

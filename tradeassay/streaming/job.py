@@ -1,14 +1,22 @@
 """What all streaming jobs share: a file inbox, saved progress, and replaying a stored table."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tradeassay.session import rows_per_task, session_settings
 from tradeassay.sources import storage
+from tradeassay.sources.deliveries import split_by_arrival
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -16,28 +24,38 @@ class StreamJob:
     """A streaming job that keeps its progress and its output in ``folder``.
 
     ``result`` reads what it has stored so far. A job started on the folder of an earlier one goes
-    on where that stopped, and a batch that is run a second time changes nothing.
+    on where that stopped, and a batch that is run a second time changes nothing. ``growing_state``
+    is kept in RocksDB instead of the executors' heap, unless the session names a state store.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     folder: str
     result: Callable[[], DataFrame]
+    growing_state: bool = False
+
+    def start(self, partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Run in the background, with a trigger as for ``DataStreamWriter.trigger``.
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Run in the background; the arguments are those of ``DataStreamWriter.trigger``."""
+        ``partitions`` replaces the session's shuffle partitions. The first start fixes it for good.
+        """
+        settings = {"spark.sql.shuffle.partitions": partitions} if partitions else {}
+        if self.growing_state and self.spark.conf.get(_STATE_STORE, None) is None:
+            settings |= _STATE_ON_DISK
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
+        with session_settings(self.spark, settings):
+            return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(partitions, availableNow=True).awaitTermination()
 
 
 def appending_job(rows: DataFrame, folder: str, name: str) -> StreamJob:
     """A job that appends a stream to the Parquet table ``folder/name``, each row exactly once."""
-    path = f"{folder}/{name}"
+    spark, path = rows.sparkSession, f"{folder}/{name}"
     writer = rows.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, folder, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    return StreamJob(spark, writer, folder, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
 def updating_job(
@@ -45,6 +63,7 @@ def updating_job(
     folder: str,
     store: Callable[[DataFrame, int], None],
     result: Callable[[], DataFrame],
+    growing_state: bool = False,
 ) -> StreamJob:
     """A job that hands each batch of new or changed rows to ``store``, which may use it often.
 
@@ -61,7 +80,7 @@ def updating_job(
             batch.unpersist()
 
     writer = changes.writeStream.outputMode("update").foreachBatch(compute_and_store)
-    return StreamJob(writer, folder, result)
+    return StreamJob(changes.sparkSession, writer, folder, result, growing_state)
 
 
 def read_inbox(
@@ -72,21 +91,6 @@ def read_inbox(
     return reader.parquet(storage.require(spark, path))
 
 
-def split_by_arrival(table: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
-    """The table as consecutive deliveries covering equal spans of days; undated rows come last."""
-    first, last = table.agg(F.min(F.to_date(arrival)), F.max(F.to_date(arrival))).first()
-    if first is None:
-        return [table]
-    cuts = [first + (last - first) * part / parts for part in range(1, parts)]
-    time = F.col(arrival)
-    remaining: Column = F.lit(True)
-    deliveries = []
-    for cut in cuts:
-        deliveries.append(table.where(remaining & (time < cut)))
-        remaining = time >= cut
-    return [*deliveries, table.where(remaining | time.isNull())]
-
-
 def replay(
     table: DataFrame,
     arrival: str,
@@ -103,8 +107,13 @@ def replay(
     spark, inbox = table.sparkSession, f"{folder}/inbox"
     if storage.exists(spark, inbox):
         raise FileExistsError(f"{inbox} already has deliveries; replaying would repeat them.")
+    tasks = math.ceil(table.count() / rows_per_task(spark))
+    partitions = min(
+        max(tasks, spark.sparkContext.defaultParallelism),
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+    )
     for delivery in split_by_arrival(table, arrival, deliveries):
         delivery.write.mode("append").parquet(inbox)
         job = define_job(read_inbox(spark, inbox, table.schema), folder)
-        job.catch_up()
+        job.catch_up(partitions)
     return job.result()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tradeassay.config import Structuring
 from tradeassay.functions.columns import flag, hours, total
 from tradeassay.operators import transfers
+from tradeassay.operators.skew import attach
 from tradeassay.session import concurrently
 from tradeassay.sources.versioned import VersionedTable
 from tradeassay.streaming.job import StreamJob, updating_job
@@ -38,10 +39,13 @@ def rapid_alerts(messages: DataFrame, folder: str, settings: Structuring = Struc
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived, recent = log.record(batch, batch_id, days_back=reach)
         affected = arrived.select("entity_id", nearby_days.alias("day")).distinct()
-        context = recent.withColumn("day", day).join(affected, ["entity_id", "day"], "left_semi")
+        context = recent.withColumn("day", day).transform(
+            attach, affected, ["entity_id", "day"], spread_by=["transfer_id"], how="inner"
+        )
         alerts.add(transfers.succession_gaps(context, settings).where("is_rapid"), batch_id)
 
-    return StreamJob(placed.writeStream.foreachBatch(update), folder, alerts.read)
+    writer = placed.writeStream.foreachBatch(update)
+    return StreamJob(messages.sparkSession, writer, folder, alerts.read)
 
 
 def structuring_profiles(
@@ -63,7 +67,8 @@ def structuring_profiles(
         assessed = transfers.structuring_profiles(recent, settings, only=arrived)
         profiles.add(assessed, batch_id)
 
-    return StreamJob(placed.writeStream.foreachBatch(update), folder, profiles.read)
+    writer = placed.writeStream.foreachBatch(update)
+    return StreamJob(messages.sparkSession, writer, folder, profiles.read)
 
 
 def daily_totals(
@@ -105,7 +110,8 @@ def daily_totals(
             lambda: set_aside.add(batch.where(undated | late), batch_id),
         )
 
-    return updating_job(messages.dropDuplicates(["transfer_id"]), folder, update, totals.read)
+    first_seen = messages.dropDuplicates(["transfer_id"])
+    return updating_job(first_seen, folder, update, totals.read, growing_state=True)
 
 
 class _MessageLog:
