@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
-from tradeassay.session import BROADCAST_BYTES, ROWS_PER_TASK, session_settings
+from tradeassay.session import BROADCAST_BYTES, ROWS_PER_TASK, SESSION_SETTINGS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -15,11 +15,12 @@ def spark(tmp_path_factory):
     """A local session in a time zone with daylight saving, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -17,7 +17,13 @@ _COUNTRIES = [
 ]
 _AMOUNTS = [0.0, -1_000.0, -150.0, 850.0, 999.0, 8_000.0, 9_800.0, 9_999.0, 9_999.5, 10_000.0, None]
 _PAYMENTS = [0.0, -100.0, 0.1, 4_999.9, 5_000.0, 8_500.0, 9_990.0, 9_999.99, 10_000.0, None]
-_NUMBER_TEXTS = ["12", " 7.5 ", "1E+3", "0", "-4", ".5", "", "n/a", "NaN", "12f", "1,2", "1e999", None]
+_NUMBER_TEXTS = [
+    "12", " 7.5 ", "1E+3", "0", "-4", ".5", "", "n/a", "NaN", "12f", "1,2", "1e999", None,
+]
+_METHODS = ["Wire", "Letter_of_Credit", "Open_Account", "open_account", None]
+_DATE_TEXTS = ["02/28/2023", "2023-02-30", "2023-03-04 23:59:59", "x"]
+_JSON_VALUES = [*_NUMBER_TEXTS, 5, 2.5e7, True]
+_YEARS = [2018, 2021, 2023, 2025]
 _CODES = ["156", "152", "036", "999", None]
 _PORTS = ["CHL", "CHN", "AUS", "JPN", "chl", "", None]
 
@@ -66,7 +72,7 @@ def _random_deal(rng, number):
         market_spot_price=_sometimes(rng, spot, 0.0, 100.0, -spot, None),
         unit_price_usd=_sometimes(rng, round(spot * rng.uniform(0.8, 1.3), 2), 0.0, 108.0, None),
         total_value_usd=rng.choice([amount, rng.choice(_AMOUNTS)]),
-        payment_method=rng.choice(["Wire", "Letter_of_Credit", "Open_Account", "open_account", None]),
+        payment_method=rng.choice(_METHODS),
         is_fraud_ground_truth=rng.choice([0, 0, 0, 1, 2, None]),
     )
 
@@ -87,11 +93,12 @@ def _feed(rng):
     lines = [None, "", "   ", "transaction_id,txn_date", "junk", '"open,quote', "a,b\"c,d"]
     for _ in range(260):
         fields = list(_random_deal(rng, rng.choice([7, rng.randint(370, 430)])).values())[:10]
-        fields[1] = _sometimes(rng, fields[1], "02/28/2023", "2023-02-30", "2023-03-04 23:59:59", "x")
+        fields[1] = _sometimes(rng, fields[1], *_DATE_TEXTS)
         fields[7] = _sometimes(rng, fields[7], *_NUMBER_TEXTS)
         text = io.StringIO()
         quoting = _sometimes(rng, csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
-        csv.writer(text, quoting=quoting).writerow(_sometimes(rng, fields, fields[:9], [*fields, ""]))
+        written = _sometimes(rng, fields, fields[:9], [*fields, ""])
+        csv.writer(text, quoting=quoting).writerow(written)
         lines.append(text.getvalue().removesuffix("\r\n"))
     lines += rng.sample(lines, 15)
     return [feed_line(place, line, rng.choice([0, 1, 35, 70])) for place, line in enumerate(lines)]
@@ -100,7 +107,9 @@ def _feed(rng):
 def _transfers(rng):
     rows = []
     for number in range(420):
-        hours = rng.choice([rng.randint(0, 70) * 24, rng.randint(0, 140) * 12, rng.uniform(0, 1_700)])
+        hours = rng.choice(
+            [rng.randint(0, 70) * 24, rng.randint(0, 140) * 12, rng.uniform(0, 1_700)]
+        )
         row = transfer(
             f"P{rng.randint(0, 9)}-{number}",
             _sometimes(rng, hours, 254.5, 720, 24 + 1 / 3_600e6),
@@ -158,7 +167,7 @@ def _responses(rng):
         return {
             "period": rng.choice([2023, "2023", None]),
             "partnerDesc": rng.choice(_COUNTRIES),
-            rng.choice(["primaryValue", "primaryvalue"]): rng.choice([*_NUMBER_TEXTS, 5, 2.5e7, True]),
+            rng.choice(["primaryValue", "primaryvalue"]): rng.choice(_JSON_VALUES),
             "netWgt": rng.choice([0, 4.0, "8", [1], {"kg": 1}]),
         }
 
@@ -189,7 +198,7 @@ def _bars(rng):
 def _indicators(rng):
     codes = ["CC.EST", "RL.EST", "NE.TRD.GNFS.ZS", "PV.EST", "UNUSED"]
     releases = {
-        (rng.choice(["CHN", "JPN", "EUU"]), rng.choice(codes), rng.choice([2018, 2021, 2023, 2025]), day)
+        (rng.choice(["CHN", "JPN", "EUU"]), rng.choice(codes), rng.choice(_YEARS), day)
         for day in [0, 1, 2] * 20
     }
     rows = [

@@ -47,7 +47,12 @@ def feed_line(line_id, content, day=0):
     if isinstance(content, dict):
         content = ",".join(str(value) for value in list(content.values())[:10])
     received_at = NOON + dt.timedelta(days=day)
-    return {"line_id": line_id, "file_name": "a.csv", "received_at": received_at, "csv_line": content}
+    return {
+        "line_id": line_id,
+        "file_name": "a.csv",
+        "received_at": received_at,
+        "csv_line": content,
+    }
 
 
 def transfer(transfer_id, hours=0.0, amount=100.0, entity_id="E1", **changes):

@@ -9,10 +9,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by, deal, frame, report, rows, stated_rows, table_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    by,
+    deal,
+    feed_line,
+    frame,
+    report,
+    rows,
+    stated_rows,
+    table_rows,
+    write_tables,
+)
+from tradeassay.ml.pooling import pool_deals
 from tradeassay.ml.split import with_split
-from tradeassay.ml.trees import Boosting, Forest, fit_trees
+from tradeassay.ml.trees import Boosting, Forest, TreeClassifier, fit_trees
 from tradeassay.plans import classifiers
+from tradeassay.sources.files import read_table
 from tradeassay.sources.schemas import DEAL_CATEGORIES, DEAL_NUMBERS
 from tradeassay.sources.storage import MissingInputError
 
@@ -79,9 +92,10 @@ def test_one_class_gives_no_logistic_model(spark, tmp_path):
 @pytest.mark.parametrize("plan", [classifiers.fraud_forest, classifiers.fraud_boosting])
 def test_trees_find_fraud_in_held_out_deals(spark, sample_data, tmp_path, plan):
     found = by(plan(spark, sample_data, str(tmp_path)), "transaction_id")
-    complete = [row["transaction_id"] for row in table_rows(sample_data, "ledger") if is_complete(row)]
+    complete = filter(is_complete, table_rows(sample_data, "ledger"))
+    unlabelled = {row["transaction_id"]: "unlabelled" for row in complete}
     split = by(classifiers.stratified_split(spark, sample_data), "transaction_id", "split")
-    assert {n: row["split"] for n, row in found.items()} == dict.fromkeys(complete, "unlabelled") | split
+    assert {name: row["split"] for name, row in found.items()} == unlabelled | split
     assert all(row["prediction"] == (row["probability"] > 0.5) for row in found.values())
 
     held_out = [row for row in found.values() if row["split"] == "test"]
@@ -97,13 +111,58 @@ def test_trees_find_fraud_in_held_out_deals(spark, sample_data, tmp_path, plan):
 def test_trees_score_rare_and_unseen_categories(spark, settings):
     training = [deal(f"R{n}", vendor_country=f"Rare {n}") for n in range(400)]
     training += [deal(f"F{n}", vendor_country="", is_fraud_ground_truth=1) for n in range(100)]
-    classifier = fit_trees(frame(spark, "ledger", training), "is_fraud_ground_truth", settings)
+    pooled = pool_deals(frame(spark, "ledger", training), "is_fraud_ground_truth")
+    classifier = fit_trees(pooled, settings)
     new = [deal("seen", vendor_country=""), deal("unseen"), deal("partial", volume_mt=None)]
     chance = by(classifier.score(frame(spark, "ledger", new)), "transaction_id", "probability")
     assert 0 <= chance["unseen"] < chance["seen"] <= 1
     assert chance["partial"] is None
 
 
+def test_pooling_keeps_every_deal_and_needs_no_more_cells_for_copies(spark, odd_data):
+    ledger = read_table(spark, odd_data, "ledger")
+    copies = ledger.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50))))
+    pooled = pool_deals(copies, "is_fraud_ground_truth")
+    complete = filter(is_complete, table_rows(odd_data, "ledger"))
+    labels = Counter(row["is_fraud_ground_truth"] for row in complete)
+    weights = by(pooled.cells.frame.groupBy("label").sum("deals"), "label", "sum(deals)")
+    assert weights == {0: 50 * labels[0], 1: 50 * labels[1]}
+    assert pooled.overall_share == pytest.approx(labels[1] / (labels[0] + labels[1]))
+    assert pooled.cells.rows <= labels[0] + labels[1]
+
+
+def test_trees_depend_neither_on_the_layout_nor_on_being_saved(spark, odd_data, tmp_path):
+    ledger = read_table(spark, odd_data, "ledger")
+    first, second = (
+        fit_trees(pool_deals(deals, "is_fraud_ground_truth"), SMALL_BOOSTING)
+        for deals in (ledger, ledger.repartition(5))
+    )
+    second.save(spark, str(tmp_path))
+    loaded = TreeClassifier.load(spark, str(tmp_path))
+    assert_same_rows(rows(loaded.score(ledger)), rows(first.score(ledger)))
+    assert sum(loaded.importances().values()) == pytest.approx(1)
+    with pytest.raises(FileExistsError):
+        first.save(spark, str(tmp_path))
+
+
+def test_deliveries_are_scored_by_the_stored_forest(spark, sample_data, tmp_path):
+    ledger = table_rows(sample_data, "ledger")
+    held_out = {row["transaction_id"]: row for row in ledger[::5] if is_complete(row)}
+    lines = [feed_line(number, row) for number, row in enumerate(held_out.values())]
+    training = [row for row in ledger if row["transaction_id"] not in held_out]
+
+    def predictions(name, **tables):
+        data_dir = write_tables(tmp_path / name, ledger_feed=lines, **tables)
+        scores = classifiers.feed_fraud_scores(spark, data_dir, str(tmp_path))
+        return by(scores, "transaction_id", "prediction")
+
+    found = predictions("first", ledger=training)
+    labels = [held_out[name]["is_fraud_ground_truth"] for name in found]
+    assert len(found) > 0.9 * len(held_out)
+    assert f1_score(labels, found.values()) >= 0.5
+    assert predictions("without a ledger") == found
+
+
 def test_six_models_are_judged_on_the_same_deals(spark, sample_data, tmp_path):
     table = rows(classifiers.six_model_benchmark(spark, sample_data, str(tmp_path)))
     names = ["price_rule", "structuring_rule", "country_rule", "logistic", "forest", "boosting"]
@@ -134,7 +193,11 @@ def test_a_ledger_without_labels_is_labelled_by_the_rules(spark, small_data, tmp
 
 def test_labelling_learns_the_rules_and_names_them(spark, sample_data, tmp_path):
     found = by(classifiers.predict_and_label(spark, sample_data, str(tmp_path)), "transaction_id")
-    names = {"price": "Over-Invoicing", "structuring": "Structuring", "country": "Sanction Violation"}
+    names = {
+        "price": "Over-Invoicing",
+        "structuring": "Structuring",
+        "country": "Sanction Violation",
+    }
     hits = stated_rows("fraud_rule_hits", sample_data)
     assert len(found) == len(hits)
     for hit in hits:
@@ -143,7 +206,8 @@ def test_labelling_learns_the_rules_and_names_them(spark, sample_data, tmp_path)
         assert row["rule_label"] == bool(matched)
         assert (row["is_fraud_c"] is not None) == is_complete(hit)
         assert row["fraud_type"] == types[row["is_fraud_c"]]
-    assert f1_score(*zip(*((row["rule_label"], row["is_fraud_c"]) for row in found.values()))) >= 0.7
+    pairs = [(row["rule_label"], row["is_fraud_c"]) for row in found.values()]
+    assert f1_score(*zip(*pairs)) >= 0.7
 
     saved = spark.read.parquet(str(tmp_path / "predicted_ledger"))
     truth = {hit["transaction_id"]: hit["is_fraud_ground_truth"] for hit in hits}
@@ -160,7 +224,12 @@ def test_labelling_writes_nothing_without_its_input(spark, tmp_path):
 
 
 def test_an_empty_ledger_trains_nothing(spark, empty_data):
-    for plan in (classifiers.fraud_forest, classifiers.fraud_logistic, classifiers.predict_and_label):
+    for plan in (
+        classifiers.fraud_forest,
+        classifiers.fraud_logistic,
+        classifiers.predict_and_label,
+        classifiers.feed_fraud_scores,
+    ):
         assert rows(plan(spark, empty_data)) == []
     table = rows(classifiers.six_model_benchmark(spark, empty_data))
     assert [row["f1_score"] for row in table] == [0.0] * 6

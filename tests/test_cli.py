@@ -19,6 +19,14 @@ def test_plans_are_listed_with_their_purpose(capsys):
     assert "Score every deal" in capsys.readouterr().out
 
 
+def test_a_plan_is_described_with_its_settings(capsys):
+    assert cli.main(["score_ledger", "--describe", "--set", "weights.pricing=0.3"]) == 0
+    shown = capsys.readouterr().out
+    assert "six detectors" in shown
+    assert "weights.pricing = 0.3" in shown
+    assert "detectors.benford.min_amounts = 20" in shown
+
+
 def test_settings_take_the_type_of_their_default():
     changes = ["threshold=40", "weights.pricing=0.3", "detectors.screening.risk.Peru=0.2"]
     settings = cli.parse_settings(scoring.score_ledger, changes)
@@ -33,7 +41,9 @@ def test_settings_take_the_type_of_their_default():
     assert extract["requests"] == (trade.FlowRequest("PER", "X"),)
 
 
-@pytest.mark.parametrize("change", ["colour=red", "threshold", "threshold=high", "weights.luck=1"])
+@pytest.mark.parametrize(
+    "change", ["colour=red", "threshold", "threshold=high", "weights.luck=1", "weights.pricing=-1"]
+)
 def test_a_wrong_setting_is_a_usage_error(change):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["score_ledger", "--data", "anywhere", "--set", change])

@@ -32,7 +32,8 @@ def on_days(*days):
 
 def test_the_digit_test_needs_twenty_positive_amounts(spark):
     nines = [(0, 9_000.0)]
-    ledger = ledger_of(spark, short=nines * 19 + [(0, 0.0), (0, -9.0), (0, None)], tested=nines * 20)
+    no_digits = [(0, 0.0), (0, -9.0), (0, None)]
+    ledger = ledger_of(spark, short=nines * 19 + no_digits, tested=nines * 20)
     tests = by(benford.vendor_digit_tests(ledger), "vendor_id")
     assert list(tests["short"].values()) == ["short", 19, 0.0, 1.0, 0]
     assert tests["tested"]["benford_chisq"] == pytest.approx(20 / 0.04575749056 - 20)
@@ -56,7 +57,8 @@ def test_velocity_at_its_limits(spark):
         steady=on_days(*range(0, 63, 3)),
     )
     scores = by(vendor_activity.velocity_scores(ledger), "vendor_id")
-    assert {name: (row["velocity_score"], row["velocity_anomaly"]) for name, row in scores.items()} == {
+    found = {name: (row["velocity_score"], row["velocity_anomaly"]) for name, row in scores.items()}
+    assert found == {
         "too_few": (0.0, 0),
         "on_the_limit": (0.4, 0),
         "twenty": (0.0, 0),
@@ -115,7 +117,12 @@ def test_the_baseline_needs_four_small_deals_of_a_known_vendor(spark):
 
 
 def test_risk_categories_include_their_upper_bound(spark):
-    expected = {20.0: "Low Risk", 20.01: "Medium Risk", 35 + 1e-12: "Medium Risk", 35.01: "High Risk"}
+    expected = {
+        20.0: "Low Risk",
+        20.01: "Medium Risk",
+        35 + 1e-12: "Medium Risk",
+        35.01: "High Risk",
+    }
     fact = ledger_of(spark, **{str(mean): [(0, mean)] for mean in [*expected, None]}).selectExpr(
         "*", "total_value_usd AS usi_score", "0 AS suspicious_flag"
     )

@@ -7,8 +7,8 @@ import numpy as np
 from tests.support import by, rows, stated_rows, table_rows
 from tradeassay.operators.baseline import FIXED_RULES
 from tradeassay.operators.distribution import AMOUNT_QUANTILES, estimated_active_vendors
-from tradeassay.operators.quantiles import estimated_quantiles
 from tradeassay.plans import ledger, scoring
+from tradeassay.scaling.quantiles import estimated_quantiles
 
 
 def assert_near_rank(estimate, amounts, fraction):
@@ -33,13 +33,20 @@ def test_monthly_quantiles(spark, any_data):
             assert_near_rank(found[month][name], amounts, fraction)
 
 
-def test_quantiles_of_more_values_than_a_sketch_holds(spark):
+def test_quantiles_of_many_values(spark):
     values = spark.range(400_000, numPartitions=40).selectExpr("cast(id AS double) AS x")
     estimates = estimated_quantiles(values, "x", AMOUNT_QUANTILES).first()
     for name, fraction in AMOUNT_QUANTILES.items():
         assert_near_rank(estimates[name], range(400_000), fraction)
 
 
+def test_quantiles_of_values_that_lie_close_together(spark, as_if_huge):
+    values = spark.range(20_000).selectExpr("9900 + id / 1e6 AS x")
+    estimates = estimated_quantiles(values, "x", AMOUNT_QUANTILES).first()
+    for name, fraction in AMOUNT_QUANTILES.items():
+        assert_near_rank(estimates[name], 9_900 + np.arange(20_000) / 1e6, fraction)
+
+
 def test_distinct_vendors(spark, any_data):
     groups = defaultdict(list)
     for row in table_rows(any_data, "ledger"):
@@ -92,5 +99,6 @@ def test_an_empty_ledger_still_has_its_overall_row(spark, empty_data):
     assert ledger.approx_value_quantiles(spark, empty_data).collect() == [
         ("all", None, 0, None, None, None)
     ]
-    assert ledger.approx_distinct_vendors(spark, empty_data).collect() == [("all", None, None, 0, 0)]
+    vendors = ledger.approx_distinct_vendors(spark, empty_data)
+    assert vendors.collect() == [("all", None, None, 0, 0)]
     assert rows(scoring.approx_rule_baseline(spark, empty_data)) == []

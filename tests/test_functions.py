@@ -106,7 +106,8 @@ def test_money_rounds_halves_away_from_zero(spark):
 
 def test_just_under_uses_a_remainder_that_is_never_negative(spark):
     expected = {849.99: False, 850.0: True, 999.0: True, 999.5: False, 1_850.0: True, -150.0: True}
-    assert_maps(spark, lambda x: just_under(x, [1_000.0], (0.85, 0.999)), expected | {-850.0: False})
+    expected |= {-850.0: False}
+    assert_maps(spark, lambda x: just_under(x, [1_000.0], (0.85, 0.999)), expected)
 
 
 def test_seconds_ignore_daylight_saving(spark):

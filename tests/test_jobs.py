@@ -38,7 +38,8 @@ def test_ingest_accounts_for_every_line(spark, odd_data, tmp_path):
         loaded = rows(ledger.ledger_ingest(spark, odd_data, str(tmp_path)))
         assert_same_rows(loaded, stated_rows("ledger_ingest", odd_data))
     counts = report(tmp_path, "ledger_ingest")
-    assert counts.pop("lines_read") == sum(counts.values()) == len(table_rows(odd_data, "ledger_feed"))
+    delivered = len(table_rows(odd_data, "ledger_feed"))
+    assert counts.pop("lines_read") == sum(counts.values()) == delivered
     assert counts["lines_loaded"] == len(loaded)
     assert counts["lines_rejected"] == spark.read.parquet(str(tmp_path / "quarantine")).count()
 
@@ -67,6 +68,32 @@ def test_the_export_uses_saved_scores_without_the_ledger(spark, odd_data, tmp_pa
     assert_same_rows(figures["top_countries"], stated_rows("top_country_share", odd_data))
 
 
+@pytest.fixture(scope="module")
+def saved_scores(spark, odd_data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("scored")
+    scoring.score_ledger(spark, odd_data, str(folder))
+    return str(folder / scoring.SCORED_LEDGER)
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        scoring.scoring_summary,
+        scoring.baseline_overlap,
+        scoring.review_queue,
+        scoring.vendor_case_file,
+        dashboard.dim_vendor,
+        dashboard.dashboard_measures,
+        dashboard.dashboard_slices,
+        dashboard.star_join_report,
+    ],
+)
+def test_reports_on_saved_scores_need_no_ledger(spark, odd_data, saved_scores, tmp_path, plan):
+    others = {name: table_rows(odd_data, name) for name in ("shipments", "transfers")}
+    found = plan(spark, write_tables(tmp_path, **others), scored_path=saved_scores)
+    assert_same_rows(rows(found), stated_rows(plan.__name__, odd_data))
+
+
 def test_the_compliance_run_can_be_repeated_and_queried(spark, odd_data, tmp_path):
     first, second = (
         compliance.compliance_reports_run(spark, odd_data, str(tmp_path)).first() for _ in range(2)
@@ -109,7 +136,7 @@ def test_a_night_in_two_sittings_gives_the_right_totals(spark, any_data, tmp_pat
     assert_same_rows(found, expected_control_totals(any_data, tmp_path))
 
 
-def test_a_half_written_export_is_done_again_but_nothing_else(spark, odd_data, tmp_path, monkeypatch):
+def test_only_a_half_written_export_is_done_again(spark, odd_data, tmp_path, monkeypatch):
     write_csv = Outputs.csv
 
     def lose_the_vendors(outputs, name, table):
@@ -132,7 +159,8 @@ def test_prices_are_exported_per_commodity(spark, odd_data, tmp_path):
     market.price_history_export(spark, odd_data, str(tmp_path))
     bars = stated_rows("price_history_export", odd_data)
     copper = sorted(str(row["bar_date"]) for row in bars if row["commodity"] == "Copper")
-    assert sorted(row["bar_date"] for row in exported(tmp_path / "prices/commodity=Copper")) == copper
+    written = exported(tmp_path / "prices/commodity=Copper")
+    assert sorted(row["bar_date"] for row in written) == copper
     figures = report(tmp_path, "price_history_export")
     (span,) = (row for row in figures["exported"] if row["commodity"] == "Copper")
     assert (span["bar_count"], span["last_date"]) == (len(copper), copper[-1])
@@ -171,7 +199,10 @@ def test_the_market_report_for_an_unknown_commodity(spark, odd_data, tmp_path):
         (market.market_data_report, {"trade_records": "trade_flow_extract"}),
         (
             payments.smurfing_screen,
-            {"screened_transfers": "smurfing_screen", "structuring_profiles": "structuring_profile"},
+            {
+                "screened_transfers": "smurfing_screen",
+                "structuring_profiles": "structuring_profile",
+            },
         ),
         (
             governance.governance_risk_scores,

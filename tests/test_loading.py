@@ -6,7 +6,9 @@ import pytest
 
 from tests.support import DAY, NOON, by, deal, feed_line, frame, rows
 from tradeassay.operators import feed, quality, trade_flows
-from tradeassay.operators.vendor_totals import VendorTotals
+from tradeassay.stores.merged_ledger import MergedLedger
+from tradeassay.stores.trade_records import TradeRecords
+from tradeassay.stores.vendor_totals import VendorTotals
 
 
 def judged(spark, *lines):
@@ -25,7 +27,10 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
         (deal("", commodity='Cop"per'), ("rejected", "malformed", None)),
         (deal("A", txn_date="x", commodity='" "'), ("rejected", "missing_value", "commodity")),
         (deal("A", txn_date="2023-02-29", volume_mt="x"), ("rejected", "bad_date", "txn_date")),
-        (deal("A", volume_mt="3 t", total_value_usd="NaN"), ("rejected", "bad_number", "volume_mt")),
+        (
+            deal("A", volume_mt="3 t", total_value_usd="NaN"),
+            ("rejected", "bad_number", "volume_mt"),
+        ),
     ]
     lines = by(judged(spark, *(feed_line(n, line) for n, (line, _) in enumerate(cases))), "line_id")
     for number, (_, verdict) in enumerate(cases):
@@ -46,7 +51,7 @@ def test_the_last_received_valid_line_wins(spark):
 
 
 def test_change_kind_always_compares_with_the_loaded_ledger(spark, tmp_path):
-    target = feed.MergedLedger(spark, str(tmp_path))
+    target = MergedLedger(spark, str(tmp_path))
     target.load(frame(spark, "ledger", [deal("A", is_fraud_ground_truth=1), deal("B"), deal("C")]))
     first = frame(spark, "ledger", [deal("A", volume_mt=9.0), deal("B"), deal("N")])
     for _ in range(2):
@@ -59,7 +64,8 @@ def test_change_kind_always_compares_with_the_loaded_ledger(spark, tmp_path):
     target.merge(second.drop("is_fraud_ground_truth"))
     stored = by(target.read(), "transaction_id")
     assert stored["A"] == deal("A", is_fraud_ground_truth=1, change_kind="unchanged")
-    assert stored["N"] == deal("N", volume_mt=5.0, is_fraud_ground_truth=None, change_kind="inserted")
+    unlabelled = deal("N", volume_mt=5.0, is_fraud_ground_truth=None)
+    assert stored["N"] == unlabelled | {"change_kind": "inserted"}
 
 
 @pytest.fixture
@@ -86,6 +92,13 @@ def test_a_correction_takes_back_exactly_the_old_share(spark, totals):
     assert list(vendors["V1"].values()) == ["V1", 1, 0.1, 3.0, DAY, DAY]
 
 
+def test_a_mistyped_exponent_neither_stops_nor_taints_the_totals(spark, totals):
+    for day, amount in enumerate([1e300, 0.2]):
+        line = feed_line(day, deal("B", total_value_usd=amount), day)
+        totals.apply(feed.valid_lines(judged(spark, line)))
+        assert by(totals.read(), "vendor_id", "total_value_usd")["V1"] == [1e300, 0.3][day]
+
+
 def test_repeated_and_outdated_deliveries_change_no_total(spark, totals):
     totals.apply(moves_to(spark, "V3", day=5))
     once = by(totals.read(), "vendor_id")
@@ -99,7 +112,7 @@ def test_totals_catch_up_after_a_stop_between_journal_and_totals(spark, totals,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(totals.totals, "add", stop)
+        patch.setattr(totals.totals, "replace", stop)
         totals.apply(moves_to(spark, "V3", day=1))
     totals.apply(moves_to(spark, "V3", day=1))
     assert by(totals.read(), "vendor_id", "txn_count") == {"V1": 1, "V3": 2}
@@ -111,7 +124,7 @@ def test_an_older_fetch_never_overwrites_a_newer_one(spark, tmp_path):
         records = [{"record_id": i, "fetched_at": fetched_at, "primary_value": value} for i in ids]
         return frame(spark, "trade_flows", records)
 
-    table = trade_flows.TradeRecords(spark, str(tmp_path))
+    table = TradeRecords(spark, str(tmp_path))
     for fetch in (load(5, "n/a", 1), load(1, "10", 1, 2), load(3, "30", 1, 2), load(1, "10", 1, 2)):
         table.merge(fetch)
     assert by(table.read(), "record_id", "value_usd") == {1: None, 2: 30.0}

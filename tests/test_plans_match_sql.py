@@ -27,6 +27,9 @@ SCALE_DEPENDENT = [
     "trailing_day_count",
     "structuring_profile",
     "structuring_history",
+    "phantom_shipments",
+    "trade_flow_upsert",
+    "stream_ledger_upsert",
     "stream_rapid_succession",
 ]
 

@@ -147,7 +147,8 @@ def test_both_methods_reach_the_same_model(spark, any_data):
     design, prices = pooled_problem(any_data)
     terms = rows(regression.price_regression_compare(spark, any_data))
     assert terms[0]["descent_scaled_coef"] == pytest.approx(prices.mean())
-    for term, coefficient, spread in zip(terms, shortest_solution(design, prices), design.std(axis=0)):
+    coefficients = shortest_solution(design, prices)
+    for term, coefficient, spread in zip(terms, coefficients, design.std(axis=0)):
         assert [term["normal_coef"], term["descent_coef"]] == pytest.approx([coefficient] * 2)
         assert term["abs_difference"] == abs(term["normal_coef"] - term["descent_coef"])
         assert term["r2_descent"] == pytest.approx(term["r2_normal"])

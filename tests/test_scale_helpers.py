@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import by
-from tradeassay.operators.quantiles import exact_quantiles
-from tradeassay.operators.ranking import latest
-from tradeassay.operators.skew import attach, hot_keys
-from tradeassay.operators.staging import stage
-from tradeassay.operators.timelines import SplitTimeline, Timeline, per_timeline
-from tradeassay.session import concurrently, session_settings
+from tradeassay.scaling.quantiles import bin_starts, exact_quantiles
+from tradeassay.scaling.ranking import latest
+from tradeassay.scaling.skew import attach, hot_keys, matching
+from tradeassay.scaling.staging import stage
+from tradeassay.scaling.timelines import SplitTimeline, Timeline, per_timeline
+from tradeassay.session import BROADCAST_BYTES, concurrently, session_settings
 
 FRACTIONS = {"p0": 0.0, "p25": 0.25, "p50": 0.5, "p99": 0.99, "p100": 1.0}
 
@@ -110,6 +110,31 @@ def test_exact_quantiles_match_numpy_on_hard_distributions(spark, as_if_huge):
         assert [found[name][p] for p in FRACTIONS] == pytest.approx(expected, rel=1e-14, abs=0)
 
 
+def test_bins_hold_similar_numbers_of_rows_however_they_are_partitioned(spark):
+    table = spark.range(10_000).selectExpr("double(id * id) AS x", "nullif(id % 3, 2) AS few")
+    starts = bin_starts(table, ["x", "few"], 10)
+    sizes = np.diff([*np.sqrt(starts["x"]), 10_000])
+    assert sizes == pytest.approx([1_000] * 10, abs=10)
+    assert starts["few"] == [0.0, 1.0]
+    assert bin_starts(table.repartition(3), ["x", "few"], 10) == starts
+
+
+@pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_matching_broadcasts_only_what_measures_small(spark, skewed, limit, join):
+    stored = spark.range(95, 200).toDF("key")
+    with session_settings(spark, {BROADCAST_BYTES: limit}):
+        found = matching(stored, skewed, ["key"])
+    assert join in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(by(found, "key")) == list(range(95, 101))
+
+
+def test_a_small_part_of_a_large_lookup_can_be_broadcast(spark):
+    with session_settings(spark, {BROADCAST_BYTES: 1_000}):
+        whole = stage(spark.range(500))
+        assert not whole.broadcastable
+        assert whole.narrowed(lambda table: table.where("id < 5")).broadcastable
+
+
 def test_latest_takes_the_newest_row_whole(spark):
     versions = spark.sql("FROM VALUES (1, 1, 'old'), (1, 2, NULL), (1, 2, NULL) AS t(id, at, x)")
     assert by(latest(versions, ["id"], ["at"]), "id") == {1: {"id": 1, "at": 2, "x": None}}

@@ -41,7 +41,8 @@ def test_grades_at_every_bound(spark):
         (45, "AUS", "JPN", "CIF "): "MEDIUM",
         (30, "JPN", "AUS", None): "LOW",
     }
-    table = frame(spark, "shipments", [shipment(number, *case) for number, case in enumerate(cases)])
+    consignments = [shipment(number, *case) for number, case in enumerate(cases)]
+    table = frame(spark, "shipments", consignments)
     assert by(grade_delays(table), "shipment_id", "risk_level") == dict(enumerate(cases.values()))
 
 
@@ -93,7 +94,7 @@ def test_a_perfect_fit_has_no_outliers(spark):
 def test_expected_losses_beat_the_mean_and_add_up(spark, sample_data):
     found = rows(shipments.shipment_loss_tweedie(spark, sample_data))
     settled = [row for row in found if row["loss_usd"] is not None and row["loss_usd"] >= 0]
-    losses, expected = (np.array([row[n] for row in settled]) for n in ("loss_usd", "expected_loss"))
+    losses, expected = np.array([(row["loss_usd"], row["expected_loss"]) for row in settled]).T
 
     def deviance(predicted):
         return np.mean(4 * (np.sqrt(losses) - np.sqrt(predicted)) ** 2 / np.sqrt(predicted))

@@ -7,12 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, by, deal, frame, rows
+from tests.support import DAY, assert_same_rows, by, deal, frame, rows, transfer
 from tradeassay.session import fresh_folder, shared_folder
 from tradeassay.sources.files import read_csv, read_table, write_csv
-from tradeassay.sources.ledger_store import LedgerStore
 from tradeassay.sources.storage import MissingInputError
-from tradeassay.sources.versioned import VersionedTable
+from tradeassay.stores.indexed_ledger import IndexedLedger
+from tradeassay.stores.message_log import MessageLog
+from tradeassay.stores.versioned import VersionedTable
 
 AWKWARD_TEXTS = ["a\r\nb", "\n", "\r", '"', '\\"', "a\\", " a ", "", None, "#x", "null", "é,", "\0"]
 
@@ -39,7 +40,8 @@ def test_csv_keeps_every_character_and_every_bit(spark, tmp_path):
     seen_by_others = {}
     for part in (tmp_path / "ledger.csv").glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as lines:
-            seen_by_others |= {row["transaction_id"]: row["vendor_id"] for row in csv.DictReader(lines)}
+            for row in csv.DictReader(lines):
+                seen_by_others[row["transaction_id"]] = row["vendor_id"]
     assert seen_by_others == {row["transaction_id"]: row["vendor_id"] or "" for row in ledger}
 
 
@@ -68,6 +70,34 @@ def test_later_rows_replace_earlier_ones_and_old_versions_stay(spark, table):
     assert by(table.read(), "id", "value") == {"z": 9}
 
 
+def test_a_lookup_gives_the_current_rows_of_the_wanted_keys(spark, table):
+    wanted = pairs(spark, a=0, b=0, unknown=0)
+    assert rows(table.lookup(wanted)) == []
+    table.replace(pairs(spark, a=1, b=1, c=1))
+    table.add(pairs(spark, b=None, c=2))
+    assert by(table.lookup(wanted.union(wanted)), "id", "value") == {"a": 1, "b": None}
+
+
+def test_superseded_folders_are_those_that_are_no_longer_read(spark, table):
+    table.replace(pairs(spark, a=1))
+    table.add(pairs(spark, b=2))
+    assert table.superseded_folders() == []
+    table.replace(pairs(spark, c=3))
+    superseded = table.superseded_folders()
+    assert len(superseded) == 2
+    assert not any(folder in path for folder in superseded for path in table.read().inputFiles())
+
+
+def test_the_message_log_reads_only_the_months_asked_for(spark, tmp_path):
+    messages = [transfer("old", -2_000), transfer("eve", -13), transfer("new", -12)]
+    table = frame(spark, "transfers", messages)
+    log = MessageLog(spark, str(tmp_path), table.schema)
+    assert log.append(table.where("amount < 0")) is None
+    assert log.append(table) == messages[0]["made_at"].date()
+    assert rows(log.since(DAY)) == messages[2:]
+    assert all("month=202303" in path for path in log.since(DAY).inputFiles())
+
+
 def test_a_committed_version_is_not_written_again(spark, table):
     table.add(pairs(spark, a=1), version=0)
     table.add(pairs(spark, a=2), version=0)
@@ -92,7 +122,7 @@ def test_many_changes_are_folded_into_one_snapshot(spark, table):
 def test_a_date_lookup_does_not_open_other_quarters(spark, tmp_path):
     days = {"winter": dt.date(2023, 3, 31), "spring": dt.date(2023, 4, 1), "undated": None}
     ledger = [deal(name, txn_date=day) for name, day in days.items()]
-    store = LedgerStore.write(frame(spark, "ledger", ledger), str(tmp_path / "store"))
+    store = IndexedLedger.write(frame(spark, "ledger", ledger), str(tmp_path / "store"))
     assert_same_rows(rows(store.by_vendor("V1")), ledger)
     for part in (tmp_path / "store" / "txn_quarter=20232").glob("*.parquet"):
         # Made-up damage: reading this file would fail.

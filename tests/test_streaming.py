@@ -1,6 +1,7 @@
 """Streaming jobs end with the batch result whatever the order of arrival, and survive crashes."""
 
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,14 +11,18 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     by,
+    deal,
+    feed_line,
     rows,
     stated_rows,
     table_rows,
     transfer,
+    write_tables,
 )
+from tradeassay.config import Structuring
 from tradeassay.plans import streams
 from tradeassay.sources.schemas import TABLES, ddl
-from tradeassay.sources.versioned import VersionedTable
+from tradeassay.stores.versioned import VersionedTable
 from tradeassay.streaming import deals, payments
 from tradeassay.streaming.job import read_inbox
 
@@ -32,7 +37,8 @@ class Inbox:
 
     def deliver(self, records):
         self.files += 1
-        pq.write_table(arrow_table(self.table, records), self.folder / f"inbox/{self.files}.parquet")
+        path = self.folder / "inbox" / f"{self.files}.parquet"
+        pq.write_table(arrow_table(self.table, records), path)
         return self.run()
 
     def run(self):
@@ -82,6 +88,41 @@ def test_a_late_message_takes_its_true_place(spark, tmp_path):
     assert alerts_after(transfer("x", 31, entity_id=None)) == {"b": "a", "c": "b", "d": "c"}
 
 
+def test_a_longer_rapid_gap_keeps_the_true_predecessor(spark, tmp_path):
+    job = partial(payments.rapid_alerts, settings=Structuring(rapid_hours=48))
+    inbox = Inbox(spark, tmp_path, "transfers", job)
+    inbox.deliver([transfer("b", 48), transfer("c", 72), transfer("d", 90)])
+    alerts = inbox.deliver([transfer("a", 0), transfer("e", 144)])
+    assert by(alerts, "transfer_id", "previous_transfer_id") == {"b": "a", "c": "b", "d": "c"}
+
+
+def test_a_plan_takes_in_only_the_new_files_of_its_inbox(spark, tmp_path):
+    inbox, names = tmp_path / "landing", ["first", "second"]
+    inbox.mkdir()
+    for count, name in enumerate(names, start=1):
+        arrived = arrow_table("ledger", [deal(name, vendor_country="Cuba"), deal("harmless")])
+        pq.write_table(arrived, inbox / f"{name}.parquet")
+        alerts = streams.stream_rule_alerts(spark, "no tables", str(tmp_path), inbox=str(inbox))
+        assert by(alerts, "transaction_id", "rule") == dict.fromkeys(names[:count], "sanction")
+
+
+def test_a_delivered_deal_gets_the_index_that_it_has_in_the_ledger(spark, odd_data, tmp_path):
+    ledger = stated_rows("ledger_upsert", odd_data)
+    lines = table_rows(odd_data, "ledger_feed")
+    strange = feed_line(-1, deal("new", vendor_id="Newcomer", commodity="Mithril"))
+    data_dir = write_tables(tmp_path, ledger=ledger, ledger_feed=[*lines, strange])
+    found = by(streams.stream_suspicion_scoring(spark, data_dir), "line_id")
+    unpriced = found.pop(-1)
+    assert (unpriced["suspicion_index"], unpriced["suspicious_label"]) == (None, "Non-Suspicious")
+
+    scored = {row["transaction_id"]: row for row in stated_rows("score_ledger", data_dir)}
+    merged = stated_rows("stream_ledger_upsert", odd_data)
+    assert len(found) == sum(row["version_count"] for row in merged) > 0
+    for row in merged:
+        line, booked = found[row["source_line_id"]], scored[row["transaction_id"]]
+        assert all(line[name] == booked[name] for name in line if name != "line_id")
+
+
 def test_profiles_follow_each_entitys_own_clock(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "transfers", payments.structuring_profiles)
 
@@ -112,7 +153,7 @@ def test_a_crash_between_two_outputs_doubles_neither(spark, tmp_path, monkeypatc
 
 def test_a_backfill_quarantines_once_and_refuses_to_repeat(spark, odd_data, tmp_path):
     streams.stream_ledger_upsert(spark, odd_data, str(tmp_path))
-    quarantine = VersionedTable(spark, str(tmp_path / "quarantine"), "line_id bigint, reason string")
+    quarantine = VersionedTable(spark, f"{tmp_path}/quarantine", "line_id bigint, reason string")
     lines = stated_rows("feed_lines", odd_data)
     assert quarantine.version >= 2
     assert by(quarantine.read(), "line_id", "reason") == {

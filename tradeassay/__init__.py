@@ -1,8 +1,15 @@
 """Trade-based money-laundering analytics on Spark.
 
-``functions`` holds Column expressions, ``operators`` and ``ml`` DataFrame transformations,
-``sources`` readers and writers, ``streaming`` the continuous jobs, and ``plans`` the runnable
-jobs that wire them to a folder of tables.
+Each package builds only on those listed before it:
+
+- ``functions``: Column expressions.
+- ``scaling``: joins, windows and quantiles that cope with hot keys.
+- ``sources``: schemas, readers and writers.
+- ``operators``: detectors, screens and reports, from DataFrame to DataFrame.
+- ``ml``: trained models.
+- ``stores``: tables that are kept current between runs.
+- ``streaming``: continuous jobs.
+- ``plans``: the runnable jobs, which wire all this to a folder of tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -2,12 +2,16 @@
 
 import argparse
 import datetime as dt
+import difflib
 import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
+from itertools import groupby
+
+from pyspark.sql import DataFrame
 
 from tradeassay.plans.catalog import all_plans
 from tradeassay.plans.outputs import Outputs
@@ -17,44 +21,29 @@ from tradeassay.sources.storage import MissingInputError
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command line and return its exit status."""
-    plans = all_plans()
-    parser = argparse.ArgumentParser(prog="tradeassay", description=__doc__)
-    parser.add_argument("plan", nargs="?", help="the plan to run; leave out to list them all")
-    parser.add_argument("--data", help="the folder that holds the input tables")
-    parser.add_argument("--output", help="the folder to save the plan's outputs in")
-    parser.add_argument("--show", type=int, default=20, help="the number of result rows to print")
-    parser.add_argument(
-        "--set",
-        action="append",
-        default=[],
-        metavar="NAME=VALUE",
-        help="change a setting of the plan, like threshold=40 or weights.pricing=0.3",
-    )
+    plans, parser = all_plans(), _argument_parser()
     options = parser.parse_args(arguments)
     if options.plan is None:
-        for name, plan in sorted(plans.items()):
-            print(f"{name:28} {inspect.getdoc(plan).splitlines()[0]}")
+        print(overview(plans))
         return 0
     if options.plan not in plans:
-        parser.error(f"there is no plan called {options.plan}")
-    if options.data is None:
-        parser.error("--data is required to run a plan")
+        similar = ", ".join(difflib.get_close_matches(options.plan, plans)) or "none"
+        parser.error(f"there is no plan called {options.plan}; similar names: {similar}")
     plan = plans[options.plan]
     try:
         settings = parse_settings(plan, options.set)
-    except ValueError as error:
+    except (TypeError, ValueError) as error:
         parser.error(str(error))
+    if options.describe:
+        print(description(plan, settings))
+        return 0
+    if options.data is None:
+        parser.error("--data is required to run a plan")
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tradeassay").setLevel(logging.INFO)
-    spark = build_session(f"tradeassay {options.plan}")
     try:
-        if "output_dir" in inspect.signature(plan).parameters:
-            result = plan(spark, options.data, options.output, **settings)
-        else:
-            result = plan(spark, options.data, **settings)
-            if options.output:
-                result = Outputs(spark, options.plan, options.output).table(options.plan, result)
+        result = _run(plan, options.data, options.output, settings)
     except (MissingInputError, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 1
@@ -63,6 +52,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def overview(plans: Mapping[str, Callable]) -> str:
+    """All plans by subject, each with the first line of its description."""
+    lines = []
+    for module, group in groupby(plans.values(), key=lambda plan: plan.__module__):
+        lines.append(f"\n{module.rpartition('.')[2]}:")
+        lines += (f"  {plan.__name__:29}{inspect.getdoc(plan).splitlines()[0]}" for plan in group)
+    return "\n".join(lines).lstrip()
+
+
+def description(plan: Callable, settings: Mapping[str, object]) -> str:
+    """What the plan does, and each of its settings under the name that ``--set`` takes."""
+    lines = [f"  {name} = {value}" for name, value in _flattened(settings)]
+    return "\n".join([inspect.getdoc(plan), "", "Settings:", *(lines or ["  none"])])
+
+
 def parse_settings(plan: Callable, assignments: Sequence[str]) -> dict[str, object]:
     """The plan's keyword settings, with each ``name.inner=value`` applied to the defaults."""
     parameters = inspect.signature(plan).parameters.values()
@@ -76,6 +80,42 @@ def parse_settings(plan: Callable, assignments: Sequence[str]) -> dict[str, obje
     return settings
 
 
+def _argument_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tradeassay", description=__doc__)
+    parser.add_argument("plan", nargs="?", help="the plan to run; leave out to list them all")
+    parser.add_argument("--describe", action="store_true", help="show its purpose and settings")
+    parser.add_argument("--data", help="the folder that holds the input tables")
+    parser.add_argument("--output", help="the folder to save the plan's outputs in")
+    parser.add_argument("--show", type=int, default=20, help="the number of result rows to print")
+    parser.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="change a setting of the plan, like threshold=40 or weights.pricing=0.3",
+    )
+    return parser
+
+
+def _run(plan: Callable, data_dir: str, output_dir: str | None, settings: Mapping) -> DataFrame:
+    """Run the plan. The result of one that saves nothing itself is saved under the plan's name."""
+    spark = build_session(f"tradeassay {plan.__name__}")
+    if "output_dir" in inspect.signature(plan).parameters:
+        return plan(spark, data_dir, output_dir, **settings)
+    result = plan(spark, data_dir, **settings)
+    if output_dir is None:
+        return result
+    return Outputs(spark, plan.__name__, output_dir).table(plan.__name__, result)
+
+
+def _flattened(settings: Mapping[str, object], prefix: str = "") -> Iterator[tuple[str, object]]:
+    for name, value in settings.items():
+        if is_dataclass(value):
+            yield from _flattened(vars(value), f"{prefix}{name}.")
+        else:
+            yield prefix + name, value
+
+
 def _changed(current: object, path: Sequence[str], text: str) -> object:
     if not path:
         return _parsed_like(current, text)
@@ -98,6 +138,6 @@ def _parsed_like(default: object, text: str) -> object:
     if isinstance(default, (int, float)):
         return type(default)(text)
     if isinstance(default, tuple):
-        kind = type(default[0])
-        return tuple(kind(**item) if is_dataclass(kind) else kind(item) for item in json.loads(text))
+        kind, items = type(default[0]), json.loads(text)
+        return tuple(kind(**item) if is_dataclass(kind) else kind(item) for item in items)
     raise ValueError(f"name one part of {type(default).__name__} to set, like name.part={text}")

@@ -1,7 +1,7 @@
 """Lists, thresholds and weights of the compliance desk, as immutable settings with defaults."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 
 # Countries under sanctions. Screening and the baseline rules use the full list; fraud typologies
 # and dashboards use the list without Cuba.
@@ -136,6 +136,11 @@ class Weights:
     velocity: float = 0.10
     statistical: float = 0.10
 
+    def __post_init__(self) -> None:
+        shares = astuple(self)
+        if min(shares) < 0 or not any(shares):
+            raise ValueError(f"No weight may be negative, and one must be positive: {self}")
+
 
 # The suspicion index from which a transaction is labelled suspicious.
 SUSPICION_THRESHOLD = 35.0

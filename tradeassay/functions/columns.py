@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Amounts are summed in this type wherever a total is compared with a threshold, so that the order
 # of addition can never move a total across it.
 EXACT_AMOUNT = "decimal(38,10)"
+# A trillion amounts below this still fit the type.
+_OUTSIZED_FROM = 1e16
 
 
 def add_all(terms: Iterable[Column]) -> Column:
@@ -42,6 +44,16 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def exact_part(amount: Column) -> Column:
+    """The amount as an ``EXACT_AMOUNT``; 0 if it is null or outsized."""
+    return F.when(F.abs(amount) < _OUTSIZED_FROM, amount).otherwise(0.0).cast(EXACT_AMOUNT)
+
+
+def outsized_part(amount: Column) -> Column:
+    """What ``exact_part`` leaves out. Summed apart, a mistyped exponent cannot overflow a total."""
+    return F.when(F.abs(amount) >= _OUTSIZED_FROM, amount).otherwise(0.0)
+
+
 def rate(part: Column, whole: Column) -> Column:
     """``part / whole``, 0 for a zero divisor."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -16,7 +16,7 @@ _ERFC_UNDERFLOW = 26.0
 
 
 def leading_digit(amount: Column) -> Column:
-    """The first significant digit after rounding to 11 digits; null unless the amount is positive."""
+    """The first significant digit after rounding to 11 digits; null for no positive amount."""
     magnitude = F.log10(amount)
     mantissa = F.pow(10.0, magnitude - F.floor(magnitude))
     digit = (mantissa + 5e-11).cast("int")
@@ -56,7 +56,7 @@ def _scaled_erfc_coefficients() -> list[float]:
 
 
 def _polynomial(x: Column, coefficients: Sequence[float]) -> Column:
-    """Horner's scheme. A null counts as 0, which spares the generated code a null check per term."""
+    """Horner's scheme. A null counts as 0, which spares the generated code a check per term."""
     x, value = F.coalesce(x, F.lit(0.0)), F.lit(coefficients[-1])
     for coefficient in reversed(coefficients[:-1]):
         value = value * x + coefficient

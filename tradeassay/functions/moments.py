@@ -73,12 +73,18 @@ def _per_summary(summary: Column, fields: str, fit: Callable[["_Regression"], di
 
     @F.arrow_udf(result)
     def fit_models(summaries: pa.Array) -> pa.Array:
-        models = [fit(_Regression(each)) if each["n"] else None for each in summaries.to_pylist()]
+        groups = summaries.to_pylist()
+        models = [fit(_Regression(each)) if _solvable(each) else None for each in groups]
         return pa.array(models, arrow_result)
 
     return fit_models(summary)
 
 
+def _solvable(summary: dict) -> bool:
+    """Whether there are rows, and none so large that its square overflowed."""
+    return summary["n"] > 0 and all(np.isfinite(row).all() for row in summary["covariances"])
+
+
 class _Regression:
     """One group's regression problem, with its features standardised."""
 

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import all_filled, as_rows, mapped
-from tradeassay.operators.skew import attach
-from tradeassay.operators.staging import Staged, stage
-from tradeassay.operators.timelines import Timeline, per_timeline
+from tradeassay.scaling.skew import attach
+from tradeassay.scaling.staging import Staged, stage
+from tradeassay.scaling.timelines import Timeline, per_timeline
 from tradeassay.sources.schemas import DEAL_CATEGORIES, DEAL_NUMBERS
 
 

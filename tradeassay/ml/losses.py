@@ -2,14 +2,17 @@
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import add_all, all_filled
 from tradeassay.operators.shipments import delay_days
+from tradeassay.scaling.staging import stage
 
 # Beyond a year, more delay says nothing new; the limit also keeps a mistyped date harmless.
 _LONGEST_TELLING_DELAY = 365
+# Cargo values are taken in steps of 5%, far finer than losses can be told apart.
+_CARGO_STEP = 0.05
 # Just enough penalty to keep the fit defined when a feature is constant or losses are very few.
 _RIDGE = 1e-4
 # What is predicted when no loss has ever been settled: positive, but less than a cent.
@@ -21,25 +24,45 @@ _LOG_RANGE = 50.0
 def expected_losses(shipments: DataFrame, variance_power: float = 1.5) -> DataFrame:
     """Add ``expected_loss`` to each shipment that has both times and a non-negative cargo value.
 
-    A Tweedie regression with a log link learns it from the settled shipments' cargo value and delay.
+    A Tweedie regression with a log link learns it from the settled shipments' cargo and delay.
     """
-    delay = F.least(F.greatest(delay_days(), F.lit(0)), F.lit(_LONGEST_TELLING_DELAY))
-    features = {"_cargo": F.log1p("cargo_value_usd"), "_delay": delay / _LONGEST_TELLING_DELAY}
     known = all_filled(["deal_at", "shipped_at"]) & (F.col("cargo_value_usd") >= 0)
+    features = {
+        "_cargo": F.rint(F.log1p("cargo_value_usd") / _CARGO_STEP) * _CARGO_STEP,
+        "_delay": _within(delay_days(), 0, _LONGEST_TELLING_DELAY) / _LONGEST_TELLING_DELAY,
+    }
     usable = shipments.where(known).withColumns(features)
+    expected = _fit_losses(usable.where(F.col("loss_usd") >= 0), list(features), variance_power)
+    return usable.select(*shipments.columns, expected.alias("expected_loss"))
 
-    settled = usable.where(F.col("loss_usd") >= 0).select(*features, "loss_usd").persist()
-    try:
-        mean_loss = settled.agg(F.avg("loss_usd")).first()[0]
-        if not mean_loss:
-            return usable.select(*shipments.columns, F.lit(_NO_KNOWN_LOSS).alias("expected_loss"))
-        relative = settled.withColumn("label", F.col("loss_usd") / mean_loss)
-        model = GeneralizedLinearRegression(
-            family="tweedie", variancePower=variance_power, linkPower=0.0, regParam=_RIDGE, tol=1e-4
-        ).fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(relative))
-    finally:
-        settled.unpersist()
-
-    terms = (float(slope) * F.col(name) for name, slope in zip(features, model.coefficients))
-    margin = F.least(F.greatest(model.intercept + add_all(terms), F.lit(-_LOG_RANGE)), F.lit(_LOG_RANGE))
-    return usable.select(*shipments.columns, (mean_loss * F.exp(margin)).alias("expected_loss"))
+
+def _fit_losses(settled: DataFrame, features: list[str], variance_power: float) -> Column:
+    """The fitted loss as an expression of the features, from one pass over the shipments.
+
+    To a Tweedie model, shipments with equal features are the same as one with their mean loss and
+    their number as its weight. So the iterations run over those cells, which are few.
+    """
+    cells = stage(
+        settled.groupBy(*features).agg(F.avg("loss_usd").alias("loss"), F.count("*").alias("size")),
+        sized=False,
+        mean_loss=F.try_divide(F.sum(F.col("loss") * F.col("size")), F.sum("size")),
+    )
+    mean_loss = cells.figures["mean_loss"]
+    if not mean_loss:
+        return F.lit(_NO_KNOWN_LOSS)
+    relative = cells.frame.withColumn("label", F.col("loss") / mean_loss)
+    model = GeneralizedLinearRegression(
+        family="tweedie",
+        variancePower=variance_power,
+        linkPower=0.0,
+        weightCol="size",
+        regParam=_RIDGE,
+        tol=1e-4,
+    ).fit(VectorAssembler(inputCols=features, outputCol="features").transform(relative))
+    slopes = zip(features, model.coefficients.toArray().tolist(), strict=True)
+    margin = model.intercept + add_all(slope * F.col(name) for name, slope in slopes)
+    return mean_loss * F.exp(_within(margin, -_LOG_RANGE, _LOG_RANGE))
+
+
+def _within(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -1,0 +1,113 @@
+"""Training deals pooled into weighted cells, so that trees need not pass over the ledger.
+
+Trees split a number only at a few dozen cut points, so deals in the same ranges of all features are
+alike to them. Such deals are counted together. Every deal still has its weight, but the number of
+cells levels off as the ledger grows, and the hundreds of passes of training run over cells.
+
+A category enters as its level's log odds of label 1. Cutting that order is the best way to split
+unordered levels in two, and it works for any number of levels, where indicator columns or MLlib's
+categorical splits need a bin for each.
+"""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tradeassay.functions.columns import total
+from tradeassay.ml.features import category_levels, has_all_features, with_level_codes
+from tradeassay.scaling.quantiles import bin_starts
+from tradeassay.scaling.staging import Staged, stage
+from tradeassay.session import concurrently
+from tradeassay.sources.schemas import DEAL_CATEGORIES, DEAL_NUMBERS
+
+# The columns that place a deal in its cell.
+CELL = (*(f"{name}_bin" for name in DEAL_NUMBERS), *(f"{name}_code" for name in DEAL_CATEGORIES))
+
+# Each level's share of label 1 is drawn towards the overall share as if by this many more rows, so
+# that rare levels say little and unseen ones nothing.
+_PRIOR_ROWS = 20
+# Log odds are rounded to this step, so levels of much the same risk share their cells.
+_LOG_ODDS_STEP = 0.5
+# That many steps cover odds from one in millions to millions to one.
+_MOST_CODES = 64
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The ranges of the four numbers, and a ``code`` for each ``category`` and ``level``."""
+
+    ranges: Bucketizer
+    codes: Staged
+
+    @property
+    def bins(self) -> int:
+        """Enough bins for MLlib to tell all ranges of a number, and all codes, apart."""
+        return max(_MOST_CODES, *(len(splits) for splits in self.ranges.getSplitsArray()))
+
+    def place(self, deals: DataFrame) -> DataFrame:
+        """Add the ``CELL`` columns. A null number counts as 0, and an unseen level as average."""
+        numbers = {f"_{name}": F.zeroifnull(name) for name in DEAL_NUMBERS}
+        coded = with_level_codes(deals, self.codes).withColumns(numbers)
+        return self.ranges.transform(coded).fillna(0.0, CELL).drop(*numbers)
+
+    def save(self, path: str) -> None:
+        """Write the grid to a folder, in place of any earlier one."""
+        self.ranges.write().overwrite().save(f"{path}/ranges")
+        self.codes.frame.write.mode("overwrite").parquet(f"{path}/codes")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Grid":
+        """Read a saved grid."""
+        return cls(Bucketizer.load(f"{path}/ranges"), stage(spark.read.parquet(f"{path}/codes")))
+
+
+@dataclass(frozen=True)
+class PooledDeals:
+    """The number of ``deals`` per ``CELL`` and ``label``, and the overall share of label 1.
+
+    Deals of a single class teach nothing, and get neither grid nor cells.
+    """
+
+    overall_share: float
+    grid: Grid | None = None
+    cells: Staged | None = None
+
+
+def pool_deals(deals: DataFrame, label: str, bins: int = 64) -> PooledDeals:
+    """Pool all deals that have every feature and a label of 0 or 1, with ``bins`` per number."""
+    examples = deals.where(has_all_features() & F.col(label).isin(0, 1))
+    per_level = (
+        examples.select(label, category_levels())
+        .groupBy("category", "level")
+        .agg(F.count("*").alias("deals"), F.sum(label).alias("positives"))
+    )
+    levels, starts = concurrently(
+        deals.sparkSession,
+        lambda: stage(per_level, deals=total("deals"), positives=total("positives")),
+        lambda: bin_starts(examples, DEAL_NUMBERS, bins),
+    )
+    overall_share = levels.figures["positives"] / max(levels.figures["deals"], 1)
+    if overall_share in (0, 1):
+        return PooledDeals(overall_share)
+
+    ranges = Bucketizer(
+        splitsArray=[[-math.inf, *starts[name], math.inf] for name in DEAL_NUMBERS],
+        inputCols=[f"_{name}" for name in DEAL_NUMBERS],
+        outputCols=[f"{name}_bin" for name in DEAL_NUMBERS],
+    )
+    code = _level_code(overall_share).alias("code")
+    grid = Grid(ranges, levels.narrowed(lambda rows: rows.select("category", "level", code)))
+    cells = grid.place(examples).groupBy(*CELL, F.col(label).alias("label"))
+    counted = stage(cells.agg(F.count("*").alias("deals")), sized=False)
+    return PooledDeals(overall_share, grid, counted)
+
+
+def _level_code(overall_share: float) -> Column:
+    """By how many steps a level's log odds lie above those of all deals."""
+    positives = F.col("positives") + _PRIOR_ROWS * overall_share
+    negatives = F.col("deals") + _PRIOR_ROWS - positives
+    overall_log_odds = math.log(overall_share / (1 - overall_share))
+    return F.round((F.log(positives / negatives) - overall_log_odds) / _LOG_ODDS_STEP)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import mapped
-from tradeassay.operators.quantiles import exact_quantiles
+from tradeassay.scaling.quantiles import exact_quantiles
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 SEED = 42

@@ -1,32 +1,25 @@
-"""Random forest and gradient-boosted trees on the raw features of a deal, trained by MLlib.
-
-A category enters as its level's share of label 1 in the training rows. Cutting that order is the
-best way to split unordered levels in two, and it works for any number of levels, where indicator
-columns or MLlib's categorical splits need a bin for each.
-"""
+"""Random forest and gradient-boosted trees on the raw features of a deal, trained by MLlib."""
 
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeassay.functions.columns import flag, mapped
-from tradeassay.ml.features import category_levels, has_all_features, with_level_codes
+from tradeassay.functions.columns import flag
+from tradeassay.ml.features import has_all_features
+from tradeassay.ml.pooling import CELL, Grid, PooledDeals
 from tradeassay.ml.split import SEED
-from tradeassay.operators.staging import Staged, stage
 from tradeassay.session import rows_per_task
+from tradeassay.sources import files, storage
 from tradeassay.sources.schemas import DEAL_CATEGORIES, DEAL_NUMBERS
 
-# Each level's share is drawn towards the overall share as if by this many more rows, so that rare
-# levels say little and unseen ones nothing.
-_PRIOR_ROWS = 20
-# A task that visits fewer rows than this per pass spends more time being scheduled than working.
-_FEWEST_VISITS_PER_TASK = 25_000
+# A task that visits fewer cells than this per pass spends more time being scheduled than working.
+_FEWEST_VISITS_PER_TASK = 15_000
 
 
 @dataclass(frozen=True)
@@ -36,7 +29,6 @@ class Forest:
     trees: int = 100
     depth: int = 10
     min_leaf_rows: int = 5
-    bins: int = 64
     balanced: bool = True
 
     @property
@@ -44,14 +36,14 @@ class Forest:
         """The trees are independent, so all grow together."""
         return self.trees
 
-    def estimator(self, seed: int) -> Estimator:
+    def estimator(self, bins: int, seed: int) -> Estimator:
         """The MLlib estimator with these settings."""
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             cacheNodeIds=True,
-            maxBins=self.bins,
+            maxBins=bins,
             weightCol="weight",
             seed=seed,
         )
@@ -65,7 +57,6 @@ class Boosting:
     depth: int = 4
     learning_rate: float = 0.05
     subsample: float = 0.8
-    bins: int = 128
     balanced: bool = False
 
     @property
@@ -73,14 +64,14 @@ class Boosting:
         """Each tree corrects the ones before it, so they grow one at a time."""
         return 1
 
-    def estimator(self, seed: int) -> Estimator:
+    def estimator(self, bins: int, seed: int) -> Estimator:
         """The MLlib estimator with these settings."""
         return GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
             subsamplingRate=self.subsample,
-            maxBins=self.bins,
+            maxBins=bins,
             weightCol="weight",
             seed=seed,
         )
@@ -88,70 +79,86 @@ class Boosting:
 
 @dataclass(frozen=True)
 class TreeClassifier:
-    """A trained ensemble with the codes of its categories' levels.
+    """A trained ensemble with the grid that it sees deals through.
 
-    Training rows of a single class teach nothing. There is no model then, and every deal gets the
-    overall share of label 1.
+    After training on a single class it has neither, and gives every deal the overall share.
     """
 
     overall_share: float
-    codes: Staged | None = None
-    model: Model | None = None
+    grid: Grid | None = None
+    model: PipelineModel | None = None
 
     def score(self, deals: DataFrame, probability: str = "probability") -> DataFrame:
         """Add the score for label 1, from 0 to 1; null for a deal that lacks a feature."""
         if self.model is None:
             scored, chance = deals, F.lit(self.overall_share)
         else:
+            assembler, trees = self.model.stages
+            # MLlib computes only the outputs that have a name.
             outputs = {
-                self.model.probabilityCol: "_chances",
-                self.model.rawPredictionCol: "",
-                self.model.predictionCol: "",
+                trees.probabilityCol: "_chances",
+                trees.rawPredictionCol: "",
+                trees.predictionCol: "",
             }
-            featured = _with_features(_on_all_cores(deals), self.codes, self.overall_share)
-            scored = self.model.transform(featured, outputs)
+            placed = self.grid.place(_on_all_cores(deals))
+            scored = trees.transform(assembler.transform(placed), outputs)
             chance = vector_to_array(F.col("_chances"))[1]
         return scored.select(*deals.columns, F.when(has_all_features(), chance).alias(probability))
 
-
-def fit_trees(
-    deals: DataFrame, label: str, settings: Forest | Boosting, seed: int = SEED
-) -> TreeClassifier:
-    """Train on all deals that have every feature and a label of 0 or 1."""
-    spark = deals.sparkSession
-    examples = deals.where(has_all_features() & F.col(label).isin(0, 1))
-    class_sizes = dict(examples.groupBy(label).count().collect())
-    size = sum(class_sizes.values())
-    overall_share = class_sizes.get(1, 0) / max(size, 1)
-    if len(class_sizes) < 2:
-        return TreeClassifier(overall_share)
-
-    share = (F.sum(label) + _PRIOR_ROWS * overall_share) / (F.count("*") + _PRIOR_ROWS)
-    levels = examples.select(label, category_levels()).groupBy("category", "level")
-    codes = stage(levels.agg(share.alias("code")))
-
-    weights = {each: size / (2 * rows) for each, rows in class_sizes.items() if settings.balanced}
-    busy_cores = size * settings.trees_per_pass // _FEWEST_VISITS_PER_TASK
-    tasks = max(
-        min(busy_cores, spark.sparkContext.defaultParallelism),
-        math.ceil(size / rows_per_task(spark)),
-    )
-    # MLlib draws its samples by partition and position, so both are fixed by the deals' ids.
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of what the trees' splits gained; empty without trees."""
+        if self.model is None:
+            return {}
+        shares = self.model.stages[-1].featureImportances.toArray().tolist()
+        return dict(zip((*DEAL_NUMBERS, *DEAL_CATEGORIES), shares, strict=True))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier to a new folder. Its summary comes last and marks it as whole."""
+        if self.is_saved(spark, path):
+            raise FileExistsError(f"{path} already holds a classifier.")
+        if self.model is not None:
+            self.grid.save(path)
+            self.model.write().overwrite().save(f"{path}/trees")
+        share = F.lit(self.overall_share).alias("overall_share")
+        spark.range(1).select(share).write.mode("overwrite").parquet(f"{path}/summary")
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether the folder holds a whole classifier."""
+        return files.is_complete(spark, f"{path}/summary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TreeClassifier":
+        """Read a saved classifier."""
+        (overall_share,) = spark.read.parquet(storage.require(spark, f"{path}/summary")).first()
+        if overall_share in (0, 1):
+            return cls(overall_share)
+        return cls(overall_share, Grid.load(spark, path), PipelineModel.load(f"{path}/trees"))
+
+
+def fit_trees(pooled: PooledDeals, settings: Forest | Boosting, seed: int = SEED) -> TreeClassifier:
+    """Train on pooled deals. The same deals and seed give the same trees on the same cluster."""
+    if pooled.cells is None:
+        return TreeClassifier(pooled.overall_share)
+
+    weight = F.col("deals").cast("double")
+    if settings.balanced:
+        share = pooled.overall_share
+        weight /= 2 * F.when(F.col("label") == 1, share).otherwise(1 - share)
+    # MLlib draws its samples by partition and position, so both are fixed by the cell.
     training = (
-        _with_features(examples, codes, overall_share)
-        .repartition(tasks, "transaction_id")
-        .sortWithinPartitions("transaction_id")
-        .select(
-            "features",
-            F.col(label).cast("double").alias("label"),
-            mapped(weights, F.col(label), default=1.0).alias("weight"),
-        )
+        pooled.cells.frame.repartition(_task_count(pooled, settings), *CELL)
+        .sortWithinPartitions(*CELL, "label")
+        .withColumn("weight", weight)
         .persist()
     )
+    assembler = VectorAssembler(inputCols=list(CELL), outputCol="features")
+    estimator = settings.estimator(pooled.grid.bins, seed)
     try:
-        return TreeClassifier(overall_share, codes, settings.estimator(seed).fit(training))
+        model = Pipeline(stages=[assembler, estimator]).fit(training)
     finally:
         training.unpersist()
+    return TreeClassifier(pooled.overall_share, pooled.grid, model)
 
 
 def with_prediction(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
@@ -167,9 +174,9 @@ def _on_all_cores(deals: DataFrame) -> DataFrame:
     return deals.repartition(cores, "transaction_id") if few_files else deals
 
 
-def _with_features(deals: DataFrame, codes: Staged, unseen_code: float) -> DataFrame:
-    inputs = {f"_{name}": F.zeroifnull(name) for name in DEAL_NUMBERS}
-    for name in DEAL_CATEGORIES:
-        inputs[f"_{name}"] = F.coalesce(f"{name}_code", F.lit(unseen_code))
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    return assembler.transform(with_level_codes(deals, codes).withColumns(inputs))
+def _task_count(pooled: PooledDeals, settings: Forest | Boosting) -> int:
+    """As many tasks as have enough to do; more than there are cores only for very many cells."""
+    spark, cells = pooled.cells.frame.sparkSession, pooled.cells.rows
+    busy_cores = cells * settings.trees_per_pass // _FEWEST_VISITS_PER_TASK
+    needed = math.ceil(cells / rows_per_task(spark))
+    return max(min(busy_cores, spark.sparkContext.defaultParallelism), needed)

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames: detectors, reports and their building blocks."""
+"""Transformations from DataFrames to DataFrames: detectors, screens and reports."""

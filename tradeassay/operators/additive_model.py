@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import total
-from tradeassay.operators.skew import attach
-from tradeassay.operators.staging import Staged, checkpointed, stage
+from tradeassay.scaling.skew import attach
+from tradeassay.scaling.staging import Staged, checkpointed, stage
 
 _DIRECT_LEVELS = 1_000
 # Equations are scaled to a diagonal of at most 1; smaller eigenvalues are exact dependencies.
 _DEPENDENT = 1e-13
-# Iteration ends when the mean residual per level, squared and summed over the levels, is this small.
+# Iteration ends when the square of a level's mean residual is this small on average.
 _CONVERGED = 1e-20
 
 
@@ -49,7 +49,8 @@ def fit_two_factors(
     )
     equations = _LevelEquations(cells, list(group), level)
     levels = stage(equations.imbalance(cells, F.col("mean")))
-    solve = equations.solve_directly if levels.rows <= direct_levels else equations.solve_iteratively
+    few_levels = levels.rows <= direct_levels
+    solve = equations.solve_directly if few_levels else equations.solve_iteratively
 
     adjusted = equations.centred(equations.spread(solve(levels)), F.col("mean") - F.col("effect"))
     fitted = stage(
@@ -88,7 +89,7 @@ class _LevelEquations:
         return (
             self.centred(cells, value)
             .groupBy(self.level)
-            .agg(F.sum("n").alias("weight"), F.sum(F.col("n") * F.col("centred")).alias("imbalance"))
+            .agg(F.sum("n").alias("weight"), F.expr("sum(n * centred)").alias("imbalance"))
         )
 
     def solve_directly(self, levels: Staged) -> DataFrame:

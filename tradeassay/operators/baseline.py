@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tradeassay.config import OPEN_ACCOUNT, Baseline
 from tradeassay.functions.columns import add_all, flag, holds, total
 from tradeassay.functions.rules import country_in, multiple_of, price_deviation, suspicion_label
-from tradeassay.operators.quantiles import estimated_quantiles, exact_quantiles
 from tradeassay.operators.scoring import is_suspicious
-from tradeassay.operators.skew import attach
+from tradeassay.scaling.quantiles import estimated_quantiles, exact_quantiles
+from tradeassay.scaling.skew import attach
 
 # The rules that need no limit taken from the ledger.
 FIXED_RULES = (

@@ -9,6 +9,8 @@ from tradeassay.functions.distributions import BENFORD_SHARES, chi2_tail_even, l
 
 BENFORD_COLUMNS = ("benford_chisq", "benford_pvalue", "benford_anomaly")
 
+_DEGREES_OF_FREEDOM = len(BENFORD_SHARES) - 1
+
 
 def digit_variables() -> dict[str, Column]:
     """The leading digit of each positive amount."""
@@ -27,7 +29,7 @@ def with_benford_test(vendors: DataFrame, settings: Benford) -> DataFrame:
     tested = F.col("n_digits") >= max(settings.min_amounts, 1)
     return (
         vendors.withColumn("benford_chisq", F.when(tested, chisq).otherwise(0.0))
-        .withColumn("benford_pvalue", chi2_tail_even(F.col("benford_chisq"), len(BENFORD_SHARES) - 1))
+        .withColumn("benford_pvalue", chi2_tail_even(F.col("benford_chisq"), _DEGREES_OF_FREEDOM))
         .withColumn("benford_anomaly", flag(F.col("benford_pvalue") < settings.significance))
     )
 

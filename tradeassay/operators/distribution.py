@@ -1,13 +1,14 @@
 """How amounts and vendors are spread over a ledger, exactly or within a stated error."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import all_filled, month_of, total
-from tradeassay.operators.quantiles import estimated_quantiles, exact_quantiles
-from tradeassay.operators.skew import attach
+from tradeassay.scaling.quantiles import estimated_quantiles, exact_quantiles
+from tradeassay.scaling.skew import attach
 from tradeassay.session import concurrently
 
 # The limit for small amounts, the median, and the limit for high amounts.
@@ -40,13 +41,7 @@ def quantiles_by_commodity(
     ledger: DataFrame, fractions: Mapping[str, float] = AMOUNT_QUANTILES
 ) -> DataFrame:
     """Exact quantiles of the amounts: one row for all deals and one per commodity."""
-    overall, commodities = concurrently(
-        ledger.sparkSession,
-        lambda: exact_quantiles(ledger, "total_value_usd", fractions),
-        lambda: exact_quantiles(ledger, "total_value_usd", fractions, ["commodity"]),
-    )
-    scopes = _stack_scopes({"commodity": commodities, "all": overall})
-    return scopes.withColumnRenamed("value_count", "amount_count")
+    return _amount_quantiles(ledger, exact_quantiles, fractions, "commodity", "commodity")
 
 
 def estimated_quantiles_by_month(
@@ -54,11 +49,7 @@ def estimated_quantiles_by_month(
 ) -> DataFrame:
     """Estimated quantiles of the amounts: one row for all deals and one per month."""
     deals = ledger.withColumn("txn_month", month_of("txn_date"))
-    scopes = {
-        "month": estimated_quantiles(deals, "total_value_usd", fractions, ["txn_month"]),
-        "all": estimated_quantiles(deals, "total_value_usd", fractions),
-    }
-    return _stack_scopes(scopes).withColumnRenamed("value_count", "amount_count")
+    return _amount_quantiles(deals, estimated_quantiles, fractions, "month", "txn_month")
 
 
 def estimated_active_vendors(ledger: DataFrame) -> DataFrame:
@@ -85,9 +76,23 @@ def estimated_active_vendors(ledger: DataFrame) -> DataFrame:
     return _stack_scopes({name: cells.groupBy(*by).agg(*figures) for name, by in levels.items()})
 
 
+def _amount_quantiles(
+    deals: DataFrame,
+    quantiles: Callable[..., DataFrame],
+    fractions: Mapping[str, float],
+    scope: str,
+    column: str,
+) -> DataFrame:
+    grouped, overall = concurrently(
+        deals.sparkSession,
+        lambda: quantiles(deals, "total_value_usd", fractions, [column]),
+        lambda: quantiles(deals, "total_value_usd", fractions),
+    )
+    scopes = _stack_scopes({scope: grouped, "all": overall})
+    return scopes.withColumnRenamed("value_count", "amount_count")
+
+
 def _stack_scopes(scopes: Mapping[str, DataFrame]) -> DataFrame:
     """Unite frames under a ``scope`` column; the first must have all the columns."""
-    stacked, *others = (rows.select(F.lit(name).alias("scope"), "*") for name, rows in scopes.items())
-    for other in others:
-        stacked = stacked.unionByName(other, allowMissingColumns=True)
-    return stacked
+    named = (rows.select(F.lit(name).alias("scope"), "*") for name, rows in scopes.items())
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)

@@ -1,17 +1,16 @@
-"""Delivered CSV lines: judging them, choosing each deal's current version, and merging them in."""
+"""Delivered CSV lines: judging them, and choosing each deal's current version."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import computed_once
 from tradeassay.functions.parsing import csv_fields, field_text, parse_date, parse_decimal
-from tradeassay.operators.ranking import latest
-from tradeassay.operators.skew import attach
-from tradeassay.operators.staging import Staged, stage
-from tradeassay.sources.schemas import DEAL, DEAL_COLUMNS, DEAL_DETAILS, GROUND_TRUTH, TABLES, ddl
-from tradeassay.sources.versioned import VersionedTable
+from tradeassay.scaling.ranking import latest
+from tradeassay.scaling.skew import attach
+from tradeassay.scaling.staging import Staged, stage
+from tradeassay.sources.schemas import DEAL, DEAL_COLUMNS
 
 SKIPPED, REJECTED, VALID = "skipped", "rejected", "valid"
 # Of two lines about one deal, the later in this order holds.
@@ -57,7 +56,7 @@ def judge_lines(feed: DataFrame) -> DataFrame:
 
 
 def judge_once(feed: DataFrame) -> Staged:
-    """Judge a batch of lines for several uses, counting each status. Only rejects keep their text."""
+    """Judge a batch of lines for several uses and count each status. Only rejects keep text."""
     status = F.col("status")
     judged = judge_lines(feed).withColumn("csv_line", F.when(status == REJECTED, F.col("csv_line")))
     counts = {name: F.count_if(status == name) for name in (SKIPPED, REJECTED, VALID)}
@@ -95,52 +94,6 @@ def superseded_lines(judged: DataFrame) -> DataFrame:
     )
 
 
-class MergedLedger:
-    """A stored ledger that takes in new deals and corrections.
-
-    ``change_kind`` tells how a row differs from the ledger as it was loaded. A merge writes only
-    the rows that it changes, and one that fails leaves the table as it was.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        original = f"struct<{ddl({name: DEAL[name] for name in DEAL_DETAILS})}>"
-        schema = ddl({**TABLES["ledger"], "change_kind": "string", "original": original})
-        self.table = VersionedTable(spark, path, schema, key=["transaction_id"])
-
-    def load(self, ledger: DataFrame) -> None:
-        """Start afresh from this ledger."""
-        no_original = F.lit(None).cast(self.table.schema["original"].dataType)
-        self.table.replace(
-            ledger.withColumns({"change_kind": F.lit("unchanged"), "original": no_original})
-        )
-
-    def merge(self, deals: DataFrame) -> None:
-        """Insert unknown ids and correct known ones, keeping their labels. Ids must be unique."""
-        stored = self.table.read().select(
-            "transaction_id",
-            GROUND_TRUTH,
-            F.struct(*DEAL_DETAILS).alias("stored"),
-            F.when(F.col("change_kind") == "unchanged", F.struct(*DEAL_DETAILS))
-            .otherwise(F.col("original"))
-            .alias("original"),
-        )
-        delivered = F.struct(*DEAL_DETAILS)
-        kind = (
-            F.when(F.col("original").isNull(), "inserted")
-            .when(delivered.eqNullSafe(F.col("original")), "unchanged")
-            .otherwise("updated")
-        )
-        affected = stored.join(deals.select("transaction_id"), "transaction_id", "left_semi")
-        changes = deals.join(affected, "transaction_id", "left")
-        self.table.add(
-            changes.where(~delivered.eqNullSafe(F.col("stored"))).withColumn("change_kind", kind)
-        )
-
-    def read(self) -> DataFrame:
-        """The ledger's columns and ``change_kind``, as stored."""
-        return self.table.read().drop("original")
-
-
 def _first_name(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradeassay.config import INDICATORS
 from tradeassay.functions.columns import add_all, all_filled, flag, total
-from tradeassay.operators.ranking import latest
+from tradeassay.scaling.ranking import latest
 
 # The governance scores that enter the composite. Higher scores are better, so risk is the negative.
 _GOVERNANCE_SCORES = (

@@ -1,10 +1,12 @@
 """The standing monitoring reports over a ledger, and the flag view for compliance reporting."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeassay.config import Monitoring
-from tradeassay.functions.columns import all_filled, flag, to_cents, total
+from tradeassay.config import SANCTIONED_COUNTRIES, Monitoring
+from tradeassay.functions.columns import all_filled, computed_once, flag, to_cents, total
 from tradeassay.functions.rules import amount_within, country_in, country_mentions, price_deviation
 
 _VENDOR = ("vendor_id", "vendor_country")
@@ -24,6 +26,27 @@ def sanction_exposure(ledger: DataFrame, settings: Monitoring = Monitoring()) ->
     )
 
 
+def misspelt_sanctions(
+    ledger: DataFrame, sanctioned: Sequence[str] = SANCTIONED_COUNTRIES
+) -> DataFrame:
+    """Deals and value per spelling of a sanctioned country that an exact comparison lets through.
+
+    A spelling counts if it has the same letters as a listed name, in whatever case.
+    """
+    spellings = (
+        ledger.where(~country_in(sanctioned))
+        .groupBy("vendor_country")
+        .agg(F.count("*").alias("txn_count"), total("total_value_usd").alias("total_value_usd"))
+        .withColumn("letters", computed_once(_letters(F.col("vendor_country"))))
+    )
+    meant = (F.when(F.col("letters") == _letters(F.lit(name)), name) for name in sanctioned)
+    return (
+        spellings.withColumn("sanctioned_country", F.coalesce(*meant, F.lit(None)))
+        .where(F.col("sanctioned_country").isNotNull())
+        .select("vendor_country", "sanctioned_country", "txn_count", "total_value_usd")
+    )
+
+
 def structuring_vendors(ledger: DataFrame, settings: Monitoring = Monitoring()) -> DataFrame:
     """The vendors with the most deals just under the reporting limit."""
     vendors = (
@@ -61,7 +84,10 @@ def velocity_spikes(ledger: DataFrame, settings: Monitoring = Monitoring()) -> D
     vendors = (
         _spike_days(ledger, settings.spike_days, settings.spike_deals)
         .groupBy(*_VENDOR)
-        .agg(F.sum("deals").alias("high_velocity_events"), F.max("pace").alias("max_txns_in_7_days"))
+        .agg(
+            F.sum("deals").alias("high_velocity_events"),
+            F.max("pace").alias("max_txns_in_7_days"),
+        )
     )
     return _top_vendors(vendors, "high_velocity_events", settings)
 
@@ -106,6 +132,10 @@ def flag_totals(flags: DataFrame) -> DataFrame:
     )
 
 
+def _letters(name: Column) -> Column:
+    return F.lower(F.regexp_replace(name, r"\P{L}", ""))
+
+
 def _spike_days(ledger: DataFrame, days_back: int, min_deals: int) -> DataFrame:
     """Deals per vendor, country and day, where the vendor's ``pace`` in all countries is a spike.
 

@@ -11,7 +11,7 @@ from tradeassay.config import Detectors
 from tradeassay.functions.columns import add_all, all_filled, computed_once, flag
 from tradeassay.functions.distributions import chi_tail_3d
 from tradeassay.functions.moments import moments
-from tradeassay.operators.skew import attach
+from tradeassay.scaling.skew import attach
 
 OUTLIER_COLUMNS = ("mahalanobis_dist", "mahalanobis_pvalue", "statistical_outlier")
 

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import as_rows, flag, month_of
-from tradeassay.operators.ranking import latest, top_per_group
-from tradeassay.operators.skew import attach
-from tradeassay.operators.staging import stage
+from tradeassay.scaling.ranking import latest, top_per_group
+from tradeassay.scaling.skew import attach
+from tradeassay.scaling.staging import stage
 
 _TRADING_DAYS_PER_YEAR = 252
 
@@ -29,7 +29,7 @@ def traded_bars(downloads: DataFrame) -> DataFrame:
 def recent_bars(bars: DataFrame, months: int) -> DataFrame:
     """The bars of each ticker's last calendar months, counted back from its own latest bar."""
     start = F.add_months(F.max("bar_date").over(Window.partitionBy("ticker")), -months)
-    return bars.withColumn("_start", start).where(F.col("bar_date") > F.col("_start")).drop("_start")
+    return bars.withColumn("_recent", F.col("bar_date") > start).where("_recent").drop("_recent")
 
 
 def commodity_bars(bars: DataFrame, commodities: DataFrame) -> DataFrame:
@@ -59,7 +59,8 @@ def price_figures() -> list[Column]:
 
 def volatility_by_ticker(bars: DataFrame) -> DataFrame:
     """Per ticker, the number of ``traded_bars`` and their ``price_figures``."""
-    return with_returns(bars).groupBy("ticker").agg(F.count("*").alias("bar_count"), *price_figures())
+    bar_count = F.count("*").alias("bar_count")
+    return with_returns(bars).groupBy("ticker").agg(bar_count, *price_figures())
 
 
 def outer_bars(bars: DataFrame, count: int = 3) -> DataFrame:

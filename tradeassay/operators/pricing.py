@@ -1,4 +1,4 @@
-"""The fair price of a deal: one least-squares model per commodity, and each deal's distance from it."""
+"""The fair price: one least-squares model per commodity, and each deal's distance from it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tradeassay.config import LETTER_OF_CREDIT, OPEN_ACCOUNT, Detectors
 from tradeassay.functions.columns import add_all, all_filled, flag
 from tradeassay.functions.moments import least_squares, moments
-from tradeassay.operators.skew import attach
-from tradeassay.operators.staging import Staged
+from tradeassay.scaling.skew import attach
+from tradeassay.scaling.staging import Staged
 
 SLOPES = ("coef_spot", "coef_log_volume", "coef_lc", "coef_oa")
 MODEL_SCHEMA = "commodity string, n_rows bigint, " + ", ".join(
@@ -87,10 +87,10 @@ def score_prices(
 
 def mispriced_deals(priced: DataFrame, tolerance: float = 0.2) -> DataFrame:
     """The deals invoiced more than ``tolerance`` above or below their fair price."""
-    fair, gap = F.col("predicted_price"), F.col("gap")
+    invoiced, fair, gap = F.col("unit_price_usd"), F.col("predicted_price"), F.col("gap")
     return (
         priced.select("transaction_id", "commodity", "unit_price_usd", "predicted_price")
-        .withColumn("gap", F.when(fair > _LOWEST_FAIR_PRICE, (F.col("unit_price_usd") - fair) / fair))
+        .withColumn("gap", F.when(fair > _LOWEST_FAIR_PRICE, (invoiced - fair) / fair))
         .where(F.abs(gap) > tolerance)
         .withColumn("direction", F.when(gap > 0, "over").otherwise("under"))
     )

@@ -1,4 +1,4 @@
-"""What a ledger holds and where it breaks its declared schema, checked before anything is scored."""
+"""What a ledger holds and where it breaks its declared schema, checked before any scoring."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tradeassay.config import PAYMENT_METHODS
 from tradeassay.functions.columns import as_rows, total
-from tradeassay.operators.skew import attach
+from tradeassay.scaling.skew import attach
+from tradeassay.scaling.staging import checkpointed
 from tradeassay.sources.schemas import DEAL_COLUMNS, DEAL_DETAILS, DEAL_NUMBERS
 
 
@@ -57,15 +58,19 @@ def with_violation(ledger: DataFrame) -> DataFrame:
 
 
 def repeated_bookings(ledger: DataFrame) -> DataFrame:
-    """The deals that equal an earlier one in everything but the id, each with that first id."""
-    deals = ledger.select("transaction_id", F.struct(*DEAL_DETAILS).alias("details"))
-    repeated = (
-        deals.groupBy("details")
-        .agg(F.min("transaction_id").alias("first_transaction_id"), F.count("*").alias("bookings"))
-        .where(F.col("bookings") > 1)
+    """The deals that equal an earlier one in everything but the id, each with that first id.
+
+    Only a hash of each deal is shuffled. The few that share theirs are then compared in full.
+    """
+    hashed = ledger.withColumn("_hash", F.xxhash64(*DEAL_DETAILS))
+    shared = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    alike = attach(hashed, shared, ["_hash"], spread_by=["transaction_id"], how="inner")
+    deals = checkpointed(alike.select("transaction_id", F.struct(*DEAL_DETAILS).alias("details")))
+    firsts = deals.groupBy("details").agg(
+        F.min("transaction_id").alias("first_transaction_id"), F.count("*").alias("bookings")
     )
     return (
-        attach(deals, repeated, ["details"], spread_by=["transaction_id"], how="inner")
+        attach(deals, firsts, ["details"], spread_by=["transaction_id"], how="inner")
         .where(F.col("transaction_id") != F.col("first_transaction_id"))
         .select("transaction_id", "first_transaction_id", "bookings", "details.*")
     )
@@ -73,7 +78,8 @@ def repeated_bookings(ledger: DataFrame) -> DataFrame:
 
 def _repeats(ledger: DataFrame, keys: Sequence[str], check: str, column: str) -> DataFrame:
     copies = ledger.groupBy(*keys).count()
-    return copies.select(as_rows([_result(check, column, total(F.col("count") - 1), total("count"))]))
+    surplus = total(F.col("count") - 1)
+    return copies.select(as_rows([_result(check, column, surplus, total("count"))]))
 
 
 def _result(check: str, column: str, failed: Column, rows: Column) -> dict[str, object]:

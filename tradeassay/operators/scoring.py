@@ -6,7 +6,7 @@ to the ledger once.
 """
 
 from collections.abc import Mapping
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from tradeassay.config import SUSPICION_THRESHOLD, SUSPICIOUS, Detectors, Screen
 from tradeassay.functions.columns import add_all, computed_once, flag, round_half_even
 from tradeassay.functions.rules import country_in, jurisdiction_risk, suspicion_label
 from tradeassay.operators import benford, outliers, pricing, vendor_activity
-from tradeassay.operators.skew import attach
-from tradeassay.operators.staging import stage
+from tradeassay.scaling.skew import attach
+from tradeassay.scaling.staging import Staged, stage
 from tradeassay.session import concurrently
 from tradeassay.sources.schemas import DEAL_COLUMNS
 
@@ -33,6 +33,15 @@ DETECTOR_COLUMNS = (
     *outliers.OUTLIER_COLUMNS,
 )
 SCORED_COLUMNS = (*DEAL_COLUMNS, *DETECTOR_COLUMNS, "suspicion_index", "suspicious_label")
+# The flag that each detector raises, by the detector's name in ``Weights``.
+DETECTOR_FLAGS = {
+    "jurisdiction": "ofac_flag",
+    "pricing": "price_anomaly",
+    "benford": "benford_anomaly",
+    "smurfing": "smurf_anomaly",
+    "velocity": "velocity_anomaly",
+    "statistical": "statistical_outlier",
+}
 
 # A price this many standard deviations from the fair price gives the full pricing signal.
 _FULL_PRICE_ZSCORE = 5.0
@@ -56,7 +65,8 @@ def vendor_results(ledger: DataFrame, settings: Detectors = Detectors()) -> Data
         .agg(*benford.digit_aggregates(), *vendor_activity.amount_aggregates(settings.smurfing))
     )
     calendars = vendor_activity.vendor_calendars(ledger, settings.smurfing.burst_days)
-    rounded = {name: round_half_even(F.col(name), 4) for name in ("smurf_combined", "velocity_score")}
+    scores = ("smurf_combined", "velocity_score")
+    rounded = {name: round_half_even(F.col(name), 4) for name in scores}
     return (
         amounts.join(calendars, "vendor_id")
         .transform(benford.with_benford_test, settings.benford)
@@ -96,23 +106,41 @@ def commodity_findings(ledger: DataFrame, settings: Detectors = Detectors()) ->
     )
 
 
-def run_detectors(ledger: DataFrame, settings: Detectors = Detectors()) -> DataFrame:
-    """Add ``DETECTOR_COLUMNS``. A deal without a vendor gets the results of a blameless one."""
-    vendors, models = concurrently(
+@dataclass(frozen=True)
+class FittedDetectors:
+    """What the detectors have learnt from a ledger: vendor results and commodity models."""
+
+    vendors: Staged
+    commodities: Staged
+    settings: Detectors
+
+    def apply(self, deals: DataFrame, row_id: str = "transaction_id") -> DataFrame:
+        """Add ``DETECTOR_COLUMNS``. A missing or unknown vendor counts as a blameless one."""
+        blameless = dict.fromkeys(VENDOR_COLUMNS, 0) | {"benford_pvalue": 1}
+        return (
+            deals.transform(attach, self.vendors, ["vendor_id"], spread_by=[row_id])
+            .transform(attach, self.commodities, ["commodity"], spread_by=[row_id])
+            .fillna(blameless)
+            .transform(outliers.with_outlier_scores, self.settings.outlier_significance)
+            .transform(pricing.with_price_scores, self.settings.price_zscore_limit)
+            .transform(screen_jurisdictions, self.settings.screening)
+            .select(*deals.columns, *DETECTOR_COLUMNS)
+        )
+
+
+def fit_detectors(ledger: DataFrame, settings: Detectors = Detectors()) -> FittedDetectors:
+    """Judge the ledger's vendors and model its commodities, for scoring its own or later deals."""
+    vendors, commodities = concurrently(
         ledger.sparkSession,
         lambda: stage(vendor_results(ledger, settings)),
         lambda: stage(commodity_models(ledger)),
     )
-    blameless = dict.fromkeys(VENDOR_COLUMNS, 0) | {"benford_pvalue": 1}
-    return (
-        ledger.transform(attach, vendors, ["vendor_id"], spread_by=["transaction_id"])
-        .transform(attach, models, ["commodity"], spread_by=["transaction_id"])
-        .fillna(blameless)
-        .transform(outliers.with_outlier_scores, settings.outlier_significance)
-        .transform(pricing.with_price_scores, settings.price_zscore_limit)
-        .transform(screen_jurisdictions, settings.screening)
-        .select(*ledger.columns, *DETECTOR_COLUMNS)
-    )
+    return FittedDetectors(vendors, commodities, settings)
+
+
+def run_detectors(ledger: DataFrame, settings: Detectors = Detectors()) -> DataFrame:
+    """Add ``DETECTOR_COLUMNS``, judging every deal against the ledger that it is part of."""
+    return fit_detectors(ledger, settings).apply(ledger)
 
 
 def detector_signals() -> dict[str, Column]:
@@ -143,6 +171,15 @@ def is_suspicious() -> Column:
     return F.col("suspicious_label") == SUSPICIOUS
 
 
+def fuse(
+    detected: DataFrame, weights: Weights = Weights(), threshold: float = SUSPICION_THRESHOLD
+) -> DataFrame:
+    """Set ``suspicion_index`` and ``suspicious_label`` from the ``DETECTOR_COLUMNS``."""
+    index = computed_once(suspicion_index(weights, detector_signals()))
+    label = suspicion_label(F.col("suspicion_index") >= threshold)
+    return detected.withColumn("suspicion_index", index).withColumn("suspicious_label", label)
+
+
 def score(
     ledger: DataFrame,
     weights: Weights = Weights(),
@@ -150,8 +187,4 @@ def score(
     detectors: Detectors = Detectors(),
 ) -> DataFrame:
     """Add ``DETECTOR_COLUMNS``, ``suspicion_index`` and ``suspicious_label`` to every deal."""
-    return (
-        run_detectors(ledger, detectors)
-        .withColumn("suspicion_index", computed_once(suspicion_index(weights, detector_signals())))
-        .withColumn("suspicious_label", suspicion_label(F.col("suspicion_index") >= threshold))
-    )
+    return fuse(run_detectors(ledger, detectors), weights, threshold)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradeassay.config import Delays
 from tradeassay.functions.columns import all_filled, mapped, seconds_between, total
 from tradeassay.operators.additive_model import fit_two_factors
-from tradeassay.operators.skew import attach
+from tradeassay.scaling.skew import attach
 
 ROUTE = ("origin", "destination")
 GRADE_COLUMNS = (
@@ -78,7 +78,8 @@ def grade_delays(shipments: DataFrame, settings: Delays = Delays()) -> DataFrame
     return (
         with_expected_delay(shipments, settings)
         .withColumn("actual_delay_days", delay_days())
-        .withColumns({"delay_deviation": actual - F.col("expected_delay_days"), "risk_level": grade})
+        .withColumn("delay_deviation", actual - F.col("expected_delay_days"))
+        .withColumn("risk_level", grade)
         .withColumn("risk_score", mapped(scores, level, default=None))
         .withColumn("flag", mapped(notes, level, default=None))
         .withColumn("is_anomaly", F.col("risk_score") >= _ANOMALY_FROM_SCORE)
@@ -136,6 +137,16 @@ def value_gaps(ledger: DataFrame, shipments: DataFrame, tolerance: float = 0.2)
     )
 
 
+def without_deal(shipments: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The shipments that name no deal, or one that the ledger lacks, each with that ``reason``."""
+    key = "transaction_id"
+    named = shipments.where(F.col(key).isNotNull())
+    unknown_ids = named.select(key).distinct().join(ledger, key, "left_anti")
+    unknown = attach(named, unknown_ids, [key], spread_by=["shipment_id"], how="inner")
+    reason = F.when(F.col(key).isNull(), "no_deal_named").otherwise("unknown_deal")
+    return shipments.where(F.col(key).isNull()).unionByName(unknown).withColumn("reason", reason)
+
+
 def learned_delay_outliers(shipments: DataFrame, zscore_limit: float = 2.5) -> DataFrame:
     """Fit delays as a route effect plus a delivery-term effect, and flag those far from the fit."""
     usable = (

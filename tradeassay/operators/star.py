@@ -1,6 +1,7 @@
 """The star schema behind the dashboards: a fact table, three dimensions, and measures over them."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from tradeassay.config import HIGH_RISK_COUNTRIES
 from tradeassay.functions.columns import flag, month_of, rate, total
 from tradeassay.functions.rules import country_in
 from tradeassay.operators.scoring import is_suspicious
-from tradeassay.operators.skew import attach
-from tradeassay.operators.staging import checkpointed, stage
+from tradeassay.scaling.skew import attach
+from tradeassay.scaling.staging import checkpointed, stage
 from tradeassay.session import concurrently
 from tradeassay.sources.schemas import DEAL_COLUMNS
 
@@ -74,7 +75,9 @@ def commodity_dimension(deals: DataFrame) -> DataFrame:
     )
 
 
-def country_dimension(deals: DataFrame, high_risk: Sequence[str] = HIGH_RISK_COUNTRIES) -> DataFrame:
+def country_dimension(
+    deals: DataFrame, high_risk: Sequence[str] = HIGH_RISK_COUNTRIES
+) -> DataFrame:
     """Per country: deals, value and sanctions status."""
     status = F.when(country_in(high_risk), "Sanctioned / High Risk")
     return (
@@ -85,6 +88,20 @@ def country_dimension(deals: DataFrame, high_risk: Sequence[str] = HIGH_RISK_COU
     )
 
 
+def star_tables(scored: DataFrame, deals: DataFrame) -> dict[str, DataFrame]:
+    """The four tables of the star schema, by the names under which they are exported.
+
+    Two dimensions need no scores. They are built from ``deals``, the same rows with or without.
+    """
+    fact = fact_table(scored)
+    return {
+        "fact": fact,
+        "dim_vendor": vendor_dimension(fact),
+        "dim_commodity": commodity_dimension(deals),
+        "dim_country": country_dimension(deals),
+    }
+
+
 def headline_measures(fact: DataFrame) -> DataFrame:
     """One row with the dashboard's eight measures over the whole fact table."""
     vendors = _subtotals(fact, ["vendor_id"])
@@ -93,6 +110,26 @@ def headline_measures(fact: DataFrame) -> DataFrame:
     return vendors.agg(*_measures(high_risk_vendors))
 
 
+class FrontPage(NamedTuple):
+    """What a dashboard shows before any filter is set."""
+
+    measures: DataFrame
+    top_countries: DataFrame
+    commodity_values: DataFrame
+
+
+def front_page(fact: DataFrame, vendors: DataFrame) -> FrontPage:
+    """The unfiltered figures, from the vendor dimension and a single pass over the fact table."""
+    cells, high_risk_vendors = concurrently(
+        fact.sparkSession,
+        lambda: checkpointed(_subtotals(fact, ["vendor_country", "commodity"])),
+        vendors.where(F.col("vendor_risk_category") == HIGH_RISK).count,
+    )
+    values = cells.withColumnRenamed("value", "total_value_usd")
+    measures = cells.agg(*_measures(F.lit(high_risk_vendors).cast("bigint")))
+    return FrontPage(measures, top_countries(values), value_shares(values, "commodity"))
+
+
 def sliced_measures(fact: DataFrame) -> DataFrame:
     """The eight measures for every combination of country, commodity and month filters.
 

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import all_filled, computed_once, total
 from tradeassay.functions.parsing import parse_decimal
-from tradeassay.operators.ranking import latest, top_per_group
+from tradeassay.scaling.ranking import latest, top_per_group
 from tradeassay.sources.schemas import ddl
-from tradeassay.sources.versioned import VersionedTable
 
 IMPORT, EXPORT = "M", "X"
 
@@ -27,6 +26,7 @@ _FIELDS = (
     ("fob_value", "double", "fob_value", "fobvalue"),
     ("cif_value", "double", "cif_value", "cifvalue"),
 )
+CLEAN_RECORD = {name: kind for name, kind, _, _ in _FIELDS} | {"unit_price": "double"}
 _VERSION = ("record_id", "fetched_at")
 _KG_PER_TONNE = 1000
 
@@ -58,29 +58,6 @@ def extract_records(fetched: DataFrame, wanted: Column, keep: Sequence[str] = ()
     return clean_records(candidates.join(newest, list(_VERSION), "left_semi"), ["record_id", *keep])
 
 
-class TradeRecords:
-    """A stored table of clean records that takes in fetches in any order."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        fields = {name: kind for name, kind, _, _ in _FIELDS}
-        schema = f"record_id bigint, fetched_at timestamp_ntz, {ddl(fields)}, unit_price double"
-        self.table = VersionedTable(spark, path, schema, key=["record_id"])
-
-    def merge(self, fetched: DataFrame) -> None:
-        """Store the records that are new, or newer than their stored version."""
-        load = latest(clean_records(fetched, _VERSION), ["record_id"], ["fetched_at"])
-        if self.table.version < 0:
-            self.table.replace(load)
-            return
-        stored = self.read().select("record_id", F.col("fetched_at").alias("stored_at"))
-        newer = F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at"))
-        self.table.add(load.join(stored, "record_id", "left").where(newer))
-
-    def read(self) -> DataFrame:
-        """One row per record, as stored."""
-        return self.table.read()
-
-
 def judge_answers(responses: DataFrame) -> DataFrame:
     """Add the parsed ``records`` of each saved answer, or the ``reason`` why it has none.
 
@@ -122,7 +99,7 @@ def failed_answers(judged: DataFrame) -> DataFrame:
 
 
 def declared_prices(fetched: DataFrame, market_prices: DataFrame) -> DataFrame:
-    """The price per tonne declared per country pair, direction, product and year, against market."""
+    """The declared and market price per tonne, by country pair, direction, product and year."""
     lane = ["reporter_code", "partner_code", "flow_code", "cmd_code", "ref_period"]
     price = _KG_PER_TONNE * F.sum("value_usd") / F.sum("quantity_kg")
     declared = (

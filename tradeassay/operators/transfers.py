@@ -11,14 +11,16 @@ from tradeassay.functions.columns import (
     EXACT_AMOUNT,
     add_all,
     all_filled,
+    exact_part,
     flag,
     holds,
     hours,
+    outsized_part,
     seconds_between,
 )
 from tradeassay.functions.rules import multiple_of
-from tradeassay.operators.skew import attach
-from tradeassay.operators.timelines import Timeline, per_timeline
+from tradeassay.scaling.skew import attach
+from tradeassay.scaling.timelines import Timeline, per_timeline
 
 _TRANSFER = ("transfer_id", "entity_id", "made_at")
 _ORDER = ("made_at", "transfer_id")
@@ -32,6 +34,12 @@ def placeable(transfers: DataFrame) -> DataFrame:
     return transfers.where(all_filled(["entity_id", "made_at"])).select(*_TRANSFER, "amount")
 
 
+def time_slot(slot_hours: int) -> Column:
+    """The number of the slot in which a payment was made, with time cut into slots that long."""
+    since_epoch = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col("made_at"))
+    return F.floor(since_epoch / (slot_hours * _SECONDS_PER_HOUR))
+
+
 def screen_amounts(transfers: DataFrame, settings: Structuring = Structuring()) -> DataFrame:
     """Flag each transfer of a round amount just under the reporting threshold."""
     near = holds(F.col("amount").between(*settings.near_band))
@@ -41,7 +49,7 @@ def screen_amounts(transfers: DataFrame, settings: Structuring = Structuring())
 
 
 def succession_gaps(transfers: DataFrame, settings: Structuring = Structuring()) -> DataFrame:
-    """Each transfer with its entity's previous one, the hours between, and whether that is rapid."""
+    """Each transfer with its entity's previous one, the hours between, and if that is rapid."""
 
     def with_previous(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.previous(rows.distinct(), ["entity_id"], _ORDER)
@@ -73,7 +81,8 @@ def trailing_counts(transfers: DataFrame, settings: Structuring = Structuring())
             include_start=False,
         )
         instant = ["entity_id", "made_at"]
-        return timeline.running_sums(running, instant, [F.desc("transfer_id")], {"to_come": counted})
+        backwards = [F.desc("transfer_id")]
+        return timeline.running_sums(running, instant, backwards, {"to_come": counted})
 
     window_count = F.col("running_count") + F.col("to_come") - counted
     return per_timeline(placeable(transfers), "entity_id", with_counts).select(
@@ -122,7 +131,8 @@ def daily_assessments(transfers: DataFrame, settings: Structuring = Structuring(
             .select("entity_id", "activity_date", "closing.*")
         )
         high = F.col("risk_level") == "HIGH"
-        was_high = F.lag(high, 1, False).over(Window.partitionBy("entity_id").orderBy("activity_date"))
+        day_after_day = Window.partitionBy("entity_id").orderBy("activity_date")
+        was_high = F.lag(high, 1, False).over(day_after_day)
         assessed = _assessed(closing, ["entity_id", "activity_date"], settings)
         return assessed.withColumn("escalated", high & ~was_high)
 
@@ -136,12 +146,11 @@ def payment_chains(transfers: DataFrame, settings: Structuring = Structuring())
     run, so they are summed first, and the windows see one row per entity and slot.
     """
     amount, gap = F.col("amount"), settings.rapid_hours
-    since_epoch = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col("made_at"))
     slots = (
         placeable(transfers)
         .where((amount > 0) & (amount < settings.threshold))
         .distinct()
-        .groupBy("entity_id", F.floor(since_epoch / (gap * _SECONDS_PER_HOUR)).alias("slot"))
+        .groupBy("entity_id", time_slot(gap).alias("slot"))
         .agg(
             F.min(F.struct(*_ORDER)).alias("first"),
             F.max("made_at").alias("ended_at"),
@@ -178,7 +187,8 @@ def _tallies(settings: Structuring) -> dict[str, Column]:
     return {
         "payments": F.lit(1),
         "amounts": flag(amount.isNotNull()),
-        "paid": F.zeroifnull(amount).cast(EXACT_AMOUNT),
+        "paid": exact_part(amount),
+        "outsized": outsized_part(amount),
         "below": flag(below),
         "near": flag(below & (amount >= settings.near_band[0])),
     }
@@ -186,7 +196,8 @@ def _tallies(settings: Structuring) -> dict[str, Column]:
 
 def _assessed(tallies: DataFrame, keys: list[str], settings: Structuring) -> DataFrame:
     """Turn summed ``_tallies`` into figures, a score, a level and the reasons for them."""
-    payments, near, paid = F.col("payments"), F.col("near"), F.col("paid").cast("double")
+    payments, near = F.col("payments"), F.col("near")
+    paid = F.col("paid").cast("double") + F.col("outsized")
     mean = F.try_divide(paid, F.col("amounts"))
     below_pct = 100 * F.col("below") / payments
     # The signs of structuring: when each shows, its points and its wording.

@@ -1,4 +1,4 @@
-"""What to make of a scored ledger: its summary, the effect of other settings, and whom to look at."""
+"""What to make of a scored ledger: its summary, the effect of other settings, whom to look at."""
 
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tradeassay.config import Weights
 from tradeassay.functions.columns import add_all, as_rows, flag, month_of, rate, total
-from tradeassay.operators.ranking import top_per_group
 from tradeassay.operators.scoring import (
     detector_signals,
     index_terms,
@@ -16,6 +15,7 @@ from tradeassay.operators.scoring import (
     suspicion_index,
 )
 from tradeassay.operators.star import HIGH_RISK
+from tradeassay.scaling.ranking import top_per_group
 from tradeassay.sources.schemas import GROUND_TRUTH
 
 # Each detector's flag, by the name of its count in the summary.
@@ -62,7 +62,7 @@ def tuning_grid(
     The thresholds are whole numbers, so one pass can count the deals per weighting, label and
     whole points of the index. The grid is read off those counts.
     """
-    weightings = {"none": weights} | {name: _without(weights, name) for name in asdict(weights)}
+    weightings = {"none": weights} | _each_left_out(weights)
     signals = detector_signals()
     projected = {name: F.col(name) for name in signals}
     indices = F.array(*(suspicion_index(each, projected) for each in weightings.values()))
@@ -144,7 +144,7 @@ def case_files(
         F.col("structuring_level") == "HIGH",
     ]
     return (
-        vendors.select("vendor_id", "total_txn_count", "high_risk_txn_count", "vendor_risk_category")
+        vendors.drop("vendor_country", "total_txn_volume_usd", "avg_usi_score")
         .join(shipping, "vendor_id", "left")
         .join(payments, "vendor_id", "left")
         .fillna(0, counts)
@@ -152,6 +152,11 @@ def case_files(
     )
 
 
-def _without(weights: Weights, detector: str) -> Weights:
-    shares = asdict(weights) | {detector: 0.0}
-    return Weights(**{name: share / sum(shares.values()) for name, share in shares.items()})
+def _each_left_out(weights: Weights) -> dict[str, Weights]:
+    """Per detector, the weights of the others scaled to sum to 1, if any of them has weight."""
+    weightings = {}
+    for detector in asdict(weights):
+        shares = asdict(weights) | {detector: 0.0}
+        if rest := sum(shares.values()):
+            weightings[detector] = Weights(**{name: share / rest for name, share in shares.items()})
+    return weightings

@@ -9,8 +9,10 @@ from tradeassay.functions.rules import any_fraud_rule, fraud_rules, typology
 from tradeassay.ml.features import has_all_features, one_hot
 from tradeassay.ml.logistic import fit_flag_model
 from tradeassay.ml.metrics import classification_metrics
+from tradeassay.ml.pooling import pool_deals
 from tradeassay.ml.split import SEED, TEST, TRAIN, with_split
-from tradeassay.ml.trees import Boosting, Forest, fit_trees, with_prediction
+from tradeassay.ml.trees import Boosting, Forest, TreeClassifier, fit_trees, with_prediction
+from tradeassay.operators import feed
 from tradeassay.plans.outputs import Outputs, figures_of, rows_of
 from tradeassay.session import concurrently
 from tradeassay.sources.files import read_table, stored_columns
@@ -20,20 +22,31 @@ from tradeassay.sources.schemas import GROUND_TRUTH
 def stratified_split(
     spark: SparkSession, data_dir: str, *, test_share: float = 0.2, seed: int = SEED
 ) -> DataFrame:
-    """Split the labelled deals 80/20 into training and test rows with the same share of fraud."""
+    """Split the labelled deals 80/20 into training and test rows with the same share of fraud.
+
+    Fraud is rare, so a plain random split could leave too little of it to judge a model by. The
+    same seed and deals always give the same split.
+    """
     labelled = _examples(spark, data_dir).where(F.col("label").isin(0, 1))
     return with_split(labelled, test_share, seed).select("transaction_id", "label", "split")
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each deal's four numbers, and indicators for its country, commodity and payment method."""
+    """Build feature rows: four numbers and indicators for country, commodity and payment method.
+
+    Indicators come as lists of positions and names, for models outside this library. Each
+    category's first level is dropped, since the others imply it.
+    """
     return one_hot(read_table(spark, data_dir, "ledger"))
 
 
 def rule_model_metrics(
     spark: SparkSession, data_dir: str, *, rules: FraudRules = FraudRules()
 ) -> DataFrame:
-    """Judge the three fraud rules, alone and together, against the analysts' labels."""
+    """Judge the three fraud rules, alone and together, against the analysts' labels.
+
+    These are the figures that a trained model has to beat.
+    """
     predictions = {f"{name}_rule": rule for name, rule in fraud_rules(rules).items()}
     predictions["any_rule"] = any_fraud_rule(rules)
     return classification_metrics(read_table(spark, data_dir, "ledger"), GROUND_TRUTH, predictions)
@@ -42,7 +55,11 @@ def rule_model_metrics(
 def typology_breakdown(
     spark: SparkSession, data_dir: str, *, rules: FraudRules = FraudRules()
 ) -> DataFrame:
-    """Count fraudulent deals by their combination of typologies. Unlabelled deals go by the rules."""
+    """Count fraudulent deals by their combination of typologies.
+
+    A deal is fraudulent if an analyst says so or, without a label, if a rule holds. Fraud that no
+    rule explains is listed as such, which shows how much the rules miss.
+    """
     fraudulent = F.coalesce(F.col(GROUND_TRUTH) == 1, any_fraud_rule(rules))
     return (
         read_table(spark, data_dir, "ledger")
@@ -55,11 +72,15 @@ def typology_breakdown(
 def fraud_logistic(
     spark: SparkSession, data_dir: str, *, rules: FraudRules = FraudRules()
 ) -> DataFrame:
-    """Learn how much each of the three rules says about fraud, and give every deal a probability."""
+    """Learn how much each of three rules says about fraud, and give every deal a probability.
+
+    With only the three flags as features, every probability can be explained to an auditor.
+    """
     ledger, raised = read_table(spark, data_dir, "ledger"), fraud_rules(rules)
     probability = fit_flag_model(ledger, list(raised.values()), GROUND_TRUTH)
     flags = (flag(rule).alias(f"{name}_flag") for name, rule in raised.items())
-    return with_prediction(ledger.select("transaction_id", *flags, probability.alias("probability")))
+    scored = ledger.select("transaction_id", *flags, probability.alias("probability"))
+    return with_prediction(scored)
 
 
 def fraud_forest(
@@ -70,7 +91,11 @@ def fraud_forest(
     settings: Forest = Forest(),
     seed: int = SEED,
 ) -> DataFrame:
-    """Train a random forest on raw deal features, score all deals and report held-out accuracy."""
+    """Train a random forest on raw deal features, score all deals and report held-out accuracy.
+
+    It sees no rule flags, so it can find fraud that the rules do not describe. The scores are saved
+    as ``fraud_scores``, and the report also gives each feature's importance.
+    """
     outputs = Outputs(spark, "fraud_forest", output_dir)
     return _train_and_score(_examples(spark, data_dir), outputs, settings, seed)
 
@@ -83,7 +108,11 @@ def fraud_boosting(
     settings: Boosting = Boosting(),
     seed: int = SEED,
 ) -> DataFrame:
-    """Train boosted trees on raw deal features, score all deals and report held-out accuracy."""
+    """Train boosted trees on raw deal features, score all deals and report held-out accuracy.
+
+    Unlike the forest's, its classes are not balanced, so it leans towards fewer false alarms. The
+    scores are saved as ``fraud_scores``.
+    """
     outputs = Outputs(spark, "fraud_boosting", output_dir)
     return _train_and_score(_examples(spark, data_dir), outputs, settings, seed)
 
@@ -100,20 +129,22 @@ def six_model_benchmark(
 ) -> DataFrame:
     """Judge three rules and three trained models on the same held-out deals, and save that as CSV.
 
-    A ledger without a label column is labelled by the rules, which are then precise by construction.
+    A ledger without a label column is labelled by the rules, which makes them look precise.
     """
     examples, raised = _examples(spark, data_dir), fraud_rules(rules)
     if GROUND_TRUTH not in stored_columns(spark, data_dir, "ledger"):
         examples = examples.withColumn("label", flag(any_fraud_rule(rules)))
     split = with_split(examples, seed=seed)
     train, test = (split.where(F.col("split") == part) for part in (TRAIN, TEST))
-    logistic, forest_model, boosting_model, eligible_rows = concurrently(
+    logistic, pooled, eligible_rows = concurrently(
         spark,
         lambda: fit_flag_model(train, list(raised.values()), "label"),
-        lambda: fit_trees(train, "label", forest, seed),
-        lambda: fit_trees(train, "label", boosting, seed),
+        lambda: pool_deals(train, "label"),
         examples.where(F.col("label").isin(0, 1)).count,
     )
+    forest_model, boosting_model = concurrently(
+        spark, lambda: fit_trees(pooled, forest, seed), lambda: fit_trees(pooled, boosting, seed)
+    )
     scored = boosting_model.score(forest_model.score(test, "forest"), "boosting")
     predictions = {f"{name}_rule": rule for name, rule in raised.items()}
     predictions |= {name: holds(F.col(name) > 0.5) for name in ("logistic", "forest", "boosting")}
@@ -143,14 +174,17 @@ def predict_and_label(
     The analysts' labels stay out of training and are only compared with in the report. That
     comparison is in-sample; ``six_model_benchmark`` gives held-out figures.
     """
-    ledger = read_table(spark, data_dir, "ledger").withColumn("rule_label", flag(any_fraud_rule(rules)))
+    rule_label = flag(any_fraud_rule(rules))
+    ledger = read_table(spark, data_dir, "ledger").withColumn("rule_label", rule_label)
     outputs = Outputs(spark, "predict_and_label", output_dir)
-    scored = fit_trees(ledger, "rule_label", settings, seed).score(ledger)
+    scored = fit_trees(pool_deals(ledger, "rule_label"), settings, seed).score(ledger)
     flagged = F.col("is_fraud_c") == 1
     fraud_type = F.when(flagged, typology(rules)).when(~flagged, "None")
     labelled = outputs.table(
         "predicted_ledger",
-        with_prediction(scored, "is_fraud_c").drop("probability").withColumn("fraud_type", fraud_type),
+        with_prediction(scored, "is_fraud_c")
+        .drop("probability")
+        .withColumn("fraud_type", fraud_type),
     )
     agreement = classification_metrics(labelled, GROUND_TRUTH, {"boosting": flagged})
     types = labelled.where(flagged).groupBy("fraud_type").count()
@@ -163,6 +197,30 @@ def predict_and_label(
     return labelled.select("transaction_id", "rule_label", "is_fraud_c", "fraud_type")
 
 
+def feed_fraud_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Forest = Forest(),
+    seed: int = SEED,
+) -> DataFrame:
+    """Score newly delivered deals with a stored forest, before any analyst has seen them.
+
+    The first run trains the forest on all labelled deals and stores it as ``classifier``. Later
+    runs with the same ``output_dir`` read only the feed; use a new folder to train again.
+    """
+    judged = feed.judge_lines(read_table(spark, data_dir, "ledger_feed"))
+    outputs = Outputs(spark, "feed_fraud_scores", output_dir)
+    path = outputs.path("classifier")
+    if not TreeClassifier.is_saved(spark, path):
+        pooled = pool_deals(read_table(spark, data_dir, "ledger"), GROUND_TRUTH)
+        fit_trees(pooled, settings, seed).save(spark, path)
+    scored = with_prediction(TreeClassifier.load(spark, path).score(feed.current_deals(judged)))
+    shown = ("transaction_id", "line_id", "vendor_id", "total_value_usd")
+    return outputs.table("feed_scores", scored.select(*shown, "probability", "prediction"))
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals that have all features, with the analysts' verdict as their ``label``."""
     ledger = read_table(spark, data_dir, "ledger")
@@ -173,10 +231,11 @@ def _train_and_score(
     examples: DataFrame, outputs: Outputs, settings: Forest | Boosting, seed: int
 ) -> DataFrame:
     deals = with_split(examples, seed=seed)
-    classifier = fit_trees(deals.where(F.col("split") == TRAIN), "label", settings, seed)
+    pooled = pool_deals(deals.where(F.col("split") == TRAIN), "label")
+    classifier = fit_trees(pooled, settings, seed)
     scores = classifier.score(deals).select("transaction_id", "label", "split", "probability")
     stored = outputs.table("fraud_scores", with_prediction(scores))
     held_out = stored.where(F.col("split") == TEST)
     metrics = classification_metrics(held_out, "label", {outputs.job: F.col("prediction") == 1})
-    outputs.report(**figures_of(metrics))
+    outputs.report(**figures_of(metrics), importances=classifier.importances())
     return stored

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tradeassay.config import Monitoring
+from tradeassay.config import SANCTIONED_COUNTRIES, Monitoring
 from tradeassay.operators import monitoring, quality
 from tradeassay.plans.outputs import Outputs
 from tradeassay.session import concurrently
@@ -52,7 +52,10 @@ def compliance_reports_run(
     }
     concurrently(
         spark,
-        *(partial(outputs.csv, name, counted(f"{name}_rows", rows)) for name, rows in reports.items()),
+        *(
+            partial(outputs.csv, name, counted(f"{name}_rows", rows))
+            for name, rows in reports.items()
+        ),
     )
     counts = [F.lit(size.get["rows"]).cast("bigint").alias(name) for name, size in sizes.items()]
     return monitoring.flag_totals(_publish_flags(transactions, settings)).select(*counts, "*")
@@ -61,42 +64,71 @@ def compliance_reports_run(
 def sanction_exposure_report(
     spark: SparkSession, data_dir: str, *, settings: Monitoring = Monitoring()
 ) -> DataFrame:
-    """Report the number and value of deals per sanctioned or proxy country."""
+    """Report the number and value of deals per sanctioned or proxy country.
+
+    Any country with the proxy word in its name counts, so a new proxy shows without a list change.
+    """
     return monitoring.sanction_exposure(read_table(spark, data_dir, "ledger"), settings)
 
 
+def sanction_spelling_gaps(
+    spark: SparkSession, data_dir: str, *, sanctioned: tuple[str, ...] = SANCTIONED_COUNTRIES
+) -> DataFrame:
+    """Report the trade that escapes sanctions screening because its country is spelt differently.
+
+    Screening compares names exactly, so a trailing space or capital letters hide a listed country.
+    """
+    return monitoring.misspelt_sanctions(read_table(spark, data_dir, "ledger"), sanctioned)
+
+
 def structuring_report(
     spark: SparkSession, data_dir: str, *, settings: Monitoring = Monitoring()
 ) -> DataFrame:
-    """List the ten vendors with the most deals just under the reporting limit."""
+    """List the ten vendors with the most deals just under the reporting limit.
+
+    Banks report payments from 10,000 up, so a habit of staying just below suggests split invoices.
+    """
     return monitoring.structuring_vendors(read_table(spark, data_dir, "ledger"), settings)
 
 
 def price_deviation_report(
     spark: SparkSession, data_dir: str, *, settings: Monitoring = Monitoring()
 ) -> DataFrame:
-    """Report per commodity how far invoiced prices stray from spot prices."""
+    """Report per commodity how far invoiced prices stray from spot prices.
+
+    Over- and under-invoicing move value across borders inside an ordinary-looking trade.
+    """
     return monitoring.price_deviations(read_table(spark, data_dir, "ledger"), settings)
 
 
 def velocity_spike_report(
     spark: SparkSession, data_dir: str, *, settings: Monitoring = Monitoring()
 ) -> DataFrame:
-    """List the ten vendors that most often reach ten deals within seven days."""
+    """List the ten vendors that most often reach ten deals within seven days.
+
+    Each deal counts the vendor's deals from seven days before it up to its own date.
+    """
     return monitoring.velocity_spikes(read_table(spark, data_dir, "ledger"), settings)
 
 
 def same_day_spike_report(
     spark: SparkSession, data_dir: str, *, settings: Monitoring = Monitoring()
 ) -> DataFrame:
-    """List the ten vendors that most often book ten or more deals on a single day."""
+    """List the ten vendors that most often book ten or more deals on a single day.
+
+    Many deals on one day are the plainest sign of one large deal cut into pieces.
+    """
     return monitoring.same_day_spikes(read_table(spark, data_dir, "ledger"), settings)
 
 
 def compliance_flag_view(
     spark: SparkSession, data_dir: str, *, settings: Monitoring = Monitoring()
 ) -> DataFrame:
-    """Publish all deals with their three flags as the view ``compliance_flags``, and read it."""
+    """Publish all deals with their three flags as the view ``compliance_flags``, and read it.
+
+    The flags mark sanction proxies, amounts just under the reporting limit and prices far from
+    spot.
+    """
     return _publish_flags(read_table(spark, data_dir, "ledger"), settings)
 
 

@@ -1,15 +1,18 @@
-"""The star schema for dashboards, and the figures that they show."""
+"""The star schema for dashboards, and the figures that they show.
 
+Plans that need scores compute them, unless ``scored_path`` names a saved scored ledger.
+"""
+
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeassay.operators import scoring, star
 from tradeassay.plans.outputs import Outputs, figures_of, rows_of
-from tradeassay.plans.scoring import SCORED_LEDGER
-from tradeassay.session import concurrently, fresh_folder
-from tradeassay.sources import storage
-from tradeassay.sources.files import read_table, write_parquet
+from tradeassay.plans.scoring import SCORED_LEDGER, scored_deals
+from tradeassay.session import concurrently
+from tradeassay.sources.files import is_complete, read_table
 
 
 def star_schema_export(
@@ -26,83 +29,83 @@ def star_schema_export(
     """
     outputs = Outputs(spark, "star_schema_export", output_dir)
     saved = scored_path or outputs.path(SCORED_LEDGER)
-    if storage.exists(spark, f"{saved}/_SUCCESS"):
-        fact = star.fact_table(spark.read.parquet(saved))
+    if is_complete(spark, saved):
+        scored = deals = spark.read.parquet(saved)
     else:
-        fact = write_parquet(_scored_fact(spark, data_dir), fresh_folder(spark, "fact"))
-    export_star(fact, outputs.folder)
-    return fact
-
-
-def star_tables(fact: DataFrame) -> dict[str, DataFrame]:
-    """The four tables of the star schema, by the names under which they are exported."""
-    return {
-        "fact": fact,
-        "dim_vendor": star.vendor_dimension(fact),
-        "dim_commodity": star.commodity_dimension(fact),
-        "dim_country": star.country_dimension(fact),
-    }
+        deals = read_table(spark, data_dir, "ledger")
+        scored = scoring.score(deals)
+    tables = star.star_tables(scored, deals)
+    export_star(spark, tables, outputs.folder)
+    return tables["fact"]
 
 
-def export_star(fact: DataFrame, output_dir: str) -> None:
-    """Write the ``star_tables`` and report the dashboard's figures from the written fact table."""
-    spark = fact.sparkSession
+def export_star(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> None:
+    """Write the ``star_tables`` and report the dashboard's figures from what was written."""
     outputs = Outputs(spark, "star_schema_export", output_dir)
-    written, *_ = concurrently(
-        spark, *(partial(outputs.csv, name, rows) for name, rows in star_tables(fact).items())
-    )
+    exports = (partial(outputs.csv, name, rows) for name, rows in tables.items())
+    written = dict(zip(tables, concurrently(spark, *exports), strict=True))
+    page = star.front_page(written["fact"], written["dim_vendor"])
     totals, countries, _ = concurrently(
         spark,
-        lambda: figures_of(star.headline_measures(written)),
-        lambda: rows_of(star.top_countries(written)),
-        lambda: outputs.csv("commodity_values", star.value_shares(written, "commodity")),
+        lambda: figures_of(page.measures),
+        lambda: rows_of(page.top_countries),
+        lambda: outputs.csv("commodity_values", page.commodity_values),
     )
     outputs.report(
         totals=totals, top_countries=countries, commodity_values=outputs.path("commodity_values")
     )
 
 
-def dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vendor dimension: totals, mean suspicion index and risk category."""
-    return star.vendor_dimension(_scored_fact(spark, data_dir))
+def dim_vendor(spark: SparkSession, data_dir: str, *, scored_path: str | None = None) -> DataFrame:
+    """Build the vendor dimension: totals, mean suspicion index and risk category."""
+    return star.vendor_dimension(_fact(spark, data_dir, scored_path))
 
 
 def dim_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commodity dimension: traded volume, value and mean prices."""
+    """Build the commodity dimension: traded volume, value and mean prices."""
     return star.commodity_dimension(read_table(spark, data_dir, "ledger"))
 
 
 def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country dimension: deals, value and sanctions status."""
+    """Build the country dimension: deals, value and sanctions status."""
     return star.country_dimension(read_table(spark, data_dir, "ledger"))
 
 
-def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's eight headline measures."""
-    return star.headline_measures(_scored_fact(spark, data_dir))
+def dashboard_measures(
+    spark: SparkSession, data_dir: str, *, scored_path: str | None = None
+) -> DataFrame:
+    """Compute the eight headline measures: how much was traded, and how much of it is suspect."""
+    return star.headline_measures(_fact(spark, data_dir, scored_path))
 
 
-def dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight measures for every combination of country, commodity and month filters."""
-    return star.sliced_measures(_scored_fact(spark, data_dir))
+def dashboard_slices(
+    spark: SparkSession, data_dir: str, *, scored_path: str | None = None
+) -> DataFrame:
+    """Compute the eight measures for every combination of country, commodity and month filters.
+
+    A dashboard can then look any selection up instead of scanning the fact table.
+    """
+    return star.sliced_measures(_fact(spark, data_dir, scored_path))
 
 
-def star_join_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade by vendor risk category, sanctions status and commodity."""
-    ledger = read_table(spark, data_dir, "ledger")
-    fact = star.fact_table(scoring.score(ledger))
-    return star.risk_breakdown(fact, star.country_dimension(ledger), star.commodity_dimension(ledger))
+def star_join_report(
+    spark: SparkSession, data_dir: str, *, scored_path: str | None = None
+) -> DataFrame:
+    """Break trade down by vendor risk category, sanctions status and commodity."""
+    fact = _fact(spark, data_dir, scored_path)
+    deals = fact if scored_path else read_table(spark, data_dir, "ledger")
+    return star.risk_breakdown(fact, star.country_dimension(deals), star.commodity_dimension(deals))
 
 
 def top_country_share(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """The five countries with the most traded value, and their share of the total."""
+    """Rank the five countries with the most traded value, with their share of the total."""
     return star.top_countries(read_table(spark, data_dir, "ledger"), count)
 
 
 def commodity_value_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each commodity's traded value and its share of the total."""
+    """Show each commodity's traded value and its share of the total."""
     return star.value_shares(read_table(spark, data_dir, "ledger"), "commodity")
 
 
-def _scored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.fact_table(scoring.score(read_table(spark, data_dir, "ledger")))
+def _fact(spark: SparkSession, data_dir: str, scored_path: str | None) -> DataFrame:
+    return star.fact_table(scored_deals(spark, data_dir, scored_path))

@@ -5,36 +5,51 @@ from pyspark.sql import functions as F
 
 from tradeassay.config import Benford, Detectors, Screening, Smurfing, Velocity
 from tradeassay.operators import benford, outliers, pricing, scoring, vendor_activity
-from tradeassay.operators.staging import stage
 from tradeassay.plans.outputs import Outputs
+from tradeassay.scaling.staging import stage
 from tradeassay.sources.files import read_table
 
+PRICE_MODELS = "price_models"
+
 
 def jurisdiction_screen(
     spark: SparkSession, data_dir: str, *, settings: Screening = Screening()
 ) -> DataFrame:
-    """Screen each deal's country against the sanctions list and give it a risk from 0 to 1."""
+    """Screen each deal's country against the sanctions list and give it a risk from 0 to 1.
+
+    Names are compared exactly; ``sanction_spelling_gaps`` shows what that lets through.
+    """
     deals = read_table(spark, data_dir, "ledger").select("transaction_id", "vendor_country")
     return scoring.screen_jurisdictions(deals, settings)
 
 
 def price_model_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit a fair-price model for each commodity and store them as ``price_models``."""
+    """Fit a fair-price model for each commodity and store them as ``price_models``.
+
+    Price is explained by spot price, volume and payment method, so that bulk discounts and the cost
+    of credit are not mistaken for mispricing.
+    """
     models = pricing.fit_price_models(read_table(spark, data_dir, "ledger"))
-    return Outputs(spark, "price_model_fit", output_dir).table("price_models", models)
+    return Outputs(spark, "price_model_fit", output_dir).table(PRICE_MODELS, models)
 
 
 def price_anomalies(
     spark: SparkSession, data_dir: str, *, zscore_limit: float = Detectors.price_zscore_limit
 ) -> DataFrame:
-    """Flag the deals whose unit price lies far from their commodity's fitted fair price."""
+    """Flag the deals whose unit price lies far from their commodity's fitted fair price.
+
+    Distance is measured in the commodity's own scatter, so a volatile market raises no more flags.
+    """
     ledger = read_table(spark, data_dir, "ledger")
     priced = pricing.score_prices(ledger, pricing.fit_price_models(ledger), zscore_limit)
     return priced.select("transaction_id", "commodity", *pricing.PRICE_COLUMNS)
 
 
 def fair_price_gap(spark: SparkSession, data_dir: str, *, tolerance: float = 0.2) -> DataFrame:
-    """List the deals that are over- or under-invoiced against the fitted fair price."""
+    """List the deals that are over- or under-invoiced against the fitted fair price.
+
+    The gap is a share of the fair price, and so tells how much value the deal may have moved.
+    """
     ledger = read_table(spark, data_dir, "ledger")
     priced = pricing.score_prices(ledger, pricing.fit_price_models(ledger))
     return pricing.mispriced_deals(priced, tolerance)
@@ -47,7 +62,10 @@ def benford_vendor_test(
     *,
     settings: Benford = Benford(),
 ) -> DataFrame:
-    """Test each vendor's amounts against Benford's law, and report how many were tested and failed."""
+    """Test each vendor's amounts against Benford's law, and report how many vendors fail.
+
+    Real amounts start with 1 six times as often as with 9. Invented ones rarely do.
+    """
     tests = stage(
         benford.vendor_digit_tests(read_table(spark, data_dir, "ledger"), settings),
         vendors_tested=F.count_if(F.col("n_digits") >= settings.min_amounts),
@@ -60,7 +78,10 @@ def benford_vendor_test(
 def benford_digit_profile(
     spark: SparkSession, data_dir: str, *, settings: Benford = Benford()
 ) -> DataFrame:
-    """Show which leading digits are over-used by each vendor that fails the first-digit test."""
+    """Show which leading digits are over-used by each vendor that fails the first-digit test.
+
+    It tells an auditor which invoices to pull: too many nines point to amounts kept under a limit.
+    """
     return benford.failing_digit_profiles(read_table(spark, data_dir, "ledger"), settings)
 
 
@@ -74,21 +95,30 @@ def vendor_burst_peak(
 def vendor_smurf_scores(
     spark: SparkSession, data_dir: str, *, settings: Smurfing = Smurfing()
 ) -> DataFrame:
-    """Score each vendor for uniform amounts, bursts in time and amounts just under round limits."""
+    """Score each vendor for uniform amounts, bursts in time and amounts just under round limits.
+
+    These are the marks that smurfing leaves: splitting one large sum into many inconspicuous ones.
+    """
     return vendor_activity.smurf_scores(read_table(spark, data_dir, "ledger"), settings)
 
 
 def vendor_velocity_scores(
     spark: SparkSession, data_dir: str, *, settings: Velocity = Velocity()
 ) -> DataFrame:
-    """Score each vendor's pace from its same-day deals and the mean gap between its deals."""
+    """Score each vendor's pace from its same-day deals and the mean gap between its deals.
+
+    Bulk metal takes time to arrange, so a very quick pace suggests paper trades.
+    """
     return vendor_activity.velocity_scores(read_table(spark, data_dir, "ledger"), settings)
 
 
 def mahalanobis_outliers(
     spark: SparkSession, data_dir: str, *, significance: float = Detectors.outlier_significance
 ) -> DataFrame:
-    """Flag the deals whose volume, price and value are jointly unusual for their commodity."""
+    """Flag the deals whose volume, price and value are jointly unusual for their commodity.
+
+    It finds deals whose figures are each ordinary but do not fit together.
+    """
     measured = outliers.score_outliers(read_table(spark, data_dir, "ledger"), significance)
     return measured.select("transaction_id", "commodity", *outliers.OUTLIER_COLUMNS)
 

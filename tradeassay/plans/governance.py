@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tradeassay.config import INDICATORS
 from tradeassay.operators import governance
-from tradeassay.operators.staging import checkpointed
 from tradeassay.plans.outputs import Outputs, rows_of
+from tradeassay.scaling.staging import checkpointed
 from tradeassay.session import concurrently
 from tradeassay.sources.files import read_table
 
@@ -14,7 +14,10 @@ _REPORTED_ROWS = 10
 
 
 def indicator_panel_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the long indicator feed into one row per country and year with eight indicators."""
+    """Turn the long indicator feed into one row per country and year with eight indicators.
+
+    Figures are revised after their release, and only the latest release counts.
+    """
     return governance.indicator_panel(read_table(spark, data_dir, "country_indicators"))
 
 
@@ -27,7 +30,7 @@ def indicator_series(
     first_year: int = 2020,
     last_year: int = 2023,
 ) -> DataFrame:
-    """One indicator's yearly series for one country."""
+    """Fetch one indicator's yearly series for one country, with a row for every year."""
     releases = read_table(spark, data_dir, "country_indicators")
     return governance.yearly_series(releases, indicator, country, first_year, last_year)
 
@@ -58,7 +61,10 @@ def governance_risk_scores(
 
 
 def governance_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each country's yearly traded value against its most recent governance risk score."""
+    """Set each country's yearly traded value against its most recent governance risk score.
+
+    It shows how much of the desk's trade depends on countries with weak institutions.
+    """
     risks = governance.with_governance_risk(indicator_panel_wide(spark, data_dir))
     ledger, countries = (read_table(spark, data_dir, name) for name in ("ledger", "countries"))
     return governance.yearly_exposure(ledger, countries, risks)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import month_of
 from tradeassay.operators import distribution, feed, quality
-from tradeassay.operators.staging import checkpointed
-from tradeassay.operators.vendor_totals import VendorTotals
 from tradeassay.plans.outputs import Outputs
+from tradeassay.scaling.staging import checkpointed
 from tradeassay.session import concurrently
 from tradeassay.sources.files import read_table
-from tradeassay.sources.ledger_store import LedgerStore
 from tradeassay.sources.schemas import DEAL, DEAL_COLUMNS
+from tradeassay.stores.indexed_ledger import IndexedLedger
+from tradeassay.stores.merged_ledger import MergedLedger
+from tradeassay.stores.vendor_totals import VendorTotals
 
 
 def ledger_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,7 +46,10 @@ def ledger_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def ledger_feed_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """List every delivered line that did not reach the table, and why, so senders can repair it."""
+    """List every delivered line that did not reach the table, and why, so senders can repair it.
+
+    That includes valid lines that a later one has replaced. The list is saved as ``quarantine``.
+    """
     judged = checkpointed(
         feed.judge_lines(read_table(spark, data_dir, "ledger_feed")).select(
             *feed.QUARANTINE_COLUMNS, "transaction_id", "received_at", "status"
@@ -56,9 +60,13 @@ def ledger_feed_rejects(
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the ledger and merge the delivered new deals and corrections into it by id."""
+    """Store the ledger and merge the delivered new deals and corrections into it by id.
+
+    A correction keeps the analyst's label, and ``change_kind`` tells what became of each deal. A
+    merge that fails leaves ``merged_ledger`` as it was. Unreadable lines go to ``quarantine``.
+    """
     outputs = Outputs(spark, "ledger_upsert", output_dir)
-    target = feed.MergedLedger(spark, outputs.path("merged_ledger"))
+    target = MergedLedger(spark, outputs.path("merged_ledger"))
     judged, _ = concurrently(
         spark,
         lambda: feed.judge_once(read_table(spark, data_dir, "ledger_feed")).frame,
@@ -75,7 +83,11 @@ def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def vendor_totals_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Start per-vendor totals from the ledger and update them with each month's deliveries."""
+    """Start per-vendor totals from the ledger and update them with each month's deliveries.
+
+    A correction takes back the old version's share, also from another vendor. Run again on the same
+    ``output_dir``, it books only what is new.
+    """
     totals = VendorTotals(spark, Outputs(spark, "vendor_totals_refresh", output_dir).folder)
     valid = feed.valid_lines(feed.judge_lines(read_table(spark, data_dir, "ledger_feed")))
     lines, _ = concurrently(
@@ -108,26 +120,38 @@ def ledger_indexed_lookups(
     country: str = "Russia",
     commodity: str = "Nickel",
 ) -> DataFrame:
-    """Store the ledger for selective reads, and look up a vendor, dates, a country and a commodity."""
+    """Store the ledger for selective reads; look up a vendor, dates, a country and a commodity.
+
+    An investigator asks for a sliver of the ledger. The layout lets Spark skip most of the rest.
+    """
     path = Outputs(spark, "ledger_indexed_lookups", output_dir).path("ledger_store")
-    store = LedgerStore.write(read_table(spark, data_dir, "ledger"), path)
+    store = IndexedLedger.write(read_table(spark, data_dir, "ledger"), path)
     lookups = {
         "vendor": store.by_vendor(vendor),
         "date": store.by_dates(first_date, last_date),
         "country": store.by_country(country),
         "commodity": store.by_commodity(commodity),
     }
-    found = (rows.select(F.lit(name).alias("lookup"), *DEAL_COLUMNS) for name, rows in lookups.items())
+    found = (
+        rows.select(F.lit(name).alias("lookup"), *DEAL_COLUMNS) for name, rows in lookups.items()
+    )
     return reduce(DataFrame.unionByName, found)
 
 
 def ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger's size, distinct vendors, countries and commodities, date span and price range."""
+    """Profile the ledger: size, distinct vendors, countries and commodities, dates and prices.
+
+    A glance at it shows whether a load is complete and covers the expected period.
+    """
     return quality.profile(read_table(spark, data_dir, "ledger"))
 
 
 def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the ledger's schema violations and the values that would mislead the detectors."""
+    """Count the ledger's schema violations and the values that would mislead the detectors.
+
+    It checks for missing and non-positive values, unknown payment methods, repeated ids and deals
+    booked twice. Run it before scoring.
+    """
     return quality.quality_report(read_table(spark, data_dir, "ledger"))
 
 
@@ -137,20 +161,32 @@ def double_booked_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def low_value_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many of each vendor's deals are small compared with its own average."""
+    """Measure how many of each vendor's deals are small compared with its own average.
+
+    A share near 1 means a few large deals among very many small ones, as when sums are split.
+    """
     return distribution.low_value_shares(read_table(spark, data_dir, "ledger"))
 
 
 def value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact small-value limit, median and high-value limit, overall and per commodity."""
+    """Find the exact small-value limit, median and high-value limit, overall and per commodity.
+
+    The limits are the 25th and 99th percentile of the amounts, as in the rule baseline.
+    """
     return distribution.quantiles_by_commodity(read_table(spark, data_dir, "ledger"))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the small-value limit, median and high-value limit, overall and per month."""
+    """Estimate the small-value limit, median and high-value limit, overall and per month.
+
+    Each is within 0.1% of the deals of its true rank, which on a large ledger saves a pass.
+    """
     return distribution.estimated_quantiles_by_month(read_table(spark, data_dir, "ledger"))
 
 
 def approx_distinct_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of active vendors per country and month, per country, and overall."""
+    """Estimate the number of active vendors per country and month, per country, and overall.
+
+    Sketches with a standard error under 1% spare the shuffle of all vendor ids.
+    """
     return distribution.estimated_active_vendors(read_table(spark, data_dir, "ledger"))

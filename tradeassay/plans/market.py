@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import any_of, total
 from tradeassay.operators import prices
-from tradeassay.operators.staging import checkpointed, stage
 from tradeassay.operators.trade_flows import extract_records
 from tradeassay.plans.outputs import Outputs, rows_of
 from tradeassay.plans.trade import COPPER_REQUESTS, FlowRequest, request_conditions
+from tradeassay.scaling.staging import checkpointed, stage
 from tradeassay.session import concurrently
 from tradeassay.sources.files import read_table
 
@@ -23,7 +23,7 @@ def market_data_report(
     price_months: int = 24,
     requests: tuple[FlowRequest, ...] = COPPER_REQUESTS,
 ) -> DataFrame:
-    """Save a commodity's recent prices and a year's trade records, and report on both in one row."""
+    """Save a commodity's recent prices and a year's trade records, and sum both up in one row."""
     outputs = Outputs(spark, "market_data_report", output_dir)
     listing = read_table(spark, data_dir, "commodities").where(F.col("commodity") == commodity)
 
@@ -31,7 +31,8 @@ def market_data_report(
         listed = listing.first()
         ticker = F.lit(listed and listed.ticker).cast("string")
         downloads = read_table(spark, data_dir, "price_bars").where(F.col("ticker") == ticker)
-        bars = outputs.csv("prices", prices.recent_bars(prices.traded_bars(downloads), price_months))
+        recent = prices.recent_bars(prices.traded_bars(downloads), price_months)
+        bars = outputs.csv("prices", recent)
         return prices.with_returns(bars).agg(
             ticker.alias("ticker"), F.count("*").alias("price_records"), *prices.price_figures()
         )
@@ -91,22 +92,29 @@ def price_history_export(
 
 
 def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's price range, latest close and annualised volatility over its whole history."""
-    return prices.volatility_by_ticker(prices.traded_bars(read_table(spark, data_dir, "price_bars")))
+    """Report each ticker's price range, latest close and annualised volatility over all its bars.
+
+    Volatility tells how far an honest price can stray from the last close.
+    """
+    bars = prices.traded_bars(read_table(spark, data_dir, "price_bars"))
+    return prices.volatility_by_ticker(bars)
 
 
 def price_head_tail(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
-    """The first and last three bars of every ticker, to check the span of a download."""
+    """Show the first and last three bars of every ticker, to check the span of a download."""
     return prices.outer_bars(prices.current_bars(read_table(spark, data_dir, "price_bars")), count)
 
 
 def price_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's closes month by month, with the change on the month before."""
+    """Track each ticker's closes month by month, with the change on the month before."""
     return prices.monthly_trend(prices.traded_bars(read_table(spark, data_dir, "price_bars")))
 
 
 def invoice_vs_market(spark: SparkSession, data_dir: str, *, tolerance: float = 0.08) -> DataFrame:
-    """Check each invoiced price against the market's latest close, not the spot the ledger claims."""
+    """Check each invoiced price against the market's latest close on the day of the deal.
+
+    Whoever falsifies a price can falsify the ledger's spot price too, but not the market's.
+    """
     return prices.invoices_against_market(
         read_table(spark, data_dir, "ledger"),
         prices.traded_bars(read_table(spark, data_dir, "price_bars")),

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import flag, total
 from tradeassay.operators import star
-from tradeassay.operators.feed import MergedLedger
 from tradeassay.operators.scoring import is_suspicious
-from tradeassay.plans.dashboard import export_star, star_tables
+from tradeassay.plans.dashboard import export_star
 from tradeassay.plans.ledger import ledger_upsert
 from tradeassay.plans.outputs import Outputs
 from tradeassay.plans.scoring import SCORED_LEDGER, save_scores
 from tradeassay.sources import storage
 from tradeassay.sources.files import read_csv
+from tradeassay.stores.merged_ledger import MergedLedger
 
 
 class NightlyRun:
@@ -26,14 +26,11 @@ class NightlyRun:
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str):
         self.spark, self.data_dir, self.folder = spark, data_dir, output_dir
+        self._merged = MergedLedger(spark, f"{output_dir}/merged_ledger")
 
     def run(self, stop_after: str | None = None) -> list[str]:
         """Run the unfinished stages of merge, scoring and export, and return their names."""
-        stages = {
-            "merge": lambda: ledger_upsert(self.spark, self.data_dir, self.folder),
-            "scoring": lambda: save_scores(self._merged(), self.folder),
-            "export": lambda: export_star(star.fact_table(self._scored()), self.folder),
-        }
+        stages = {"merge": self._merge, "scoring": self._score, "export": self._export}
         if stop_after not in (None, *stages):
             raise ValueError(f"stop_after must be one of {', '.join(stages)}, not {stop_after!r}")
         ran = []
@@ -50,8 +47,8 @@ class NightlyRun:
     def control_totals(self) -> DataFrame:
         """Rows, value and suspicious deals of each stored output, to reconcile them by."""
         scored = self._scored()
-        stored = {"merged_ledger": self._merged(), SCORED_LEDGER: scored}
-        for name, table in star_tables(star.fact_table(scored)).items():
+        stored = {"merged_ledger": self._merged.read(), SCORED_LEDGER: scored}
+        for name, table in star.star_tables(scored, scored).items():
             stored[name] = read_csv(self.spark, f"{self.folder}/{name}", table.schema)
         values = {"dim_vendor": "total_txn_volume_usd"}
         suspicious = {
@@ -70,16 +67,23 @@ class NightlyRun:
         )
         return reduce(DataFrame.unionByName, summaries)
 
-    def _merged(self) -> DataFrame:
-        return MergedLedger(self.spark, f"{self.folder}/merged_ledger").read()
+    def _merge(self) -> None:
+        ledger_upsert(self.spark, self.data_dir, self.folder)
+        # Scoring reads the ledger several times, and would otherwise apply the changes each time.
+        self._merged.table.compact()
+
+    def _score(self) -> None:
+        save_scores(self._merged.read(), self.folder)
+
+    def _export(self) -> None:
+        scored = self._scored()
+        export_star(self.spark, star.star_tables(scored, scored), self.folder)
 
     def _scored(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{SCORED_LEDGER}")
 
 
-def nightly_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def nightly_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run or finish a night's merge, scoring and export, and return the control totals."""
     night = NightlyRun(spark, data_dir, Outputs(spark, "nightly_run", output_dir).folder)
     night.run()
@@ -93,7 +97,7 @@ def nightly_run_resume(
     *,
     stop_after: str = "scoring",
 ) -> DataFrame:
-    """Do the nightly run in two sittings, to rehearse recovery: stop after a stage, then restart."""
+    """Do the nightly run in two sittings, to rehearse recovery: stop after a stage and restart."""
     folder = Outputs(spark, "nightly_run", output_dir).folder
     NightlyRun(spark, data_dir, folder).run(stop_after)
     return nightly_run(spark, data_dir, folder)

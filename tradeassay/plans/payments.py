@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tradeassay.config import Structuring
 from tradeassay.operators import transfers
-from tradeassay.operators.staging import stage
 from tradeassay.plans.outputs import Outputs
+from tradeassay.scaling.staging import stage
 from tradeassay.session import concurrently
 from tradeassay.sources.files import read_table
 
@@ -37,7 +37,8 @@ def smurfing_screen(
 
     def assess() -> None:
         profiles = transfers.structuring_profiles(messages, settings)
-        outputs.csv("structuring_profiles", profiles.withColumn("flags", F.array_join("flags", "; ")))
+        flat = profiles.withColumn("flags", F.array_join("flags", "; "))
+        outputs.csv("structuring_profiles", flat)
 
     return concurrently(spark, screen, assess)[0]
 
@@ -45,7 +46,10 @@ def smurfing_screen(
 def rapid_succession(
     spark: SparkSession, data_dir: str, *, settings: Structuring = Structuring()
 ) -> DataFrame:
-    """Flag the transfers made within 24 hours of the same entity's previous one."""
+    """Flag the transfers made within 24 hours of the same entity's previous one.
+
+    The parts of a split sum tend to follow each other closely.
+    """
     gaps = transfers.succession_gaps(read_table(spark, data_dir, "transfers"), settings)
     return gaps.drop("previous_transfer_id")
 
@@ -53,14 +57,21 @@ def rapid_succession(
 def trailing_day_count(
     spark: SparkSession, data_dir: str, *, settings: Structuring = Structuring()
 ) -> DataFrame:
-    """Count, for every transfer, the same entity's payments in the 24 hours up to it."""
+    """Count, for every transfer, the same entity's payments in the 24 hours up to it.
+
+    It tells one quick repeat from a flurry of payments.
+    """
     return transfers.trailing_counts(read_table(spark, data_dir, "transfers"), settings)
 
 
 def structuring_profile(
     spark: SparkSession, data_dir: str, *, settings: Structuring = Structuring()
 ) -> DataFrame:
-    """Assess each entity's last 30 days of payments, with a score, a level and the reasons."""
+    """Assess each entity's last 30 days of payments, with a score, a level and the reasons.
+
+    Points are given for a large total, for amounts just under the reporting threshold, for hardly
+    ever reaching it, and for many small payments.
+    """
     return transfers.structuring_profiles(read_table(spark, data_dir, "transfers"), settings)
 
 
@@ -84,5 +95,8 @@ def structuring_history(
 def split_payment_chains(
     spark: SparkSession, data_dir: str, *, settings: Structuring = Structuring()
 ) -> DataFrame:
-    """Find runs of small payments in rapid succession that together reach the threshold."""
+    """Find runs of small payments in rapid succession that together reach the threshold.
+
+    Each chain would have had to be reported, had it been one payment.
+    """
     return transfers.payment_chains(read_table(spark, data_dir, "transfers"), settings)

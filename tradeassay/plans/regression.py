@@ -1,14 +1,14 @@
 """The unit price of all commodities together, regressed on volume, spot price and country risk."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeassay.config import Screening
 from tradeassay.functions.columns import all_filled, as_rows
 from tradeassay.functions.rules import jurisdiction_risk
 from tradeassay.operators.regression import equation, fit_linear, prediction, standardise
-from tradeassay.operators.staging import checkpointed
 from tradeassay.plans.outputs import Outputs, figures_of
+from tradeassay.scaling.staging import checkpointed
 from tradeassay.sources.files import read_table
 
 _FEATURES = ("volume_mt", "market_spot_price", "country_risk")
@@ -19,25 +19,34 @@ _LABELS = ("Volume_MT", "Market_Price", "Country_Risk")
 
 
 def feature_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise the regression's three features to zero mean and unit spread."""
+    """Standardise the regression's three features to zero mean and unit spread.
+
+    Gradient descent needs them on one scale, and it makes their effects comparable.
+    """
     names = {feature: f"{short}_z" for feature, short in zip(_FEATURES, _SHORT_NAMES)}
-    return standardise(_priced_deals(spark, data_dir), names).select("transaction_id", *names.values())
+    standardised = standardise(_priced_deals(spark, data_dir), names)
+    return standardised.select("transaction_id", *names.values())
 
 
 def price_regression_normal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the regression by exact least squares and state its equation."""
-    model = F.col("exact")
-    return fit_linear(_priced_deals(spark, data_dir), _FEATURES, _TARGET).select(
-        "n_rows",
-        model.intercept.alias("intercept"),
-        *(model.slopes[place].alias(f"coef_{short}") for place, short in enumerate(_SHORT_NAMES)),
-        model.r2.alias("r2"),
-        equation(model, _LABELS).alias("equation"),
-    )
+    """Fit unit price on volume, spot price and country risk exactly, and state the equation."""
+    fits = fit_linear(_priced_deals(spark, data_dir), _FEATURES, _TARGET)
+    return fits.select(*_exact_fit(), equation(F.col("exact"), _LABELS).alias("equation"))
+
+
+def commodity_price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the regression for each commodity on its own, to see what moves its price.
+
+    A negative ``coef_volume`` is a bulk discount. A positive ``coef_risk`` means that vendors in
+    risky countries charge more, which points to over-invoicing. Pooling commodities blurs both.
+    """
+    deals = _priced_deals(spark, data_dir).where(F.col("commodity").isNotNull())
+    fits = fit_linear(deals, _FEATURES, _TARGET, by=["commodity"])
+    return fits.select("commodity", *_exact_fit())
 
 
 def price_regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the exact fit to every deal, giving its predicted price and residual."""
+    """Apply the unit-price regression to every deal, giving its predicted price and residual."""
     deals = _priced_deals(spark, data_dir)
     (model,) = fit_linear(deals, _FEATURES, _TARGET).select("exact").first()
     predicted = F.lit(None).cast("double")
@@ -52,7 +61,10 @@ def price_regression_predictions(spark: SparkSession, data_dir: str) -> DataFram
 def price_regression_descent(
     spark: SparkSession, data_dir: str, *, learning_rate: float = 0.1, steps: int = 1_000
 ) -> DataFrame:
-    """Fit the regression by gradient descent, with the cost and the parameters of every step."""
+    """Fit the unit-price regression by gradient descent, with each step's cost and parameters.
+
+    The costs show whether the learning rate and the number of steps were enough to converge.
+    """
     deals = _priced_deals(spark, data_dir)
     return _steps(fit_linear(deals, _FEATURES, _TARGET, learning_rate=learning_rate, steps=steps))
 
@@ -103,6 +115,12 @@ def _priced_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return deals.where(all_filled([*_FEATURES, _TARGET]))
 
 
+def _exact_fit() -> list[Column]:
+    model = F.col("exact")
+    slopes = (model.slopes[place].alias(f"coef_{name}") for place, name in enumerate(_SHORT_NAMES))
+    return [F.col("n_rows"), model.intercept.alias("intercept"), *slopes, model.r2.alias("r2")]
+
+
 def _steps(fits: DataFrame) -> DataFrame:
     names = [f"theta_{short}" for short in ("bias", *_SHORT_NAMES)]
     return fits.select(F.posexplode("descent.steps").alias("iteration", "step")).select(

@@ -1,14 +1,21 @@
-"""Scoring the ledger with the fused index and with the rule baseline, and working with the scores."""
+"""Scoring the ledger with the fused index and with the rule baseline, and using the scores.
+
+The reports score the ledger themselves, unless ``scored_path`` names the table that
+``score_ledger`` has saved. On a large ledger, score once and point every report at that table.
+"""
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradeassay.config import SUSPICION_THRESHOLD, Baseline, Detectors, Weights
 from tradeassay.functions.columns import add_all
+from tradeassay.ml.metrics import classification_metrics
 from tradeassay.operators import baseline, quality, scoring, shipments, star, transfers, triage
 from tradeassay.plans.outputs import Outputs, figures_of
 from tradeassay.session import concurrently
+from tradeassay.sources import storage
 from tradeassay.sources.files import read_table
+from tradeassay.sources.schemas import GROUND_TRUTH
 
 SCORED_LEDGER = "scored_ledger"
 
@@ -60,15 +67,32 @@ def save_scores(
     return scored
 
 
+def scored_deals(
+    spark: SparkSession,
+    data_dir: str,
+    scored_path: str | None,
+    fusion: tuple[Weights, float] | None = None,
+) -> DataFrame:
+    """The scored ledger that is saved at the path; without a path, the ledger scored now.
+
+    ``fusion`` holds the weights and the threshold to use instead of the saved or default ones.
+    """
+    if scored_path is None:
+        return scoring.score(read_table(spark, data_dir, "ledger"), *(fusion or ()))
+    saved = spark.read.parquet(storage.require(spark, scored_path))
+    return scoring.fuse(saved, *fusion) if fusion else saved
+
+
 def scoring_summary(
     spark: SparkSession,
     data_dir: str,
     *,
     weights: Weights = Weights(),
     threshold: float = SUSPICION_THRESHOLD,
+    scored_path: str | None = None,
 ) -> DataFrame:
     """Summarise a scoring run: suspicious share, spread of the index and flags per detector."""
-    return triage.summary(scoring.score(read_table(spark, data_dir, "ledger"), weights, threshold))
+    return triage.summary(scored_deals(spark, data_dir, scored_path, (weights, threshold)))
 
 
 def baseline_overlap(
@@ -78,24 +102,46 @@ def baseline_overlap(
     weights: Weights = Weights(),
     threshold: float = SUSPICION_THRESHOLD,
     rules: Baseline = Baseline(),
+    scored_path: str | None = None,
 ) -> DataFrame:
-    """Compare the fused labels with the rule baseline: agreement, new catches and dropped flags."""
-    ledger = read_table(spark, data_dir, "ledger")
-    scored, limits = concurrently(
-        spark,
-        lambda: scoring.score(ledger, weights, threshold),
-        lambda: baseline.amount_limits(ledger, rules),
-    )
-    return baseline.overlap_with_baseline(scored, limits, rules)
+    """Compare the fused labels with the rule baseline: agreement, new catches and dropped flags.
+
+    It shows what a desk that moves from the rules to the index would gain and lose.
+    """
+    scored = scored_deals(spark, data_dir, scored_path, (weights, threshold))
+    amounts = scored if scored_path else read_table(spark, data_dir, "ledger")
+    return baseline.overlap_with_baseline(scored, baseline.amount_limits(amounts, rules), rules)
 
 
 def fusion_tuning_grid(
     spark: SparkSession, data_dir: str, *, weights: Weights = Weights()
 ) -> DataFrame:
-    """Show how alerts and accuracy change with the threshold and when a detector is left out."""
+    """Show how alerts and accuracy change with the threshold and when a detector is left out.
+
+    Use it to choose a threshold that gives no more alerts than the investigators can handle.
+    """
     return triage.tuning_grid(scoring.run_detectors(read_table(spark, data_dir, "ledger")), weights)
 
 
+def detector_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    weights: Weights = Weights(),
+    threshold: float = SUSPICION_THRESHOLD,
+    detectors: Detectors = Detectors(),
+) -> DataFrame:
+    """Judge each detector's flag and the fused label against the analysts' labels.
+
+    It shows which detectors earn their weight, and which mostly raise false alarms.
+    """
+    scored = scoring.score(read_table(spark, data_dir, "ledger"), weights, threshold, detectors)
+    verdicts = {name: F.col(column) == 1 for name, column in scoring.DETECTOR_FLAGS.items()}
+    verdicts["fused"] = scoring.is_suspicious()
+    metrics = classification_metrics(scored, GROUND_TRUTH, verdicts)
+    return metrics.withColumnRenamed("model", "detector")
+
+
 def review_queue(
     spark: SparkSession,
     data_dir: str,
@@ -103,23 +149,29 @@ def review_queue(
     weights: Weights = Weights(),
     threshold: float = SUSPICION_THRESHOLD,
     length: int = 20,
+    scored_path: str | None = None,
 ) -> DataFrame:
     """Give investigators each month's most suspicious deals and the detector that weighs most."""
-    scored = scoring.score(read_table(spark, data_dir, "ledger"), weights, threshold)
+    scored = scored_deals(spark, data_dir, scored_path, (weights, threshold))
     return triage.monthly_queue(scored, weights, length)
 
 
-def vendor_case_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each vendor's ledger scores, shipment delays and payment structuring side by side."""
-    ledger = read_table(spark, data_dir, "ledger")
+def vendor_case_file(
+    spark: SparkSession, data_dir: str, *, scored_path: str | None = None
+) -> DataFrame:
+    """Put each vendor's ledger scores, shipment delays and payment structuring side by side.
+
+    The three come from separate records, so ``warning_sources`` counts independent warnings.
+    """
     scored, profiles = concurrently(
         spark,
-        lambda: scoring.score(ledger),
+        lambda: scored_deals(spark, data_dir, scored_path),
         lambda: transfers.structuring_profiles(read_table(spark, data_dir, "transfers")),
     )
+    deals = scored if scored_path else read_table(spark, data_dir, "ledger")
     graded = shipments.grade_delays(read_table(spark, data_dir, "shipments"))
     vendors = star.vendor_dimension(star.fact_table(scored))
-    return triage.case_files(vendors, ledger, graded, profiles)
+    return triage.case_files(vendors, deals, graded, profiles)
 
 
 def rule_baseline_labels(
@@ -129,11 +181,16 @@ def rule_baseline_labels(
     *,
     rules: Baseline = Baseline(),
 ) -> DataFrame:
-    """Label every deal by six simple rules and save the ledger with them as ``labelled_ledger``."""
+    """Label every deal by six simple rules and save the ledger with them as ``labelled_ledger``.
+
+    The rules ask for a sanctioned country, a price far from spot, a very high or round amount, an
+    open account, and many small deals. One sign is common; two make a deal suspicious.
+    """
     ledger = read_table(spark, data_dir, "ledger")
     outputs = Outputs(spark, "rule_baseline_labels", output_dir)
     counts = Observation()
-    labelled = baseline.label_by_rules(ledger, baseline.amount_limits(ledger, rules), rules).observe(
+    limits = baseline.amount_limits(ledger, rules)
+    labelled = baseline.label_by_rules(ledger, limits, rules).observe(
         counts,
         F.count("*").alias("txn_count"),
         F.count_if(scoring.is_suspicious()).alias("suspicious_count"),
@@ -146,7 +203,7 @@ def rule_baseline_labels(
 def approx_rule_baseline(
     spark: SparkSession, data_dir: str, *, rules: Baseline = Baseline()
 ) -> DataFrame:
-    """Label every deal by the six rules with estimated limits, which saves a pass over the ledger."""
+    """Label every deal by the six rules with estimated limits, saving a pass over the ledger."""
     ledger = read_table(spark, data_dir, "ledger")
     limits = baseline.amount_limits(ledger, rules, exact=False)
     return baseline.label_by_rules(ledger, limits, rules).select(

@@ -16,7 +16,10 @@ def shipment_delay_risk(
     *,
     settings: Delays = Delays(),
 ) -> DataFrame:
-    """Grade each shipment's delay against its route and delivery term, and save that as CSV."""
+    """Grade each shipment's delay against its route and delivery term, and save that as CSV.
+
+    A long delay can hide rerouting around sanctions, and a negative one means forged papers.
+    """
     graded = shipments.grade_delays(read_table(spark, data_dir, "shipments"), settings)
     assessment = graded.select("shipment_id", "deal_at", "shipped_at", *shipments.GRADE_COLUMNS)
     Outputs(spark, "shipment_delay_risk", output_dir).csv("delay_assessment", assessment)
@@ -26,8 +29,9 @@ def shipment_delay_risk(
 def route_expected_delay(
     spark: SparkSession, data_dir: str, *, settings: Delays = Delays()
 ) -> DataFrame:
-    """The expected delay and its normal range for every route and delivery term in use."""
-    in_use = read_table(spark, data_dir, "shipments").select(*shipments.ROUTE, "incoterm").distinct()
+    """Give the expected delay and its normal range for every route and delivery term in use."""
+    consignments = read_table(spark, data_dir, "shipments")
+    in_use = consignments.select(*shipments.ROUTE, "incoterm").distinct()
     return shipments.with_expected_delay(in_use, settings)
 
 
@@ -45,16 +49,33 @@ def shipment_value_gap(spark: SparkSession, data_dir: str, *, tolerance: float =
     return shipments.value_gaps(ledger, consignments, tolerance)
 
 
+def phantom_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the consignments that no booked deal accounts for.
+
+    Papers without a deal behind them can justify a payment for cargo that never moved.
+    """
+    ledger, consignments = (read_table(spark, data_dir, name) for name in ("ledger", "shipments"))
+    return shipments.without_deal(consignments, ledger).select(
+        "shipment_id", "transaction_id", "reason", *shipments.ROUTE, "shipped_at", "cargo_value_usd"
+    )
+
+
 def delay_regression_outliers(
     spark: SparkSession, data_dir: str, *, zscore_limit: float = 2.5
 ) -> DataFrame:
-    """Learn the usual delay of each route and delivery term, and flag shipments far from it."""
+    """Learn the usual delay of each route and delivery term, and flag shipments far from it.
+
+    Unlike the fixed route table, the fit covers every route that occurs.
+    """
     return shipments.learned_delay_outliers(read_table(spark, data_dir, "shipments"), zscore_limit)
 
 
 def shipment_loss_tweedie(
     spark: SparkSession, data_dir: str, *, variance_power: float = 1.5
 ) -> DataFrame:
-    """Model the expected loss of each shipment, settled or not, from cargo value and delay."""
+    """Model the expected loss of each shipment, settled or not, from cargo value and delay.
+
+    Most losses are zero and a few are large, which the Tweedie family is made for.
+    """
     modelled = expected_losses(read_table(spark, data_dir, "shipments"), variance_power)
     return modelled.select("shipment_id", "loss_usd", "expected_loss")

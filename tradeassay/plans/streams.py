@@ -1,84 +1,178 @@
-"""Backfills: each streaming job run over a stored table, restarting between deliveries.
+"""The streaming jobs as runs that end, each returning what its job has stored by then.
 
-Each returns what the job has stored at the end. See ``tradeassay.streaming`` for running on live files.
+With ``inbox``, a run takes in the Parquet files that have arrived in that folder since the last run
+with the same ``output_dir``, which suits a scheduler. Without, it backfills from the stored table
+in several deliveries, restarting in between. To run without pause, see ``StreamJob.start``.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeassay.plans.detectors import price_model_fit
+from tradeassay.config import (
+    SUSPICION_THRESHOLD,
+    AlertRules,
+    Detectors,
+    Monitoring,
+    Structuring,
+    Weights,
+)
+from tradeassay.operators import scoring
+from tradeassay.plans.detectors import PRICE_MODELS, price_model_fit
 from tradeassay.plans.outputs import Outputs
-from tradeassay.sources.files import read_table
+from tradeassay.scaling.staging import stage
+from tradeassay.sources.files import is_complete, read_table
+from tradeassay.sources.schemas import TABLES, ddl
 from tradeassay.streaming import deals, payments
-from tradeassay.streaming.job import replay
+from tradeassay.streaming.job import StreamJob, follow, replay
+
+# The column by which a backfill orders each table's rows into deliveries.
+_ARRIVAL = {"ledger": "txn_date", "ledger_feed": "received_at", "transfers": "posted_at"}
 
 
 def stream_rule_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    rules: AlertRules = AlertRules(),
 ) -> DataFrame:
-    """Raise an alert as soon as an arriving deal breaks a row-level rule."""
-    folder = Outputs(spark, "stream_rule_alerts", output_dir).folder
-    return replay(read_table(spark, data_dir, "ledger"), "txn_date", deals.rule_alerts, folder)
+    """Raise an alert as soon as an arriving deal breaks a row-level rule.
+
+    These rules need no history, so a payment can be held before the nightly scoring runs.
+    """
+    outputs = Outputs(spark, "stream_rule_alerts", output_dir)
+    return _run(partial(deals.rule_alerts, rules=rules), outputs, data_dir, "ledger", inbox)
 
 
 def stream_vendor_velocity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    settings: Monitoring = Monitoring(),
 ) -> DataFrame:
     """Alert on vendors that reach ten deals in a sliding seven-day window."""
-    folder = Outputs(spark, "stream_vendor_velocity", output_dir).folder
-    return replay(read_table(spark, data_dir, "ledger"), "txn_date", deals.vendor_velocity, folder)
+    outputs = Outputs(spark, "stream_vendor_velocity", output_dir)
+    job = partial(deals.vendor_velocity, settings=settings)
+    return _run(job, outputs, data_dir, "ledger", inbox)
 
 
 def stream_price_model_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:
     """Keep the fair-price models current as deals arrive, without reading earlier deals again."""
-    folder = Outputs(spark, "stream_price_model_refresh", output_dir).folder
-    ledger = read_table(spark, data_dir, "ledger")
-    return replay(ledger, "txn_date", deals.price_model_refresh, folder)
+    outputs = Outputs(spark, "stream_price_model_refresh", output_dir)
+    return _run(deals.price_model_refresh, outputs, data_dir, "ledger", inbox)
 
 
 def stream_price_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    zscore_limit: float = Detectors.price_zscore_limit,
+) -> DataFrame:
+    """Check delivered deals against stored fair-price models, which the first run fits.
+
+    The models stay fixed, so a run of mispriced deals cannot move the price it is judged by.
+    """
+    outputs = Outputs(spark, "stream_price_scoring", output_dir)
+    if not is_complete(spark, outputs.path(PRICE_MODELS)):
+        price_model_fit(spark, data_dir, outputs.folder)
+    models = stage(spark.read.parquet(outputs.path(PRICE_MODELS)))
+    job = partial(deals.price_scoring, models=models, zscore_limit=zscore_limit)
+    return _run(job, outputs, data_dir, "ledger_feed", inbox)
+
+
+def stream_suspicion_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    weights: Weights = Weights(),
+    threshold: float = SUSPICION_THRESHOLD,
+    detectors: Detectors = Detectors(),
 ) -> DataFrame:
-    """Store the ledger's fair-price models, then check delivered deals against them."""
-    folder = Outputs(spark, "stream_price_scoring", output_dir).folder
-    job = partial(deals.price_scoring, models=price_model_fit(spark, data_dir, folder))
-    return replay(read_table(spark, data_dir, "ledger_feed"), "received_at", job, folder)
+    """Give each delivered deal a provisional suspicion index, without scoring the ledger again.
+
+    The first run stores the ledger's vendor results and commodity models, and all runs use those.
+    """
+    outputs = Outputs(spark, "stream_suspicion_scoring", output_dir)
+    paths = [outputs.path(name) for name in ("vendor_results", "commodity_models")]
+    if not all(is_complete(spark, path) for path in paths):
+        ledger = read_table(spark, data_dir, "ledger")
+        outputs.table("vendor_results", scoring.vendor_results(ledger, detectors))
+        outputs.table("commodity_models", scoring.commodity_models(ledger))
+    vendors, commodities = (stage(spark.read.parquet(path)) for path in paths)
+    fitted = scoring.FittedDetectors(vendors, commodities, detectors)
+    job = partial(deals.suspicion_scoring, detectors=fitted, weights=weights, threshold=threshold)
+    return _run(job, outputs, data_dir, "ledger_feed", inbox)
 
 
 def stream_ledger_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str | None = None
 ) -> DataFrame:
     """Load delivered CSV lines continuously into the transactions table, applying corrections."""
-    folder = Outputs(spark, "stream_ledger_upsert", output_dir).folder
-    lines = read_table(spark, data_dir, "ledger_feed")
-    return replay(lines, "received_at", deals.ledger_loading, folder)
+    outputs = Outputs(spark, "stream_ledger_upsert", output_dir)
+    return _run(deals.ledger_loading, outputs, data_dir, "ledger_feed", inbox)
 
 
 def stream_rapid_succession(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    settings: Structuring = Structuring(),
 ) -> DataFrame:
     """Alert on transfers within 24 hours of the entity's previous one, however late they come."""
-    folder = Outputs(spark, "stream_rapid_succession", output_dir).folder
-    messages = read_table(spark, data_dir, "transfers")
-    return replay(messages, "posted_at", payments.rapid_alerts, folder)
+    outputs = Outputs(spark, "stream_rapid_succession", output_dir)
+    job = partial(payments.rapid_alerts, settings=settings)
+    return _run(job, outputs, data_dir, "transfers", inbox)
 
 
 def stream_structuring_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    settings: Structuring = Structuring(),
 ) -> DataFrame:
     """Keep every entity's 30-day structuring assessment current as payment messages arrive."""
-    folder = Outputs(spark, "stream_structuring_profile", output_dir).folder
-    messages = read_table(spark, data_dir, "transfers")
-    return replay(messages, "posted_at", payments.structuring_profiles, folder)
+    outputs = Outputs(spark, "stream_structuring_profile", output_dir)
+    job = partial(payments.structuring_profiles, settings=settings)
+    return _run(job, outputs, data_dir, "transfers", inbox)
 
 
 def stream_daily_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    settings: Structuring = Structuring(),
 ) -> DataFrame:
     """Keep daily payment totals per channel, counting repeats once and setting late ones aside."""
-    folder = Outputs(spark, "stream_daily_totals", output_dir).folder
-    messages = read_table(spark, data_dir, "transfers")
-    return replay(messages, "posted_at", payments.daily_totals, folder)
+    outputs = Outputs(spark, "stream_daily_totals", output_dir)
+    job = partial(payments.daily_totals, settings=settings)
+    return _run(job, outputs, data_dir, "transfers", inbox)
+
+
+def _run(
+    define_job: Callable[[DataFrame, str], StreamJob],
+    outputs: Outputs,
+    data_dir: str,
+    table: str,
+    inbox: str | None,
+) -> DataFrame:
+    spark = outputs.spark
+    if inbox is not None:
+        return follow(spark, inbox, ddl(TABLES[table]), define_job, outputs.folder)
+    return replay(read_table(spark, data_dir, table), _ARRIVAL[table], define_job, outputs.folder)

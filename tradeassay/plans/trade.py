@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import any_of, total
 from tradeassay.operators import prices, trade_flows
-from tradeassay.operators.staging import checkpointed, stage
 from tradeassay.operators.trade_flows import EXPORT, IMPORT
 from tradeassay.plans.outputs import Outputs, rows_of
+from tradeassay.scaling.staging import checkpointed, stage
 from tradeassay.session import concurrently
 from tradeassay.sources.deliveries import split_by_arrival
 from tradeassay.sources.files import read_table
+from tradeassay.stores.trade_records import TradeRecords
 
 _REPORTED_PARTNERS = 5
 
@@ -85,7 +86,7 @@ def trade_flow_extract(
     conditions = request_conditions(spark, data_dir, commodity, year, requests)
     marks = {f"_wanted_{place}": condition for place, condition in enumerate(conditions)}
     fetched = read_table(spark, data_dir, "trade_flows").withColumns(marks)
-    records = checkpointed(trade_flows.extract_records(fetched, any_of(conditions), keep=list(marks)))
+    records = checkpointed(trade_flows.extract_records(fetched, any_of(conditions), list(marks)))
 
     def deliver(name: str, mark: str) -> dict:
         extract = stage(records.where(mark).drop(*marks), value=total("value_usd"))
@@ -103,7 +104,10 @@ def trade_flow_extract(
             "top_partners": rows_of(partners.limit(_REPORTED_PARTNERS)),
         }
 
-    deliveries = {each.name: partial(deliver, each.name, mark) for each, mark in zip(requests, marks)}
+    deliveries = {
+        request.name: partial(deliver, request.name, mark)
+        for request, mark in zip(requests, marks, strict=True)
+    }
     outputs.report(**dict(zip(deliveries, concurrently(spark, *deliveries.values()))))
     return records.drop(*marks)
 
@@ -111,7 +115,7 @@ def trade_flow_extract(
 def flow_response_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn saved JSON answers into a typed ``trade_records`` table, setting failed answers aside."""
+    """Turn saved JSON answers into a typed ``trade_records`` table, setting failed ones aside."""
     outputs = Outputs(spark, "flow_response_ingest", output_dir)
     judged = trade_flows.judge_answers(read_table(spark, data_dir, "flow_responses"))
     failed = F.col("reason").isNotNull()
@@ -132,26 +136,35 @@ def flow_response_ingest(
 def trade_flow_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = 2
 ) -> DataFrame:
-    """Merge the fetched records into a clean stored table, in loads by time of fetching."""
+    """Merge the fetched records into a clean stored table, in loads by time of fetching.
+
+    Customs offices revise their figures, and an older version never replaces a newer one.
+    """
     path = Outputs(spark, "trade_flow_upsert", output_dir).path("current_trade_records")
-    table = trade_flows.TradeRecords(spark, path)
+    table = TradeRecords(spark, path)
     for load in split_by_arrival(read_table(spark, data_dir, "trade_flows"), "fetched_at", loads):
         table.merge(load)
     return table.read()
 
 
 def flow_price_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the unit prices that countries declare with that year's mean market price."""
+    """Compare the unit prices that countries declare with that year's mean market price.
+
+    A ratio far from 1 marks a lane on which trade is systematically mispriced.
+    """
     bars = prices.traded_bars(read_table(spark, data_dir, "price_bars"))
     market = prices.yearly_market_prices(bars, read_table(spark, data_dir, "commodities"))
     return trade_flows.declared_prices(read_table(spark, data_dir, "trade_flows"), market)
 
 
 def top_trade_partners(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """Each reporter's five largest partners by value, per product, direction and year."""
+    """Rank each reporter's five largest partners by value, per product, direction and year."""
     return trade_flows.top_partners(read_table(spark, data_dir, "trade_flows"), count)
 
 
 def mirror_trade_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare what exporters say they sent with what importers say they received."""
+    """Compare what exporters say they sent with what importers say they received.
+
+    Every movement is reported twice, so a gap points to missing records or false declarations.
+    """
     return trade_flows.mirror_gaps(read_table(spark, data_dir, "trade_flows"))

@@ -1,9 +1,11 @@
-"""Exact quantiles without sorting the data or gathering a group's values in one place.
-
-Spark's ``percentile`` keeps every distinct value of a group in one task's memory. Here a first pass
-counts the values in narrow logarithmic bands, which tells in which band each wanted rank lies.
-Further passes look only into those bands, splitting them until they are small enough to list.
-Two passes are usual, and only counts are ever shuffled.
+"""Quantiles without sorting the data or gathering a group's values in one place.
+
+Spark's ``percentile`` keeps every distinct value of a group in one task's memory, and
+``percentile_approx`` sends that task a large sketch from every other. Here a first pass counts the
+values in narrow logarithmic bands, which tells in which band each wanted rank lies. That is usually
+close enough for an estimate. Further passes look only into those bands, splitting them until they
+are small enough to list; one is usual. Only counts are shuffled, so no result depends on how the
+rows are partitioned.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,15 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import all_filled
-from tradeassay.operators.skew import attach
-from tradeassay.operators.staging import Staged, stage
+from tradeassay.scaling.skew import attach
+from tradeassay.scaling.staging import Staged, stage
 from tradeassay.session import rows_per_task
 
 # Bands are about 0.1% wide; all finite doubles together fall into 1.5 million of them.
 _BANDS_PER_LOG_UNIT = 1024
 _CELLS_PER_SPLIT = 4096
-# The rank of an estimated quantile is off by at most one part in this many.
-_ESTIMATE_ACCURACY = 10_000
 
 
 def exact_quantiles(
@@ -30,52 +30,63 @@ def exact_quantiles(
 
     Rows with a null value or group are ignored. Without ``by`` there is always exactly one row.
     """
-    value = F.col("value")
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    values = (
-        rows.where(all_filled([*by, column]))
-        .select(*by, F.col(column).cast("double").alias("value"))
-        .withColumn("band", band)
-    )
-    crowded = (F.col("size") > rows_per_task(rows.sparkSession)) & (F.col("low") < F.col("high"))
+    return estimated_quantiles(rows, column, fractions, by, rank_error=0.0)
+
+
+def estimated_quantiles(
+    rows: DataFrame,
+    column: str,
+    fractions: Mapping[str, float],
+    by: Sequence[str] = (),
+    rank_error: float = 0.001,
+) -> DataFrame:
+    """Like ``exact_quantiles``, with each rank off by at most that share of the group's values."""
+    values = _banded(rows, column, by)
+    varied = F.col("low") < F.col("high")
+    too_far = varied & (F.col("offset") > rank_error * F.col("value_count"))
+    crowded = varied & (F.col("size") > rows_per_task(rows.sparkSession))
 
     searches = _start_searches(values, list(fractions.values()), by)
     while True:
-        staged = stage(searches.withColumn("crowded", crowded), crowded=F.count_if("crowded"))
+        staged = stage(
+            searches.withColumn("crowded", crowded),
+            too_far=F.count_if(too_far),
+            crowded=F.count_if("crowded"),
+        )
+        if not staged.figures["too_far"]:
+            return _read_off(staged.frame, fractions, by)
         searches = _narrow_searches(values, staged, by)
         if not staged.figures["crowded"]:
-            break
-    return searches.groupBy(*by).agg(
-        F.zeroifnull(F.max("value_count")).alias("value_count"),
-        *(_interpolated(fraction).alias(name) for name, fraction in fractions.items()),
-    )
+            return _read_off(searches, fractions, by)
 
 
-def estimated_quantiles(
-    rows: DataFrame, column: str, fractions: Mapping[str, float], by: Sequence[str] = ()
-) -> DataFrame:
-    """Like ``exact_quantiles`` in a single pass, with each rank off by at most 0.01%."""
-    estimates = F.percentile_approx(column, list(fractions.values()), _ESTIMATE_ACCURACY)
-    return (
-        rows.where(all_filled([*by, column]))
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("value_count"),
-            *(estimates[place].alias(name) for place, name in enumerate(fractions)),
-        )
-    )
+def bin_starts(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """Per column, the ascending lowest values of up to ``bins`` ranges with similar row counts."""
+    values = _banded(rows.unpivot([], list(columns), "column", "value"), "value", ["column"])
+    number = F.floor(bins * F.col("before") / F.col("value_count"))
+    ranges = _bands(values, ["column"]).groupBy("column", number).agg(F.min("low").alias("start"))
+    found = ranges.collect()
+    return {name: sorted(row.start for row in found if row.column == name) for name in columns}
+
+
+def _banded(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """Each row's group, its ``value`` and the number of the ``band`` that holds it."""
+    value = F.col(column).cast("double")
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+    filled = rows.where(all_filled([*by, column]))
+    return filled.select(*by, value.alias("value"), band.alias("band"))
+
+
+def _bands(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    value_count = F.sum("size").over(Window.partitionBy(*by))
+    return _histogram(values, by, "band").withColumn("value_count", value_count)
 
 
 def _start_searches(values: DataFrame, fractions: Sequence[float], by: Sequence[str]) -> DataFrame:
     """One search per wanted ``rank``: it is ``offset`` places into ``size`` values in low..high."""
     ranks = [bound(_position(fraction)) for fraction in fractions for bound in (F.floor, F.ceil)]
-    bands = (
-        _histogram(values, by, "band")
-        .withColumn("value_count", F.sum("size").over(Window.partitionBy(*by)))
-        .withColumn("rank", F.explode(F.array_distinct(F.array(*ranks))))
-        .withColumn("offset", F.col("rank"))
-    )
-    return _cell_at_offset(bands)
+    searches = _bands(values, by).withColumn("rank", F.explode(F.array_distinct(F.array(*ranks))))
+    return _cell_at_offset(searches.withColumn("offset", F.col("rank")))
 
 
 def _narrow_searches(values: DataFrame, searches: Staged, by: Sequence[str]) -> DataFrame:
@@ -107,6 +118,13 @@ def _cell_at_offset(cells: DataFrame) -> DataFrame:
     return inside.where((offset >= 0) & (offset < F.col("size")))
 
 
+def _read_off(searches: DataFrame, fractions: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+    return searches.groupBy(*by).agg(
+        F.zeroifnull(F.max("value_count")).alias("value_count"),
+        *(_interpolated(fraction).alias(name) for name, fraction in fractions.items()),
+    )
+
+
 def _position(fraction: float) -> Column:
     return (F.col("value_count") - 1) * float(fraction)
 

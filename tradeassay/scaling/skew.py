@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import total
-from tradeassay.operators.staging import Staged, stage
-from tradeassay.session import broadcast_bytes, rows_per_task
+from tradeassay.scaling.staging import Staged, stage
+from tradeassay.session import rows_per_task
 
 # The list of hot keys is broadcast, so it is held to this many 16-byte entries. A key that misses
 # the list has at most 1/20,000 of all rows and is processed whole, like any ordinary key.
@@ -63,7 +63,7 @@ def attach(
     only that key's facts are copied to each of them. The keys must have equal types on both sides.
     """
     facts = lookup if isinstance(lookup, Staged) else stage(lookup)
-    if facts.size <= broadcast_bytes(rows.sparkSession):
+    if facts.broadcastable:
         return rows.join(F.broadcast(facts.frame), list(keys), how)
 
     hot = hot_keys(rows, keys)
@@ -74,3 +74,14 @@ def attach(
     )
     joined = dealt.drop("_slices").join(copied.drop("_slices").hint("merge"), [*keys, "_salt"], how)
     return joined.drop("_salt")
+
+
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``. Keys may be hot there, but not among ``rows``.
+
+    A delivery names few of a stored table's keys. If they measure small enough to broadcast, the
+    table is filtered as it is scanned instead of being shuffled.
+    """
+    named = stage(wanted.select(*keys).distinct())
+    strategy = "broadcast" if named.broadcastable else "merge"
+    return rows.join(named.frame.hint(strategy), list(keys), "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tradeassay.session import shared_folder
+from tradeassay.session import broadcast_bytes, shared_folder
 
 # Bytes that a row takes in a broadcast hash table beyond its fields, and that each field takes
 # beyond its variable-length content.
@@ -25,9 +25,19 @@ class Staged:
     size: float
     figures: Mapping[str, Any]
 
+    @property
+    def broadcastable(self) -> bool:
+        """Whether the measured size allows a copy on every executor."""
+        return self.size <= broadcast_bytes(self.frame.sparkSession)
+
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Staged":
-        """Fewer rows or columns of the frame; the measurements remain as upper bounds."""
-        return replace(self, frame=narrow(self.frame))
+        """Fewer rows or columns of the frame, for use as a lookup.
+
+        The measurements of a small frame remain as upper bounds. Part of a large one is measured
+        anew, since it may be small.
+        """
+        part = narrow(self.frame)
+        return replace(self, frame=part) if self.broadcastable else stage(part)
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:

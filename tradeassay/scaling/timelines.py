@@ -11,8 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeassay.operators.skew import MAX_SLICES, hot_keys, with_slices
-from tradeassay.operators.staging import checkpointed
+from tradeassay.scaling.skew import MAX_SLICES, hot_keys, with_slices
+from tradeassay.scaling.staging import checkpointed
 
 
 class Timeline:
@@ -53,7 +53,8 @@ class Timeline:
         time, row_id = order
         entering = F.col("_entering")
         events = rows.withColumn("_entering", F.explode(F.array(F.lit(True), F.lit(False))))
-        events = events.withColumn("_at", F.when(entering, F.col(time)).otherwise(F.col(time) + span))
+        moment = F.when(entering, F.col(time)).otherwise(F.col(time) + span)
+        events = events.withColumn("_at", moment)
         signed = {name: F.when(entering, value).otherwise(-value) for name, value in values.items()}
         turn = entering.desc() if include_start else entering.asc()
         summed = self.running_sums(events, [key], ["_at", turn, row_id], signed)

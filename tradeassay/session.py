@@ -13,16 +13,24 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.tradeassay.broadcastBytes"
 ROWS_PER_TASK = "spark.tradeassay.rowsPerTask"
 
+# What the library's own sessions are started with. No result depends on any of it.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A job opens no web page. Spark's event log tells what it did.
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates more classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every Column operation also sends its Python call site to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets the session that Spark clones for each stream reuse the compiled classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(app_name: str = "tradeassay") -> SparkSession:
     """Return a session; master, memory and shuffle partitions come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -44,6 +44,11 @@ def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     return [column.lower() for column in spark.read.parquet(path).columns]
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has finished writing a table to the folder."""
+    return storage.exists(spark, f"{path}/_SUCCESS")
+
+
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one and return it as read back."""
     frame.write.mode("overwrite").parquet(path)

@@ -17,7 +17,7 @@ from tradeassay.sources.schemas import TABLES, ddl
 _SORT_ORDER = ("txn_quarter", "commodity", "vendor_country", "vendor_id", "transaction_id")
 
 
-class LedgerStore:
+class IndexedLedger:
     """A stored ledger and its four lookups."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -25,7 +25,7 @@ class LedgerStore:
         self._rows = spark.read.schema(schema).parquet(storage.require(spark, path))
 
     @classmethod
-    def write(cls, ledger: DataFrame, path: str) -> "LedgerStore":
+    def write(cls, ledger: DataFrame, path: str) -> "IndexedLedger":
         """Store the whole ledger in place of any earlier one."""
         (
             ledger.withColumn("txn_quarter", _quarter(F.col("txn_date")))

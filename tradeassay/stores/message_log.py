@@ -1,0 +1,45 @@
+"""The payment messages that a stream has seen, laid out so that a batch reads only recent ones."""
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tradeassay.sources import storage
+
+_MONTH = "month"
+
+
+class MessageLog:
+    """Dated messages in one Parquet folder per month, sorted by time within each file.
+
+    A batch that is run again is logged again. That does no harm: messages may come twice anyway,
+    and every reader counts a transfer once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def append(self, messages: DataFrame) -> dt.date | None:
+        """Log the messages and return the day of the earliest; None if there are none."""
+        seen, day = Observation(), F.to_date("made_at")
+        (
+            messages.observe(seen, F.min(F.unix_date(day)).alias("first_day"))
+            .withColumn(_MONTH, F.year(day) * 100 + F.month(day))
+            .sortWithinPartitions(_MONTH, "made_at")
+            .write.mode("append")
+            .partitionBy(_MONTH)
+            .parquet(self.path)
+        )
+        first_day = seen.get["first_day"]
+        return None if first_day is None else dt.date(1970, 1, 1) + dt.timedelta(first_day)
+
+    def since(self, day: dt.date) -> DataFrame:
+        """The messages made on or after the day. Earlier months' files are not even listed."""
+        folders = []
+        for name in storage.list_names(self.spark, self.path):
+            column, _, month = name.partition("=")
+            if column == _MONTH and int(month) >= day.year * 100 + day.month:
+                folders.append(f"{self.path}/{name}")
+        return self.spark.read.schema(self.schema).parquet(*folders).where(F.col("made_at") >= day)

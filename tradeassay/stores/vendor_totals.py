@@ -3,23 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeassay.functions.columns import EXACT_AMOUNT, holds
+from tradeassay.functions.columns import EXACT_AMOUNT, exact_part, holds, outsized_part
 from tradeassay.operators.feed import LINE_ORDER
-from tradeassay.operators.skew import attach
-from tradeassay.operators.staging import Staged, stage
-from tradeassay.sources.versioned import VersionedTable
+from tradeassay.scaling.skew import attach, matching
+from tradeassay.scaling.staging import Staged, stage
+from tradeassay.sources.schemas import ddl
+from tradeassay.stores.versioned import VersionedTable
 
 _JOURNAL = (
     "transaction_id string, received_at timestamp_ntz, line_id bigint, vendor_id string, "
     "txn_date date, total_value_usd double, volume_mt double, sign int"
 )
-_TOTALS = (
-    f"vendor_id string, txn_count bigint, total_value_usd {EXACT_AMOUNT}, "
-    f"total_volume_mt {EXACT_AMOUNT}, first_date date, last_date date"
-)
+_SUMS = {
+    "txn_count": "bigint",
+    "value": EXACT_AMOUNT,
+    "outsized_value": "double",
+    "volume": EXACT_AMOUNT,
+    "outsized_volume": "double",
+}
+_TOTALS = ddl({"vendor_id": "string", **_SUMS, "first_date": "date", "last_date": "date"})
 # The order of lines comes first, so the greatest entry of a deal is its latest.
 _BOOKED = (*LINE_ORDER, "vendor_id", "txn_date", "total_value_usd", "volume_mt")
-_SUMS = {"total_value_usd": "total_value_usd", "total_volume_mt": "volume_mt"}
 
 
 class VendorTotals:
@@ -33,11 +37,12 @@ class VendorTotals:
 
     def __init__(self, spark: SparkSession, path: str):
         self.journal = VersionedTable(spark, f"{path}/journal", _JOURNAL)
-        self.totals = VersionedTable(spark, f"{path}/totals", _TOTALS, key=["vendor_id"])
+        self.totals = VersionedTable(spark, f"{path}/totals", _TOTALS)
 
     def open(self, ledger: DataFrame) -> None:
         """Book the starting ledger, unless the books are already open."""
-        no_line = {name: F.lit(None).cast(self.journal.schema[name].dataType) for name in LINE_ORDER}
+        schema = self.journal.schema
+        no_line = {name: F.lit(None).cast(schema[name].dataType) for name in LINE_ORDER}
         self.journal.replace(ledger.withColumns({**no_line, "sign": F.lit(1)}), version=0)
         self.totals.replace(_summed(_movements(self.journal.read(version=0))), version=0)
 
@@ -48,25 +53,32 @@ class VendorTotals:
 
     def read(self) -> DataFrame:
         """The stored totals of the vendors that have deals."""
-        rows = self.totals.read().where(F.col("txn_count") > 0)
-        return rows.withColumns({name: F.col(name).cast("double") for name in _SUMS})
+        return self.totals.read().selectExpr(
+            "vendor_id",
+            "txn_count",
+            "double(value) + outsized_value AS total_value_usd",
+            "double(volume) + outsized_volume AS total_volume_mt",
+            "first_date",
+            "last_date",
+        )
 
     def _entries_for(self, lines: DataFrame) -> DataFrame:
         """For each deal with a newer line, the reversal of its booked version and the new one."""
-        delivered = lines.select("transaction_id").distinct()
         booked = self.journal.read().where(F.col("sign") > 0)
-        reversals = booked.join(delivered, "transaction_id", "left_semi").withColumn("sign", F.lit(-1))
+        reversals = matching(booked, lines, ["transaction_id"]).withColumn("sign", F.lit(-1))
         bookings = lines.select("transaction_id", *_BOOKED, F.lit(1).alias("sign"))
 
         def last_with(sign: int) -> Column:
             return F.max(F.when(F.col("sign") == sign, F.struct(*_BOOKED, "sign")))
 
-        old, new = (F.struct(*(f"{side}.{name}" for name in LINE_ORDER)) for side in ("old", "new"))
+        def line_of(entry: str) -> Column:
+            return F.struct(*(f"{entry}.{name}" for name in LINE_ORDER))
+
         return (
             reversals.unionByName(bookings)
             .groupBy("transaction_id")
             .agg(last_with(-1).alias("old"), last_with(1).alias("new"))
-            .where(F.col("old").isNull() | (new > old))
+            .where(F.col("old").isNull() | (line_of("new") > line_of("old")))
             .select("transaction_id", F.inline(F.array("old", "new")))
             .where(F.col("sign").isNotNull())
         )
@@ -74,16 +86,15 @@ class VendorTotals:
     def _catch_up(self) -> None:
         """Take in all journal entries that the totals lack, those of an interrupted run too."""
         moved = _movements(self.journal.read_changes(after=self.totals.version))
-        touched = moved.select("vendor_id").distinct()
-        before = self.totals.read().join(touched, "vendor_id", "left_semi")
-        summed = _summed(moved.unionByName(before, allowMissingColumns=True))
-        after = stage(summed, doubtful=F.count_if("dates_in_doubt"))
+        summed = _summed(moved.unionByName(self.totals.read(), allowMissingColumns=True))
+        after = stage(summed.where(F.col("txn_count") > 0), doubtful=F.count_if("dates_in_doubt"))
         rows = self._with_dates_checked(after) if after.figures["doubtful"] else after.frame
-        self.totals.add(rows, version=self.journal.version)
+        self.totals.replace(rows, version=self.journal.version)
 
     def _with_dates_checked(self, totals: Staged) -> DataFrame:
         """An extreme cannot be subtracted: look dates up for vendors that lost a first or last."""
-        doubtful = totals.narrowed(lambda rows: rows.where("dates_in_doubt").select("vendor_id"))
+        in_doubt = F.col("dates_in_doubt")
+        doubtful = totals.narrowed(lambda rows: rows.where(in_doubt).select("vendor_id"))
         dates = (
             self.journal.read()
             .transform(attach, doubtful, ["vendor_id"], spread_by=["transaction_id"], how="inner")
@@ -91,11 +102,11 @@ class VendorTotals:
             .agg(F.sum("sign").alias("deals"))
             .where(F.col("deals") > 0)
             .groupBy("vendor_id")
-            .agg(F.min("txn_date").alias("first"), F.max("txn_date").alias("last"))
+            .agg(F.min("txn_date").alias("earliest"), F.max("txn_date").alias("latest"))
         )
         checked = {
-            f"{end}_date": F.when(F.col("dates_in_doubt"), F.col(end)).otherwise(F.col(f"{end}_date"))
-            for end in ("first", "last")
+            "first_date": F.when(in_doubt, F.col("earliest")).otherwise(F.col("first_date")),
+            "last_date": F.when(in_doubt, F.col("latest")).otherwise(F.col("last_date")),
         }
         return totals.frame.join(dates, "vendor_id", "left").withColumns(checked)
 
@@ -103,11 +114,14 @@ class VendorTotals:
 def _movements(entries: DataFrame) -> DataFrame:
     """Each journal entry as its effect on a vendor's totals."""
     adds = F.col("sign") > 0
-    amounts = {name: F.zeroifnull(source).cast(EXACT_AMOUNT) for name, source in _SUMS.items()}
+    value, volume = (F.col("sign") * F.col(name) for name in ("total_value_usd", "volume_mt"))
     return entries.where(F.col("vendor_id").isNotNull()).select(
         "vendor_id",
         F.col("sign").cast("bigint").alias("txn_count"),
-        *(F.when(adds, amount).otherwise(-amount).alias(name) for name, amount in amounts.items()),
+        exact_part(value).alias("value"),
+        outsized_part(value).alias("outsized_value"),
+        exact_part(volume).alias("volume"),
+        outsized_part(volume).alias("outsized_volume"),
         F.when(adds, F.col("txn_date")).alias("first_date"),
         F.when(adds, F.col("txn_date")).alias("last_date"),
         F.when(~adds, F.col("txn_date")).alias("reversed_date"),
@@ -118,7 +132,7 @@ def _summed(movements: DataFrame) -> DataFrame:
     first, last = F.min("first_date"), F.max("last_date")
     lost_extreme = (F.min("reversed_date") <= first) | (F.max("reversed_date") >= last)
     return movements.groupBy("vendor_id").agg(
-        *(F.sum(name).alias(name) for name in ("txn_count", *_SUMS)),
+        *(F.sum(name).alias(name) for name in _SUMS),
         first.alias("first_date"),
         last.alias("last_date"),
         holds(lost_extreme).alias("dates_in_doubt"),

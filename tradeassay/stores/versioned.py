@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tradeassay.operators.ranking import latest
+from tradeassay.scaling.ranking import latest
+from tradeassay.scaling.skew import matching
 from tradeassay.sources import storage
 
 # Within one version a snapshot sorts after the changes that it sums up.
@@ -63,6 +64,16 @@ class VersionedTable:
             rows = untouched.unionByName(rows)
         return rows.select(self.schema.names)
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``wanted``, without merging all the others."""
+        commits = self._live_commits()
+        rows = self._load(commits)
+        if commits:
+            rows = matching(rows, wanted, self.key)
+        if len(commits) > 1:
+            rows = latest(rows, self.key, [_VERSION])
+        return rows.select(self.schema.names)
+
     def read_changes(self, after: int) -> DataFrame:
         """The rows that ``add`` has written in versions later than the given one."""
         added = [c for c in self._commits() if c.kind == _CHANGES and c.version > after]
@@ -83,6 +94,18 @@ class VersionedTable:
         if len(self._live_commits()) > 1:
             self._commit(self.read(), self.version, _SNAPSHOT)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions and failed writes that ``read`` no longer needs."""
+        live = self._live_commits()
+        if not live:
+            return []
+        needed = {commit.folder for commit in live}
+        return [
+            f"{self.path}/data/{written.folder}"
+            for written in self._listed("data")
+            if written.folder not in needed and written.version < live[-1].version
+        ]
+
     def _commit_once(self, rows: DataFrame, version: int | None, kind: str) -> None:
         current = self.version
         if version is None or version > current:
@@ -95,8 +118,11 @@ class VersionedTable:
         storage.write_text(self.spark, f"{self.path}/commits/{folder}")
 
     def _commits(self) -> list[_Commit]:
+        return self._listed("commits")
+
+    def _listed(self, part: str) -> list[_Commit]:
         commits = []
-        for folder in storage.list_names(self.spark, f"{self.path}/commits"):
+        for folder in storage.list_names(self.spark, f"{self.path}/{part}"):
             version, kind, _ = folder.split(".")
             commits.append(_Commit(int(version), kind, folder))
         return commits

@@ -3,19 +3,30 @@
 Deals are booked up to months late and must still count, so no job sets a watermark.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.config import AlertRules, Detectors, Monitoring
+from tradeassay.config import SUSPICION_THRESHOLD, AlertRules, Detectors, Monitoring, Weights
 from tradeassay.functions.columns import all_filled, as_rows, total
 from tradeassay.functions.rules import fraud_rules, multiple_of, price_deviation
-from tradeassay.operators import feed, pricing
-from tradeassay.operators.staging import stage
+from tradeassay.operators import feed, pricing, scoring
+from tradeassay.scaling.staging import Staged
 from tradeassay.session import concurrently
 from tradeassay.sources.schemas import DEAL, DEAL_DETAILS, ddl
-from tradeassay.sources.versioned import VersionedTable
+from tradeassay.stores.versioned import VersionedTable
 from tradeassay.streaming.job import StreamJob, appending_job, updating_job
 
+_PRICED_LINES = (
+    "line_id bigint, transaction_id string, commodity string, predicted_price double, "
+    "price_zscore double, price_anomaly int"
+)
+_INDEXED_LINES = (
+    "line_id bigint, transaction_id string, vendor_id string, total_value_usd double, "
+    "suspicion_index double, suspicious_label string"
+)
+
 
 def rule_alerts(deals: DataFrame, folder: str, rules: AlertRules = AlertRules()) -> StreamJob:
     """Append one alert for each rule that an arriving deal breaks."""
@@ -34,7 +45,9 @@ def rule_alerts(deals: DataFrame, folder: str, rules: AlertRules = AlertRules())
     return appending_job(alerts.where(F.col("rule").isNotNull()), folder, "alerts")
 
 
-def vendor_velocity(deals: DataFrame, folder: str, settings: Monitoring = Monitoring()) -> StreamJob:
+def vendor_velocity(
+    deals: DataFrame, folder: str, settings: Monitoring = Monitoring()
+) -> StreamJob:
     """Keep an alert for each vendor and sliding window of days with too many deals.
 
     The windows that start in the same block of days share one row of state. A deal then touches two
@@ -71,7 +84,7 @@ def vendor_velocity(deals: DataFrame, folder: str, settings: Monitoring = Monito
     return updating_job(changed, folder, alerts.add, alerts.read, growing_state=True)
 
 
-def price_model_refresh(deals: DataFrame, folder: str) -> StreamJob:
+def price_model_refresh(deals: DataFrame, folder: str, state_partitions: int = 2) -> StreamJob:
     """Keep the fair-price models current. The state is one row of moments per commodity."""
     models = VersionedTable(
         deals.sparkSession, f"{folder}/price_models", pricing.MODEL_SCHEMA, key=["commodity"]
@@ -80,29 +93,37 @@ def price_model_refresh(deals: DataFrame, folder: str) -> StreamJob:
     def refit(changed: DataFrame, batch_id: int) -> None:
         models.add(pricing.with_price_model(changed), batch_id)
 
-    return updating_job(pricing.price_summaries(deals), folder, refit, models.read)
+    summaries = pricing.price_summaries(deals)
+    return updating_job(summaries, folder, refit, models.read, state_partitions=state_partitions)
 
 
 def price_scoring(
     lines: DataFrame,
     folder: str,
-    models: DataFrame,
+    models: Staged,
     zscore_limit: float = Detectors.price_zscore_limit,
 ) -> StreamJob:
     """Append each valid line with its distance from the fair price under fixed models."""
-    scores = VersionedTable(
-        lines.sparkSession,
-        f"{folder}/scored_lines",
-        "line_id bigint, transaction_id string, commodity string, predicted_price double, "
-        "price_zscore double, price_anomaly int",
-    )
-    fixed_models = stage(models)
 
-    def score(batch: DataFrame, batch_id: int) -> None:
-        scores.add(pricing.score_prices(batch, fixed_models, zscore_limit, "line_id"), batch_id)
+    def score(batch: DataFrame) -> DataFrame:
+        return pricing.score_prices(batch, models, zscore_limit, "line_id")
 
-    writer = feed.valid_lines(feed.judge_lines(lines)).writeStream.foreachBatch(score)
-    return StreamJob(lines.sparkSession, writer, folder, scores.read)
+    return _line_scoring(lines, folder, _PRICED_LINES, score)
+
+
+def suspicion_scoring(
+    lines: DataFrame,
+    folder: str,
+    detectors: scoring.FittedDetectors,
+    weights: Weights = Weights(),
+    threshold: float = SUSPICION_THRESHOLD,
+) -> StreamJob:
+    """Append each valid line with its suspicion index under detectors that stay as fitted."""
+
+    def score(batch: DataFrame) -> DataFrame:
+        return scoring.fuse(detectors.apply(batch, "line_id"), weights, threshold)
+
+    return _line_scoring(lines, folder, _INDEXED_LINES, score)
 
 
 def ledger_loading(lines: DataFrame, folder: str) -> StreamJob:
@@ -118,10 +139,8 @@ def ledger_loading(lines: DataFrame, folder: str) -> StreamJob:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         arrived = feed.valid_lines(batch).withColumn("version_count", F.lit(1).cast("bigint"))
-        delivered = arrived.select("transaction_id").distinct()
-        stored = table.read().join(delivered, "transaction_id", "left_semi")
         merged = (
-            arrived.unionByName(stored)
+            arrived.unionByName(table.lookup(arrived))
             .groupBy("transaction_id")
             .agg(winner.alias("winner"), F.sum("version_count").alias("version_count"))
             .select("transaction_id", "winner.*", "version_count")
@@ -136,3 +155,16 @@ def ledger_loading(lines: DataFrame, folder: str) -> StreamJob:
         return table.read().drop("received_at").withColumnRenamed("line_id", "source_line_id")
 
     return updating_job(judged, folder, merge, transactions)
+
+
+def _line_scoring(
+    lines: DataFrame, folder: str, schema: str, score: Callable[[DataFrame], DataFrame]
+) -> StreamJob:
+    """Append scored lines batch by batch, which lets the lookups in ``score`` split hot keys."""
+    scores = VersionedTable(lines.sparkSession, f"{folder}/scored_lines", schema)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        scores.add(score(batch), batch_id)
+
+    writer = feed.valid_lines(feed.judge_lines(lines)).writeStream.foreachBatch(append)
+    return StreamJob(lines.sparkSession, writer, folder, scores.read)

@@ -26,6 +26,7 @@ class StreamJob:
     ``result`` reads what it has stored so far. A job started on the folder of an earlier one goes
     on where that stopped, and a batch that is run a second time changes nothing. ``growing_state``
     is kept in RocksDB instead of the executors' heap, unless the session names a state store.
+    A job with little state names its own number of ``state_partitions``.
     """
 
     spark: SparkSession
@@ -33,12 +34,14 @@ class StreamJob:
     folder: str
     result: Callable[[], DataFrame]
     growing_state: bool = False
+    state_partitions: int | None = None
 
     def start(self, partitions: int | None = None, **trigger) -> StreamingQuery:
         """Run in the background, with a trigger as for ``DataStreamWriter.trigger``.
 
         ``partitions`` replaces the session's shuffle partitions. The first start fixes it for good.
         """
+        partitions = self.state_partitions or partitions
         settings = {"spark.sql.shuffle.partitions": partitions} if partitions else {}
         if self.growing_state and self.spark.conf.get(_STATE_STORE, None) is None:
             settings |= _STATE_ON_DISK
@@ -63,7 +66,9 @@ def updating_job(
     folder: str,
     store: Callable[[DataFrame, int], None],
     result: Callable[[], DataFrame],
+    *,
     growing_state: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamJob:
     """A job that hands each batch of new or changed rows to ``store``, which may use it often.
 
@@ -80,7 +85,7 @@ def updating_job(
             batch.unpersist()
 
     writer = changes.writeStream.outputMode("update").foreachBatch(compute_and_store)
-    return StreamJob(changes.sparkSession, writer, folder, result, growing_state)
+    return StreamJob(changes.sparkSession, writer, folder, result, growing_state, state_partitions)
 
 
 def read_inbox(
@@ -91,6 +96,19 @@ def read_inbox(
     return reader.parquet(storage.require(spark, path))
 
 
+def follow(
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType | str,
+    define_job: Callable[[DataFrame, str], StreamJob],
+    folder: str,
+) -> DataFrame:
+    """Process the inbox's files that the job has not seen yet, stop, and return its result."""
+    job = define_job(read_inbox(spark, inbox, schema), folder)
+    job.catch_up()
+    return job.result()
+
+
 def replay(
     table: DataFrame,
     arrival: str,

@@ -13,62 +13,69 @@ from pyspark.sql import functions as F
 from tradeassay.config import Structuring
 from tradeassay.functions.columns import flag, hours, total
 from tradeassay.operators import transfers
-from tradeassay.operators.skew import attach
+from tradeassay.scaling.skew import attach
 from tradeassay.session import concurrently
-from tradeassay.sources.versioned import VersionedTable
+from tradeassay.stores.message_log import MessageLog
+from tradeassay.stores.versioned import VersionedTable
 from tradeassay.streaming.job import StreamJob, updating_job
 
-
-def rapid_alerts(messages: DataFrame, folder: str, settings: Structuring = Structuring()) -> StreamJob:
+_ALERTS = (
+    "transfer_id string, entity_id string, made_at timestamp_ntz, previous_transfer_id string, "
+    "time_diff_hours double"
+)
+_PROFILES = (
+    "entity_id string, total_amount double, transaction_count bigint, avg_amount double, "
+    "below_threshold_pct double, near_threshold_count bigint, risk_score int, risk_level string"
+)
+_TOTALS = (
+    "activity_date date, channel string, transfer_count bigint, total_amount double, "
+    "near_threshold_count bigint, late_count bigint"
+)
+
+
+def rapid_alerts(
+    messages: DataFrame, folder: str, settings: Structuring = Structuring()
+) -> StreamJob:
     """Keep an alert for each transfer that rapidly follows its entity's previous one.
 
-    A late message can only shorten a gap, so alerts are added or corrected but never withdrawn.
+    Time is cut into slots as long as the longest rapid gap, so a message can change alerts only in
+    its own slot and the next, and its predecessor lies in its own or the one before. A late message
+    can only shorten a gap, so alerts are added or corrected but never withdrawn.
     """
-    placed = transfers.placeable(messages)
-    log = _MessageLog(placed, folder)
-    alerts = VersionedTable(
-        messages.sparkSession,
-        f"{folder}/alerts",
-        "transfer_id string, entity_id string, made_at timestamp_ntz, "
-        "previous_transfer_id string, time_diff_hours double",
-        key=["transfer_id"],
-    )
-    reach, day = math.ceil(settings.rapid_hours / 24), F.to_date("made_at")
-    nearby_days = F.explode(F.sequence(F.date_sub(day, reach), F.date_add(day, reach)))
+    spark, placed = messages.sparkSession, transfers.placeable(messages)
+    log = MessageLog(spark, f"{folder}/log", placed.schema)
+    alerts = VersionedTable(spark, f"{folder}/alerts", _ALERTS, key=["transfer_id"])
+    slot = transfers.time_slot(settings.rapid_hours)
+    nearby_slots = F.explode(F.sequence(slot - 1, slot + 1))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived, recent = log.record(batch, batch_id, days_back=reach)
-        affected = arrived.select("entity_id", nearby_days.alias("day")).distinct()
-        context = recent.withColumn("day", day).transform(
-            attach, affected, ["entity_id", "day"], spread_by=["transfer_id"], how="inner"
-        )
+        first_day = log.append(batch)
+        if first_day is None:
+            return
+        recent = log.since(_earlier(first_day, 2 * settings.rapid_hours)).withColumn("slot", slot)
+        affected = batch.select("entity_id", nearby_slots.alias("slot")).distinct()
+        context = attach(recent, affected, affected.columns, spread_by=["transfer_id"], how="inner")
         alerts.add(transfers.succession_gaps(context, settings).where("is_rapid"), batch_id)
 
-    writer = placed.writeStream.foreachBatch(update)
-    return StreamJob(messages.sparkSession, writer, folder, alerts.read)
+    return StreamJob(spark, placed.writeStream.foreachBatch(update), folder, alerts.read)
 
 
 def structuring_profiles(
     messages: DataFrame, folder: str, settings: Structuring = Structuring()
 ) -> StreamJob:
     """Keep each entity's structuring assessment current; an idle entity keeps its last one."""
-    placed = transfers.placeable(messages)
-    log = _MessageLog(placed, folder)
-    profiles = VersionedTable(
-        messages.sparkSession,
-        f"{folder}/profiles",
-        "entity_id string, total_amount double, transaction_count bigint, avg_amount double, "
-        "below_threshold_pct double, near_threshold_count bigint, risk_score int, risk_level string",
-        key=["entity_id"],
-    )
+    spark, placed = messages.sparkSession, transfers.placeable(messages)
+    log = MessageLog(spark, f"{folder}/log", placed.schema)
+    profiles = VersionedTable(spark, f"{folder}/profiles", _PROFILES, key=["entity_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived, recent = log.record(batch, batch_id, math.ceil(settings.lookback_hours / 24))
-        assessed = transfers.structuring_profiles(recent, settings, only=arrived)
-        profiles.add(assessed, batch_id)
+        first_day = log.append(batch)
+        if first_day is None:
+            return
+        recent = log.since(_earlier(first_day, settings.lookback_hours))
+        profiles.add(transfers.structuring_profiles(recent, settings, only=batch), batch_id)
 
-    writer = placed.writeStream.foreachBatch(update)
-    return StreamJob(messages.sparkSession, writer, folder, profiles.read)
+    return StreamJob(spark, placed.writeStream.foreachBatch(update), folder, profiles.read)
 
 
 def daily_totals(
@@ -81,12 +88,7 @@ def daily_totals(
     """
     spark = messages.sparkSession
     set_aside = VersionedTable(spark, f"{folder}/set_aside", messages.schema)
-    totals = VersionedTable(
-        spark,
-        f"{folder}/totals",
-        "activity_date date, channel string, transfer_count bigint, total_amount double, "
-        "near_threshold_count bigint, late_count bigint",
-    )
+    totals = VersionedTable(spark, f"{folder}/totals", _TOTALS)
     undated = F.col("made_at").isNull()
     late = F.col("posted_at") > F.col("made_at") + hours(grace_hours)
     figures = {
@@ -97,10 +99,10 @@ def daily_totals(
     }
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        added = batch.where(~undated).withColumns({"activity_date": F.to_date("made_at"), **figures})
+        dated = batch.where(~undated).withColumn("activity_date", F.to_date("made_at"))
         summed = (
             totals.read()
-            .unionByName(added.select(totals.schema.names))
+            .unionByName(dated.withColumns(figures).select(totals.schema.names))
             .groupBy("activity_date", "channel")
             .agg(*(total(name).alias(name) for name in figures))
         )
@@ -114,17 +116,6 @@ def daily_totals(
     return updating_job(first_seen, folder, update, totals.read, growing_state=True)
 
 
-class _MessageLog:
-    """All messages so far, sorted by time within each file so that old ones are skipped unread."""
-
-    def __init__(self, messages: DataFrame, folder: str):
-        self.table = VersionedTable(messages.sparkSession, f"{folder}/log", messages.schema)
-
-    def record(self, batch: DataFrame, batch_id: int, days_back: int) -> tuple[DataFrame, DataFrame]:
-        """Log a batch. Return it, and all messages from that many days before its earliest."""
-        self.table.add(batch.sortWithinPartitions("made_at"), batch_id)
-        arrived = self.table.read_changes(after=batch_id - 1)
-        first_day = arrived.agg(F.to_date(F.min("made_at"))).first()[0]
-        if first_day is None:
-            return arrived, arrived
-        return arrived, self.table.read().where(F.col("made_at") >= first_day - dt.timedelta(days_back))
+def _earlier(day: dt.date, span_hours: int) -> dt.date:
+    """The first day that a span of that many hours can reach back to from the given day."""
+    return dt.date.fromordinal(max(day.toordinal() - math.ceil(span_hours / 24), 1))
