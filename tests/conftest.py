@@ -12,9 +12,12 @@ from tradeassay.session import BROADCAST_BYTES, ROWS_PER_TASK, SESSION_SETTINGS,
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone with daylight saving, which no result may depend on."""
+    """A local session that tries a failed task once more, as a cluster would.
+
+    Its time zone has daylight saving, which no result may depend on.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")

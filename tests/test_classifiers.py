@@ -119,16 +119,20 @@ def test_trees_score_rare_and_unseen_categories(spark, settings):
     assert chance["partial"] is None
 
 
-def test_pooling_keeps_every_deal_and_needs_no_more_cells_for_copies(spark, odd_data):
+@pytest.mark.parametrize("copies", [1, 2_000])
+def test_pooling_keeps_every_deal_in_few_small_bundles(spark, odd_data, copies):
     ledger = read_table(spark, odd_data, "ledger")
-    copies = ledger.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50))))
-    pooled = pool_deals(copies, "is_fraud_ground_truth")
+    repeated = ledger.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    pooled = pool_deals(repeated, "is_fraud_ground_truth")
     complete = filter(is_complete, table_rows(odd_data, "ledger"))
     labels = Counter(row["is_fraud_ground_truth"] for row in complete)
-    weights = by(pooled.cells.frame.groupBy("label").sum("deals"), "label", "sum(deals)")
-    assert weights == {0: 50 * labels[0], 1: 50 * labels[1]}
-    assert pooled.overall_share == pytest.approx(labels[1] / (labels[0] + labels[1]))
-    assert pooled.cells.rows <= labels[0] + labels[1]
+    originals, bundles = labels[0] + labels[1], pooled.bundles.frame
+
+    weights = by(bundles.groupBy("label").sum("deals"), "label", "sum(deals)")
+    assert weights == pytest.approx({0: copies * labels[0], 1: copies * labels[1]}, rel=1e-12)
+    assert pooled.overall_share == pytest.approx(labels[1] / originals)
+    assert originals <= pooled.bundles.rows <= originals + 20_000
+    assert bundles.agg(F.max("deals")).first()[0] <= max(copies * originals / 20_000, 1)
 
 
 def test_trees_depend_neither_on_the_layout_nor_on_being_saved(spark, odd_data, tmp_path):

@@ -19,8 +19,9 @@ def test_plans_are_listed_with_their_purpose(capsys):
     assert "Score every deal" in capsys.readouterr().out
 
 
-def test_a_plan_is_described_with_its_settings(capsys):
-    assert cli.main(["score_ledger", "--describe", "--set", "weights.pricing=0.3"]) == 0
+def test_a_plan_is_described_with_its_settings(capsys, tmp_path):
+    (tmp_path / "desk.args").write_text("--set=weights.pricing=0.3\n")
+    assert cli.main(["score_ledger", "--describe", f"@{tmp_path}/desk.args"]) == 0
     shown = capsys.readouterr().out
     assert "six detectors" in shown
     assert "weights.pricing = 0.3" in shown

@@ -3,7 +3,16 @@
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, rows, stated_rows, write_tables
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    deal,
+    feed_line,
+    rows,
+    stated_rows,
+    transfer,
+    write_tables,
+)
 from tradeassay.plans import sql
 from tradeassay.plans.catalog import all_plans
 
@@ -60,6 +69,19 @@ def test_with_hot_keys_and_no_broadcasts(spark, as_if_huge, tmp_path, name):
     assert check(spark, name, write_tables(tmp_path, **odd_tables(seed=2)))
 
 
+@pytest.mark.parametrize(
+    "name", ["vendor_totals_refresh", "stream_rapid_succession", "stream_structuring_profile"]
+)
+def test_with_mistyped_years(spark, tmp_path, name):
+    times = [NOON.replace(year=year) for year in (23, 23, 2023, 9023)]
+    data_dir = write_tables(
+        tmp_path,
+        transfers=[transfer(f"P{n}", made_at=time) for n, time in enumerate(times)],
+        ledger_feed=[feed_line(0, deal("A")) | {"received_at": times[0]}],
+    )
+    assert check(spark, name, data_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -64,11 +64,12 @@ def assert_models(fitted, ledger):
         assert found[commodity] == pytest.approx(model, abs=1e-6)
 
 
-def pooled_problem(data_dir):
+def pooled_problem(data_dir, commodity=None):
     columns = ("volume_mt", "market_spot_price", "risk", "unit_price_usd")
     deals = (
         row | {"risk": 10 * JURISDICTION_RISK.get(row["vendor_country"], 0.5)}
         for row in table_rows(data_dir, "ledger")
+        if commodity in (None, row["commodity"])
     )
     table = np.array([[1, *(row[name] for name in columns)] for row in deals], dtype=float)
     table = table[~np.isnan(table).any(axis=1)]
@@ -122,6 +123,21 @@ def test_the_pooled_fit_and_its_equation(spark, any_data):
     assert list(fit.values()) == pytest.approx([len(prices), *theta, r2], rel=1e-9)
 
 
+def test_each_commodity_has_its_own_price_effects(spark, any_data):
+    found = by(regression.commodity_price_effects(spark, any_data), "commodity")
+    assert found.keys() >= brute_force_models(table_rows(any_data, "ledger")).keys()
+    for commodity, fit in found.items():
+        design, prices = pooled_problem(any_data, commodity)
+        expected = [len(prices), *shortest_solution(design, prices)]
+        assert list(fit.values())[1:-1] == pytest.approx(expected, abs=1e-6)
+
+
+def test_an_overflowing_price_spoils_only_its_own_commodity(spark):
+    ledger = [deal("A"), deal("B", unit_price_usd=1e300), deal("C", commodity="Tin")]
+    models = pricing.fit_price_models(frame(spark, "ledger", ledger))
+    assert by(models, "commodity", "sigma") == {"Copper": None, "Tin": 0.0}
+
+
 def test_predictions_come_from_the_pooled_fit(spark, any_data):
     design, prices = pooled_problem(any_data)
     residuals = prices - design @ shortest_solution(design, prices)

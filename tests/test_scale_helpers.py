@@ -23,7 +23,7 @@ FRACTIONS = {"p0": 0.0, "p25": 0.25, "p50": 0.5, "p99": 0.99, "p100": 1.0}
 @pytest.fixture
 def skewed(spark):
     """3,000 rows: a third have key 0, a third no key, and the rest one of 100 keys."""
-    return spark.range(3_000).selectExpr(
+    return spark.range(3_000, numPartitions=40).selectExpr(
         "id", "CASE id % 3 WHEN 0 THEN 0L WHEN 1 THEN id % 100 + 1 END AS key"
     )
 
@@ -40,20 +40,29 @@ def test_hot_keys_include_the_null_key(skewed, as_if_huge):
 
 
 def test_attach_broadcasts_a_small_lookup(spark, skewed):
-    joined = attach(skewed, skewed.groupBy("key").count(), ["key"], spread_by=["id"])
+    joined = attach(skewed, skewed.groupBy("key").count(), ["key"])
     assert "Exchange hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize(("how", "size"), [("left", 3_000), ("inner", 2_000)])
 def test_attach_spreads_hot_keys_evenly_and_loses_nothing(spark, skewed, as_if_huge, how, size):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        joined = attach(skewed, skewed.groupBy("key").count(), ["key"], spread_by=["id"], how=how)
+        joined = attach(skewed, skewed.groupBy("key").count(), ["key"], how=how)
         found = by(joined.withColumn("task", F.spark_partition_id()), "id").values()
     assert len(found) == size
     assert all(row["count"] == {0: 1_000, None: None}.get(row["key"], 10) for row in found)
     assert max(Counter(row["task"] for row in found).values()) < size / 4
 
 
+def test_attach_parts_exact_copies(spark, as_if_huge):
+    copies = spark.range(2_000, numPartitions=40).select(F.lit(0).alias("key"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = attach(copies, copies.distinct(), ["key"])
+        sizes = by(joined.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count")
+    assert sum(sizes.values()) == 2_000
+    assert max(sizes.values()) < 2_000 / 3
+
+
 @pytest.mark.parametrize("timeline", [Timeline(), SplitTimeline(1), SplitTimeline(17)])
 def test_timelines_match_a_sorted_list(spark, timeline):
     rng = random.Random(3)

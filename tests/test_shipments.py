@@ -129,3 +129,12 @@ def test_the_loss_model_copes_with_next_to_no_losses(spark, losses):
 def test_no_shipments_give_no_rows(spark, empty_data):
     assert rows(shipments.delay_regression_outliers(spark, empty_data)) == []
     assert rows(shipments.shipment_loss_tweedie(spark, empty_data)) == []
+
+
+def test_the_iteration_gets_through_many_steps(spark):
+    # Each group links one level to the next, so an effect needs a step per level to spread.
+    chain = [(group, level, level**1.5) for group in range(21) for level in (group, group + 1)]
+    table = spark.createDataFrame(chain, "group int, level int, delay double")
+    model = fit_two_factors(table, "delay", ["group"], "level", direct_levels=0)
+    for cell in rows(model.cells.frame):
+        assert cell["fitted"] == pytest.approx(cell["level"] ** 1.5, abs=1e-7)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import DAY, assert_same_rows, by, deal, frame, rows, transfer
 from tradeassay.session import fresh_folder, shared_folder
+from tradeassay.sources.deliveries import split_by_arrival
 from tradeassay.sources.files import read_csv, read_table, write_csv
 from tradeassay.sources.storage import MissingInputError
 from tradeassay.stores.indexed_ledger import IndexedLedger
@@ -52,6 +53,14 @@ def test_a_spreadsheet_export_is_read_by_its_headings(spark, tmp_path):
     assert rows(read_table(spark, str(tmp_path), "ledger")) == [dict.fromkeys(deal("")) | known]
 
 
+def test_a_stray_date_does_not_unbalance_the_deliveries(spark):
+    days = [dt.date.min, *(DAY + dt.timedelta(n) for n in range(7)), dt.date.max, None]
+    ledger = frame(spark, "ledger", [deal(str(n), txn_date=day) for n, day in enumerate(days)])
+    deliveries = split_by_arrival(ledger, "txn_date", 3)
+    found = ["".join(sorted(by(delivery, "transaction_id"))) for delivery in deliveries]
+    assert found == ["012", "345", "6789"]
+
+
 def test_missing_input_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere"):
         read_csv(spark, str(tmp_path / "nowhere"), "id string")
@@ -65,6 +74,7 @@ def test_later_rows_replace_earlier_ones_and_old_versions_stay(spark, table):
     table.add(pairs(spark, b=2, c=2))
     table.add(pairs(spark, c=None))
     assert by(table.read(), "id", "value") == {"a": 1, "b": 2, "c": None}
+    assert_same_rows(rows(VersionedTable.open(spark, table.path).read()), rows(table.read()))
     assert by(table.read(version=1), "id", "value") == {"a": 1, "b": 2, "c": 2}
     table.replace(pairs(spark, z=9))
     assert by(table.read(), "id", "value") == {"z": 9}

@@ -147,13 +147,13 @@ def test_a_crash_between_two_outputs_doubles_neither(spark, tmp_path, monkeypatc
     inbox.run()
     (totals,) = rows(inbox.deliver([late, transfer("b")]))
     assert (totals["transfer_count"], totals["late_count"]) == (2, 1)
-    set_aside = VersionedTable(spark, str(tmp_path / "set_aside"), ddl(TABLES["transfers"]))
+    set_aside = VersionedTable.open(spark, str(tmp_path / "set_aside"))
     assert by(set_aside.read(), "transfer_id").keys() == {"late", "undated"}
 
 
 def test_a_backfill_quarantines_once_and_refuses_to_repeat(spark, odd_data, tmp_path):
     streams.stream_ledger_upsert(spark, odd_data, str(tmp_path))
-    quarantine = VersionedTable(spark, f"{tmp_path}/quarantine", "line_id bigint, reason string")
+    quarantine = VersionedTable.open(spark, str(tmp_path / "quarantine"))
     lines = stated_rows("feed_lines", odd_data)
     assert quarantine.version >= 2
     assert by(quarantine.read(), "line_id", "reason") == {

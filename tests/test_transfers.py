@@ -49,6 +49,11 @@ def test_a_total_exactly_on_the_limit_is_not_above_it(spark):
     assert (last_day.total_amount, last_day.risk_score) == (30_000, 0)
 
 
+def test_an_outsized_amount_counts_and_leaves_no_trace(spark):
+    days = transfers.daily_assessments(payments(spark, (0, 1e300), (800, 0.1)))
+    assert [row["total_amount"] for row in rows(days.orderBy("activity_date"))] == [1e300, 0.1]
+
+
 def test_an_episode_escalates_once_and_can_return(spark):
     episodes = [(start + 24 * day, 9_000.0) for start in (0, 2_400) for day in range(6)]
     days = rows(transfers.daily_assessments(payments(spark, *episodes)).orderBy("activity_date"))

@@ -81,7 +81,12 @@ def parse_settings(plan: Callable, assignments: Sequence[str]) -> dict[str, obje
 
 
 def _argument_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tradeassay", description=__doc__)
+    parser = argparse.ArgumentParser(
+        prog="tradeassay",
+        description=__doc__,
+        fromfile_prefix_chars="@",
+        epilog="@FILE reads further arguments from a file, one per line.",
+    )
     parser.add_argument("plan", nargs="?", help="the plan to run; leave out to list them all")
     parser.add_argument("--describe", action="store_true", help="show its purpose and settings")
     parser.add_argument("--data", help="the folder that holds the input tables")

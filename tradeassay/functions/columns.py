@@ -1,5 +1,6 @@
 """General-purpose expressions with explicit behaviour for nulls, zero divisors and rounding."""
 
+import datetime as dt
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -59,9 +60,9 @@ def rate(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def clip(score: Column) -> Column:
-    """The score limited to 0..1; a null score becomes 0."""
-    return F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))
+def clip(value: Column, low: float = 0.0, high: float = 1.0) -> Column:
+    """The value limited to low..high; a null becomes ``low``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
 def round_half_even(value: Column, digits: int) -> Column:
@@ -77,6 +78,11 @@ def to_cents(amount: Column) -> Column:
     return F.round(F.round(amount, 8), 2)
 
 
+def date_literal(day: dt.date) -> Column:
+    """A constant date. ``lit`` refuses years before 1000, which mistyped records do have."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")

@@ -27,7 +27,7 @@ def with_level_codes(deals: DataFrame, codes: Staged) -> DataFrame:
     """Add ``<category>_code`` for each category, from rows of category, level and code."""
     for name in DEAL_CATEGORIES:
         own = codes.narrowed(partial(_codes_of, name))
-        deals = attach(deals, own, [name], spread_by=["transaction_id"])
+        deals = attach(deals, own, [name])
     return deals
 
 

@@ -5,7 +5,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.functions.columns import add_all, all_filled
+from tradeassay.functions.columns import add_all, all_filled, clip
 from tradeassay.operators.shipments import delay_days
 from tradeassay.scaling.staging import stage
 
@@ -29,7 +29,7 @@ def expected_losses(shipments: DataFrame, variance_power: float = 1.5) -> DataFr
     known = all_filled(["deal_at", "shipped_at"]) & (F.col("cargo_value_usd") >= 0)
     features = {
         "_cargo": F.rint(F.log1p("cargo_value_usd") / _CARGO_STEP) * _CARGO_STEP,
-        "_delay": _within(delay_days(), 0, _LONGEST_TELLING_DELAY) / _LONGEST_TELLING_DELAY,
+        "_delay": clip(delay_days(), 0, _LONGEST_TELLING_DELAY) / _LONGEST_TELLING_DELAY,
     }
     usable = shipments.where(known).withColumns(features)
     expected = _fit_losses(usable.where(F.col("loss_usd") >= 0), list(features), variance_power)
@@ -61,8 +61,4 @@ def _fit_losses(settled: DataFrame, features: list[str], variance_power: float)
     ).fit(VectorAssembler(inputCols=features, outputCol="features").transform(relative))
     slopes = zip(features, model.coefficients.toArray().tolist(), strict=True)
     margin = model.intercept + add_all(slope * F.col(name) for name, slope in slopes)
-    return mean_loss * F.exp(_within(margin, -_LOG_RANGE, _LOG_RANGE))
-
-
-def _within(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+    return mean_loss * F.exp(clip(margin, -_LOG_RANGE, _LOG_RANGE))

@@ -1,8 +1,8 @@
-"""Training deals pooled into weighted cells, so that trees need not pass over the ledger.
+"""Deals pooled into the cells of a grid, so that trees need not pass over the ledger.
 
 Trees split a number only at a few dozen cut points, so deals in the same ranges of all features are
 alike to them. Such deals are counted together. Every deal still has its weight, but the number of
-cells levels off as the ledger grows, and the hundreds of passes of training run over cells.
+cells levels off as the ledger grows, and both training and scoring run over cells.
 
 A category enters as its level's log odds of label 1. Cutting that order is the best way to split
 unordered levels in two, and it works for any number of levels, where indicator columns or MLlib's
@@ -13,26 +13,31 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeassay.functions.columns import total
+from tradeassay.functions.columns import add_all, clip, total
 from tradeassay.ml.features import category_levels, has_all_features, with_level_codes
 from tradeassay.scaling.quantiles import bin_starts
 from tradeassay.scaling.staging import Staged, stage
 from tradeassay.session import concurrently
 from tradeassay.sources.schemas import DEAL_CATEGORIES, DEAL_NUMBERS
 
-# The columns that place a deal in its cell.
-CELL = (*(f"{name}_bin" for name in DEAL_NUMBERS), *(f"{name}_code" for name in DEAL_CATEGORIES))
+FEATURES = (*DEAL_NUMBERS, *DEAL_CATEGORIES)
+# A deal takes one of this many places along each feature. They are the digits of its cell's number.
+_BITS_PER_FEATURE = 6
+PLACES = 2**_BITS_PER_FEATURE
 
 # Each level's share of label 1 is drawn towards the overall share as if by this many more rows, so
 # that rare levels say little and unseen ones nothing.
 _PRIOR_ROWS = 20
 # Log odds are rounded to this step, so levels of much the same risk share their cells.
 _LOG_ODDS_STEP = 0.5
-# That many steps cover odds from one in millions to millions to one.
-_MOST_CODES = 64
+_AVERAGE_CODE = PLACES // 2
+# Trees sample and count whole rows. So a full cell is split into bundles of at most this share of
+# all deals, and in a small ledger every deal remains a row of its own.
+_LARGEST_BUNDLE_SHARE = 1 / 20_000
 
 
 @dataclass(frozen=True)
@@ -42,16 +47,16 @@ class Grid:
     ranges: Bucketizer
     codes: Staged
 
-    @property
-    def bins(self) -> int:
-        """Enough bins for MLlib to tell all ranges of a number, and all codes, apart."""
-        return max(_MOST_CODES, *(len(splits) for splits in self.ranges.getSplitsArray()))
-
     def place(self, deals: DataFrame) -> DataFrame:
-        """Add the ``CELL`` columns. A null number counts as 0, and an unseen level as average."""
+        """Add each deal's ``cell``. A null number counts as 0, and an unseen level as average."""
         numbers = {f"_{name}": F.zeroifnull(name) for name in DEAL_NUMBERS}
-        coded = with_level_codes(deals, self.codes).withColumns(numbers)
-        return self.ranges.transform(coded).fillna(0.0, CELL).drop(*numbers)
+        binned = self.ranges.transform(with_level_codes(deals, self.codes).withColumns(numbers))
+        places = [
+            *(F.col(f"{name}_bin") for name in DEAL_NUMBERS),
+            *(F.coalesce(f"{name}_code", F.lit(_AVERAGE_CODE)) for name in DEAL_CATEGORIES),
+        ]
+        cell = add_all(place.cast("bigint") * PLACES**digit for digit, place in enumerate(places))
+        return binned.select(*deals.columns, cell.alias("cell"))
 
     def save(self, path: str) -> None:
         """Write the grid to a folder, in place of any earlier one."""
@@ -66,18 +71,18 @@ class Grid:
 
 @dataclass(frozen=True)
 class PooledDeals:
-    """The number of ``deals`` per ``CELL`` and ``label``, and the overall share of label 1.
+    """Bundles of ``deals`` with the same ``cell`` and ``label``, and the overall share of label 1.
 
-    Deals of a single class teach nothing, and get neither grid nor cells.
+    Deals of a single class teach nothing, and get neither grid nor bundles.
     """
 
     overall_share: float
     grid: Grid | None = None
-    cells: Staged | None = None
+    bundles: Staged | None = None
 
 
-def pool_deals(deals: DataFrame, label: str, bins: int = 64) -> PooledDeals:
-    """Pool all deals that have every feature and a label of 0 or 1, with ``bins`` per number."""
+def pool_deals(deals: DataFrame, label: str) -> PooledDeals:
+    """Pool all deals that have every feature and a label of 0 or 1."""
     examples = deals.where(has_all_features() & F.col(label).isin(0, 1))
     per_level = (
         examples.select(label, category_levels())
@@ -87,7 +92,7 @@ def pool_deals(deals: DataFrame, label: str, bins: int = 64) -> PooledDeals:
     levels, starts = concurrently(
         deals.sparkSession,
         lambda: stage(per_level, deals=total("deals"), positives=total("positives")),
-        lambda: bin_starts(examples, DEAL_NUMBERS, bins),
+        lambda: bin_starts(examples, DEAL_NUMBERS, PLACES - 1),
     )
     overall_share = levels.figures["positives"] / max(levels.figures["deals"], 1)
     if overall_share in (0, 1):
@@ -100,14 +105,24 @@ def pool_deals(deals: DataFrame, label: str, bins: int = 64) -> PooledDeals:
     )
     code = _level_code(overall_share).alias("code")
     grid = Grid(ranges, levels.narrowed(lambda rows: rows.select("category", "level", code)))
-    cells = grid.place(examples).groupBy(*CELL, F.col(label).alias("label"))
-    counted = stage(cells.agg(F.count("*").alias("deals")), sized=False)
-    return PooledDeals(overall_share, grid, counted)
+    cells = grid.place(examples).groupBy("cell", F.col(label).alias("label")).count()
+    deal_count = levels.figures["deals"] / len(DEAL_CATEGORIES)
+    parts = F.ceil(F.col("count") / max(deal_count * _LARGEST_BUNDLE_SHARE, 1)).cast("int")
+    bundle = F.explode(F.array_repeat(F.col("count") / parts, parts)).alias("deals")
+    bundles = stage(cells.select("cell", "label", bundle), sized=False)
+    return PooledDeals(overall_share, grid, bundles)
+
+
+def cell_features() -> Column:
+    """The places that make up ``cell``, as an MLlib vector in the order of ``FEATURES``."""
+    shifts = (_BITS_PER_FEATURE * digit for digit in range(len(FEATURES)))
+    return array_to_vector(F.array(*(F.shiftright("cell", shift) % PLACES for shift in shifts)))
 
 
 def _level_code(overall_share: float) -> Column:
-    """By how many steps a level's log odds lie above those of all deals."""
+    """A level's place: the average one, moved by the steps that its log odds differ from all."""
     positives = F.col("positives") + _PRIOR_ROWS * overall_share
-    negatives = F.col("deals") + _PRIOR_ROWS - positives
+    negatives = F.col("deals") - F.col("positives") + _PRIOR_ROWS * (1 - overall_share)
     overall_log_odds = math.log(overall_share / (1 - overall_share))
-    return F.round((F.log(positives / negatives) - overall_log_odds) / _LOG_ODDS_STEP)
+    steps = F.round((F.log(positives / negatives) - overall_log_odds) / _LOG_ODDS_STEP)
+    return clip(_AVERAGE_CODE + steps, 0, PLACES - 1)

@@ -5,20 +5,20 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import flag
 from tradeassay.ml.features import has_all_features
-from tradeassay.ml.pooling import CELL, Grid, PooledDeals
+from tradeassay.ml.pooling import FEATURES, PLACES, Grid, PooledDeals, cell_features
 from tradeassay.ml.split import SEED
+from tradeassay.scaling.skew import attach
+from tradeassay.scaling.staging import checkpointed
 from tradeassay.session import rows_per_task
 from tradeassay.sources import files, storage
-from tradeassay.sources.schemas import DEAL_CATEGORIES, DEAL_NUMBERS
 
-# A task that visits fewer cells than this per pass spends more time being scheduled than working.
+# A task that visits fewer rows than this per pass spends more time being scheduled than working.
 _FEWEST_VISITS_PER_TASK = 15_000
 
 
@@ -36,14 +36,14 @@ class Forest:
         """The trees are independent, so all grow together."""
         return self.trees
 
-    def estimator(self, bins: int, seed: int) -> Estimator:
+    def estimator(self, seed: int) -> Estimator:
         """The MLlib estimator with these settings."""
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             cacheNodeIds=True,
-            maxBins=bins,
+            maxBins=PLACES,
             weightCol="weight",
             seed=seed,
         )
@@ -64,14 +64,14 @@ class Boosting:
         """Each tree corrects the ones before it, so they grow one at a time."""
         return 1
 
-    def estimator(self, bins: int, seed: int) -> Estimator:
+    def estimator(self, seed: int) -> Estimator:
         """The MLlib estimator with these settings."""
         return GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
             subsamplingRate=self.subsample,
-            maxBins=bins,
+            maxBins=PLACES,
             weightCol="weight",
             seed=seed,
         )
@@ -93,16 +93,8 @@ class TreeClassifier:
         if self.model is None:
             scored, chance = deals, F.lit(self.overall_share)
         else:
-            assembler, trees = self.model.stages
-            # MLlib computes only the outputs that have a name.
-            outputs = {
-                trees.probabilityCol: "_chances",
-                trees.rawPredictionCol: "",
-                trees.predictionCol: "",
-            }
-            placed = self.grid.place(_on_all_cores(deals))
-            scored = trees.transform(assembler.transform(placed), outputs)
-            chance = vector_to_array(F.col("_chances"))[1]
+            placed = self.grid.place(deals)
+            scored, chance = attach(placed, self._cell_scores(placed), ["cell"]), F.col("chance")
         return scored.select(*deals.columns, F.when(has_all_features(), chance).alias(probability))
 
     def importances(self) -> dict[str, float]:
@@ -110,7 +102,7 @@ class TreeClassifier:
         if self.model is None:
             return {}
         shares = self.model.stages[-1].featureImportances.toArray().tolist()
-        return dict(zip((*DEAL_NUMBERS, *DEAL_CATEGORIES), shares, strict=True))
+        return dict(zip(FEATURES, shares, strict=True))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the classifier to a new folder. Its summary comes last and marks it as whole."""
@@ -135,29 +127,34 @@ class TreeClassifier:
             return cls(overall_share)
         return cls(overall_share, Grid.load(spark, path), PipelineModel.load(f"{path}/trees"))
 
+    def _cell_scores(self, placed: DataFrame) -> DataFrame:
+        """Send each occupied cell through the trees once, on all cores however few the cells."""
+        cores = placed.sparkSession.sparkContext.defaultParallelism
+        cells = placed.select("cell").distinct().repartition(cores)
+        # Outputs without a name are not computed. Passing settings also makes MLlib use a copy,
+        # which lacks the training summary; that holds the session and cannot be sent to tasks.
+        (trees,) = self.model.stages
+        unwanted = {trees.rawPredictionCol: "", trees.predictionCol: ""}
+        scored = trees.transform(cells.withColumn("features", cell_features()), unwanted)
+        return scored.select("cell", vector_to_array(F.col("probability"))[1].alias("chance"))
+
 
 def fit_trees(pooled: PooledDeals, settings: Forest | Boosting, seed: int = SEED) -> TreeClassifier:
     """Train on pooled deals. The same deals and seed give the same trees on the same cluster."""
-    if pooled.cells is None:
+    if pooled.bundles is None:
         return TreeClassifier(pooled.overall_share)
 
-    weight = F.col("deals").cast("double")
+    weight = F.col("deals")
     if settings.balanced:
         share = pooled.overall_share
         weight /= 2 * F.when(F.col("label") == 1, share).otherwise(1 - share)
     # MLlib draws its samples by partition and position, so both are fixed by the cell.
-    training = (
-        pooled.cells.frame.repartition(_task_count(pooled, settings), *CELL)
-        .sortWithinPartitions(*CELL, "label")
-        .withColumn("weight", weight)
-        .persist()
+    training = checkpointed(
+        pooled.bundles.frame.repartition(_task_count(pooled, settings), "cell")
+        .sortWithinPartitions("cell", "label")
+        .select(cell_features().alias("features"), "label", weight.alias("weight"))
     )
-    assembler = VectorAssembler(inputCols=list(CELL), outputCol="features")
-    estimator = settings.estimator(pooled.grid.bins, seed)
-    try:
-        model = Pipeline(stages=[assembler, estimator]).fit(training)
-    finally:
-        training.unpersist()
+    model = Pipeline(stages=[settings.estimator(seed)]).fit(training)
     return TreeClassifier(pooled.overall_share, pooled.grid, model)
 
 
@@ -167,16 +164,9 @@ def with_prediction(scored: DataFrame, prediction: str = "prediction") -> DataFr
     return scored.withColumn(prediction, F.when(probability.isNotNull(), flag(probability > 0.5)))
 
 
-def _on_all_cores(deals: DataFrame) -> DataFrame:
-    """Spread deals that come from few files; a shuffle costs far less than a hundred trees."""
-    cores = deals.sparkSession.sparkContext.defaultParallelism
-    few_files = 0 < len(deals.inputFiles()) < cores
-    return deals.repartition(cores, "transaction_id") if few_files else deals
-
-
 def _task_count(pooled: PooledDeals, settings: Forest | Boosting) -> int:
-    """As many tasks as have enough to do; more than there are cores only for very many cells."""
-    spark, cells = pooled.cells.frame.sparkSession, pooled.cells.rows
-    busy_cores = cells * settings.trees_per_pass // _FEWEST_VISITS_PER_TASK
-    needed = math.ceil(cells / rows_per_task(spark))
+    """As many tasks as have enough to do; more than there are cores only for very many rows."""
+    spark, rows = pooled.bundles.frame.sparkSession, pooled.bundles.rows
+    busy_cores = rows * settings.trees_per_pass // _FEWEST_VISITS_PER_TASK
+    needed = math.ceil(rows / rows_per_task(spark))
     return max(min(busy_cores, spark.sparkContext.defaultParallelism), needed)

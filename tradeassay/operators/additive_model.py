@@ -7,6 +7,7 @@ Up to a thousand levels those are solved directly; beyond that, by conjugate gra
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import total
 from tradeassay.scaling.skew import attach
-from tradeassay.scaling.staging import Staged, checkpointed, stage
+from tradeassay.scaling.staging import Staged, checkpointed, stage, written
 
 _DIRECT_LEVELS = 1_000
 # Equations are scaled to a diagonal of at most 1; smaller eigenvalues are exact dependencies.
@@ -49,7 +50,7 @@ def fit_two_factors(
     )
     equations = _LevelEquations(cells, list(group), level)
     levels = stage(equations.imbalance(cells, F.col("mean")))
-    few_levels = levels.rows <= direct_levels
+    few_levels = levels.rows <= direct_levels and levels.broadcastable
     solve = equations.solve_directly if few_levels else equations.solve_iteratively
 
     adjusted = equations.centred(equations.spread(solve(levels)), F.col("mean") - F.col("effect"))
@@ -75,13 +76,13 @@ class _LevelEquations:
 
     def spread(self, per_level: DataFrame | Staged) -> DataFrame:
         """The cells with their level's figures."""
-        return attach(self.cells, per_level, [self.level], spread_by=self.group)
+        return attach(self.cells, per_level, [self.level])
 
     def centred(self, cells: DataFrame, value: Column) -> DataFrame:
         """Add ``centred``: the value less its mean over the rows of the cell's group."""
         mean = F.sum(F.col("n") * value) / F.sum("n")
         means = cells.groupBy(*self.group).agg(mean.alias("group_mean"))
-        with_means = attach(cells, means, self.group, spread_by=[self.level])
+        with_means = attach(cells, means, self.group)
         return with_means.withColumn("centred", value - F.col("group_mean"))
 
     def imbalance(self, cells: DataFrame, value: Column) -> DataFrame:
@@ -141,10 +142,10 @@ class _LevelEquations:
             if state.figures["error"] <= _CONVERGED * levels.rows:
                 return state.frame.select(self.level, "effect")
             energy = state.figures["energy"]
-            aimed = state.frame.withColumn("direction", mean_residual + momentum * direction)
-            response = self.imbalance(self.spread(aimed.select(self.level, "direction")), direction)
+            aimed = state.narrowed(partial(_aimed, mean_residual + momentum * direction))
+            response = self.imbalance(self.spread(aimed), direction)
             probed = stage(
-                aimed.join(response.drop("weight"), self.level),
+                aimed.frame.join(response.drop("weight"), self.level),
                 curvature=F.sum(direction * F.col("imbalance")),
             )
             step = energy / probed.figures["curvature"]
@@ -152,6 +153,10 @@ class _LevelEquations:
                 "effect": F.col("effect") + step * direction,
                 "residual": residual - step * F.col("imbalance"),
             }
-            state = stage(probed.frame.withColumns(moved).drop("imbalance"), **norms)
+            state = stage(probed.frame.withColumns(moved).drop("imbalance"), keep=written, **norms)
             momentum = state.figures["energy"] / energy
         raise ArithmeticError("The level effects did not converge.")
+
+
+def _aimed(direction: Column, state: DataFrame) -> DataFrame:
+    return state.withColumn("direction", direction)

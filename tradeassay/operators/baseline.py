@@ -64,7 +64,7 @@ def label_by_rules(
     flags["smurfing_risk"] = flag(small & F.col("_small_deals").isNotNull())
     suspicious = F.col("suspicion_score") >= settings.suspicious_from
     return (
-        attach(ledger, splitters, ["vendor_id"], spread_by=["transaction_id"])
+        attach(ledger, splitters, ["vendor_id"])
         .withColumns({**flags, "small_transaction": holds(small)})
         .withColumn("suspicion_score", add_all(F.col(name) for name in flags))
         .withColumn("suspicious_label", suspicion_label(suspicious))

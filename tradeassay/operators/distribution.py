@@ -26,7 +26,7 @@ def low_value_shares(ledger: DataFrame) -> DataFrame:
     means = deals.groupBy("vendor_id").agg(F.avg("total_value_usd").alias("avg_value_usd"))
     low_count = F.count_if(F.col("total_value_usd") < F.col("avg_value_usd") - _SAME_AMOUNT)
     return (
-        attach(deals, means, ["vendor_id"], spread_by=["transaction_id"])
+        attach(deals, means, ["vendor_id"])
         .groupBy("vendor_id")
         .agg(
             F.count("*").alias("txn_count"),

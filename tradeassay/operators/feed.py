@@ -87,7 +87,7 @@ def superseded_lines(judged: DataFrame) -> DataFrame:
         .where(F.col("lines") > 1)
     )
     return (
-        attach(valid, winners, ["transaction_id"], spread_by=["line_id"], how="inner")
+        attach(valid, winners, ["transaction_id"], how="inner")
         .where(F.col("line_id") != F.col("winner"))
         .withColumn("reason", F.lit("superseded"))
         .select(*QUARANTINE_COLUMNS)

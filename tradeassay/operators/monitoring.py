@@ -139,14 +139,20 @@ def _letters(name: Column) -> Column:
 def _spike_days(ledger: DataFrame, days_back: int, min_deals: int) -> DataFrame:
     """Deals per vendor, country and day, where the vendor's ``pace`` in all countries is a spike.
 
-    The window runs over daily counts, so a vendor's share of it does not grow with its deals.
+    The window runs over daily counts, so a vendor's share of it does not grow with its deals. The
+    pace is the difference of two running sums, since Spark would sum a sliding frame for each row.
     """
-    recent = Window.partitionBy("vendor_id").orderBy(F.unix_date("txn_date"))
+    by_day = Window.partitionBy("vendor_id").orderBy("day")
+
+    def deals_up_to(days_ago: int) -> Column:
+        so_far = by_day.rangeBetween(Window.unboundedPreceding, -days_ago)
+        return F.coalesce(F.sum("deals").over(so_far), F.lit(0))
+
     return (
         ledger.where(all_filled(["vendor_id", "txn_date"]))
-        .groupBy(*_VENDOR, "txn_date")
+        .groupBy(*_VENDOR, F.unix_date("txn_date").alias("day"))
         .agg(F.count("*").alias("deals"))
-        .withColumn("pace", F.sum("deals").over(recent.rangeBetween(-days_back, 0)))
+        .withColumn("pace", deals_up_to(0) - deals_up_to(days_back + 1))
         .where(F.col("pace") >= min_deals)
     )
 

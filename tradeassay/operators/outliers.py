@@ -83,5 +83,5 @@ def score_outliers(
     """Add ``OUTLIER_COLUMNS``, measuring each deal against all deals in its commodity."""
     summaries = ledger.withColumns(shape_variables()).groupBy("commodity").agg(shape_aggregate())
     models = with_shape_model(summaries)
-    with_model = attach(ledger, models, ["commodity"], spread_by=["transaction_id"])
+    with_model = attach(ledger, models, ["commodity"])
     return with_outlier_scores(with_model, significance).select(*ledger.columns, *OUTLIER_COLUMNS)

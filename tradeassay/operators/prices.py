@@ -122,9 +122,9 @@ def invoices_against_market(
     market_price = F.col("close_price") * F.col("quote_factor")
     deviation = F.try_divide(F.col("unit_price_usd") - market_price, market_price)
     return (
-        ledger.transform(attach, quotes, ["commodity"], spread_by=["transaction_id"])
+        ledger.transform(attach, quotes, ["commodity"])
         .withColumn("day", day)
-        .transform(attach, calendar, ["ticker", "day"], spread_by=["transaction_id"])
+        .transform(attach, calendar, ["ticker", "day"])
         .select(
             "transaction_id",
             "ticker",

@@ -75,13 +75,10 @@ def with_price_scores(deals_with_model: DataFrame, zscore_limit: float) -> DataF
 
 
 def score_prices(
-    deals: DataFrame,
-    models: DataFrame | Staged,
-    zscore_limit: float = Detectors.price_zscore_limit,
-    row_id: str = "transaction_id",
+    deals: DataFrame, models: DataFrame | Staged, zscore_limit: float = Detectors.price_zscore_limit
 ) -> DataFrame:
     """Add ``PRICE_COLUMNS`` from the given models; a deal without one gets nulls and no flag."""
-    with_model = attach(deals, models, ["commodity"], spread_by=[row_id])
+    with_model = attach(deals, models, ["commodity"])
     return with_price_scores(with_model, zscore_limit).select(*deals.columns, *PRICE_COLUMNS)
 
 

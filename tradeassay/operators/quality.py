@@ -53,7 +53,7 @@ def with_violation(ledger: DataFrame) -> DataFrame:
         *(F.when(F.col(name).isNull(), f"missing {name}") for name in DEAL_COLUMNS),
         F.when(F.col("_copies").isNotNull(), "duplicate transaction_id"),
     )
-    marked = attach(ledger, repeated, ["transaction_id"], spread_by=DEAL_DETAILS)
+    marked = attach(ledger, repeated, ["transaction_id"])
     return marked.select(*ledger.columns, violation.alias("violation"))
 
 
@@ -64,13 +64,13 @@ def repeated_bookings(ledger: DataFrame) -> DataFrame:
     """
     hashed = ledger.withColumn("_hash", F.xxhash64(*DEAL_DETAILS))
     shared = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
-    alike = attach(hashed, shared, ["_hash"], spread_by=["transaction_id"], how="inner")
+    alike = attach(hashed, shared, ["_hash"], how="inner")
     deals = checkpointed(alike.select("transaction_id", F.struct(*DEAL_DETAILS).alias("details")))
     firsts = deals.groupBy("details").agg(
         F.min("transaction_id").alias("first_transaction_id"), F.count("*").alias("bookings")
     )
     return (
-        attach(deals, firsts, ["details"], spread_by=["transaction_id"], how="inner")
+        attach(deals, firsts, ["details"], how="inner")
         .where(F.col("transaction_id") != F.col("first_transaction_id"))
         .select("transaction_id", "first_transaction_id", "bookings", "details.*")
     )

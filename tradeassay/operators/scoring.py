@@ -92,7 +92,7 @@ def commodity_findings(ledger: DataFrame, settings: Detectors = Detectors()) ->
     """Per commodity, how well its fair-price model fits and what its two detectors flag."""
     models = commodity_models(ledger)
     return (
-        attach(ledger, models, ["commodity"], spread_by=["transaction_id"], how="inner")
+        attach(ledger, models, ["commodity"], how="inner")
         .transform(outliers.with_outlier_scores, settings.outlier_significance)
         .transform(pricing.with_price_scores, settings.price_zscore_limit)
         .groupBy("commodity")
@@ -114,12 +114,12 @@ class FittedDetectors:
     commodities: Staged
     settings: Detectors
 
-    def apply(self, deals: DataFrame, row_id: str = "transaction_id") -> DataFrame:
+    def apply(self, deals: DataFrame) -> DataFrame:
         """Add ``DETECTOR_COLUMNS``. A missing or unknown vendor counts as a blameless one."""
         blameless = dict.fromkeys(VENDOR_COLUMNS, 0) | {"benford_pvalue": 1}
         return (
-            deals.transform(attach, self.vendors, ["vendor_id"], spread_by=[row_id])
-            .transform(attach, self.commodities, ["commodity"], spread_by=[row_id])
+            deals.transform(attach, self.vendors, ["vendor_id"])
+            .transform(attach, self.commodities, ["commodity"])
             .fillna(blameless)
             .transform(outliers.with_outlier_scores, self.settings.outlier_significance)
             .transform(pricing.with_price_scores, self.settings.price_zscore_limit)

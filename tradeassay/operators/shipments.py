@@ -142,7 +142,7 @@ def without_deal(shipments: DataFrame, ledger: DataFrame) -> DataFrame:
     key = "transaction_id"
     named = shipments.where(F.col(key).isNotNull())
     unknown_ids = named.select(key).distinct().join(ledger, key, "left_anti")
-    unknown = attach(named, unknown_ids, [key], spread_by=["shipment_id"], how="inner")
+    unknown = attach(named, unknown_ids, [key], how="inner")
     reason = F.when(F.col(key).isNull(), "no_deal_named").otherwise("unknown_deal")
     return shipments.where(F.col(key).isNull()).unionByName(unknown).withColumn("reason", reason)
 
@@ -157,7 +157,7 @@ def learned_delay_outliers(shipments: DataFrame, zscore_limit: float = 2.5) -> D
     model = fit_two_factors(usable, "delay_days", ROUTE, "term")
     residual = F.col("delay_days") - F.col("fitted")
     zscore = residual / model.sigma if model.sigma >= _NO_SCATTER else F.lit(0.0)
-    return attach(usable, model.cells, [*ROUTE, "term"], spread_by=["shipment_id"]).select(
+    return attach(usable, model.cells, [*ROUTE, "term"]).select(
         "shipment_id",
         "delay_days",
         F.col("fitted").alias("fitted_days"),

@@ -143,7 +143,7 @@ def sliced_measures(fact: DataFrame) -> DataFrame:
     counted_vendor = F.when(F.col("vendor_risk_category").isNotNull(), F.col("vendor_id"))
     in_use = (F.when(F.grouping(column) == 0, name) for name, column in _SLICERS.items())
     sliced = (
-        attach(cells, high_risk, ["vendor_id"], spread_by=slicers)
+        attach(cells, high_risk, ["vendor_id"])
         .groupBy(*slicers, counted_vendor.alias("counted_vendor"))
         .agg(*(F.sum(name).alias(name) for name in _SUBTOTALS))
         .cube(*slicers)
@@ -170,7 +170,7 @@ def risk_breakdown(fact: DataFrame, countries: DataFrame, commodities: DataFrame
     )
     joined = cells
     for key, dimension in zip(keys, (_vendor_categories(cells), statuses, markets), strict=True):
-        joined = attach(joined, dimension, [key], spread_by=keys, how="inner")
+        joined = attach(joined, dimension, [key], how="inner")
     return joined.groupBy("vendor_risk_category", "sanctions_status", "commodity").agg(
         F.sum("deals").alias("txn_count"),
         F.count_distinct("vendor_id").alias("vendor_count"),

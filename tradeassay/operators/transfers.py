@@ -103,7 +103,7 @@ def structuring_profiles(
     if only is not None:
         periods = periods.join(only.select("entity_id").distinct(), "entity_id", "left_semi")
     tallies = (
-        attach(placed, periods, ["entity_id"], spread_by=["transfer_id"], how="inner")
+        attach(placed, periods, ["entity_id"], how="inner")
         .where(F.col("made_at") >= F.col("period_start"))
         .select("transfer_id", "entity_id", "amount")
         .distinct()

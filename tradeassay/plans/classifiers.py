@@ -14,6 +14,7 @@ from tradeassay.ml.split import SEED, TEST, TRAIN, with_split
 from tradeassay.ml.trees import Boosting, Forest, TreeClassifier, fit_trees, with_prediction
 from tradeassay.operators import feed
 from tradeassay.plans.outputs import Outputs, figures_of, rows_of
+from tradeassay.scaling.staging import checkpointed
 from tradeassay.session import concurrently
 from tradeassay.sources.files import read_table, stored_columns
 from tradeassay.sources.schemas import GROUND_TRUTH
@@ -216,7 +217,8 @@ def feed_fraud_scores(
     if not TreeClassifier.is_saved(spark, path):
         pooled = pool_deals(read_table(spark, data_dir, "ledger"), GROUND_TRUTH)
         fit_trees(pooled, settings, seed).save(spark, path)
-    scored = with_prediction(TreeClassifier.load(spark, path).score(feed.current_deals(judged)))
+    delivered = checkpointed(feed.current_deals(judged))
+    scored = with_prediction(TreeClassifier.load(spark, path).score(delivered))
     shown = ("transaction_id", "line_id", "vendor_id", "total_value_usd")
     return outputs.table("feed_scores", scored.select(*shown, "probability", "prediction"))
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tradeassay.functions.columns import month_of
+from tradeassay.functions.columns import date_literal, month_of
 from tradeassay.operators import distribution, feed, quality
 from tradeassay.plans.outputs import Outputs
 from tradeassay.scaling.staging import checkpointed
@@ -88,25 +88,30 @@ def vendor_totals_refresh(
     A correction takes back the old version's share, also from another vendor. Run again on the same
     ``output_dir``, it books only what is new.
     """
-    totals = VendorTotals(spark, Outputs(spark, "vendor_totals_refresh", output_dir).folder)
+    outputs = Outputs(spark, "vendor_totals_refresh", output_dir)
+    totals = VendorTotals(spark, outputs.folder)
     valid = feed.valid_lines(feed.judge_lines(read_table(spark, data_dir, "ledger_feed")))
+    by_month = valid.withColumn("month", month_of(F.to_date("received_at")))
     lines, _ = concurrently(
         spark,
-        lambda: checkpointed(valid.withColumn("month", month_of(F.to_date("received_at")))),
+        lambda: outputs.table("deliveries", by_month, partition_by=["month"]),
         lambda: totals.open(read_table(spark, data_dir, "ledger")),
     )
     for (month,) in sorted(lines.select("month").distinct().collect()):
-        totals.apply(lines.where(F.col("month") == month))
+        totals.apply(lines.where(F.col("month") == date_literal(month)))
     return totals.read()
 
 
 def ledger_csv_roundtrip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the ledger as CSV files for exchange and read them back. Empty text becomes null."""
+    """Write the ledger as CSV files for exchange and read them back. Empty text becomes null.
+
+    The folder ``exchange`` can then be the data folder of any plan that needs only the ledger.
+    """
     texts = [name for name, kind in DEAL.items() if kind == "string"]
     ledger = read_table(spark, data_dir, "ledger").replace("", None, subset=texts)
-    return Outputs(spark, "ledger_csv_roundtrip", output_dir).csv("ledger.csv", ledger)
+    return Outputs(spark, "ledger_csv_roundtrip", output_dir).csv("exchange/ledger.csv", ledger)
 
 
 def ledger_indexed_lookups(

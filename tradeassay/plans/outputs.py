@@ -24,9 +24,9 @@ class Outputs:
         """Where the output of that name lies."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
+    def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as read back."""
-        return files.write_parquet(rows, self.path(name))
+        return files.write_parquet(rows, self.path(name), partition_by)
 
     def csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write CSV files with headers and return them as read back."""

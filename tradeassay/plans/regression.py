@@ -34,7 +34,7 @@ def price_regression_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     return fits.select(*_exact_fit(), equation(F.col("exact"), _LABELS).alias("equation"))
 
 
-def commodity_price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def commodity_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the regression for each commodity on its own, to see what moves its price.
 
     A negative ``coef_volume`` is a bulk discount. A positive ``coef_risk`` means that vendors in

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradeassay.config import SUSPICION_THRESHOLD, Baseline, Detectors, Weights
 from tradeassay.functions.columns import add_all
 from tradeassay.ml.metrics import classification_metrics
-from tradeassay.operators import baseline, quality, scoring, shipments, star, transfers, triage
+from tradeassay.operators import baseline, scoring, shipments, star, transfers, triage
 from tradeassay.plans.outputs import Outputs, figures_of
 from tradeassay.session import concurrently
 from tradeassay.sources import storage
@@ -31,7 +31,8 @@ def score_ledger(
 ) -> DataFrame:
     """Score every deal with six detectors, fuse them into a 0-100 index, label it and save it.
 
-    The report gives the ledger's profile, the run's summary and the overlap with the rule baseline.
+    The table is ``scored_ledger``. The report gives the numbers of deals, vendors and countries,
+    the run's summary and its overlap with the rule baseline.
     """
     ledger = read_table(spark, data_dir, "ledger")
     return save_scores(ledger, output_dir, weights, threshold, detectors)
@@ -48,22 +49,29 @@ def save_scores(
     spark = ledger.sparkSession
     outputs = Outputs(spark, "score_ledger", output_dir)
 
-    def score_and_save() -> DataFrame:
-        rows = scoring.score(ledger, weights, threshold, detectors)
-        return outputs.table(SCORED_LEDGER, rows.select(*scoring.SCORED_COLUMNS))
+    def score_and_save() -> tuple[DataFrame, int]:
+        fitted = scoring.fit_detectors(ledger, detectors)
+        rows = scoring.fuse(fitted.apply(ledger), weights, threshold)
+        saved = outputs.table(SCORED_LEDGER, rows.select(*scoring.SCORED_COLUMNS))
+        return saved, fitted.vendors.rows
 
-    scored, limits, profile = concurrently(
+    (scored, vendor_count), limits, country_count = concurrently(
         spark,
         score_and_save,
         lambda: baseline.amount_limits(ledger),
-        lambda: figures_of(quality.profile(ledger)),
+        ledger.select("vendor_country").dropna().distinct().count,
     )
     summary, overlap = concurrently(
         spark,
         lambda: figures_of(triage.summary(scored)),
         lambda: figures_of(baseline.overlap_with_baseline(scored, limits)),
     )
-    outputs.report(ledger=profile, summary=summary, baseline_overlap=overlap)
+    size = {
+        "txn_count": summary["txn_count"],
+        "vendor_count": vendor_count,
+        "country_count": country_count,
+    }
+    outputs.report(ledger=size, summary=summary, baseline_overlap=overlap)
     return scored
 
 

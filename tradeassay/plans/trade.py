@@ -11,6 +11,7 @@ from tradeassay.functions.columns import any_of, total
 from tradeassay.operators import prices, trade_flows
 from tradeassay.operators.trade_flows import EXPORT, IMPORT
 from tradeassay.plans.outputs import Outputs, rows_of
+from tradeassay.scaling.skew import on_all_cores
 from tradeassay.scaling.staging import checkpointed, stage
 from tradeassay.session import concurrently
 from tradeassay.sources.deliveries import split_by_arrival
@@ -117,7 +118,8 @@ def flow_response_ingest(
 ) -> DataFrame:
     """Turn saved JSON answers into a typed ``trade_records`` table, setting failed ones aside."""
     outputs = Outputs(spark, "flow_response_ingest", output_dir)
-    judged = trade_flows.judge_answers(read_table(spark, data_dir, "flow_responses"))
+    responses = on_all_cores(read_table(spark, data_dir, "flow_responses"), "response_id")
+    judged = trade_flows.judge_answers(responses)
     failed = F.col("reason").isNotNull()
     answers = stage(
         judged.withColumn("payload", F.when(failed, F.col("payload"))),

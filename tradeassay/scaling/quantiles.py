@@ -94,7 +94,7 @@ def _narrow_searches(values: DataFrame, searches: Staged, by: Sequence[str]) ->
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     even_cell = F.floor((value - low) / (high - low) * _CELLS_PER_SPLIT)
     candidates = (
-        attach(values, searches, [*by, "band"], spread_by=["value"], how="inner")
+        attach(values, searches, [*by, "band"], how="inner")
         .where(value.between(low, high))
         .withColumn("cell", F.when(F.col("crowded"), even_cell).otherwise(value))
     )

@@ -49,31 +49,25 @@ def with_slices(rows: DataFrame, keys: Sequence[str], hot: Staged) -> DataFrame:
 
 
 def attach(
-    rows: DataFrame,
-    lookup: DataFrame | Staged,
-    keys: Sequence[str],
-    *,
-    spread_by: Sequence[str],
-    how: str = "left",
+    rows: DataFrame, lookup: DataFrame | Staged, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join per-key facts to rows (``how`` is left or inner), whatever the size of either side.
 
     The lookup is measured first and broadcast if it is small enough, so the rows do not move.
-    Otherwise the rows of each hot key are dealt to several tasks by the hash of ``spread_by``, and
-    only that key's facts are copied to each of them. The keys must have equal types on both sides.
+    Otherwise the rows of each hot key are dealt to several tasks, and only that key's facts are
+    copied to each of them. The keys must have equal types on both sides.
     """
     facts = lookup if isinstance(lookup, Staged) else stage(lookup)
     if facts.broadcastable:
         return rows.join(F.broadcast(facts.frame), list(keys), how)
 
-    hot = hot_keys(rows, keys)
-    slices = F.col("_slices")
-    dealt = with_slices(rows, keys, hot).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), slices))
-    copied = with_slices(facts.frame, keys, hot).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
-    joined = dealt.drop("_slices").join(copied.drop("_slices").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    hot, slices = hot_keys(rows, keys), F.col("_slices")
+    # Dealing by input partition parts even exact copies, and deals a repeated task's rows alike.
+    salt = F.pmod(F.spark_partition_id(), slices)
+    every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
+    dealt = with_slices(rows, keys, hot).withColumn("_salt", salt).drop("_slices")
+    copied = with_slices(facts.frame, keys, hot).withColumn("_salt", every_salt).drop("_slices")
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,3 +79,12 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     named = stage(wanted.select(*keys).distinct())
     strategy = "broadcast" if named.broadcastable else "merge"
     return rows.join(named.frame.hint(strategy), list(keys), "left_semi")
+
+
+def on_all_cores(table: DataFrame, row_id: str) -> DataFrame:
+    """A stored table, spread by its unique id if it has too few splits to occupy the cluster.
+
+    This pays before work that costs much more per row than a shuffle, like parsing JSON.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, row_id) if table.rdd.getNumPartitions() < cores else table

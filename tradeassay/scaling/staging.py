@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tradeassay.session import broadcast_bytes, shared_folder
+from tradeassay.session import broadcast_bytes, fresh_folder, shared_folder
 
 # Bytes that a row takes in a broadcast hash table beyond its fields, and that each field takes
 # beyond its variable-length content.
@@ -18,7 +18,7 @@ _ROW_OVERHEAD, _FIELD_OVERHEAD = 64, 12
 
 @dataclass(frozen=True)
 class Staged:
-    """A checkpointed frame with its row count, its size in memory and any figures asked for."""
+    """A stored frame with its row count, its size in memory and any figures asked for."""
 
     frame: DataFrame
     rows: int
@@ -46,8 +46,25 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, *, sized: bool = True, **figures: Column) -> Staged:
-    """Checkpoint the frame, taking its size and the given aggregates in the same pass.
+def written(frame: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, as a Parquet table in the shared folder, for the state of a loop.
+
+    A checkpoint inherits its plan's estimated size. Joins multiply those estimates, and after some
+    twenty steps the numbers are so long that planning stalls. A table's size is that of its files.
+    """
+    path = fresh_folder(frame.sparkSession, "state")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def stage(
+    frame: DataFrame,
+    *,
+    sized: bool = True,
+    keep: Callable[[DataFrame], DataFrame] = checkpointed,
+    **figures: Column,
+) -> Staged:
+    """Compute and ``keep`` the frame, taking its size and the given aggregates in the same pass.
 
     A frame that will not be a lookup need not be ``sized``; it then counts as infinitely large.
     """
@@ -56,7 +73,7 @@ def stage(frame: DataFrame, *, sized: bool = True, **figures: Column) -> Staged:
         measures["_size"] = F.expr(f"coalesce(sum({_row_bytes(frame.schema)}), 0)")
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
-    kept = checkpointed(frame.observe(observation, *named))
+    kept = keep(frame.observe(observation, *named))
     measured = dict(observation.get)
     return Staged(kept, measured.pop("_rows"), measured.pop("_size", math.inf), measured)
 

@@ -1,18 +1,23 @@
 """A stored table cut back into the deliveries in which its rows arrived, for backfills."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def split_by_arrival(table: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
-    """The table as consecutive deliveries covering equal spans of days; undated rows come last."""
-    first, last = table.agg(F.to_date(F.min(arrival)), F.to_date(F.max(arrival))).first()
-    if first is None:
-        return [table]
-    time, remaining = F.col(arrival), F.lit(True)
-    deliveries = []
-    for part in range(1, parts):
-        cut = first + (last - first) * part / parts
+    """The table as up to ``parts`` deliveries of consecutive days; undated rows come last.
+
+    The cuts follow the daily row counts, so a stray date does not leave one delivery with it all.
+    """
+    time = F.col(arrival)
+    daily = table.groupBy(F.unix_date(F.to_date(time)).alias("day")).count()
+    shares = [part / parts for part in range(1, parts + 1)]
+    (last_days,) = daily.select(F.percentile("day", shares, F.col("count"))).first()
+    deliveries, remaining = [], F.lit(True)
+    for last_day in sorted({math.floor(day) for day in last_days or ()})[:-1]:
+        cut = F.date_from_unix_date(F.lit(last_day + 1))
         deliveries.append(table.where(remaining & (time < cut)))
         remaining = time >= cut
     return [*deliveries, table.where(remaining | time.isNull())]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,9 +49,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return storage.exists(spark, f"{path}/_SUCCESS")
 
 
-def write_parquet(frame: DataFrame, path: str) -> DataFrame:
+def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of any earlier one and return it as read back."""
-    frame.write.mode("overwrite").parquet(path)
+    _replacing(frame, partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -61,7 +61,7 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     Null is an empty field, empty text a quoted one, and all other text is kept to the character.
     Lines end in LF, because with CRLF Spark also rewrites the line breaks inside fields.
     """
-    frame.write.mode("overwrite").partitionBy(*partition_by).options(
+    _replacing(frame, partition_by).options(
         header=True,
         escape='"',
         lineSep="\n",
@@ -80,6 +80,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.csv(storage.require(spark, path))
 
 
+def _replacing(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer that leaves no partition of an earlier output behind, whatever the session says."""
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*partition_by)
+
+
 def _csv_columns(spark: SparkSession, path: str) -> list[str]:
     headings = (heading.lower() for heading in spark.read.csv(path, header=True).columns)
     return [_CSV_HEADINGS.get(heading, heading) for heading in headings]

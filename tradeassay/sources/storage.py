@@ -28,6 +28,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _resolve(spark, require(spark, path))
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small UTF-8 file. An empty one appears at once or not at all, and suits a marker."""
     file_system, location = _resolve(spark, path)

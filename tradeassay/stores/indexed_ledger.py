@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeassay.functions.columns import date_literal
 from tradeassay.sources import storage
 from tradeassay.sources.schemas import TABLES, ddl
 
@@ -54,8 +55,9 @@ class IndexedLedger:
 
     def by_dates(self, first: dt.date, last: dt.date) -> DataFrame:
         """The deals from the first date to the last, both included."""
-        folders = F.col("txn_quarter").between(_quarter(F.lit(first)), _quarter(F.lit(last)))
-        return self._matching(folders & F.col("txn_date").between(first, last))
+        start, end = date_literal(first), date_literal(last)
+        folders = F.col("txn_quarter").between(_quarter(start), _quarter(end))
+        return self._matching(folders & F.col("txn_date").between(start, end))
 
     def _matching(self, condition: Column) -> DataFrame:
         return self._rows.where(condition).drop("txn_quarter")

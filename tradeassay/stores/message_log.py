@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradeassay.functions.columns import date_literal
 from tradeassay.sources import storage
 
 _MONTH = "month"
@@ -42,4 +43,5 @@ class MessageLog:
             column, _, month = name.partition("=")
             if column == _MONTH and int(month) >= day.year * 100 + day.month:
                 folders.append(f"{self.path}/{name}")
-        return self.spark.read.schema(self.schema).parquet(*folders).where(F.col("made_at") >= day)
+        messages = self.spark.read.schema(self.schema).parquet(*folders)
+        return messages.where(F.col("made_at") >= date_literal(day))

@@ -97,7 +97,7 @@ class VendorTotals:
         doubtful = totals.narrowed(lambda rows: rows.where(in_doubt).select("vendor_id"))
         dates = (
             self.journal.read()
-            .transform(attach, doubtful, ["vendor_id"], spread_by=["transaction_id"], how="inner")
+            .transform(attach, doubtful, ["vendor_id"], how="inner")
             .groupBy("vendor_id", "txn_date")
             .agg(F.sum("sign").alias("deals"))
             .where(F.col("deals") > 0)

@@ -5,6 +5,7 @@ costs as much as its own rows, and repeating a version is a no-op, which is what
 job or a replayed micro-batch needs. There must be one writer at a time. Nothing is ever deleted.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -20,6 +21,7 @@ from tradeassay.sources import storage
 # Within one version a snapshot sorts after the changes that it sums up.
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 _VERSION = "_version"
+_DEFINITION = "table.json"
 
 
 class _Commit(NamedTuple):
@@ -45,6 +47,12 @@ class VersionedTable:
         self.key = list(key)
         self.compact_after = compact_after
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """A table that some job has written, with the columns and the key that it was given."""
+        definition = json.loads(storage.read_text(spark, f"{path}/{_DEFINITION}"))
+        return cls(spark, path, StructType.fromJson(definition["schema"]), definition["key"])
+
     @property
     def version(self) -> int:
         """The newest committed version; -1 for a table that was never written."""
@@ -108,6 +116,9 @@ class VersionedTable:
 
     def _commit_once(self, rows: DataFrame, version: int | None, kind: str) -> None:
         current = self.version
+        if current < 0:
+            definition = {"schema": self.schema.jsonValue(), "key": self.key}
+            storage.write_text(self.spark, f"{self.path}/{_DEFINITION}", json.dumps(definition))
         if version is None or version > current:
             self._commit(rows, current + 1 if version is None else version, kind)
 

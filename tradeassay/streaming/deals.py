@@ -106,7 +106,7 @@ def price_scoring(
     """Append each valid line with its distance from the fair price under fixed models."""
 
     def score(batch: DataFrame) -> DataFrame:
-        return pricing.score_prices(batch, models, zscore_limit, "line_id")
+        return pricing.score_prices(batch, models, zscore_limit)
 
     return _line_scoring(lines, folder, _PRICED_LINES, score)
 
@@ -121,7 +121,7 @@ def suspicion_scoring(
     """Append each valid line with its suspicion index under detectors that stay as fitted."""
 
     def score(batch: DataFrame) -> DataFrame:
-        return scoring.fuse(detectors.apply(batch, "line_id"), weights, threshold)
+        return scoring.fuse(detectors.apply(batch), weights, threshold)
 
     return _line_scoring(lines, folder, _INDEXED_LINES, score)
 

@@ -54,7 +54,7 @@ def rapid_alerts(
             return
         recent = log.since(_earlier(first_day, 2 * settings.rapid_hours)).withColumn("slot", slot)
         affected = batch.select("entity_id", nearby_slots.alias("slot")).distinct()
-        context = attach(recent, affected, affected.columns, spread_by=["transfer_id"], how="inner")
+        context = attach(recent, affected, affected.columns, how="inner")
         alerts.add(transfers.succession_gaps(context, settings).where("is_rapid"), batch_id)
 
     return StreamJob(spark, placed.writeStream.foreachBatch(update), folder, alerts.read)
