@@ -36,7 +36,7 @@ def test_stage_measures_text_by_its_bytes(spark):
 
 def test_hot_keys_include_the_null_key(skewed, as_if_huge):
     hot = hot_keys(skewed, ["key"])
-    assert (hot.rows, hot.figures["slices"]) == (2, 80)
+    assert (hot.rows, hot.figures["slices"]) == (2, 320)
 
 
 def test_attach_broadcasts_a_small_lookup(spark, skewed):
@@ -128,13 +128,18 @@ def test_bins_hold_similar_numbers_of_rows_however_they_are_partitioned(spark):
     assert bin_starts(table.repartition(3), ["x", "few"], 10) == starts
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_matching_broadcasts_only_what_measures_small(spark, skewed, limit, join):
+@pytest.mark.parametrize(
+    ("limit", "join"),
+    [(10_000, "BroadcastHashJoin"), (5_000, "ShuffledHashJoin"), (10, "SortMergeJoin")],
+)
+def test_the_join_follows_the_measured_size(spark, skewed, limit, join):
     stored = spark.range(95, 200).toDF("key")
     with session_settings(spark, {BROADCAST_BYTES: limit}):
         found = matching(stored, skewed, ["key"])
-    assert join in found._jdf.queryExecution().executedPlan().toString()
-    assert sorted(by(found, "key")) == list(range(95, 101))
+        attached = attach(skewed, stored, ["key"], how="inner").select("key").distinct()
+    for result in (found, attached):
+        assert join in result._jdf.queryExecution().executedPlan().toString()
+        assert sorted(by(result, "key")) == list(range(95, 101))
 
 
 def test_a_small_part_of_a_large_lookup_can_be_broadcast(spark):

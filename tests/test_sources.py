@@ -2,15 +2,17 @@
 
 import csv
 import datetime as dt
+import os
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, assert_same_rows, by, deal, frame, rows, transfer
-from tradeassay.session import fresh_folder, shared_folder
+from tests.support import DAY, NOON, assert_same_rows, by, deal, frame, rows, transfer
+from tradeassay.session import fresh_folder, session_settings, shared_folder
 from tradeassay.sources.deliveries import split_by_arrival
 from tradeassay.sources.files import read_csv, read_table, write_csv
+from tradeassay.sources.schemas import TABLES
 from tradeassay.sources.storage import MissingInputError
 from tradeassay.stores.indexed_ledger import IndexedLedger
 from tradeassay.stores.message_log import MessageLog
@@ -53,6 +55,30 @@ def test_a_spreadsheet_export_is_read_by_its_headings(spark, tmp_path):
     assert rows(read_table(spark, str(tmp_path), "ledger")) == [dict.fromkeys(deal("")) | known]
 
 
+def test_delivered_files_are_read_line_by_line_in_order(spark, tmp_path):
+    lines = ["transaction_id,txn_date", *(f'T{number},"open quote' for number in range(500))]
+    delivered = tmp_path / "ledger_feed" / "desk" / "deals.csv"
+    delivered.parent.mkdir(parents=True)
+    delivered.write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    os.utime(delivered, (0, NOON.replace(tzinfo=dt.UTC).timestamp()))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        feed = read_table(spark, str(tmp_path), "ledger_feed")
+        found = by(feed, "line_id")
+    assert dict(feed.dtypes) == TABLES["ledger_feed"]
+    assert [found[number]["csv_line"] for number in sorted(found)] == lines
+    assert {row["received_at"] for row in found.values()} == {NOON}
+
+
+def test_saved_answers_are_read_whole(spark, tmp_path):
+    payloads = ['{\n"data": []\n}', "<html>"]
+    (tmp_path / "flow_responses").mkdir()
+    for number, payload in enumerate(payloads):
+        (tmp_path / "flow_responses" / f"{number}.json").write_text(payload, encoding="utf-8-sig")
+    responses = read_table(spark, str(tmp_path), "flow_responses")
+    assert dict(responses.dtypes) == TABLES["flow_responses"]
+    assert set(by(responses, "response_id", "payload").values()) == set(payloads)
+
+
 def test_a_stray_date_does_not_unbalance_the_deliveries(spark):
     days = [dt.date.min, *(DAY + dt.timedelta(n) for n in range(7)), dt.date.max, None]
     ledger = frame(spark, "ledger", [deal(str(n), txn_date=day) for n, day in enumerate(days)])

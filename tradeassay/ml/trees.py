@@ -139,8 +139,14 @@ class TreeClassifier:
         return scored.select("cell", vector_to_array(F.col("probability"))[1].alias("chance"))
 
 
-def fit_trees(pooled: PooledDeals, settings: Forest | Boosting, seed: int = SEED) -> TreeClassifier:
-    """Train on pooled deals. The same deals and seed give the same trees on the same cluster."""
+def fit_trees(
+    pooled: PooledDeals, settings: Forest | Boosting, seed: int = SEED, core_share: float = 1.0
+) -> TreeClassifier:
+    """Train on pooled deals. The same deals and seed give the same trees on the same cluster.
+
+    Models trained side by side should each take a ``core_share``, or boosting's hundreds of short
+    jobs will each wait behind the other model's long tasks.
+    """
     if pooled.bundles is None:
         return TreeClassifier(pooled.overall_share)
 
@@ -150,7 +156,7 @@ def fit_trees(pooled: PooledDeals, settings: Forest | Boosting, seed: int = SEED
         weight /= 2 * F.when(F.col("label") == 1, share).otherwise(1 - share)
     # MLlib draws its samples by partition and position, so both are fixed by the cell.
     training = checkpointed(
-        pooled.bundles.frame.repartition(_task_count(pooled, settings), "cell")
+        pooled.bundles.frame.repartition(_task_count(pooled, settings, core_share), "cell")
         .sortWithinPartitions("cell", "label")
         .select(cell_features().alias("features"), "label", weight.alias("weight"))
     )
@@ -164,9 +170,9 @@ def with_prediction(scored: DataFrame, prediction: str = "prediction") -> DataFr
     return scored.withColumn(prediction, F.when(probability.isNotNull(), flag(probability > 0.5)))
 
 
-def _task_count(pooled: PooledDeals, settings: Forest | Boosting) -> int:
+def _task_count(pooled: PooledDeals, settings: Forest | Boosting, core_share: float) -> int:
     """As many tasks as have enough to do; more than there are cores only for very many rows."""
     spark, rows = pooled.bundles.frame.sparkSession, pooled.bundles.rows
     busy_cores = rows * settings.trees_per_pass // _FEWEST_VISITS_PER_TASK
     needed = math.ceil(rows / rows_per_task(spark))
-    return max(min(busy_cores, spark.sparkContext.defaultParallelism), needed)
+    return max(min(busy_cores, int(core_share * spark.sparkContext.defaultParallelism)), needed)

@@ -127,8 +127,8 @@ class _LevelEquations:
             .agg(F.collect_list(F.struct("place", "n")).alias("cells"))
             .select(F.col("cells.place").alias("places"), F.col("cells.n").alias("counts"))
         )
-        partial = vectors.mapInArrow(accumulate, "entry bigint, overlap double")
-        return partial.groupBy("entry").agg(F.sum("overlap").alias("overlap"))
+        per_task = vectors.mapInArrow(accumulate, "entry bigint, overlap double")
+        return per_task.groupBy("entry").agg(F.sum("overlap").alias("overlap"))
 
     def solve_iteratively(self, levels: Staged) -> DataFrame:
         """The ``effect`` per level by preconditioned conjugate gradients, one pass per step."""

@@ -144,7 +144,9 @@ def six_model_benchmark(
         examples.where(F.col("label").isin(0, 1)).count,
     )
     forest_model, boosting_model = concurrently(
-        spark, lambda: fit_trees(pooled, forest, seed), lambda: fit_trees(pooled, boosting, seed)
+        spark,
+        lambda: fit_trees(pooled, forest, seed, core_share=0.5),
+        lambda: fit_trees(pooled, boosting, seed, core_share=0.5),
     )
     scored = boosting_model.score(forest_model.score(test, "forest"), "boosting")
     predictions = {f"{name}_rule": rule for name, rule in raised.items()}

@@ -18,6 +18,8 @@ from tradeassay.session import rows_per_task
 _MAX_HOT_KEYS = 20_000
 # Cutting rows into more pieces than this adds no parallelism on any cluster.
 MAX_SLICES = 100_000
+# Slices are hashed to tasks and some will meet, so each is only this fraction of a task's rows.
+_SLICE_SHARE = 0.25
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Staged:
@@ -26,7 +28,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Staged:
     The figure ``slices`` is their sum. A null key counts like any other.
     """
     limit = rows_per_task(rows.sparkSession)
-    slices = F.least(F.ceil(F.col("count") / limit), F.lit(MAX_SLICES))
+    slices = F.least(F.ceil(F.col("count") / (_SLICE_SHARE * limit)), F.lit(MAX_SLICES))
     largest = (
         rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .count()
@@ -39,7 +41,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Staged:
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], hot: Staged) -> DataFrame:
-    """Add ``_slices``: the number of tasks that the row's key needs, 1 for an ordinary key."""
+    """Add ``_slices``: into how many pieces the row's key is cut, 1 for an ordinary key."""
     return (
         rows.withColumn("_key_hash", F.xxhash64(*keys))
         .join(F.broadcast(hot.frame), "_key_hash", "left")
@@ -67,7 +69,7 @@ def attach(
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
     dealt = with_slices(rows, keys, hot).withColumn("_salt", salt).drop("_slices")
     copied = with_slices(facts.frame, keys, hot).withColumn("_salt", every_salt).drop("_slices")
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(copied.hint(facts.join_hint), [*keys, "_salt"], how).drop("_salt")
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,8 +79,7 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     table is filtered as it is scanned instead of being shuffled.
     """
     named = stage(wanted.select(*keys).distinct())
-    strategy = "broadcast" if named.broadcastable else "merge"
-    return rows.join(named.frame.hint(strategy), list(keys), "left_semi")
+    return rows.join(named.frame.hint(named.join_hint), list(keys), "left_semi")
 
 
 def on_all_cores(table: DataFrame, row_id: str) -> DataFrame:

@@ -14,6 +14,8 @@ from tradeassay.session import broadcast_bytes, fresh_folder, shared_folder
 # Bytes that a row takes in a broadcast hash table beyond its fields, and that each field takes
 # beyond its variable-length content.
 _ROW_OVERHEAD, _FIELD_OVERHEAD = 64, 12
+# An executor's tasks share one broadcast, but each builds its own hash table.
+_TASKS_PER_EXECUTOR = 4
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,18 @@ class Staged:
         """Whether the measured size allows a copy on every executor."""
         return self.size <= broadcast_bytes(self.frame.sparkSession)
 
+    @property
+    def join_hint(self) -> str:
+        """The cheapest way to join to the frame that its measured size makes safe.
+
+        If each shuffle partition's share fits in memory, the other side need not be sorted.
+        """
+        if self.broadcastable:
+            return "broadcast"
+        spark = self.frame.sparkSession
+        share = self.size / int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return "shuffle_hash" if share <= broadcast_bytes(spark) / _TASKS_PER_EXECUTOR else "merge"
+
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Staged":
         """Fewer rows or columns of the frame, for use as a lookup.
 

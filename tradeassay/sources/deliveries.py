@@ -1,10 +1,34 @@
-"""A stored table cut back into the deliveries in which its rows arrived, for backfills."""
+"""Deliveries: files as their senders left them, and a stored table cut back into deliveries."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of delivered CSV files as the table ``ledger_feed``, one row per line.
+
+    A file counts as received when it was last written. Line ids rise within each file.
+    """
+    return spark.read.text(folder, recursiveFileLookup=True).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        _written_at().alias("received_at"),
+        F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("csv_line"),
+    )
+
+
+def read_answer_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of saved JSON answers as the table ``flow_responses``, one row per file."""
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.monotonically_increasing_id().alias("response_id"),
+        _written_at().alias("fetched_at"),
+        F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("payload"),
+    )
+
 
 def split_by_arrival(table: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
     """The table as up to ``parts`` deliveries of consecutive days; undated rows come last.
@@ -15,9 +39,20 @@ def split_by_arrival(table: DataFrame, arrival: str, parts: int) -> list[DataFra
     daily = table.groupBy(F.unix_date(F.to_date(time)).alias("day")).count()
     shares = [part / parts for part in range(1, parts + 1)]
     (last_days,) = daily.select(F.percentile("day", shares, F.col("count"))).first()
+    if last_days is None:
+        return [table]
+    *earlier_ends, final_day = map(math.floor, last_days)
     deliveries, remaining = [], F.lit(True)
-    for last_day in sorted({math.floor(day) for day in last_days or ()})[:-1]:
-        cut = F.date_from_unix_date(F.lit(last_day + 1))
+    for next_start in sorted({min(end + 1, final_day) for end in earlier_ends}):
+        cut = F.date_from_unix_date(F.lit(next_start))
         deliveries.append(table.where(remaining & (time < cut)))
         remaining = time >= cut
     return [*deliveries, table.where(remaining | time.isNull())]
+
+
+def _written_at() -> Column:
+    """When the row's file was last written, in UTC whatever the session's time zone."""
+    return F.expr(
+        "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), "
+        "TIMESTAMP_NTZ '1970-01-01')"
+    )

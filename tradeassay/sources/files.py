@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeassay.sources import storage
+from tradeassay.sources import deliveries, storage
 from tradeassay.sources.schemas import TABLES, ddl
 
 # A CSV file that may hold line breaks cannot be split, so no file is allowed to grow large.
@@ -16,17 +16,25 @@ _CSV_ROWS_PER_FILE = 1_000_000
 _CSV_NULL = "\uffff"
 # Spreadsheet headings that stand for a column of another name.
 _CSV_HEADINGS = {"date": "txn_date"}
+# The tables that may also be a folder of files as they were delivered, each with its reader.
+_DELIVERED = {
+    "ledger_feed": deliveries.read_feed_files,
+    "flow_responses": deliveries.read_answer_files,
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the input table ``<name>.parquet``, or ``<name>.csv`` where only that exists.
 
     Columns are found by name in any order and letter case. Declared columns that the table lacks
-    come back as null, and undeclared ones are left out.
+    come back as null, and undeclared ones are left out. The feed and the saved answers may instead
+    be a folder ``<name>`` of the files themselves.
     """
     path, declared = _locate(spark, data_dir, name), TABLES[name]
-    if not path.endswith(".csv"):
+    if path.endswith(".parquet"):
         return spark.read.schema(ddl(declared)).parquet(path)
+    if path.endswith(name):
+        return _DELIVERED[name](spark, path)
     present = {column: declared.get(column, "string") for column in _csv_columns(spark, path)}
     return read_csv(spark, path, ddl(present)).select(
         *(
@@ -93,6 +101,8 @@ def _csv_columns(spark: SparkSession, path: str) -> list[str]:
 
 def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
     candidates = [f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"]
+    if name in _DELIVERED:
+        candidates.append(f"{data_dir}/{name}")
     for path in candidates:
         if storage.exists(spark, path):
             return path
