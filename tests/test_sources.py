@@ -114,6 +114,20 @@ def test_a_lookup_gives_the_current_rows_of_the_wanted_keys(spark, table):
     assert by(table.lookup(wanted.union(wanted)), "id", "value") == {"a": 1, "b": None}
 
 
+def test_a_lookup_passes_its_range_of_keys_to_the_scan(spark, table, capsys):
+    table.replace(pairs(spark, a=1, x=1))
+    table.lookup(pairs(spark, x=0, z=0)).explain("formatted")
+    assert "GreaterThanOrEqual(id,x), LessThanOrEqual(id,z)" in capsys.readouterr().out
+    assert rows(table.lookup(pairs(spark))) == []
+
+
+def test_a_lookup_finds_awkward_keys(spark, table):
+    keys = ["", " a", "a\r\n\\", "\0", "\uff5e", "\U0001f30d"]
+    table.replace(pairs(spark, **dict.fromkeys(keys, 1)))
+    for key in keys:
+        assert by(table.lookup(pairs(spark, **{key: 0})), "id").keys() == {key}
+
+
 def test_superseded_folders_are_those_that_are_no_longer_read(spark, table):
     table.replace(pairs(spark, a=1))
     table.add(pairs(spark, b=2))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tradeassay.functions.columns import date_literal, month_of
 from tradeassay.operators import distribution, feed, quality
 from tradeassay.plans.outputs import Outputs
+from tradeassay.scaling.skew import on_all_cores
 from tradeassay.scaling.staging import checkpointed
 from tradeassay.session import concurrently
 from tradeassay.sources.files import read_table
@@ -25,7 +26,7 @@ def ledger_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     ``quarantine`` with their reason and do not stop the load.
     """
     outputs = Outputs(spark, "ledger_ingest", output_dir)
-    judged = feed.judge_once(read_table(spark, data_dir, "ledger_feed"))
+    judged = feed.judge_once(on_all_cores(read_table(spark, data_dir, "ledger_feed"), "line_id"))
     loaded = Observation()
     deals = feed.current_deals(judged.frame).select(*DEAL_COLUMNS)
     transactions, _ = concurrently(
@@ -50,11 +51,9 @@ def ledger_feed_rejects(
 
     That includes valid lines that a later one has replaced. The list is saved as ``quarantine``.
     """
-    judged = checkpointed(
-        feed.judge_lines(read_table(spark, data_dir, "ledger_feed")).select(
-            *feed.QUARANTINE_COLUMNS, "transaction_id", "received_at", "status"
-        )
-    )
+    lines = on_all_cores(read_table(spark, data_dir, "ledger_feed"), "line_id")
+    needed = (*feed.QUARANTINE_COLUMNS, "transaction_id", "received_at", "status")
+    judged = checkpointed(feed.judge_lines(lines).select(*needed))
     unused = feed.rejected_lines(judged).unionByName(feed.superseded_lines(judged))
     return Outputs(spark, "ledger_feed_rejects", output_dir).table("quarantine", unused)
 

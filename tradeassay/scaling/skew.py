@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from tradeassay.functions.columns import total
 from tradeassay.scaling.staging import Staged, stage
@@ -76,16 +77,22 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     """The rows whose key occurs in ``wanted``. Keys may be hot there, but not among ``rows``.
 
     A delivery names few of a stored table's keys. If they measure small enough to broadcast, the
-    table is filtered as it is scanned instead of being shuffled.
+    table is filtered as it is scanned instead of being shuffled. Where the first key is an id, its
+    range is passed to the scan too, so a delivery of recent ids skips the older row groups.
     """
-    named = stage(wanted.select(*keys).distinct())
+    first = keys[0]
+    is_id = isinstance(wanted.schema[first].dataType, (StringType, IntegralType))
+    bounds = {"lowest": F.min(first), "highest": F.max(first)} if is_id else {}
+    named = stage(wanted.select(*keys).distinct(), **bounds)
+    if is_id:
+        rows = rows.where(F.col(first).between(named.figures["lowest"], named.figures["highest"]))
     return rows.join(named.frame.hint(named.join_hint), list(keys), "left_semi")
 
 
 def on_all_cores(table: DataFrame, row_id: str) -> DataFrame:
     """A stored table, spread by its unique id if it has too few splits to occupy the cluster.
 
-    This pays before work that costs much more per row than a shuffle, like parsing JSON.
+    This pays before work that costs much more per row than a shuffle, like parsing text.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     return table.repartition(cores, row_id) if table.rdd.getNumPartitions() < cores else table

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a file inbox, saved progress, and replaying a stored table."""
 
 import math
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ _STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream takes its settings from the session as it starts, so only one may start at a time.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -43,11 +46,12 @@ class StreamJob:
         """
         partitions = self.state_partitions or partitions
         settings = {"spark.sql.shuffle.partitions": partitions} if partitions else {}
-        if self.growing_state and self.spark.conf.get(_STATE_STORE, None) is None:
-            settings |= _STATE_ON_DISK
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        with session_settings(self.spark, settings):
-            return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
+        with _STARTING:
+            if self.growing_state and self.spark.conf.get(_STATE_STORE, None) is None:
+                settings |= _STATE_ON_DISK
+            with session_settings(self.spark, settings):
+                return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 
     def catch_up(self, partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
@@ -89,10 +93,12 @@ def updating_job(
 
 
 def read_inbox(
-    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = 2**38
+    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int | None = 2**38
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with batches of bounded size."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    """The Parquet files that arrive in a folder, as a stream of batches up to ``batch_bytes``."""
+    reader = spark.readStream.schema(schema)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(storage.require(spark, path))
 
 
@@ -132,6 +138,7 @@ def replay(
     )
     for delivery in split_by_arrival(table, arrival, deliveries):
         delivery.write.mode("append").parquet(inbox)
-        job = define_job(read_inbox(spark, inbox, table.schema), folder)
+        # Some jobs read back what they have stored for every batch, so batches are kept few.
+        job = define_job(read_inbox(spark, inbox, table.schema, batch_bytes=None), folder)
         job.catch_up(partitions)
     return job.result()
