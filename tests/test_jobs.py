@@ -44,6 +44,21 @@ def test_ingest_accounts_for_every_line(spark, odd_data, tmp_path):
     assert counts["lines_rejected"] == spark.read.parquet(str(tmp_path / "quarantine")).count()
 
 
+@pytest.mark.parametrize(
+    "plan", [ledger.ledger_upsert, ledger.vendor_totals_refresh, trade.trade_flow_upsert]
+)
+def test_a_second_merge_into_the_same_folder_changes_nothing(spark, odd_data, tmp_path, plan):
+    plan(spark, odd_data, str(tmp_path))
+    again = plan(spark, odd_data, str(tmp_path))
+    assert_same_rows(rows(again), stated_rows(plan.__name__, odd_data))
+
+
+def test_the_exchanged_ledger_serves_as_input(spark, odd_data, tmp_path):
+    ledger.ledger_csv_roundtrip(spark, odd_data, str(tmp_path))
+    passed_on = ledger.ledger_csv_roundtrip(spark, str(tmp_path / "exchange"))
+    assert_same_rows(rows(passed_on), stated_rows("ledger_csv_roundtrip", odd_data))
+
+
 def test_scoring_reports_what_the_summaries_say(spark, odd_data, tmp_path):
     scoring.score_ledger(spark, odd_data, str(tmp_path))
     figures = report(tmp_path, "score_ledger")
