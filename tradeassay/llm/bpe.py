@@ -10,7 +10,6 @@ import base64
 import heapq
 import struct
 from collections.abc import Mapping
-from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
@@ -28,8 +27,8 @@ from tradeassay.llm.perfect_hash import PerfectHash
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Token ids are stored as training loaders map them into memory.
 TOKEN_ID = np.dtype("<u4")
-# A task remembers this many merged pre-tokens of up to this many bytes.
-_REMEMBERED, _REMEMBERED_BYTES = 2**18, 64
+# A task remembers the pre-tokens that it has merged, and starts afresh once they take this much.
+_REMEMBERED_BYTES = 2**24
 
 
 class Vocabulary:
@@ -45,7 +44,7 @@ class Vocabulary:
         self._hash = PerfectHash(keys)
         self._slot_ids = np.empty(len(keys), TOKEN_ID)
         self._slot_ids[self._hash.slots(keys)] = list(ranks.values())
-        self._remembered = None
+        self._remembered = self._merged(keys[:0])
 
     @classmethod
     def load(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -75,14 +74,22 @@ class Vocabulary:
         """The packed ids of each pre-token."""
         ids = self._slot_ids[self._hash.slots(pieces)]
         whole = as_binaries(TOKEN_ID.itemsize * np.arange(len(ids) + 1), ids)
-        missed = pc.not_equal(self._tokens.take(ids), pieces)
-        merge = partial(merged_ids, self._ranks)
-        recall = self._remembered = self._remembered or lru_cache(_REMEMBERED)(merge)
-        merged = [
-            recall(piece) if len(piece) <= _REMEMBERED_BYTES else merge(piece)
-            for piece in pieces.filter(missed).to_numpy(zero_copy_only=False)
-        ]
-        return pc.replace_with_mask(whole, missed, pa.array(merged, whole.type))
+        is_missed = pc.not_equal(self._tokens.take(ids), pieces)
+        return pc.replace_with_mask(whole, is_missed, self._recall(pieces.filter(is_missed)))
+
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of pre-tokens that need merging, each of which is merged only once."""
+        known = self._remembered
+        if known.nbytes > _REMEMBERED_BYTES:
+            known = known[:0]
+        ids = known["ids"].take(pc.index_in(pieces, known["piece"]))
+        new = self._merged(pieces.filter(ids.is_null()))
+        self._remembered = pa.concat_batches([known, new])
+        return pc.replace_with_mask(ids, ids.is_null(), new["ids"])
+
+    def _merged(self, pieces: pa.Array) -> pa.RecordBatch:
+        ids = [merged_ids(self._ranks, piece) for piece in pieces.to_numpy(zero_copy_only=False)]
+        return pa.record_batch({"piece": pieces, "ids": pa.array(ids, pa.large_binary())})
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, decoded: bool = False) -> DataFrame:
