@@ -5,13 +5,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays take some thirty times the bytes of their input, and are fastest while in cache.
 _BATCH_BYTES = 2**20
+# Spark's default of 64 MB per transfer is held several times over, outside the executor's heap.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * _BATCH_BYTES
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,11 @@ def computed(
     """Apply ``compute`` to one Arrow array per input; it gives one array per returned field.
 
     A call gets at most ``max_rows`` rows and a megabyte. A longer row comes alone, and whole.
+    A session that does not set the size of its Arrow transfers is given a small one.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_TRANSFER_SETTING, None) is None:
+        settings.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     schema = StructType.fromDDL(returns)
     fields = list(to_arrow_schema(schema))
 
