@@ -63,8 +63,8 @@ def drop_near_duplicates(docs: DataFrame, settings: Similarity = Similarity()) -
     exceptions = stage(
         _grouped(docs, settings)
         .where(~F.col("kept") | (F.col("claims") > 1))
-        .select(*ROW_KEY, "component", "kept")
-        .distinct(),
+        .dropDuplicates(ROW_KEY)
+        .select(*ROW_KEY, "component", "kept"),
         tied=F.count_if("kept"),
     )
     marked = attach(packed(docs), exceptions, ROW_KEY)
