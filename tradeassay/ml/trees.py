@@ -1,34 +1,43 @@
-"""Random forest and gradient-boosted trees on the raw features of a deal, trained by MLlib."""
+"""Random forest and gradient-boosted trees on the raw features of a deal, trained by MLlib.
+
+Every training deal is a row of its own, and every deal is scored from its own values. Each level of
+a category keeps its identity, and trees split the levels as an unordered set.
+"""
 
 import math
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeassay.functions.columns import flag
-from tradeassay.ml.features import has_all_features
-from tradeassay.ml.pooling import FEATURES, PLACES, Grid, PooledDeals, cell_features
+from tradeassay.functions.columns import flag, named, total
+from tradeassay.ml.features import category_levels, has_all_features, with_level_codes
 from tradeassay.ml.split import SEED
-from tradeassay.scaling.skew import attach
-from tradeassay.scaling.staging import checkpointed
+from tradeassay.scaling.staging import Staged, checkpointed, stage
 from tradeassay.session import rows_per_task
 from tradeassay.sources import files, storage
+from tradeassay.sources.schemas import DEAL_CATEGORIES, DEAL_NUMBERS
+
+FEATURES = (*DEAL_NUMBERS, *DEAL_CATEGORIES)
 
 # A task that visits fewer rows than this per pass spends more time being scheduled than working.
-_FEWEST_VISITS_PER_TASK = 15_000
+_FEWEST_VISITS_PER_TASK = 30_000
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest in which both classes have the same total weight."""
+    """A random forest in which both classes have the same total weight.
+
+    A split considers up to ``max_bins`` cut points of a number, and all levels of a category.
+    """
 
     trees: int = 100
     depth: int = 10
     min_leaf_rows: int = 5
+    max_bins: int = 256
     balanced: bool = True
 
     @property
@@ -36,27 +45,29 @@ class Forest:
         """The trees are independent, so all grow together."""
         return self.trees
 
-    def estimator(self, seed: int) -> Estimator:
+    def estimator(self, **common) -> Estimator:
         """The MLlib estimator with these settings."""
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             cacheNodeIds=True,
-            maxBins=PLACES,
-            weightCol="weight",
-            seed=seed,
+            **common,
         )
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees, each grown on a random share of the rows."""
+    """Gradient-boosted trees, each grown on a random share of the rows.
+
+    A split considers up to ``max_bins`` cut points of a number, and all levels of a category.
+    """
 
     trees: int = 100
     depth: int = 4
     learning_rate: float = 0.05
     subsample: float = 0.8
+    max_bins: int = 512
     balanced: bool = False
 
     @property
@@ -64,38 +75,57 @@ class Boosting:
         """Each tree corrects the ones before it, so they grow one at a time."""
         return 1
 
-    def estimator(self, seed: int) -> Estimator:
+    def estimator(self, **common) -> Estimator:
         """The MLlib estimator with these settings."""
         return GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
             subsamplingRate=self.subsample,
-            maxBins=PLACES,
-            weightCol="weight",
-            seed=seed,
+            **common,
         )
 
 
+@dataclass(frozen=True)
+class Examples:
+    """Training deals with a ``label``, and the ``code`` of each ``category`` and ``level``."""
+
+    deals: DataFrame
+    levels: Staged
+
+    @property
+    def count(self) -> int:
+        """The number of deals."""
+        return self.levels.figures["deals"] // len(DEAL_CATEGORIES)
+
+
 @dataclass(frozen=True)
 class TreeClassifier:
-    """A trained ensemble with the grid that it sees deals through.
+    """A trained ensemble with the levels that it knows.
 
-    After training on a single class it has neither, and gives every deal the overall share.
+    After training on a single class it has no trees, and gives every deal the overall share.
     """
 
-    overall_share: float
-    grid: Grid | None = None
+    levels: Staged
     model: PipelineModel | None = None
 
     def score(self, deals: DataFrame, probability: str = "probability") -> DataFrame:
-        """Add the score for label 1, from 0 to 1; null for a deal that lacks a feature."""
+        """Add the score for label 1, from 0 to 1; null for a deal that lacks a feature.
+
+        A level that training has not seen is scored like its category's level of median risk.
+        """
         if self.model is None:
-            scored, chance = deals, F.lit(self.overall_share)
+            scored, chance = deals, F.lit(_overall_share(self.levels))
         else:
-            placed = self.grid.place(deals)
-            scored, chance = attach(placed, self._cell_scores(placed), ["cell"]), F.col("chance")
-        return scored.select(*deals.columns, F.when(has_all_features(), chance).alias(probability))
+            # Outputs without a name are not computed. Passing settings also makes MLlib use a copy,
+            # which lacks the training summary; that holds the session and cannot be sent to tasks.
+            (trees,) = self.model.stages
+            outputs = {trees.rawPredictionCol: "", trees.predictionCol: ""}
+            outputs[trees.probabilityCol] = "_chances"
+            scored = trees.transform(_with_features(deals, self.levels), outputs)
+            chance = vector_to_array(F.col("_chances"))[1]
+        own = map(named, deals.columns)
+        return scored.select(*own, F.when(has_all_features(), chance).alias(probability))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of what the trees' splits gained; empty without trees."""
@@ -105,74 +135,106 @@ class TreeClassifier:
         return dict(zip(FEATURES, shares, strict=True))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the classifier to a new folder. Its summary comes last and marks it as whole."""
+        """Write the classifier to a new folder. Its levels come last and mark it as whole."""
         if self.is_saved(spark, path):
             raise FileExistsError(f"{path} already holds a classifier.")
         if self.model is not None:
-            self.grid.save(path)
             self.model.write().overwrite().save(f"{path}/trees")
-        share = F.lit(self.overall_share).alias("overall_share")
-        spark.range(1).select(share).write.mode("overwrite").parquet(f"{path}/summary")
+        files.write_parquet(self.levels.frame, f"{path}/levels")
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
         """Whether the folder holds a whole classifier."""
-        return files.is_complete(spark, f"{path}/summary")
+        return files.is_complete(spark, f"{path}/levels")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeClassifier":
         """Read a saved classifier."""
-        (overall_share,) = spark.read.parquet(storage.require(spark, f"{path}/summary")).first()
-        if overall_share in (0, 1):
-            return cls(overall_share)
-        return cls(overall_share, Grid.load(spark, path), PipelineModel.load(f"{path}/trees"))
-
-    def _cell_scores(self, placed: DataFrame) -> DataFrame:
-        """Send each occupied cell through the trees once, on all cores however few the cells."""
-        cores = placed.sparkSession.sparkContext.defaultParallelism
-        cells = placed.select("cell").distinct().repartition(cores)
-        # Outputs without a name are not computed. Passing settings also makes MLlib use a copy,
-        # which lacks the training summary; that holds the session and cannot be sent to tasks.
-        (trees,) = self.model.stages
-        unwanted = {trees.rawPredictionCol: "", trees.predictionCol: ""}
-        scored = trees.transform(cells.withColumn("features", cell_features()), unwanted)
-        return scored.select("cell", vector_to_array(F.col("probability"))[1].alias("chance"))
+        levels = _measured(spark.read.parquet(storage.require(spark, f"{path}/levels")))
+        if _overall_share(levels) in (0, 1):
+            return cls(levels)
+        return cls(levels, PipelineModel.load(f"{path}/trees"))
+
+
+def training_examples(deals: DataFrame, label: str) -> Examples:
+    """All deals that have every feature and a label of 0 or 1."""
+    usable = deals.where(has_all_features() & F.col(label).isin(0, 1))
+    examples = usable.select("transaction_id", *FEATURES, F.col(label).alias("label"))
+    category = Window.partitionBy("category")
+    by_risk = category.orderBy(F.col("positives") / F.col("deals"), "level")
+    in_upper_half = 2 * F.sum("deals").over(by_risk) >= F.sum("deals").over(category)
+    levels = (
+        examples.select("label", category_levels())
+        .groupBy("category", "level")
+        .agg(F.count("*").alias("deals"), F.sum("label").alias("positives"))
+        .withColumns({"code": F.row_number().over(by_risk) - 1, "in_upper_half": in_upper_half})
+    )
+    return Examples(examples, _measured(levels))
 
 
 def fit_trees(
-    pooled: PooledDeals, settings: Forest | Boosting, seed: int = SEED, core_share: float = 1.0
+    examples: Examples, settings: Forest | Boosting, seed: int = SEED, core_share: float = 1.0
 ) -> TreeClassifier:
-    """Train on pooled deals. The same deals and seed give the same trees on the same cluster.
+    """Train on all examples. The same deals and seed give the same trees on the same cluster.
 
     Models trained side by side should each take a ``core_share``, or boosting's hundreds of short
     jobs will each wait behind the other model's long tasks.
     """
-    if pooled.bundles is None:
-        return TreeClassifier(pooled.overall_share)
-
-    weight = F.col("deals")
-    if settings.balanced:
-        share = pooled.overall_share
-        weight /= 2 * F.when(F.col("label") == 1, share).otherwise(1 - share)
-    # MLlib draws its samples by partition and position, so both are fixed by the cell.
+    levels, share = examples.levels, _overall_share(examples.levels)
+    if share in (0, 1):
+        return TreeClassifier(levels)
+
+    class_share = F.when(F.col("label") == 1, share).otherwise(1 - share)
+    weight = 1 / (2 * class_share) if settings.balanced else F.lit(1.0)
+    # MLlib draws its samples by partition and position, so both are fixed by the id.
     training = checkpointed(
-        pooled.bundles.frame.repartition(_task_count(pooled, settings, core_share), "cell")
-        .sortWithinPartitions("cell", "label")
-        .select(cell_features().alias("features"), "label", weight.alias("weight"))
+        _with_features(examples.deals, levels)
+        .repartition(_task_count(examples, settings, core_share), "transaction_id")
+        .sortWithinPartitions("transaction_id")
+        .select("_features", "label", weight.alias("weight"))
     )
-    model = Pipeline(stages=[settings.estimator(seed)]).fit(training)
-    return TreeClassifier(pooled.overall_share, pooled.grid, model)
+    bins = max(settings.max_bins, *(levels.figures[name] for name in DEAL_CATEGORIES))
+    trees = settings.estimator(featuresCol="_features", weightCol="weight", maxBins=bins, seed=seed)
+    return TreeClassifier(levels, Pipeline(stages=[trees]).fit(training))
+
+
+def with_prediction(
+    scored: DataFrame, prediction: str = "prediction", probability: str = "probability"
+) -> DataFrame:
+    """Add 1 where the probability is above a half, 0 where it is not, and null where it is null."""
+    chance = F.col(probability)
+    return scored.withColumn(prediction, F.when(chance.isNotNull(), flag(chance > 0.5)))
+
+
+def _measured(levels: DataFrame) -> Staged:
+    """The levels with their totals, and each category's number of levels and median code."""
+    figures = {"deals": total("deals"), "positives": total("positives")}
+    for name in DEAL_CATEGORIES:
+        own = F.col("category") == name
+        figures[name] = F.count_if(own)
+        figures[f"{name}_median"] = F.min(F.when(own & F.col("in_upper_half"), F.col("code")))
+    return stage(levels, **figures)
+
+
+def _overall_share(levels: Staged) -> float:
+    return levels.figures["positives"] / max(levels.figures["deals"], 1)
 
 
-def with_prediction(scored: DataFrame, prediction: str = "prediction") -> DataFrame:
-    """Add 1 where ``probability`` is above a half, 0 where it is not, and null where it is null."""
-    probability = F.col("probability")
-    return scored.withColumn(prediction, F.when(probability.isNotNull(), flag(probability > 0.5)))
+def _with_features(deals: DataFrame, levels: Staged) -> DataFrame:
+    """Add ``_features``, a vector in the order of ``FEATURES`` whose categories are marked."""
+    values = [F.zeroifnull(name) for name in DEAL_NUMBERS]
+    kinds = {"numeric": [{"idx": place} for place in range(len(values))], "nominal": []}
+    for name in DEAL_CATEGORIES:
+        kinds["nominal"].append({"idx": len(values), "num_vals": levels.figures[name]})
+        values.append(F.coalesce(f"{name}_code", F.lit(levels.figures[f"{name}_median"])))
+    vector = array_to_vector(F.array(*values)).alias("_features", metadata={"ml_attr": kinds})
+    narrow = deals.select(*FEATURES, F.struct("*").alias("_deal"))
+    return with_level_codes(narrow, levels).select("_deal.*", vector)
 
 
-def _task_count(pooled: PooledDeals, settings: Forest | Boosting, core_share: float) -> int:
+def _task_count(examples: Examples, settings: Forest | Boosting, core_share: float) -> int:
     """As many tasks as have enough to do; more than there are cores only for very many rows."""
-    spark, rows = pooled.bundles.frame.sparkSession, pooled.bundles.rows
+    spark, rows = examples.deals.sparkSession, examples.count
     busy_cores = rows * settings.trees_per_pass // _FEWEST_VISITS_PER_TASK
     needed = math.ceil(rows / rows_per_task(spark))
     return max(min(busy_cores, int(core_share * spark.sparkContext.defaultParallelism)), needed)

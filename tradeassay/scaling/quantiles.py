@@ -60,15 +60,6 @@ def estimated_quantiles(
             return _read_off(searches, fractions, by)
 
 
-def bin_starts(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
-    """Per column, the ascending lowest values of up to ``bins`` ranges with similar row counts."""
-    values = _banded(rows.unpivot([], list(columns), "column", "value"), "value", ["column"])
-    number = F.floor(bins * F.col("before") / F.col("value_count"))
-    ranges = _bands(values, ["column"]).groupBy("column", number).agg(F.min("low").alias("start"))
-    found = ranges.collect()
-    return {name: sorted(row.start for row in found if row.column == name) for name in columns}
-
-
 def _banded(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Each row's group, its ``value`` and the number of the ``band`` that holds it."""
     value = F.col(column).cast("double")
