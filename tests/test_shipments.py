@@ -67,8 +67,7 @@ def test_learned_delays_match_a_regression_on_dummies(spark, any_data):
         assert is_outlier == (abs(expected[-1]) > 2.5)
 
 
-@pytest.mark.parametrize("direct_levels", [1_000, 0], ids=["directly", "iteratively"])
-def test_two_factor_fit_with_unconnected_parts(spark, direct_levels):
+def test_two_factor_fit_with_unconnected_parts(spark):
     rng = np.random.default_rng(1)
     part = rng.integers(0, 2, 120)
     columns = {
@@ -77,7 +76,7 @@ def test_two_factor_fit_with_unconnected_parts(spark, direct_levels):
         "y": rng.normal(50, 20, 121),
     }
     table = spark.createDataFrame(pa.table(columns))
-    fit = fit_two_factors(table, "y", ["group"], "level", direct_levels)
+    fit = fit_two_factors(table, "y", ["group"], "level")
     cells = {(row["group"], row["level"]): row["fitted"] for row in rows(fit.cells.frame)}
     expected = fitted_by_dummies(columns["y"], columns["group"], columns["level"])
     found = [cells[key] for key in zip(columns["group"], columns["level"])]
@@ -85,6 +84,20 @@ def test_two_factor_fit_with_unconnected_parts(spark, direct_levels):
     assert fit.sigma == pytest.approx(np.std(columns["y"] - expected))
 
 
+def test_two_factor_fit_with_thousands_of_levels(spark):
+    rng = np.random.default_rng(2)
+    groups, levels = rng.zipf(1.5, 50_000) % 300, rng.integers(0, 3_000, 50_000)
+    target = groups + levels % 17 + rng.normal(0, 5, 50_000)
+    table = spark.createDataFrame(pa.table({"group": groups, "level": levels, "y": target}))
+    fit = fit_two_factors(table, "y", ["group"], "level")
+    cells = {(row["group"], row["level"]): row["fitted"] for row in rows(fit.cells.frame)}
+    residuals = target.copy()
+    for factor in (groups, levels) * 100:
+        means = np.bincount(factor, residuals) / np.maximum(np.bincount(factor), 1)
+        residuals -= means[factor]
+    assert np.allclose([cells[key] for key in zip(groups, levels)], target - residuals, 0, 1e-7)
+
+
 def test_a_perfect_fit_has_no_outliers(spark):
     table = [shipment(1, 40), shipment(2, 47, incoterm="CIF"), shipment(3, 300, "PER")]
     outliers = learned_delay_outliers(frame(spark, "shipments", table))
@@ -126,6 +139,18 @@ def test_the_loss_model_copes_with_next_to_no_losses(spark, losses):
     assert all(0 < row["expected_loss"] < np.inf for row in found)
 
 
+def test_every_day_and_every_dollar_changes_the_expected_loss(spark):
+    settled = [
+        shipment(n, 10 * n, cargo_value_usd=1_000.0 * (1 + n % 3), loss_usd=n * (1.0 + n % 3))
+        for n in range(30)
+    ]
+    cases = [(400, 1_000.0), (800, 1_000.0), (800, 1_001.0)]
+    asked = [shipment(30 + n, days, cargo_value_usd=cargo) for n, (days, cargo) in enumerate(cases)]
+    table = frame(spark, "shipments", settled + asked)
+    found = by(expected_losses(table), "shipment_id", "expected_loss")
+    assert found[30] < found[31] < found[32]
+
+
 def test_no_shipments_give_no_rows(spark, empty_data):
     assert rows(shipments.delay_regression_outliers(spark, empty_data)) == []
     assert rows(shipments.shipment_loss_tweedie(spark, empty_data)) == []
@@ -135,6 +160,6 @@ def test_the_iteration_gets_through_many_steps(spark):
     # Each group links one level to the next, so an effect needs a step per level to spread.
     chain = [(group, level, level**1.5) for group in range(21) for level in (group, group + 1)]
     table = spark.createDataFrame(chain, "group int, level int, delay double")
-    model = fit_two_factors(table, "delay", ["group"], "level", direct_levels=0)
+    model = fit_two_factors(table, "delay", ["group"], "level")
     for cell in rows(model.cells.frame):
         assert cell["fitted"] == pytest.approx(cell["level"] ** 1.5, abs=1e-7)

@@ -9,10 +9,6 @@ from tradeassay.functions.columns import add_all, all_filled, clip
 from tradeassay.operators.shipments import delay_days
 from tradeassay.scaling.staging import stage
 
-# Beyond a year, more delay says nothing new; the limit also keeps a mistyped date harmless.
-_LONGEST_TELLING_DELAY = 365
-# Cargo values are taken in steps of 5%, far finer than losses can be told apart.
-_CARGO_STEP = 0.05
 # Just enough penalty to keep the fit defined when a feature is constant or losses are very few.
 _RIDGE = 1e-4
 # What is predicted when no loss has ever been settled: positive, but less than a cent.
@@ -21,15 +17,19 @@ _NO_KNOWN_LOSS = 1e-6
 _LOG_RANGE = 50.0
 
 
-def expected_losses(shipments: DataFrame, variance_power: float = 1.5) -> DataFrame:
+def expected_losses(
+    shipments: DataFrame, variance_power: float = 1.5, delay_scale_days: float = 100.0
+) -> DataFrame:
     """Add ``expected_loss`` to each shipment that has both times and a non-negative cargo value.
 
-    A Tweedie regression with a log link learns it from the settled shipments' cargo and delay.
+    A Tweedie regression with a log link learns it from the settled shipments' cargo and delay. The
+    delay counts in proportion up to about ``delay_scale_days`` and by its logarithm beyond, so a
+    mistyped year cannot dominate the fit.
     """
     known = all_filled(["deal_at", "shipped_at"]) & (F.col("cargo_value_usd") >= 0)
     features = {
-        "_cargo": F.rint(F.log1p("cargo_value_usd") / _CARGO_STEP) * _CARGO_STEP,
-        "_delay": clip(delay_days(), 0, _LONGEST_TELLING_DELAY) / _LONGEST_TELLING_DELAY,
+        "_cargo": F.log1p("cargo_value_usd"),
+        "_delay": F.asinh(delay_days() / delay_scale_days),
     }
     usable = shipments.where(known).withColumns(features)
     expected = _fit_losses(usable.where(F.col("loss_usd") >= 0), list(features), variance_power)
@@ -37,25 +37,16 @@ def expected_losses(shipments: DataFrame, variance_power: float = 1.5) -> DataFr
 
 
 def _fit_losses(settled: DataFrame, features: list[str], variance_power: float) -> Column:
-    """The fitted loss as an expression of the features, from one pass over the shipments.
-
-    To a Tweedie model, shipments with equal features are the same as one with their mean loss and
-    their number as its weight. So the iterations run over those cells, which are few.
-    """
-    cells = stage(
-        settled.groupBy(*features).agg(F.avg("loss_usd").alias("loss"), F.count("*").alias("size")),
-        sized=False,
-        mean_loss=F.try_divide(F.sum(F.col("loss") * F.col("size")), F.sum("size")),
-    )
-    mean_loss = cells.figures["mean_loss"]
+    """The fitted loss as an expression of the features. The iterations read a narrow copy."""
+    examples = stage(settled.select(*features, "loss_usd"), sized=False, mean=F.avg("loss_usd"))
+    mean_loss = examples.figures["mean"]
     if not mean_loss:
         return F.lit(_NO_KNOWN_LOSS)
-    relative = cells.frame.withColumn("label", F.col("loss") / mean_loss)
+    relative = examples.frame.withColumn("label", F.col("loss_usd") / mean_loss)
     model = GeneralizedLinearRegression(
         family="tweedie",
         variancePower=variance_power,
         linkPower=0.0,
-        weightCol="size",
         regParam=_RIDGE,
         tol=1e-4,
     ).fit(VectorAssembler(inputCols=features, outputCol="features").transform(relative))

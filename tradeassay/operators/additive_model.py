@@ -2,11 +2,12 @@
 
 Rows are reduced to cells, one per group and level. For given level effects the best group effect
 is just a mean, so the groups drop out however many there are, and one equation per level is left.
-Up to a thousand levels those are solved directly; beyond that, by conjugate gradients on Spark.
+Conjugate gradients solve those: the driver holds a few numbers per level, and each step is one pass
+over the cells. The steps needed follow how well routes connect the levels, not how many there are.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -15,15 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.functions.columns import total
 from tradeassay.scaling.skew import attach
-from tradeassay.scaling.staging import Staged, checkpointed, stage, written
+from tradeassay.scaling.staging import Staged, checkpointed, stage
 
-_DIRECT_LEVELS = 1_000
-# Equations are scaled to a diagonal of at most 1; smaller eigenvalues are exact dependencies.
-_DEPENDENT = 1e-13
-# Iteration ends when the square of a level's mean residual is this small on average.
-_CONVERGED = 1e-20
+# A vector of this many effects takes 40 MB. A column with more values is no list of terms.
+_MAX_LEVELS = 5_000_000
+# Iteration ends when no level's mean residual is above this.
+_CONVERGED = 1e-10
 
 
 class TwoFactorFit(NamedTuple):
@@ -33,29 +32,19 @@ class TwoFactorFit(NamedTuple):
     sigma: float
 
 
-def fit_two_factors(
-    rows: DataFrame,
-    target: str,
-    group: Sequence[str],
-    level: str,
-    direct_levels: int = _DIRECT_LEVELS,
-) -> TwoFactorFit:
+def fit_two_factors(rows: DataFrame, target: str, group: Sequence[str], level: str) -> TwoFactorFit:
     """Fit ``target`` as a ``group`` effect plus a ``level`` effect. None of them may be null."""
     cells = checkpointed(
         rows.groupBy(*group, level).agg(
+            F.xxhash64(level).alias("key"),
             F.count("*").cast("double").alias("n"),
             F.avg(target).alias("mean"),
             F.var_pop(target).alias("variance"),
         )
     )
-    equations = _LevelEquations(cells, list(group), level)
-    levels = stage(equations.imbalance(cells, F.col("mean")))
-    few_levels = levels.rows <= direct_levels and levels.broadcastable
-    solve = equations.solve_directly if few_levels else equations.solve_iteratively
-
-    adjusted = equations.centred(equations.spread(solve(levels)), F.col("mean") - F.col("effect"))
+    with_effects = attach(cells, _level_effects(cells, group), ["key"])
     fitted = stage(
-        adjusted.select(
+        _centred(with_effects, group, F.col("mean") - F.col("effect")).select(
             *group,
             level,
             "n",
@@ -68,95 +57,64 @@ def fit_two_factors(
     return TwoFactorFit(fitted.narrowed(lambda frame: frame.drop("n", "error")), sigma)
 
 
-class _LevelEquations:
-    """The normal equations of the level effects once the group effects are eliminated."""
-
-    def __init__(self, cells: DataFrame, group: list[str], level: str):
-        self.cells, self.group, self.level = cells, group, level
-
-    def spread(self, per_level: DataFrame | Staged) -> DataFrame:
-        """The cells with their level's figures."""
-        return attach(self.cells, per_level, [self.level])
-
-    def centred(self, cells: DataFrame, value: Column) -> DataFrame:
-        """Add ``centred``: the value less its mean over the rows of the cell's group."""
-        mean = F.sum(F.col("n") * value) / F.sum("n")
-        means = cells.groupBy(*self.group).agg(mean.alias("group_mean"))
-        with_means = attach(cells, means, self.group)
-        return with_means.withColumn("centred", value - F.col("group_mean"))
+def _centred(cells: DataFrame, group: Sequence[str], value: Column) -> DataFrame:
+    """Add ``centred``: the value less its mean over the rows of the cell's group."""
+    means = cells.groupBy(*group).agg((F.sum(F.col("n") * value) / F.sum("n")).alias("group_mean"))
+    return attach(cells, means, group).withColumn("centred", value - F.col("group_mean"))
 
-    def imbalance(self, cells: DataFrame, value: Column) -> DataFrame:
-        """Per level, its number of rows (``weight``) and their summed centred value."""
-        return (
-            self.centred(cells, value)
-            .groupBy(self.level)
-            .agg(F.sum("n").alias("weight"), F.expr("sum(n * centred)").alias("imbalance"))
-        )
 
-    def solve_directly(self, levels: Staged) -> DataFrame:
-        """The ``effect`` per level from the dense system, whose size the caller has checked."""
-        known = levels.frame.toArrow()
-        weights, imbalance = known["weight"].to_numpy(), known["imbalance"].to_numpy()
-        spark = self.cells.sparkSession
-        places = pa.table({self.level: known[self.level], "place": np.arange(len(weights))})
-
-        overlap = np.zeros((len(weights), len(weights)))
-        entries = self._overlap(spark.createDataFrame(places), len(weights)).toArrow()
-        overlap.flat[entries["entry"].to_numpy()] = entries["overlap"].to_numpy()
-        scale = weights**-0.5
-        values, vectors = np.linalg.eigh(np.eye(len(weights)) - overlap * np.outer(scale, scale))
-        basis = scale[:, None] * vectors[:, values > _DEPENDENT]
-        effects = basis @ (basis.T @ imbalance / values[values > _DEPENDENT])
-        return spark.createDataFrame(pa.table({self.level: known[self.level], "effect": effects}))
-
-    def _overlap(self, places: DataFrame, size: int) -> DataFrame:
-        """The matrix that sums ``n n' / sum(n)`` over the groups' vectors of rows per level."""
-
-        def accumulate(batches):
-            overlap = np.zeros((size, size))
-            for batch in batches:
-                for group in batch.to_pylist():
-                    at, counts = group["places"], np.array(group["counts"])
-                    overlap[np.ix_(at, at)] += np.outer(counts, counts) / counts.sum()
-            filled = np.flatnonzero(overlap)
-            yield pa.record_batch({"entry": filled, "overlap": overlap.flat[filled]})
-
-        vectors = (
-            self.cells.join(F.broadcast(places), self.level)
-            .groupBy(*self.group)
-            .agg(F.collect_list(F.struct("place", "n")).alias("cells"))
-            .select(F.col("cells.place").alias("places"), F.col("cells.n").alias("counts"))
-        )
-        per_task = vectors.mapInArrow(accumulate, "entry bigint, overlap double")
-        return per_task.groupBy("entry").agg(F.sum("overlap").alias("overlap"))
-
-    def solve_iteratively(self, levels: Staged) -> DataFrame:
-        """The ``effect`` per level by preconditioned conjugate gradients, one pass per step."""
-        residual, direction = F.col("residual"), F.col("direction")
-        mean_residual = residual / F.col("weight")
-        norms = {"energy": total(residual * mean_residual), "error": total(F.pow(mean_residual, 2))}
-        start = levels.frame.withColumnRenamed("imbalance", "residual")
-        state = stage(start.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}), **norms)
-        momentum = 0.0
-        for _ in range(10 * levels.rows + 1):
-            if state.figures["error"] <= _CONVERGED * levels.rows:
-                return state.frame.select(self.level, "effect")
-            energy = state.figures["energy"]
-            aimed = state.narrowed(partial(_aimed, mean_residual + momentum * direction))
-            response = self.imbalance(self.spread(aimed), direction)
-            probed = stage(
-                aimed.frame.join(response.drop("weight"), self.level),
-                curvature=F.sum(direction * F.col("imbalance")),
-            )
-            step = energy / probed.figures["curvature"]
-            moved = {
-                "effect": F.col("effect") + step * direction,
-                "residual": residual - step * F.col("imbalance"),
-            }
-            state = stage(probed.frame.withColumns(moved).drop("imbalance"), keep=written, **norms)
-            momentum = state.figures["energy"] / energy
-        raise ArithmeticError("The level effects did not converge.")
-
-
-def _aimed(direction: Column, state: DataFrame) -> DataFrame:
-    return state.withColumn("direction", direction)
+def _level_effects(cells: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The ``effect`` of each level's ``key``."""
+    levels = stage(
+        _centred(cells, group, F.col("mean"))
+        .groupBy("key")
+        .agg(F.sum("n").alias("weight"), F.expr("sum(n * centred)").alias("imbalance"))
+    )
+    if levels.rows > _MAX_LEVELS:
+        raise ValueError(f"Cannot fit an effect for each of {levels.rows} levels.")
+    known = levels.frame.toArrow().sort_by("key")
+    keys, weights, imbalance = (column.to_numpy() for column in known.columns)
+    # A group has at most one cell per level, and one with a single cell says nothing about levels.
+    groups = checkpointed(
+        cells.groupBy(*group)
+        .agg(F.collect_list(F.struct("key", "n")).alias("cells"))
+        .where(F.size("cells") > 1)
+        .select("cells")
+    )
+    effects = _conjugate_gradients(partial(_imbalance_of, groups, keys), imbalance, weights)
+    return cells.sparkSession.createDataFrame(pa.table({"key": keys, "effect": effects}))
+
+
+def _imbalance_of(groups: DataFrame, keys: np.ndarray, effects: np.ndarray) -> np.ndarray:
+    """Per level, the sum over its rows of its effect less the mean effect in the row's group."""
+
+    def centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners = batch["cells"].value_parent_indices().to_numpy()
+            cell_keys, counts = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+            places = np.searchsorted(keys, cell_keys)
+            means = np.bincount(owners, counts * effects[places]) / np.bincount(owners, counts)
+            parts = counts * (effects[places] - means[owners])
+            yield pa.record_batch({"place": places, "part": parts})
+
+    sums = groups.mapInArrow(centre, "place bigint, part double").groupBy("place").sum("part")
+    places, parts = (column.to_numpy() for column in sums.toArrow().columns)
+    return np.bincount(places, parts, len(keys))
+
+
+def _conjugate_gradients(
+    apply: Callable[[np.ndarray], np.ndarray], residual: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """The effects that ``apply`` maps to the first residual, with the weights as preconditioner."""
+    effects, direction, last_energy = np.zeros_like(residual), np.zeros_like(residual), 1.0
+    tolerance = _CONVERGED * max(np.abs(residual / weights).max(initial=0) / 100, 1)
+    for _ in range(10 * len(weights) + 10):
+        if np.all(np.abs(residual) <= tolerance * weights):
+            return effects
+        energy = residual @ (residual / weights)
+        direction = residual / weights + energy / last_energy * direction
+        response = apply(direction)
+        step = energy / (direction @ response)
+        effects, residual = effects + step * direction, residual - step * response
+        last_energy = energy
+    raise ArithmeticError("The level effects did not converge.")
