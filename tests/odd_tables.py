@@ -40,6 +40,7 @@ def odd_tables(seed):
         "flow_responses": _responses(rng),
         "price_bars": _bars(rng),
         "country_indicators": _indicators(rng),
+        "bills_of_lading": _bills(rng),
         "countries": [
             {"iso3": "CHN", "country_name": "China", "numeric_code": "156"},
             {"iso3": "CHL", "country_name": "Chile", "numeric_code": "152"},
@@ -140,6 +141,26 @@ def _shipments(rng):
     ]
 
 
+def _bills(rng):
+    def lot():
+        return {
+            "transaction_id": _sometimes(rng, f"T{rng.randint(0, 450):04d}", "T0001", "", None),
+            "hs_code": _sometimes(rng, "7403", "7502", None),
+            "value_usd": rng.choice([*_AMOUNTS, 12_000.0]),
+        }
+
+    def cargo():
+        lots = [_sometimes(rng, lot(), None) for _ in range(rng.randint(0, 9))]
+        return _sometimes(rng, lots, None)
+
+    versions = {(rng.choice([1, rng.randint(2, 150)]), rng.randint(0, 90)) for _ in range(300)}
+    rows = [
+        {"bill_id": bill_id, "issued_at": NOON + dt.timedelta(day), "cargo": cargo()}
+        for bill_id, day in sorted(versions)
+    ]
+    return rows + rng.sample(rows, 20)
+
+
 def _flows(rng):
     versions = {(rng.choice([1, rng.randint(2, 150)]), rng.randint(0, 90)) for _ in range(400)}
     rows = [

@@ -19,6 +19,9 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    TABLES["bills_of_lading"]["cargo"]: pa.list_(
+        pa.struct(dict(transaction_id=pa.string(), hs_code=pa.string(), value_usd=pa.float64()))
+    ),
 }
 
 DAY = dt.date(2023, 3, 1)

@@ -28,6 +28,17 @@ def parse_date(text: Column) -> Column:
     return iso.try_cast("date")
 
 
+def csv_records(text: Column, fields: int) -> Column:
+    """The lines of a file's text, except that a record may go on over quoted line breaks.
+
+    Only a well-formed record with all its fields may, so a stray quote spoils just its own line.
+    """
+    end = r"(?:\r\n|[\r\n]|\z)"
+    field = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+    pattern = rf"(?!\z)((?:{field},){{{fields - 1}}}{field}|[^\r\n]*+){end}"
+    return F.regexp_extract_all(text, F.lit(pattern))
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of one RFC 4180 record, still quoted; null if its quoting is broken."""
     terminated = F.concat(line, F.lit(","))

@@ -62,7 +62,8 @@ def judge_answers(responses: DataFrame) -> DataFrame:
     """Add the parsed ``records`` of each saved answer, or the ``reason`` why it has none.
 
     Spark's JSON reader stops at the end of the first value and ignores what follows. So the answer
-    is read inside an envelope whose last field is reached only if nothing does.
+    is read inside an envelope whose last field must be reached, and as an array's only element.
+    Whatever follows it could continue one of the two, but not both.
     """
     payload, parsed = F.col("payload"), F.col("_parsed")
     record = ddl({key: "string" for _, _, _, key in _FIELDS})
@@ -72,9 +73,10 @@ def judge_answers(responses: DataFrame) -> DataFrame:
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     records = parsed.answer.data
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))).eqNullSafe(1)
     reason = (
         F.when(payload.isNull() | (F.trim(payload) == ""), "empty_answer")
-        .when(parsed.complete.isNull(), "broken_json")
+        .when(parsed.complete.isNull() | ~alone, "broken_json")
         .when(records.isNull() | F.exists(records, F.isnull), "no_record_list")
     )
     return responses.withColumn("_parsed", computed_once(envelope)).select(

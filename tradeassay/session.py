@@ -1,4 +1,4 @@
-"""The Spark session, the shared folder it names, and the library's two tuning settings."""
+"""The Spark session, the shared folder it names, and the library's tuning settings."""
 
 import tempfile
 import uuid
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tradeassay.broadcastBytes"
 ROWS_PER_TASK = "spark.tradeassay.rowsPerTask"
+BATCH_BYTES = "spark.tradeassay.batchBytes"
 
 # What the library's own sessions are started with. No result depends on any of it.
 SESSION_SETTINGS = {
@@ -43,6 +44,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that a stream takes in as one batch."""
+    return int(spark.conf.get(BATCH_BYTES, str(2**38)))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""

@@ -1,55 +1,74 @@
 """Deliveries: files as their senders left them, and a stored table cut back into deliveries."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeassay.functions.parsing import csv_records
+from tradeassay.sources.schemas import DEAL_COLUMNS
+
 _BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of delivered CSV files as the table ``ledger_feed``, one row per line.
+    """A folder of delivered CSV files as the table ``ledger_feed``, one row per record.
 
-    A file counts as received when it was last written. Line ids rise within each file.
+    A file counts as received when it was last written. A line's id follows from its file's path and
+    its place there, so it is the same in every run. Quoted line breaks keep a file from being
+    split, so a task holds one whole: deliver many files, not one of gigabytes.
     """
-    return spark.read.text(folder, recursiveFileLookup=True).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        _written_at().alias("received_at"),
-        F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("csv_line"),
+    files = _whole_files(spark, folder)
+    records = F.posexplode(csv_records(F.col("content"), len(DEAL_COLUMNS)))
+    return files.select("file_id", "file_name", "written_at", records).selectExpr(
+        "file_id + pos AS line_id", "file_name", "written_at AS received_at", "col AS csv_line"
     )
 
 
 def read_answer_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of saved JSON answers as the table ``flow_responses``, one row per file."""
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.monotonically_increasing_id().alias("response_id"),
-        _written_at().alias("fetched_at"),
-        F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("payload"),
-    )
+    """A folder of saved JSON answers as the table ``flow_responses``, with an id from each path."""
+    files = _whole_files(spark, folder).drop("file_name")
+    return files.toDF("response_id", "fetched_at", "payload")
 
 
 def split_by_arrival(table: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
-    """The table as up to ``parts`` deliveries of consecutive days; undated rows come last.
+    """The table as up to ``parts`` deliveries of consecutive days; undated rows come last."""
+    return cut_at(table, arrival, plan_deliveries(table, arrival, parts)["cuts"])
+
+
+def plan_deliveries(table: DataFrame, arrival: str, parts: int) -> dict:
+    """The number of ``rows``, and the ``cuts``: the days since 1970 on which deliveries begin.
 
     The cuts follow the daily row counts, so a stray date does not leave one delivery with it all.
     """
-    time = F.col(arrival)
-    daily = table.groupBy(F.unix_date(F.to_date(time)).alias("day")).count()
+    daily = table.groupBy(F.unix_date(F.to_date(arrival)).alias("day")).count()
     shares = [part / parts for part in range(1, parts + 1)]
-    (last_days,) = daily.select(F.percentile("day", shares, F.col("count"))).first()
-    if last_days is None:
-        return [table]
-    *earlier_ends, final_day = map(math.floor, last_days)
-    deliveries, remaining = [], F.lit(True)
-    for next_start in sorted({min(end + 1, final_day) for end in earlier_ends}):
-        cut = F.date_from_unix_date(F.lit(next_start))
+    last_days, rows = daily.agg(F.percentile("day", shares, F.col("count")), F.sum("count")).first()
+    *earlier_ends, final_day = map(math.floor, last_days or [0])
+    return {"rows": rows or 0, "cuts": sorted({min(end + 1, final_day) for end in earlier_ends})}
+
+
+def cut_at(table: DataFrame, arrival: str, cuts: Sequence[int]) -> list[DataFrame]:
+    """The table's rows before, between and from those days."""
+    time, deliveries, remaining = F.col(arrival), [], F.lit(True)
+    for day in cuts:
+        cut = F.date_from_unix_date(F.lit(day))
         deliveries.append(table.where(remaining & (time < cut)))
         remaining = time >= cut
     return [*deliveries, table.where(remaining | time.isNull())]
 
 
+def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    path = F.col("_metadata.file_path")
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.shiftrightunsigned(F.xxhash64(path), 2).alias("file_id"),
+        path.alias("file_name"),
+        _written_at().alias("written_at"),
+        F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("content"),
+    )
+
+
 def _written_at() -> Column:
     """When the row's file was last written, in UTC whatever the session's time zone."""
     return F.expr(

@@ -1,19 +1,22 @@
 """Parquet tables and RFC 4180 CSV folders, always read with a declared schema."""
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
+from tradeassay.functions.columns import named
 from tradeassay.sources import deliveries, storage
-from tradeassay.sources.schemas import TABLES, ddl
+from tradeassay.sources.schemas import OPTIONAL_COLUMNS, TABLES, ddl
 
 # A CSV file that may hold line breaks cannot be split, so no file is allowed to grow large.
 _CSV_ROWS_PER_FILE = 1_000_000
 # Spark reads both a bare and a quoted empty field as null unless null has a spelling of its own.
-# This one is a Unicode non-character, which interchanged text does not contain.
-_CSV_NULL = "\uffff"
+# This one is drawn at random, so no file contains it.
+_CSV_NULL = uuid.uuid4().hex
+_CRLF = "\r\n"
 # Spreadsheet headings that stand for a column of another name.
 _CSV_HEADINGS = {"date": "txn_date"}
 # The tables that may also be a folder of files as they were delivered, each with its reader.
@@ -23,33 +26,52 @@ _DELIVERED = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, extra_columns: bool = False
+) -> DataFrame:
     """Read the input table ``<name>.parquet``, or ``<name>.csv`` where only that exists.
 
-    Columns are found by name in any order and letter case. Declared columns that the table lacks
-    come back as null, and undeclared ones are left out. The feed and the saved answers may instead
-    be a folder ``<name>`` of the files themselves.
+    Columns are found by name in any order and letter case. A missing one stops the job, unless it
+    is among the ``OPTIONAL_COLUMNS``. Undeclared ones follow with ``extra_columns``, and are else
+    left out. The feed and the saved answers may instead be a folder ``<name>`` of the files.
     """
-    path, declared = _locate(spark, data_dir, name), TABLES[name]
-    if path.endswith(".parquet"):
-        return spark.read.schema(ddl(declared)).parquet(path)
+    path, declared = locate(spark, data_dir, name), TABLES[name]
     if path.endswith(name):
         return _DELIVERED[name](spark, path)
-    present = {column: declared.get(column, "string") for column in _csv_columns(spark, path)}
-    return read_csv(spark, path, ddl(present)).select(
-        *(
-            column if column in present else F.lit(None).cast(kind).alias(column)
-            for column, kind in declared.items()
-        )
-    )
+    stored, types = _stored_fields(spark, path), StructType.fromDDL(ddl(declared))
+    absent = [column for column in declared if column not in stored]
+    if required := [column for column in absent if column not in OPTIONAL_COLUMNS]:
+        raise storage.MissingInputError(f"{path} lacks the columns {', '.join(required)}")
+    extra = [field for column, field in stored.items() if extra_columns and column not in declared]
+    if path.endswith(".parquet"):
+        return spark.read.schema(StructType([*types, *extra])).parquet(path)
+    in_order = [types[column] if column in declared else stored[column] for column in stored]
+    rows = read_csv(spark, path, StructType(in_order))
+    filled = rows.withColumns({column: F.lit(None).cast(declared[column]) for column in absent})
+    return filled.select(*declared, *(named(field.name) for field in extra))
 
 
 def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The columns that an input table really has, for jobs with optional ones."""
-    path = _locate(spark, data_dir, name)
-    if path.endswith(".csv"):
-        return _csv_columns(spark, path)
-    return [column.lower() for column in spark.read.parquet(path).columns]
+    return list(_stored_fields(spark, locate(spark, data_dir, name)))
+
+
+def locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of an input table, in whichever form it exists."""
+    candidates = [f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"]
+    if name in _DELIVERED:
+        candidates.append(f"{data_dir}/{name}")
+    for path in candidates:
+        if storage.exists(spark, path):
+            return path
+    raise storage.MissingInputError(f"Input not found: {' or '.join(candidates)}")
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of some Parquet folders; none if there are no folders."""
+    if folders:
+        return spark.read.schema(schema).parquet(*folders)
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -80,12 +102,46 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     ).csv(path)
 
 
+def write_strict_csv(frame: DataFrame, path: str) -> None:
+    """Like ``write_csv`` for text, numbers and dates, with records ending in CRLF as in RFC 4180.
+
+    Each record is built as text and written as it is, with the header before a file's first one.
+    """
+    spark, header = frame.sparkSession, ",".join(frame.columns) + _CRLF
+    fields = (_csv_field(named(name), kind == "string") for name, kind in frame.dtypes)
+    # The id counts a task's rows in its lowest 33 bits.
+    opens_file = F.monotonically_increasing_id() % 2**33 % _CSV_ROWS_PER_FILE == 0
+    lines = frame.select(F.concat_ws("", F.when(opens_file, header), F.concat_ws(",", *fields)))
+    _replacing(lines, ()).options(lineSep=_CRLF, maxRecordsPerFile=_CSV_ROWS_PER_FILE).text(path)
+    parts = [f"{path}/{name}" for name in storage.list_names(spark, path) if name.endswith(".txt")]
+    # Spark's first task writes a file even if it has no rows.
+    if not storage.size(spark, parts[0]):
+        storage.write_text(spark, parts[0], header)
+    for part in parts:
+        storage.rename(spark, part, part.removesuffix(".txt") + ".csv")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV files with headers. A field that does not fit the schema fails the read."""
-    reader = spark.read.schema(schema).options(
-        header=True, escape='"', multiLine=True, nullValue=_CSV_NULL, mode="FAILFAST"
-    )
-    return reader.csv(storage.require(spark, path))
+    """Read CSV files with headers. A field that does not fit the schema fails the read.
+
+    Where Spark finds CRLF between records, it turns CRLF inside fields into LF. So if the last
+    column is a number, records are split at LF alone, and that number is rid of its CR.
+    """
+    *others, last = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    options = dict(header=True, escape='"', multiLine=True, nullValue=_CSV_NULL, mode="FAILFAST")
+    reader, path = spark.read.options(**options), storage.require(spark, path)
+    if not isinstance(last.dataType, NumericType):
+        return reader.schema(schema).csv(path)
+    rows = reader.schema(StructType(others).add(last.name, "string")).csv(path, lineSep="\n")
+    number = F.nullif(F.rtrim(named(last.name), F.lit("\r")), F.lit(""))
+    return rows.withColumn(last.name, number.cast(last.dataType))
+
+
+def _csv_field(value: Column, is_text: bool) -> Column:
+    if is_text:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        value = F.when((value == "") | value.rlike('[",\r\n]'), quoted).otherwise(value)
+    return F.coalesce(value.cast("string"), F.lit(""))
 
 
 def _replacing(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
@@ -94,16 +150,9 @@ def _replacing(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter
     return writer.partitionBy(*partition_by)
 
 
-def _csv_columns(spark: SparkSession, path: str) -> list[str]:
-    headings = (heading.lower() for heading in spark.read.csv(path, header=True).columns)
-    return [_CSV_HEADINGS.get(heading, heading) for heading in headings]
-
-
-def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
-    candidates = [f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"]
-    if name in _DELIVERED:
-        candidates.append(f"{data_dir}/{name}")
-    for path in candidates:
-        if storage.exists(spark, path):
-            return path
-    raise storage.MissingInputError(f"Input not found: {' or '.join(candidates)}")
+def _stored_fields(spark: SparkSession, path: str) -> dict[str, StructField]:
+    """A table's fields in their stored order, by the names under which they would be declared."""
+    if path.endswith(".parquet"):
+        return {field.name.lower(): field for field in spark.read.parquet(path).schema}
+    fields = spark.read.csv(path, header=True).schema
+    return {_CSV_HEADINGS.get(field.name.lower(), field.name.lower()): field for field in fields}

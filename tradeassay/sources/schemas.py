@@ -51,6 +51,11 @@ TABLES = {
         "loss_usd": "double",
         "remarks": "string",
     },
+    "bills_of_lading": {
+        "bill_id": "bigint",
+        "issued_at": "timestamp_ntz",
+        "cargo": "array<struct<transaction_id:string,hs_code:string,value_usd:double>>",
+    },
     "trade_flows": {
         "record_id": "bigint",
         "fetched_at": "timestamp_ntz",
@@ -96,6 +101,8 @@ TABLES = {
         "quote_factor": "double",
     },
 }
+# The declared columns that a table may lack. They then read as null.
+OPTIONAL_COLUMNS = (GROUND_TRUTH, "remarks")
 
 
 def ddl(columns: Mapping[str, str]) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class MissingInputError(FileNotFoundError):
-    """A table or folder that a job needs does not exist."""
+    """A table, column or folder that a job needs does not exist."""
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -25,7 +25,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # The listing crosses over from the JVM as one text, not as two calls per name.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free."""
+    (file_system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Cannot rename {path} to {new_path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
