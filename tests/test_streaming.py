@@ -1,5 +1,8 @@
 """Streaming jobs end with the batch result whatever the order of arrival, and survive crashes."""
 
+import datetime as dt
+import itertools
+import os
 import random
 from functools import partial
 
@@ -8,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
+    NOON,
     arrow_table,
     assert_same_rows,
     by,
@@ -20,11 +24,16 @@ from tests.support import (
     write_tables,
 )
 from tradeassay.config import Structuring
+from tradeassay.operators import feed
 from tradeassay.plans import streams
+from tradeassay.session import BATCH_BYTES, session_settings
+from tradeassay.sources import storage
+from tradeassay.sources.files import read_table
 from tradeassay.sources.schemas import TABLES, ddl
+from tradeassay.stores.day_log import DayLog
 from tradeassay.stores.versioned import VersionedTable
-from tradeassay.streaming import deals, payments
-from tradeassay.streaming.job import read_inbox
+from tradeassay.streaming import deals, payments, shipments
+from tradeassay.streaming.job import StreamJob, read_inbox
 
 
 class Inbox:
@@ -151,13 +160,87 @@ def test_a_crash_between_two_outputs_doubles_neither(spark, tmp_path, monkeypatc
     assert by(set_aside.read(), "transfer_id").keys() == {"late", "undated"}
 
 
-def test_a_backfill_quarantines_once_and_refuses_to_repeat(spark, odd_data, tmp_path):
-    streams.stream_ledger_upsert(spark, odd_data, str(tmp_path))
+def test_a_very_old_message_opens_only_the_days_that_it_affects(spark, tmp_path, monkeypatch):
+    opened, read = set(), DayLog.read
+
+    def recording(log, days):
+        found = read(log, days)
+        opened.update(os.path.dirname(path) for path in found.inputFiles())
+        return found
+
+    monkeypatch.setattr(DayLog, "read", recording)
+    jobs = {payments.rapid_alerts: 1, payments.structuring_profiles: 0, payments.daily_totals: 1}
+    for job, days in jobs.items():
+        (tmp_path / job.__name__).mkdir()
+        inbox = Inbox(spark, tmp_path / job.__name__, "transfers", job)
+        inbox.deliver([transfer(f"P{day}", 24 * day) for day in range(10)])
+        opened.clear()
+        inbox.deliver([transfer("mistyped", -24 * 365 * 100)])
+        assert len(opened) == days
+
+
+def test_a_waiting_shipment_escalates_and_is_resolved(spark, tmp_path):
+    def alerts_after(number, dealt, shipped=None):
+        event = {"shipment_id": number, "deal_at": NOON + dt.timedelta(dealt)}
+        found = inbox.deliver([event | {"shipped_at": shipped}]).where("shipment_id = 1")
+        return by(found, "risk_level", "resolved_at")
+
+    inbox = Inbox(spark, tmp_path, "shipments", shipments.overdue_alerts)
+    departure = NOON + dt.timedelta(91)
+    assert alerts_after(1, dealt=0) == {}
+    assert alerts_after(2, dealt=61) == {"MEDIUM": None}
+    inbox.forget_last_commit()
+    inbox.run()
+    assert alerts_after(1, dealt=0, shipped=departure) == {"MEDIUM": departure, "HIGH": departure}
+    assert alerts_after(3, dealt=900) == {"MEDIUM": departure, "HIGH": departure}
+
+
+def interrupt(patch, owner, name, call):
+    """Make that call of a function fail, counting from 1."""
+    calls, original = itertools.count(1), getattr(owner, name)
+
+    def failing(*arguments, **options):
+        if next(calls) == call:
+            raise InterruptedError
+        return original(*arguments, **options)
+
+    patch.setattr(owner, name, failing)
+
+
+def test_the_same_call_finishes_an_interrupted_backfill(spark, odd_data, tmp_path, monkeypatch):
+    run = partial(streams.stream_ledger_upsert, spark, odd_data, str(tmp_path))
+    in_a_delivery, between = (storage, "rename"), (StreamJob, "start")
+    in_a_batch = (feed, "valid_lines")
+    for place in (in_a_delivery, between, in_a_batch):
+        with monkeypatch.context() as patch:
+            interrupt(patch, *place, call=2)
+            with pytest.raises((InterruptedError, StreamingQueryException)):
+                run()
+    with pytest.raises(FileExistsError, match="unfinished backfill"):
+        run(inbox=str(tmp_path / "inbox"))
+    for _ in range(2):
+        assert_same_rows(rows(run()), stated_rows("stream_ledger_upsert", odd_data))
+
     quarantine = VersionedTable.open(spark, str(tmp_path / "quarantine"))
     lines = stated_rows("feed_lines", odd_data)
-    assert quarantine.version >= 2
+    assert quarantine.version == 2
     assert by(quarantine.read(), "line_id", "reason") == {
         line["line_id"]: line["reason"] for line in lines if line["reason"]
     }
-    with pytest.raises(FileExistsError):
-        streams.stream_ledger_upsert(spark, odd_data, str(tmp_path))
+
+
+def test_a_table_of_several_files_is_streamed_in_place(spark, odd_data, tmp_path, monkeypatch):
+    read_table(spark, odd_data, "ledger").repartition(5).write.parquet(f"{tmp_path}/ledger.parquet")
+    run = partial(streams.stream_vendor_velocity, spark, str(tmp_path), str(tmp_path / "out"))
+    with session_settings(spark, {BATCH_BYTES: 1}):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            interrupt(patch, VersionedTable, "add", call=2)
+            run()
+        assert_same_rows(rows(run()), stated_rows("stream_vendor_velocity", odd_data))
+    assert VersionedTable.open(spark, str(tmp_path / "out" / "alerts")).version == 4
+    assert not (tmp_path / "out" / "inbox").exists()
+
+
+def test_a_backfill_delivers_only_the_columns_that_it_needs(spark, odd_data, tmp_path):
+    streams.stream_rule_alerts(spark, odd_data, str(tmp_path))
+    assert "payment_method" not in pq.read_table(tmp_path / "inbox").column_names

@@ -1,18 +1,21 @@
 """The streaming jobs as runs that end, each returning what its job has stored by then.
 
 With ``inbox``, a run takes in the Parquet files that have arrived in that folder since the last run
-with the same ``output_dir``, which suits a scheduler. Without, it backfills from the stored table
-in several deliveries, restarting in between. To run without pause, see ``StreamJob.start``.
+with the same ``output_dir``, which suits a scheduler. Without, it backfills from the stored table,
+and the same call finishes an interrupted backfill. A table of several Parquet files is streamed
+where it lies. If the order of arrival matters, or there is only one file, the columns that the job
+needs are delivered in parts instead. To run without pause, see ``StreamJob.start``.
 """
 
-from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeassay.config import (
     SUSPICION_THRESHOLD,
     AlertRules,
+    Delays,
     Detectors,
     Monitoring,
     Structuring,
@@ -22,13 +25,32 @@ from tradeassay.operators import scoring
 from tradeassay.plans.detectors import PRICE_MODELS, price_model_fit
 from tradeassay.plans.outputs import Outputs
 from tradeassay.scaling.staging import stage
-from tradeassay.sources.files import is_complete, read_table
+from tradeassay.sources.files import is_complete, locate, read_table
 from tradeassay.sources.schemas import TABLES, ddl
-from tradeassay.streaming import deals, payments
-from tradeassay.streaming.job import StreamJob, follow, replay
+from tradeassay.streaming import deals, payments, shipments
+from tradeassay.streaming.job import JobDefinition, backfill_in_place, follow, replay
 
-# The column by which a backfill orders each table's rows into deliveries.
-_ARRIVAL = {"ledger": "txn_date", "ledger_feed": "received_at", "transfers": "posted_at"}
+
+class _Source(NamedTuple):
+    """A job's table, the column that tells when a row arrived, and the others that it reads."""
+
+    table: str
+    arrival: str
+    columns: tuple[str, ...]
+    in_order: bool = False
+
+
+_PRICES = ("market_spot_price", "unit_price_usd")
+_BOOKING = ("vendor_id", "total_value_usd")
+_SCREENED = _Source("ledger", "txn_date", ("transaction_id", "vendor_country", *_BOOKING, *_PRICES))
+_BOOKINGS = _Source("ledger", "txn_date", _BOOKING)
+_PRICED = _Source("ledger", "txn_date", ("commodity", "volume_mt", "payment_method", *_PRICES))
+_LINES = _Source("ledger_feed", "received_at", ("line_id", "csv_line"))
+_FILED_LINES = _Source("ledger_feed", "received_at", ("line_id", "file_name", "csv_line"))
+_PAYMENTS = _Source(
+    "transfers", "posted_at", ("transfer_id", "entity_id", "made_at", "amount"), in_order=True
+)
+_MESSAGES = _Source("transfers", "posted_at", tuple(TABLES["transfers"]))
 
 
 def stream_rule_alerts(
@@ -44,7 +66,7 @@ def stream_rule_alerts(
     These rules need no history, so a payment can be held before the nightly scoring runs.
     """
     outputs = Outputs(spark, "stream_rule_alerts", output_dir)
-    return _run(partial(deals.rule_alerts, rules=rules), outputs, data_dir, "ledger", inbox)
+    return _run(partial(deals.rule_alerts, rules=rules), outputs, data_dir, _SCREENED, inbox)
 
 
 def stream_vendor_velocity(
@@ -58,7 +80,7 @@ def stream_vendor_velocity(
     """Alert on vendors that reach ten deals in a sliding seven-day window."""
     outputs = Outputs(spark, "stream_vendor_velocity", output_dir)
     job = partial(deals.vendor_velocity, settings=settings)
-    return _run(job, outputs, data_dir, "ledger", inbox)
+    return _run(job, outputs, data_dir, _BOOKINGS, inbox)
 
 
 def stream_price_model_refresh(
@@ -66,7 +88,7 @@ def stream_price_model_refresh(
 ) -> DataFrame:
     """Keep the fair-price models current as deals arrive, without reading earlier deals again."""
     outputs = Outputs(spark, "stream_price_model_refresh", output_dir)
-    return _run(deals.price_model_refresh, outputs, data_dir, "ledger", inbox)
+    return _run(deals.price_model_refresh, outputs, data_dir, _PRICED, inbox)
 
 
 def stream_price_scoring(
@@ -86,7 +108,7 @@ def stream_price_scoring(
         price_model_fit(spark, data_dir, outputs.folder)
     models = stage(spark.read.parquet(outputs.path(PRICE_MODELS)))
     job = partial(deals.price_scoring, models=models, zscore_limit=zscore_limit)
-    return _run(job, outputs, data_dir, "ledger_feed", inbox)
+    return _run(job, outputs, data_dir, _LINES, inbox)
 
 
 def stream_suspicion_scoring(
@@ -112,7 +134,7 @@ def stream_suspicion_scoring(
     vendors, commodities = (stage(spark.read.parquet(path)) for path in paths)
     fitted = scoring.FittedDetectors(vendors, commodities, detectors)
     job = partial(deals.suspicion_scoring, detectors=fitted, weights=weights, threshold=threshold)
-    return _run(job, outputs, data_dir, "ledger_feed", inbox)
+    return _run(job, outputs, data_dir, _LINES, inbox)
 
 
 def stream_ledger_upsert(
@@ -120,7 +142,7 @@ def stream_ledger_upsert(
 ) -> DataFrame:
     """Load delivered CSV lines continuously into the transactions table, applying corrections."""
     outputs = Outputs(spark, "stream_ledger_upsert", output_dir)
-    return _run(deals.ledger_loading, outputs, data_dir, "ledger_feed", inbox)
+    return _run(deals.ledger_loading, outputs, data_dir, _FILED_LINES, inbox)
 
 
 def stream_rapid_succession(
@@ -134,7 +156,7 @@ def stream_rapid_succession(
     """Alert on transfers within 24 hours of the entity's previous one, however late they come."""
     outputs = Outputs(spark, "stream_rapid_succession", output_dir)
     job = partial(payments.rapid_alerts, settings=settings)
-    return _run(job, outputs, data_dir, "transfers", inbox)
+    return _run(job, outputs, data_dir, _PAYMENTS, inbox)
 
 
 def stream_structuring_profile(
@@ -148,7 +170,7 @@ def stream_structuring_profile(
     """Keep every entity's 30-day structuring assessment current as payment messages arrive."""
     outputs = Outputs(spark, "stream_structuring_profile", output_dir)
     job = partial(payments.structuring_profiles, settings=settings)
-    return _run(job, outputs, data_dir, "transfers", inbox)
+    return _run(job, outputs, data_dir, _PAYMENTS, inbox)
 
 
 def stream_daily_totals(
@@ -162,17 +184,37 @@ def stream_daily_totals(
     """Keep daily payment totals per channel, counting repeats once and setting late ones aside."""
     outputs = Outputs(spark, "stream_daily_totals", output_dir)
     job = partial(payments.daily_totals, settings=settings)
-    return _run(job, outputs, data_dir, "transfers", inbox)
+    return _run(job, outputs, data_dir, _MESSAGES, inbox)
 
 
-def _run(
-    define_job: Callable[[DataFrame, str], StreamJob],
-    outputs: Outputs,
+def stream_overdue_shipments(
+    spark: SparkSession,
     data_dir: str,
-    table: str,
-    inbox: str | None,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    settings: Delays = Delays(),
+) -> DataFrame:
+    """Alert on consignments while they wait to ship, escalate, and close the alerts as they leave.
+
+    An inbox takes events with the columns of ``tradeassay.streaming.shipments.EVENTS``.
+    """
+    folder = Outputs(spark, "stream_overdue_shipments", output_dir).folder
+    job = partial(shipments.overdue_alerts, settings=settings)
+    if inbox is not None:
+        return follow(spark, inbox, shipments.EVENTS, job, folder)
+    events = shipments.as_events(read_table(spark, data_dir, "shipments"))
+    return replay(events, "happened_at", job, folder)
+
+
+def _run(
+    define_job: JobDefinition, outputs: Outputs, data_dir: str, source: _Source, inbox: str | None
 ) -> DataFrame:
-    spark = outputs.spark
+    spark, folder = outputs.spark, outputs.folder
     if inbox is not None:
-        return follow(spark, inbox, ddl(TABLES[table]), define_job, outputs.folder)
-    return replay(read_table(spark, data_dir, table), _ARRIVAL[table], define_job, outputs.folder)
+        return follow(spark, inbox, ddl(TABLES[source.table]), define_job, folder)
+    table, path = read_table(spark, data_dir, source.table), locate(spark, data_dir, source.table)
+    if path.endswith(".parquet") and not source.in_order and len(table.inputFiles()) > 1:
+        return backfill_in_place(table, path, define_job, folder)
+    needed = [name for name in table.columns if name in (source.arrival, *source.columns)]
+    return replay(table.select(needed), source.arrival, define_job, folder)

@@ -7,6 +7,7 @@ from tradeassay.functions.columns import EXACT_AMOUNT, exact_part, holds, outsiz
 from tradeassay.operators.feed import LINE_ORDER
 from tradeassay.scaling.skew import attach, matching
 from tradeassay.scaling.staging import Staged, stage
+from tradeassay.session import concurrently
 from tradeassay.sources.schemas import ddl
 from tradeassay.stores.versioned import VersionedTable
 
@@ -22,6 +23,7 @@ _SUMS = {
     "outsized_volume": "double",
 }
 _TOTALS = ddl({"vendor_id": "string", **_SUMS, "first_date": "date", "last_date": "date"})
+_DAYS = "vendor_id string, txn_date date, deals bigint"
 # The order of lines comes first, so the greatest entry of a deal is its latest.
 _BOOKED = (*LINE_ORDER, "vendor_id", "txn_date", "total_value_usd", "volume_mt")
 
@@ -32,19 +34,26 @@ class VendorTotals:
     A journal gets one entry for each version of a deal and one reversal for the version it
     replaces. The totals then take in only the journal's new entries. Sums are decimal, so a
     reversal cancels exactly. Lines that are not newer than the booked version change nothing, so
-    deliveries may be repeated or come in any order.
+    deliveries may be repeated or come in any order. Net counts per vendor and day are kept too,
+    for finding a first or last date again without the journal.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.journal = VersionedTable(spark, f"{path}/journal", _JOURNAL)
         self.totals = VersionedTable(spark, f"{path}/totals", _TOTALS)
+        self.days = VersionedTable(spark, f"{path}/vendor_days", _DAYS)
 
     def open(self, ledger: DataFrame) -> None:
         """Book the starting ledger, unless the books are already open."""
         schema = self.journal.schema
         no_line = {name: F.lit(None).cast(schema[name].dataType) for name in LINE_ORDER}
         self.journal.replace(ledger.withColumns({**no_line, "sign": F.lit(1)}), version=0)
-        self.totals.replace(_summed(_movements(self.journal.read(version=0))), version=0)
+        opening = self.journal.read(version=0)
+        concurrently(
+            ledger.sparkSession,
+            lambda: self.days.replace(_daily_counts(opening), version=0),
+            lambda: self.totals.replace(_summed(_movements(opening)), version=0),
+        )
 
     def apply(self, lines: DataFrame) -> None:
         """Book valid feed lines and bring the stored totals up to date."""
@@ -87,7 +96,12 @@ class VendorTotals:
         """Take in all journal entries that the totals lack, those of an interrupted run too."""
         moved = _movements(self.journal.read_changes(after=self.totals.version))
         summed = _summed(moved.unionByName(self.totals.read(), allowMissingColumns=True))
-        after = stage(summed.where(F.col("txn_count") > 0), doubtful=F.count_if("dates_in_doubt"))
+        counts = _daily_counts(self.journal.read_changes(after=self.days.version))
+        after, _ = concurrently(
+            moved.sparkSession,
+            lambda: stage(summed.where("txn_count > 0"), doubtful=F.count_if("dates_in_doubt")),
+            lambda: self.days.add(counts, version=self.journal.version),
+        )
         rows = self._with_dates_checked(after) if after.figures["doubtful"] else after.frame
         self.totals.replace(rows, version=self.journal.version)
 
@@ -96,10 +110,10 @@ class VendorTotals:
         in_doubt = F.col("dates_in_doubt")
         doubtful = totals.narrowed(lambda rows: rows.where(in_doubt).select("vendor_id"))
         dates = (
-            self.journal.read()
+            self.days.read()
             .transform(attach, doubtful, ["vendor_id"], how="inner")
             .groupBy("vendor_id", "txn_date")
-            .agg(F.sum("sign").alias("deals"))
+            .agg(F.sum("deals").alias("deals"))
             .where(F.col("deals") > 0)
             .groupBy("vendor_id")
             .agg(F.min("txn_date").alias("earliest"), F.max("txn_date").alias("latest"))
@@ -111,6 +125,12 @@ class VendorTotals:
         return totals.frame.join(dates, "vendor_id", "left").withColumns(checked)
 
 
+def _daily_counts(entries: DataFrame) -> DataFrame:
+    """By how many deals the entries change each vendor's day."""
+    counts = entries.groupBy("vendor_id", "txn_date").agg(F.sum("sign").alias("deals"))
+    return counts.where("deals != 0").dropna()
+
+
 def _movements(entries: DataFrame) -> DataFrame:
     """Each journal entry as its effect on a vendor's totals."""
     adds = F.col("sign") > 0

@@ -3,11 +3,16 @@
 Each write goes to a new folder, and counts only once an empty marker names that folder. A write
 costs as much as its own rows, and repeating a version is a no-op, which is what a restarted batch
 job or a replayed micro-batch needs. There must be one writer at a time. Nothing is ever deleted.
+
+Small folders are folded into larger ones, and markers are filed by their version's leading digits,
+so a read lists and opens a few dozen folders however long the table's history is.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +21,29 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tradeassay.scaling.ranking import latest
 from tradeassay.scaling.skew import matching
-from tradeassay.sources import storage
+from tradeassay.sources import files, storage
 
-# Within one version a snapshot sorts after the changes that it sums up.
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# Within one version, a merger or a snapshot sorts after the changes that it sums up.
+_CHANGES, _MERGER, _SNAPSHOT = "changes", "merger", "snapshot"
+# A marker lies in nested folders named after this many of its version's digits.
+_DIGITS, _SHELVES = 12, (8, 10)
 _VERSION = "_version"
 _DEFINITION = "table.json"
 
 
 class _Commit(NamedTuple):
+    """A written folder, which holds what happened after version ``since`` up to ``version``."""
+
     version: int
     kind: str
+    since: int
     folder: str
 
+    @classmethod
+    def named(cls, folder: str) -> "_Commit":
+        version, kind, since, _ = folder.split(".")
+        return cls(int(version), kind, int(since), folder)
+
 
 class VersionedTable:
     """A stored table. With a key, later rows replace earlier ones; without, rows accumulate."""
@@ -56,7 +71,7 @@ class VersionedTable:
     @property
     def version(self) -> int:
         """The newest committed version; -1 for a table that was never written."""
-        return max((commit.version for commit in self._commits()), default=-1)
+        return next((commit.version for commit in self._newest_first()), -1)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows, now or as of an earlier version."""
@@ -72,20 +87,23 @@ class VersionedTable:
             rows = untouched.unionByName(rows)
         return rows.select(self.schema.names)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``wanted``, without merging all the others."""
+    def lookup(self, wanted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The current rows of the keys that occur in ``wanted``, without merging all the others.
+
+        ``by`` names a part of the key to match instead of the whole.
+        """
         commits = self._live_commits()
         rows = self._load(commits)
         if commits:
-            rows = matching(rows, wanted, self.key)
+            rows = matching(rows, wanted, by or self.key)
         if len(commits) > 1:
             rows = latest(rows, self.key, [_VERSION])
         return rows.select(self.schema.names)
 
     def read_changes(self, after: int) -> DataFrame:
         """The rows that ``add`` has written in versions later than the given one."""
-        added = [c for c in self._commits() if c.kind == _CHANGES and c.version > after]
-        return self._load(added).drop(_VERSION)
+        later = takewhile(lambda commit: commit.version > after, self._newest_first())
+        return self._load([commit for commit in later if commit.kind == _CHANGES]).drop(_VERSION)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole table, unless that version is already committed."""
@@ -94,13 +112,18 @@ class VersionedTable:
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows, at most one per non-null key, unless that version is already committed."""
         self._commit_once(rows, version, _CHANGES)
-        if self.key and len(self._live_commits()) > self.compact_after:
+        live = self._live_commits()
+        if len(live) <= self.compact_after:
+            return
+        if self.key:
             self.compact()
+        else:
+            self._merge_recent([commit for commit in live if commit.kind != _SNAPSHOT])
 
     def compact(self) -> None:
         """Fold the changes so far into one snapshot, so that reads have less to merge."""
         if len(self._live_commits()) > 1:
-            self._commit(self.read(), self.version, _SNAPSHOT)
+            self._commit(self.read(), self.version, _SNAPSHOT, since=-1)
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier versions and failed writes that ``read`` no longer needs."""
@@ -110,7 +133,7 @@ class VersionedTable:
         needed = {commit.folder for commit in live}
         return [
             f"{self.path}/data/{written.folder}"
-            for written in self._listed("data")
+            for written in map(_Commit.named, storage.list_names(self.spark, f"{self.path}/data"))
             if written.folder not in needed and written.version < live[-1].version
         ]
 
@@ -120,39 +143,47 @@ class VersionedTable:
             definition = {"schema": self.schema.jsonValue(), "key": self.key}
             storage.write_text(self.spark, f"{self.path}/{_DEFINITION}", json.dumps(definition))
         if version is None or version > current:
-            self._commit(rows, current + 1 if version is None else version, kind)
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{version:012d}.{kind}.{uuid.uuid4().hex}"
+            self._commit(rows, current + 1 if version is None else version, kind, since=current)
+
+    def _merge_recent(self, added: Sequence[_Commit]) -> None:
+        """Fold the newest folders into one. A folder is rewritten only with as much again."""
+        newest = added[-1].version
+        for place, commit in enumerate(added):
+            if commit.version - commit.since <= newest - commit.version:
+                self._commit(self._load(added[place:]), newest, _MERGER, commit.since)
+                return
+
+    def _commit(self, rows: DataFrame, version: int, kind: str, since: int) -> None:
+        folder = f"{version:0{_DIGITS}d}.{kind}.{since}.{uuid.uuid4().hex}"
         stamped = rows.select(*self.schema.names, F.lit(version).cast("bigint").alias(_VERSION))
         stamped.write.parquet(f"{self.path}/data/{folder}")
-        storage.write_text(self.spark, f"{self.path}/commits/{folder}")
+        shelf = "/".join(folder[:digits] for digits in _SHELVES)
+        storage.write_text(self.spark, f"{self.path}/commits/{shelf}/{folder}")
+
+    def _newest_first(
+        self, up_to: int | None = None, names_in: Callable[[str], list[str]] | None = None
+    ) -> Iterator[_Commit]:
+        """The commits up to a version. A folder of markers is listed only when it is reached."""
+        names_in = names_in or partial(storage.list_names, self.spark)
+        limit = "9" * _DIGITS if up_to is None else f"{up_to:0{_DIGITS}d}"
 
-    def _commits(self) -> list[_Commit]:
-        return self._listed("commits")
+        def below(folder: str) -> Iterator[_Commit]:
+            for name in reversed(names_in(folder)):
+                if name[:_DIGITS] <= limit:
+                    is_shelf = name.isdigit()
+                    yield from below(f"{folder}/{name}") if is_shelf else [_Commit.named(name)]
 
-    def _listed(self, part: str) -> list[_Commit]:
-        commits = []
-        for folder in storage.list_names(self.spark, f"{self.path}/{part}"):
-            version, kind, _ = folder.split(".")
-            commits.append(_Commit(int(version), kind, folder))
-        return commits
+        return below(f"{self.path}/commits")
 
     def _live_commits(self, version: int | None = None) -> list[_Commit]:
-        """The newest snapshot up to the version, and the changes after it."""
-        live: list[_Commit] = []
-        for commit in self._commits():
-            if version is not None and commit.version > version:
-                break
-            if commit.kind == _SNAPSHOT:
-                live.clear()
-            live.append(commit)
+        """The newest snapshot up to the version, and the changes after it, oldest first."""
+        names_in, live = cache(partial(storage.list_names, self.spark)), []
+        while commit := next(self._newest_first(version, names_in), None):
+            live.insert(0, commit)
+            version = -1 if commit.kind == _SNAPSHOT else commit.since
         return live
 
     def _load(self, commits: Sequence[_Commit]) -> DataFrame:
         stored = StructType([*self.schema.fields, StructField(_VERSION, LongType())])
         folders = [f"{self.path}/data/{commit.folder}" for commit in commits]
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored]
-            return self.spark.range(0).select(nulls)
-        return self.spark.read.schema(stored).parquet(*folders)
+        return files.read_folders(self.spark, folders, stored)

@@ -9,15 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.config import SUSPICION_THRESHOLD, AlertRules, Detectors, Monitoring, Weights
-from tradeassay.functions.columns import all_filled, as_rows, total
+from tradeassay.functions.columns import all_filled, total
 from tradeassay.functions.rules import fraud_rules, multiple_of, price_deviation
 from tradeassay.operators import feed, pricing, scoring
-from tradeassay.scaling.staging import Staged
+from tradeassay.scaling.skew import matching
+from tradeassay.scaling.staging import Staged, checkpointed
 from tradeassay.session import concurrently
 from tradeassay.sources.schemas import DEAL, DEAL_DETAILS, ddl
+from tradeassay.stores.day_log import DayLog, days_around
 from tradeassay.stores.versioned import VersionedTable
 from tradeassay.streaming.job import StreamJob, appending_job, updating_job
 
+_VENDOR_DAYS = "vendor_id string, txn_date date, deals bigint, value double, batch_id bigint"
+_VELOCITY_ALERTS = (
+    "vendor_id string, window_start date, window_end date, txn_count bigint, total_value_usd double"
+)
 _PRICED_LINES = (
     "line_id bigint, transaction_id string, commodity string, predicted_price double, "
     "price_zscore double, price_anomaly int"
@@ -50,38 +56,38 @@ def vendor_velocity(
 ) -> StreamJob:
     """Keep an alert for each vendor and sliding window of days with too many deals.
 
-    The windows that start in the same block of days share one row of state. A deal then touches two
-    rows at most, where a row per window would make it touch seven.
+    Each batch logs its counts per vendor and day, and recounts the windows that they fall into from
+    the log's nearby weeks. Its cost so follows its own size, however long the job has run.
     """
-    days = settings.spike_days
-    day = F.unix_date("txn_date")
-    first_day = F.col("block") * days
-    blocks = F.sequence(F.floor((day - days + 1) / days), F.floor(day / days))
-    tallies, windows = [], []
-    for shift in range(days):
-        inside = (day - first_day).between(shift, shift + days - 1)
-        tallies.append(F.count_if(inside).alias(f"count_{shift}"))
-        tallies.append(total(F.when(inside, F.col("total_value_usd"))).alias(f"value_{shift}"))
-        start = F.date_from_unix_date((first_day + shift).cast("int"))
-        windows.append(
-            {
-                "window_start": start,
-                "window_end": F.date_add(start, days),
-                "txn_count": F.col(f"count_{shift}"),
-                "total_value_usd": F.col(f"value_{shift}"),
-            }
-        )
-    changed = (
-        deals.where(all_filled(["vendor_id", "txn_date"]))
-        .withColumn("block", F.explode(blocks))
-        .groupBy("vendor_id", "block")
-        .agg(*tallies)
-        .select("vendor_id", as_rows(windows))
-        .where(F.col("txn_count") >= settings.spike_deals)
-    )
+    spark, length = deals.sparkSession, settings.spike_days
+    log = DayLog(spark, f"{folder}/vendor_days", _VENDOR_DAYS, "txn_date", period_days=4 * length)
     key = ["vendor_id", "window_start"]
-    alerts = VersionedTable(deals.sparkSession, f"{folder}/alerts", changed.schema, key)
-    return updating_job(changed, folder, alerts.add, alerts.read, growing_state=True)
+    alerts = VersionedTable(spark, f"{folder}/alerts", _VELOCITY_ALERTS, key)
+    starts = F.explode(F.sequence(F.date_sub("txn_date", length - 1), "txn_date")).alias(key[1])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counts = checkpointed(
+            batch.groupBy("vendor_id", "txn_date")
+            .agg(F.count("*").alias("deals"), total("total_value_usd").alias("value"))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        )
+        nearby = log.read(days_around(log.append(counts), length - 1, length - 1))
+        windows = (
+            matching(nearby, counts, ["vendor_id"])
+            .dropDuplicates(["vendor_id", "txn_date", "batch_id"])
+            .select("*", starts)
+            .groupBy(key)
+            .agg(
+                F.sum("deals").alias("txn_count"),
+                F.sum("value").alias("total_value_usd"),
+                (F.max("batch_id") == batch_id).alias("has_changed"),
+            )
+            .where(F.col("has_changed") & (F.col("txn_count") >= settings.spike_deals))
+        )
+        alerts.add(windows.withColumn("window_end", F.date_add("window_start", length)), batch_id)
+
+    writer = deals.where(all_filled(["vendor_id", "txn_date"])).writeStream.foreachBatch(update)
+    return StreamJob(spark, writer, folder, alerts.read)
 
 
 def price_model_refresh(deals: DataFrame, folder: str, state_partitions: int = 2) -> StreamJob:

@@ -1,7 +1,9 @@
-"""What all streaming jobs share: a file inbox, saved progress, and replaying a stored table."""
+"""What all streaming jobs share: a file inbox, saved progress, and backfills from a table."""
 
+import json
 import math
 import threading
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,17 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tradeassay.session import rows_per_task, session_settings
+from tradeassay.session import batch_bytes, rows_per_task, session_settings
 from tradeassay.sources import storage
-from tradeassay.sources.deliveries import split_by_arrival
+from tradeassay.sources.deliveries import cut_at, plan_deliveries
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 # A stream takes its settings from the session as it starts, so only one may start at a time.
 _STARTING = threading.Lock()
+_BACKFILL_PLAN, _BACKFILL_DONE = "backfill.json", "backfill.done"
 
 
 @dataclass(frozen=True)
@@ -27,16 +25,14 @@ class StreamJob:
     """A streaming job that keeps its progress and its output in ``folder``.
 
     ``result`` reads what it has stored so far. A job started on the folder of an earlier one goes
-    on where that stopped, and a batch that is run a second time changes nothing. ``growing_state``
-    is kept in RocksDB instead of the executors' heap, unless the session names a state store.
-    A job with little state names its own number of ``state_partitions``.
+    on where that stopped, and a batch that is run a second time changes nothing. A job with little
+    state names its own number of ``state_partitions``.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     folder: str
     result: Callable[[], DataFrame]
-    growing_state: bool = False
     state_partitions: int | None = None
 
     def start(self, partitions: int | None = None, **trigger) -> StreamingQuery:
@@ -47,15 +43,19 @@ class StreamJob:
         partitions = self.state_partitions or partitions
         settings = {"spark.sql.shuffle.partitions": partitions} if partitions else {}
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        with _STARTING:
-            if self.growing_state and self.spark.conf.get(_STATE_STORE, None) is None:
-                settings |= _STATE_ON_DISK
-            with session_settings(self.spark, settings):
-                return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
+        with _STARTING, session_settings(self.spark, settings):
+            return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 
     def catch_up(self, partitions: int | None = None) -> None:
-        """Process everything that has arrived, then stop."""
-        self.start(partitions, availableNow=True).awaitTermination()
+        """Process everything that has arrived, then stop. An interrupted wait stops it too."""
+        query = self.start(partitions, availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+JobDefinition = Callable[[DataFrame, str], StreamJob]
 
 
 def appending_job(rows: DataFrame, folder: str, name: str) -> StreamJob:
@@ -71,7 +71,6 @@ def updating_job(
     store: Callable[[DataFrame, int], None],
     result: Callable[[], DataFrame],
     *,
-    growing_state: bool = False,
     state_partitions: int | None = None,
 ) -> StreamJob:
     """A job that hands each batch of new or changed rows to ``store``, which may use it often.
@@ -89,56 +88,73 @@ def updating_job(
             batch.unpersist()
 
     writer = changes.writeStream.outputMode("update").foreachBatch(compute_and_store)
-    return StreamJob(changes.sparkSession, writer, folder, result, growing_state, state_partitions)
+    return StreamJob(changes.sparkSession, writer, folder, result, state_partitions)
 
 
-def read_inbox(
-    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int | None = 2**38
-) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream of batches up to ``batch_bytes``."""
-    reader = spark.readStream.schema(schema)
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(storage.require(spark, path))
+def read_inbox(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files that arrive in a folder or below it, in batches of bounded size."""
+    options = {"maxBytesPerTrigger": batch_bytes(spark), "recursiveFileLookup": True}
+    return spark.readStream.schema(schema).options(**options).parquet(storage.require(spark, path))
 
 
 def follow(
     spark: SparkSession,
     inbox: str,
     schema: StructType | str,
-    define_job: Callable[[DataFrame, str], StreamJob],
+    define_job: JobDefinition,
     folder: str,
 ) -> DataFrame:
     """Process the inbox's files that the job has not seen yet, stop, and return its result."""
+    begun, done = (storage.exists(spark, f"{folder}/{x}") for x in (_BACKFILL_PLAN, _BACKFILL_DONE))
+    if begun and not done:
+        raise FileExistsError(f"{folder} holds an unfinished backfill; run without an inbox first.")
     job = define_job(read_inbox(spark, inbox, schema), folder)
     job.catch_up()
     return job.result()
 
 
+def backfill_in_place(
+    table: DataFrame, path: str, define_job: JobDefinition, folder: str, batches: int = 3
+) -> DataFrame:
+    """Stream the table's own files from their folder, copying nothing, and return the result.
+
+    A batch takes at most one part in ``batches`` of the table, within the usual limit. A later call
+    goes on after the last finished batch, and also takes in files that were added since.
+    """
+    spark = table.sparkSession
+    limit = min(batch_bytes(spark), math.ceil(storage.size(spark, path) / batches))
+    storage.write_text(spark, f"{folder}/{_BACKFILL_PLAN}", json.dumps({"in_place": path}))
+    files = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", limit).parquet(path)
+    job = define_job(files, folder)
+    job.catch_up()
+    storage.write_text(spark, f"{folder}/{_BACKFILL_DONE}")
+    return job.result()
+
+
 def replay(
-    table: DataFrame,
-    arrival: str,
-    define_job: Callable[[DataFrame, str], StreamJob],
-    folder: str,
-    deliveries: int = 3,
+    table: DataFrame, arrival: str, define_job: JobDefinition, folder: str, deliveries: int = 3
 ) -> DataFrame:
-    """Backfill a streaming job from a stored table and return the job's result.
+    """Deliver a table's rows to ``folder/inbox`` in order of arrival, and return the job's result.
 
-    The rows are delivered to ``folder/inbox`` in order of arrival. The job is started anew for each
-    delivery and stops after it, the way a scheduler would run it, so it has only its saved progress
-    to go by. Afterwards it can go on with live files in the same inbox.
+    The job is started anew for each delivery and stops after it, the way a scheduler would run it.
+    The cuts are saved first, and a delivery enters the inbox only when whole. So a replay that
+    is interrupted anywhere is finished by calling it again, and a finished one changes nothing.
     """
     spark, inbox = table.sparkSession, f"{folder}/inbox"
-    if storage.exists(spark, inbox):
-        raise FileExistsError(f"{inbox} already has deliveries; replaying would repeat them.")
-    tasks = math.ceil(table.count() / rows_per_task(spark))
+    saved = f"{folder}/{_BACKFILL_PLAN}"
+    if not storage.exists(spark, f"{inbox}/delivery-0"):
+        storage.write_text(spark, saved, json.dumps(plan_deliveries(table, arrival, deliveries)))
+    plan = json.loads(storage.read_text(spark, saved))
     partitions = min(
-        max(tasks, spark.sparkContext.defaultParallelism),
+        max(math.ceil(plan["rows"] / rows_per_task(spark)), spark.sparkContext.defaultParallelism),
         int(spark.conf.get("spark.sql.shuffle.partitions")),
     )
-    for delivery in split_by_arrival(table, arrival, deliveries):
-        delivery.write.mode("append").parquet(inbox)
-        # Some jobs read back what they have stored for every batch, so batches are kept few.
-        job = define_job(read_inbox(spark, inbox, table.schema, batch_bytes=None), folder)
+    for number, delivery in enumerate(cut_at(table, arrival, plan["cuts"])):
+        if not storage.exists(spark, delivered := f"{inbox}/delivery-{number}"):
+            # Spark's readers skip a folder whose name begins with an underscore.
+            delivery.write.parquet(unfinished := f"{inbox}/_{uuid.uuid4().hex}")
+            storage.rename(spark, unfinished, delivered)
+        job = define_job(read_inbox(spark, inbox, table.schema), folder)
         job.catch_up(partitions)
+    storage.write_text(spark, f"{folder}/{_BACKFILL_DONE}")
     return job.result()

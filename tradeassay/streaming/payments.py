@@ -4,7 +4,6 @@ A busy entity's payments would not fit one row of state. The jobs that need them
 messages as a table instead, and each batch reads back only the entities and days that it affects.
 """
 
-import datetime as dt
 import math
 
 from pyspark.sql import DataFrame
@@ -14,10 +13,11 @@ from tradeassay.config import Structuring
 from tradeassay.functions.columns import flag, hours, total
 from tradeassay.operators import transfers
 from tradeassay.scaling.skew import attach
+from tradeassay.scaling.staging import checkpointed, stage
 from tradeassay.session import concurrently
-from tradeassay.stores.message_log import MessageLog
+from tradeassay.stores.day_log import DayLog, day_number, days_around
 from tradeassay.stores.versioned import VersionedTable
-from tradeassay.streaming.job import StreamJob, updating_job
+from tradeassay.streaming.job import StreamJob
 
 _ALERTS = (
     "transfer_id string, entity_id string, made_at timestamp_ntz, previous_transfer_id string, "
@@ -25,8 +25,10 @@ _ALERTS = (
 )
 _PROFILES = (
     "entity_id string, total_amount double, transaction_count bigint, avg_amount double, "
-    "below_threshold_pct double, near_threshold_count bigint, risk_score int, risk_level string"
+    "below_threshold_pct double, near_threshold_count bigint, risk_score int, risk_level string, "
+    "latest_at timestamp_ntz"
 )
+_SEEN = "transfer_id string, posted_at timestamp_ntz, batch_id bigint"
 _TOTALS = (
     "activity_date date, channel string, transfer_count bigint, total_amount double, "
     "near_threshold_count bigint, late_count bigint"
@@ -43,16 +45,17 @@ def rapid_alerts(
     can only shorten a gap, so alerts are added or corrected but never withdrawn.
     """
     spark, placed = messages.sparkSession, transfers.placeable(messages)
-    log = MessageLog(spark, f"{folder}/log", placed.schema)
+    log = DayLog(spark, f"{folder}/log", placed.schema, "made_at")
     alerts = VersionedTable(spark, f"{folder}/alerts", _ALERTS, key=["transfer_id"])
     slot = transfers.time_slot(settings.rapid_hours)
     nearby_slots = F.explode(F.sequence(slot - 1, slot + 1))
+    reach = math.ceil(2 * settings.rapid_hours / 24)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        first_day = log.append(batch)
-        if first_day is None:
+        days = log.append(batch)
+        if not days:
             return
-        recent = log.since(_earlier(first_day, 2 * settings.rapid_hours)).withColumn("slot", slot)
+        recent = log.read(days_around(days, reach, reach)).withColumn("slot", slot)
         affected = batch.select("entity_id", nearby_slots.alias("slot")).distinct()
         context = attach(recent, affected, affected.columns, how="inner")
         alerts.add(transfers.succession_gaps(context, settings).where("is_rapid"), batch_id)
@@ -63,19 +66,33 @@ def rapid_alerts(
 def structuring_profiles(
     messages: DataFrame, folder: str, settings: Structuring = Structuring()
 ) -> StreamJob:
-    """Keep each entity's structuring assessment current; an idle entity keeps its last one."""
+    """Keep each entity's structuring assessment current; an idle entity keeps its last one.
+
+    A profile notes its entity's latest payment, so a batch knows which days it has to read again.
+    A message from before the lookback period changes nothing and reads nothing.
+    """
     spark, placed = messages.sparkSession, transfers.placeable(messages)
-    log = MessageLog(spark, f"{folder}/log", placed.schema)
+    log = DayLog(spark, f"{folder}/log", placed.schema, "made_at")
     profiles = VersionedTable(spark, f"{folder}/profiles", _PROFILES, key=["entity_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        first_day = log.append(batch)
-        if first_day is None:
+        if not log.append(batch):
             return
-        recent = log.since(_earlier(first_day, settings.lookback_hours))
-        profiles.add(transfers.structuring_profiles(recent, settings, only=batch), batch_id)
+        changed = stage(
+            batch.groupBy("entity_id")
+            .agg(F.max("made_at").alias("arrived"))
+            .join(profiles.lookup(batch), "entity_id", "left")
+            .select("entity_id", "arrived", F.greatest("arrived", "latest_at").alias("latest_at"))
+            .where(F.col("arrived") >= F.col("latest_at") - hours(settings.lookback_hours)),
+            days=F.collect_set(day_number("latest_at")),
+        )
+        days = days_around(changed.figures["days"], math.ceil(settings.lookback_hours / 24), 0)
+        if days:
+            assessed = transfers.structuring_profiles(log.read(days), settings, only=changed.frame)
+            profiles.add(assessed.join(changed.frame, "entity_id"), batch_id)
 
-    return StreamJob(spark, placed.writeStream.foreachBatch(update), folder, profiles.read)
+    writer = placed.writeStream.foreachBatch(update)
+    return StreamJob(spark, writer, folder, lambda: profiles.read().drop("latest_at"))
 
 
 def daily_totals(
@@ -84,9 +101,11 @@ def daily_totals(
     """Keep payment totals per day and channel, and set late and undated transfers aside.
 
     A transfer is late by its own two times, not by when the job sees it, so the totals do not
-    depend on the order of arrival.
+    depend on the order of arrival. A repeat has the same posting time as its original, so a batch
+    is checked only against the ids that were posted on its own days.
     """
     spark = messages.sparkSession
+    seen = DayLog(spark, f"{folder}/seen", _SEEN, "posted_at")
     set_aside = VersionedTable(spark, f"{folder}/set_aside", messages.schema)
     totals = VersionedTable(spark, f"{folder}/totals", _TOTALS)
     undated = F.col("made_at").isNull()
@@ -99,7 +118,13 @@ def daily_totals(
     }
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.where(~undated).withColumn("activity_date", F.to_date("made_at"))
+        posted_at = F.coalesce("posted_at", F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+        stamps = {"posted_at": posted_at, "batch_id": F.lit(batch_id).cast("bigint")}
+        days = seen.append(batch.withColumns(stamps))
+        earlier = seen.read(days).where(F.col("batch_id") < batch_id)
+        known = earlier.select("transfer_id").distinct()
+        new = checkpointed(batch.dropDuplicates(["transfer_id"]).join(known, "transfer_id", "anti"))
+        dated = new.where(~undated).withColumn("activity_date", F.to_date("made_at"))
         summed = (
             totals.read()
             .unionByName(dated.withColumns(figures).select(totals.schema.names))
@@ -109,13 +134,7 @@ def daily_totals(
         concurrently(
             spark,
             lambda: totals.replace(summed, batch_id),
-            lambda: set_aside.add(batch.where(undated | late), batch_id),
+            lambda: set_aside.add(new.where(undated | late), batch_id),
         )
 
-    first_seen = messages.dropDuplicates(["transfer_id"])
-    return updating_job(first_seen, folder, update, totals.read, growing_state=True)
-
-
-def _earlier(day: dt.date, span_hours: int) -> dt.date:
-    """The first day that a span of that many hours can reach back to from the given day."""
-    return dt.date.fromordinal(max(day.toordinal() - math.ceil(span_hours / 24), 1))
+    return StreamJob(spark, messages.writeStream.foreachBatch(update), folder, totals.read)
