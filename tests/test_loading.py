@@ -4,11 +4,14 @@ import datetime as dt
 
 import pytest
 
-from tests.support import DAY, NOON, by, deal, feed_line, frame, rows
+from tests.support import DAY, NOON, by, deal, feed_line, frame, rows, write_tables
 from tradeassay.operators import feed, quality, trade_flows
+from tradeassay.plans.ledger import ledger_upsert
+from tradeassay.stores.audit_trail import AuditTrail
 from tradeassay.stores.merged_ledger import MergedLedger
 from tradeassay.stores.trade_records import TradeRecords
 from tradeassay.stores.vendor_totals import VendorTotals
+from tradeassay.stores.versioned import VersionedTable
 
 
 def judged(spark, *lines):
@@ -68,6 +71,46 @@ def test_change_kind_always_compares_with_the_loaded_ledger(spark, tmp_path):
     assert stored["N"] == unlabelled | {"change_kind": "inserted"}
 
 
+def test_feeds_add_up_and_a_failed_run_loses_nothing(spark, tmp_path, monkeypatch):
+    def merged(name, *deals, **settings):
+        lines = [feed_line(number, each) for number, each in enumerate(deals)]
+        data_dir = write_tables(tmp_path / name, ledger=[deal("A"), deal("B")], ledger_feed=lines)
+        table = ledger_upsert(spark, data_dir, str(tmp_path), **settings)
+        return by(table, "transaction_id", "change_kind")
+
+    def crash(*_):
+        raise OSError("storage went away")
+
+    first = merged("first", deal("A", volume_mt=9.0), deal("N1"))
+    assert first == {"A": "updated", "B": "unchanged", "N1": "inserted"}
+    stored = VersionedTable.open(spark, str(tmp_path / "merged_ledger"))
+    for reload in (False, True):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
+            patch.setattr(feed, "current_deals", crash)
+            merged("failing", deal("N2"), reload=reload)
+        assert by(stored.read(), "transaction_id", "change_kind") == first
+
+    assert merged("second", deal("N2")) == first | {"N2": "inserted"}
+    assert (stored.version, list(by(stored.read_changes(after=1), "transaction_id"))) == (2, ["N2"])
+    afresh = merged("third", deal("B", volume_mt=1.0), reload=True)
+    assert (stored.version, afresh) == (3, {"A": "unchanged", "B": "updated"})
+
+
+def test_a_late_load_turns_a_repeat_into_a_version(spark, tmp_path):
+    trail = AuditTrail(spark, str(tmp_path))
+    trail.open(frame(spark, "ledger", [deal("A")]))
+    repeat, between = feed_line(1, deal("A"), day=2), feed_line(2, deal("A", volume_mt=4.0))
+    for line in (repeat, between, between):
+        trail.apply(feed.valid_lines(judged(spark, line)))
+    shown = trail.read().select("version_no", "source_line_id", "valid_to", "changed_columns")
+    assert sorted(map(tuple, shown.collect())) == [
+        (1, None, NOON, []),
+        (2, 2, repeat["received_at"], ["volume_mt"]),
+        (3, 1, None, ["volume_mt"]),
+    ]
+    assert trail.table.version == 2
+
+
 @pytest.fixture
 def totals(spark, tmp_path):
     ledger = [
@@ -138,6 +181,9 @@ def test_failed_answers_get_a_reason(spark):
         None: "empty_answer",
         '{"data": [{}]': "broken_json",
         '{"data": [{}]} and more': "broken_json",
+        '{"data":[{"netWgt":1}]},"x":1': "broken_json",
+        '{"data":[{"netWgt":1}]},"complete":true}junk': "broken_json",
+        '{"data":[{"netWgt":1}]}]junk': "broken_json",
         "{'data': [{}]}": "broken_json",
         '{"error": "slow down"}': "no_record_list",
         '{"Data": [{}]}': "no_record_list",

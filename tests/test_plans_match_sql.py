@@ -26,6 +26,7 @@ SCALE_DEPENDENT = [
     "star_join_report",
     "ledger_feed_rejects",
     "ledger_upsert",
+    "ledger_audit_trail",
     "double_booked_deals",
     "vendor_totals_refresh",
     "low_value_share",

@@ -8,14 +8,28 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, NOON, assert_same_rows, by, deal, frame, rows, transfer
+from tests.support import (
+    DAY,
+    NOON,
+    assert_same_rows,
+    by,
+    deal,
+    feed_line,
+    frame,
+    rows,
+    table_rows,
+    transfer,
+    write_tables,
+)
+from tradeassay.plans.ledger import ledger_csv_roundtrip, ledger_ingest
 from tradeassay.session import fresh_folder, session_settings, shared_folder
+from tradeassay.sources import files, storage
 from tradeassay.sources.deliveries import split_by_arrival
 from tradeassay.sources.files import read_csv, read_table, write_csv
-from tradeassay.sources.schemas import TABLES
+from tradeassay.sources.schemas import DEAL_COLUMNS, TABLES
 from tradeassay.sources.storage import MissingInputError
+from tradeassay.stores.day_log import DayLog
 from tradeassay.stores.indexed_ledger import IndexedLedger
-from tradeassay.stores.message_log import MessageLog
 from tradeassay.stores.versioned import VersionedTable
 
 AWKWARD_TEXTS = ["a\r\nb", "\n", "\r", '"', '\\"', "a\\", " a ", "", None, "#x", "null", "é,", "\0"]
@@ -48,11 +62,56 @@ def test_csv_keeps_every_character_and_every_bit(spark, tmp_path):
     assert seen_by_others == {row["transaction_id"]: row["vendor_id"] or "" for row in ledger}
 
 
+def test_exchanged_records_end_in_crlf_and_keep_their_line_breaks(spark, tmp_path):
+    texts = ["a\r\nb", "c\nd", 'e\r"', "\uffff", " f\\ "]
+    ledger = [{"transaction_id": text, "is_fraud_ground_truth": 1} for text in texts]
+    data_dir = write_tables(tmp_path, ledger=[*ledger, deal("G", is_fraud_ground_truth=None)])
+    assert rows(ledger_csv_roundtrip(spark, data_dir, data_dir)) == table_rows(data_dir, "ledger")
+    (part,) = (tmp_path / "exchange" / "ledger.csv").glob("*.csv")
+    fields = ['"a\r\nb"', '"c\nd"', '"e\r"""', "\uffff", " f\\ "]
+    records = [",".join(TABLES["ledger"]), *(field + "," * 10 + "1" for field in fields)]
+    records.append("G,2023-03-01,V1,Japan,Copper,3.0,8000.0,8100.0,24300.0,Wire,")
+    assert part.read_bytes() == "".join(record + "\r\n" for record in records).encode()
+
+
+def test_every_exchanged_file_has_one_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_CSV_ROWS_PER_FILE", 2)
+    files.write_strict_csv(spark.range(6, numPartitions=2).where("id > 2"), str(tmp_path / "out"))
+    parts = [part.read_bytes() for part in sorted((tmp_path / "out").glob("*.csv"))]
+    assert parts == [b"id\r\n", b"id\r\n3\r\n4\r\n", b"id\r\n5\r\n"]
+
+
 def test_a_spreadsheet_export_is_read_by_its_headings(spark, tmp_path):
-    text = "Date,Our Note,Transaction_ID,Volume_MT\r\n2023-03-01 00:00:00,checked,A,3\r\n"
+    headings = ",".join(name.title() for name in DEAL_COLUMNS[2:])
+    text = f"Date,Our Note,Transaction_ID,{headings}\r\n"
+    text += "2023-03-01 00:00:00,checked,A,V1,Japan,Copper,3,8000,8100,24300,Wire\r\n"
     (tmp_path / "ledger.csv").write_bytes(text.encode("utf-8-sig"))
-    known = {"transaction_id": "A", "txn_date": dt.date(2023, 3, 1), "volume_mt": 3.0}
-    assert rows(read_table(spark, str(tmp_path), "ledger")) == [dict.fromkeys(deal("")) | known]
+    expected = deal("A", is_fraud_ground_truth=None)
+    assert rows(read_table(spark, str(tmp_path), "ledger")) == [expected]
+    everything = read_table(spark, str(tmp_path), "ledger", extra_columns=True)
+    assert rows(everything) == [expected | {"Our Note": "checked"}]
+
+
+@pytest.mark.parametrize("kind", ["parquet", "csv"])
+def test_a_missing_column_stops_the_job(spark, tmp_path, kind):
+    renamed = frame(spark, "ledger", [deal("A")]).withColumnRenamed("vendor_country", "country")
+    renamed.write.option("header", True).save(str(tmp_path / f"ledger.{kind}"), kind)
+    with pytest.raises(MissingInputError, match="lacks the columns vendor_country"):
+        read_table(spark, str(tmp_path), "ledger")
+
+
+def test_a_delivered_record_may_hold_a_line_break_and_keeps_its_id(spark, tmp_path):
+    broken = feed_line(0, deal("A", vendor_country='"Korea,\r\n""South"""'))["csv_line"]
+    records = [broken, "", 'a stray " quote', feed_line(0, deal("B"))["csv_line"]]
+    (tmp_path / "ledger_feed").mkdir()
+    (tmp_path / "ledger_feed" / "b.csv").write_bytes("\n".join([*records, ""]).encode())
+    first = by(read_table(spark, str(tmp_path), "ledger_feed"), "line_id", "csv_line")
+    assert [first[number] for number in sorted(first)] == records
+    (tmp_path / "ledger_feed" / "a.csv").write_text("another file\n" * 50)
+    second = by(read_table(spark, str(tmp_path), "ledger_feed"), "line_id", "csv_line")
+    assert first.items() < second.items()
+    loaded = by(ledger_ingest(spark, str(tmp_path)), "transaction_id", "vendor_country")
+    assert loaded == {"A": 'Korea,\r\n"South"', "B": "Japan"}
 
 
 def test_delivered_files_are_read_line_by_line_in_order(spark, tmp_path):
@@ -138,14 +197,30 @@ def test_superseded_folders_are_those_that_are_no_longer_read(spark, table):
     assert not any(folder in path for folder in superseded for path in table.read().inputFiles())
 
 
-def test_the_message_log_reads_only_the_months_asked_for(spark, tmp_path):
+def test_the_day_log_opens_only_the_days_asked_for(spark, tmp_path):
     messages = [transfer("old", -2_000), transfer("eve", -13), transfer("new", -12)]
-    table = frame(spark, "transfers", messages)
-    log = MessageLog(spark, str(tmp_path), table.schema)
-    assert log.append(table.where("amount < 0")) is None
-    assert log.append(table) == messages[0]["made_at"].date()
-    assert rows(log.since(DAY)) == messages[2:]
-    assert all("month=202303" in path for path in log.since(DAY).inputFiles())
+    table, today = frame(spark, "transfers", messages), (DAY - dt.date(1970, 1, 1)).days
+    log = DayLog(spark, str(tmp_path), table.schema, "made_at")
+    assert log.append(table.where("amount < 0")) == set()
+    assert log.append(table) == {today - 83, today - 1, today}
+    assert rows(log.read([today, today + 1])) == messages[2:]
+    assert all(f"period={today}" in path for path in log.read([today]).inputFiles())
+
+
+def test_reads_stay_bounded_after_many_batches(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), "id bigint", compact_after=4)
+    versions = range(99, 2_000, 100)
+    for version in versions:
+        table.add(spark.range(version, version + 1, numPartitions=1), version)
+    assert sorted(by(table.read(version=1_250), "id")) == list(versions[:12])
+    assert sorted(by(table.read_changes(after=1_700), "id")) == list(versions[17:])
+
+    listed, list_names = [], storage.list_names
+    monkeypatch.setattr(storage, "list_names", lambda *at: listed.append(at) or list_names(*at))
+    current = table.read()
+    assert sorted(by(current, "id")) == list(versions)
+    assert len({os.path.dirname(path) for path in current.inputFiles()}) <= 4
+    assert len(listed) <= 2 + 4
 
 
 def test_a_committed_version_is_not_written_again(spark, table):

@@ -12,8 +12,10 @@ from tradeassay.plans.outputs import Outputs
 from tradeassay.scaling.skew import on_all_cores
 from tradeassay.scaling.staging import checkpointed
 from tradeassay.session import concurrently
-from tradeassay.sources.files import read_table
+from tradeassay.sources.deliveries import split_by_arrival
+from tradeassay.sources.files import read_csv, read_table, write_strict_csv
 from tradeassay.sources.schemas import DEAL, DEAL_COLUMNS
+from tradeassay.stores.audit_trail import AuditTrail
 from tradeassay.stores.indexed_ledger import IndexedLedger
 from tradeassay.stores.merged_ledger import MergedLedger
 from tradeassay.stores.vendor_totals import VendorTotals
@@ -58,25 +60,55 @@ def ledger_feed_rejects(
     return Outputs(spark, "ledger_feed_rejects", output_dir).table("quarantine", unused)
 
 
-def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the ledger and merge the delivered new deals and corrections into it by id.
+def ledger_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, reload: bool = False
+) -> DataFrame:
+    """Merge the delivered new deals and corrections into the stored ledger by id.
 
-    A correction keeps the analyst's label, and ``change_kind`` tells what became of each deal. A
-    merge that fails leaves ``merged_ledger`` as it was. Unreadable lines go to ``quarantine``.
+    The first run stores the ledger as ``merged_ledger``. Later runs read only the feed and write
+    only what it changes, unless ``reload`` starts over from the ledger. A run that fails leaves the
+    table as it was. A correction keeps the analyst's label, and ``change_kind`` tells what became
+    of each deal. Unreadable lines go to ``quarantine``.
     """
     outputs = Outputs(spark, "ledger_upsert", output_dir)
     target = MergedLedger(spark, outputs.path("merged_ledger"))
+    lines = read_table(spark, data_dir, "ledger_feed")
+
+    def load_once() -> None:
+        if not reload and not target.is_loaded:
+            target.load(read_table(spark, data_dir, "ledger"))
+
+    def merge() -> None:
+        deals = checkpointed(feed.current_deals(judged))
+        if reload:
+            target.load(read_table(spark, data_dir, "ledger"), deals)
+        else:
+            target.merge(deals)
+
+    judged, _ = concurrently(spark, lambda: feed.judge_once(lines).frame, load_once)
+    concurrently(spark, merge, lambda: outputs.table("quarantine", feed.rejected_lines(judged)))
+    return target.read()
+
+
+def ledger_audit_trail(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = 2
+) -> DataFrame:
+    """Keep every version of every deal, with its period of validity and the columns that changed.
+
+    It shows auditors which invoices were altered after booking. The feed is applied to the stored
+    ``history`` in loads by time of receipt, and unreadable lines go to ``quarantine``.
+    """
+    outputs = Outputs(spark, "ledger_audit_trail", output_dir)
+    trail = AuditTrail(spark, outputs.path("history"))
     judged, _ = concurrently(
         spark,
         lambda: feed.judge_once(read_table(spark, data_dir, "ledger_feed")).frame,
-        lambda: target.load(read_table(spark, data_dir, "ledger")),
+        lambda: trail.open(read_table(spark, data_dir, "ledger")),
     )
-    concurrently(
-        spark,
-        lambda: target.merge(checkpointed(feed.current_deals(judged))),
-        lambda: outputs.table("quarantine", feed.rejected_lines(judged)),
-    )
-    return target.read()
+    outputs.table("quarantine", feed.rejected_lines(judged))
+    for load in split_by_arrival(feed.valid_lines(judged), "received_at", loads):
+        trail.apply(load)
+    return trail.read()
 
 
 def vendor_totals_refresh(
@@ -110,7 +142,9 @@ def ledger_csv_roundtrip(
     """
     texts = [name for name, kind in DEAL.items() if kind == "string"]
     ledger = read_table(spark, data_dir, "ledger").replace("", None, subset=texts)
-    return Outputs(spark, "ledger_csv_roundtrip", output_dir).csv("exchange/ledger.csv", ledger)
+    path = Outputs(spark, "ledger_csv_roundtrip", output_dir).path("exchange/ledger.csv")
+    write_strict_csv(ledger, path)
+    return read_csv(spark, path, ledger.schema)
 
 
 def ledger_indexed_lookups(

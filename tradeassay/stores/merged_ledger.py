@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeassay.scaling.skew import matching
+from tradeassay.scaling.staging import checkpointed
 from tradeassay.sources.schemas import DEAL, DEAL_DETAILS, GROUND_TRUTH, TABLES, ddl
 from tradeassay.stores.versioned import VersionedTable
 
@@ -21,31 +23,44 @@ class MergedLedger:
         schema = ddl({**TABLES["ledger"], "change_kind": "string", "original": original})
         self.table = VersionedTable(spark, path, schema, key=["transaction_id"])
 
-    def load(self, ledger: DataFrame) -> None:
-        """Start afresh from this ledger."""
+    @property
+    def is_loaded(self) -> bool:
+        """Whether the table has been given a ledger to start from."""
+        return self.table.version >= 0
+
+    def load(self, ledger: DataFrame, deals: DataFrame | None = None) -> None:
+        """Start afresh from this ledger. Any ``deals`` are merged in by the same write."""
         no_original = F.lit(None).cast(self.table.schema["original"].dataType)
-        self.table.replace(
-            ledger.withColumns({"change_kind": F.lit(UNCHANGED), "original": no_original})
-        )
+        rows = ledger.withColumns({"change_kind": F.lit(UNCHANGED), "original": no_original})
+        if deals is not None:
+            changes = checkpointed(_changes(deals, matching(rows, deals, self.table.key)))
+            untouched = rows.join(changes, "transaction_id", "left_anti")
+            rows = untouched.unionByName(changes.select(rows.columns))
+        self.table.replace(rows)
 
     def merge(self, deals: DataFrame) -> None:
         """Insert unknown ids and correct known ones, keeping their labels. Ids must be unique."""
-        details, original = F.struct(*DEAL_DETAILS), F.col("original")
-        as_loaded = F.when(F.col("change_kind") == UNCHANGED, details).otherwise(original)
-        known = self.table.lookup(deals).select(
-            "transaction_id", GROUND_TRUTH, details.alias("stored"), as_loaded.alias("original")
-        )
-        kind = (
-            F.when(original.isNull(), INSERTED)
-            .when(details.eqNullSafe(original), UNCHANGED)
-            .otherwise(UPDATED)
-        )
-        self.table.add(
-            deals.join(known, "transaction_id", "left")
-            .where(~details.eqNullSafe(F.col("stored")))
-            .withColumn("change_kind", kind)
-        )
+        self.table.add(_changes(deals, self.table.lookup(deals)))
 
     def read(self) -> DataFrame:
         """The ledger's columns and ``change_kind``, as stored."""
         return self.table.read().drop("original")
+
+
+def _changes(deals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The deals that differ from their stored rows, as the rows to store instead."""
+    details, original = F.struct(*DEAL_DETAILS), F.col("original")
+    as_loaded = F.when(F.col("change_kind") == UNCHANGED, details).otherwise(original)
+    known = stored.select(
+        "transaction_id", GROUND_TRUTH, details.alias("stored"), as_loaded.alias("original")
+    )
+    kind = (
+        F.when(original.isNull(), INSERTED)
+        .when(details.eqNullSafe(original), UNCHANGED)
+        .otherwise(UPDATED)
+    )
+    return (
+        deals.join(known, "transaction_id", "left")
+        .where(~details.eqNullSafe(F.col("stored")))
+        .withColumn("change_kind", kind)
+    )
