@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tradeassay.operators.scoring import vendor_results
 from tradeassay.plans.catalog import all_plans
+from tradeassay.sources.files import read_table
 
 PLANS = all_plans()
 # The JVM interprets a method with more bytes than this instead of compiling it.
@@ -45,6 +47,15 @@ def test_rankings_are_cut_before_the_shuffle(spark, small_data, name):
     assert re.search(r"WindowGroupLimit.*Partial", physical_plan(PLANS[name](spark, small_data)))
 
 
+def test_the_star_export_returns_stored_scores(spark, small_data):
+    assert "Join" not in physical_plan(PLANS["star_schema_export"](spark, small_data))
+
+
+def test_the_vendor_detectors_share_one_scan(spark, small_data):
+    plan = physical_plan(vendor_results(read_table(spark, small_data, "ledger")))
+    assert (plan.count("FileScan"), plan.count("Join")) == (1, 0)
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_data, capsys):
     PLANS["structuring_report"](spark, small_data).explain("formatted")
     plan = capsys.readouterr().out

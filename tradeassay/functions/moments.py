@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,6 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A spread this small relative to the mean is what merging partial aggregates leaves of a constant.
 CONSTANT_SPREAD = 1e-13
+# Means this close, relative to their size, are sums of the same constant.
+_SUMMING_ERROR = 1e-11
 # A direction of the standardised features with less variance than this is taken as redundant.
 _REDUNDANT_VARIANCE = 1e-12
 
@@ -48,6 +50,43 @@ def moments(variables: Sequence[str]) -> Column:
     )
 
 
+def pooled_moments(summary: Column, variables: int, frame: WindowSpec, origin: Column) -> Column:
+    """The ``moments`` of all rows behind the summaries in a window frame.
+
+    Means are measured from ``origin``, the means of any one summary, so that little cancels.
+    """
+    count = F.sum(summary.n).over(frame)
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(summary.n * value).over(frame), count)
+
+    def offset(axis: int) -> Column:
+        gap = summary.means[axis] - origin[axis]
+        return F.when(F.abs(gap) <= _SUMMING_ERROR * F.abs(origin[axis]), 0.0).otherwise(gap)
+
+    def covariance(row: int, column: int) -> Column:
+        about_origin = summary.covariances[row][column] + offsets[row] * offsets[column]
+        pooled = mean(about_origin) - shifts[row] * shifts[column]
+        return F.abs(pooled) if row == column else pooled
+
+    axes = range(variables)
+    offsets = [offset(axis) for axis in axes]
+    shifts = [mean(each) for each in offsets]
+    triangle = (F.array(*(covariance(row, column) for column in range(row + 1))) for row in axes)
+    return F.struct(
+        F.zeroifnull(count).alias("n"),
+        F.array(*(origin[axis] + shifts[axis] for axis in axes)).alias("means"),
+        F.array(*triangle).alias("covariances"),
+    )
+
+
+def has_overflowed(summary: Column, variables: int) -> Column:
+    """Whether some row of a ``moments`` summary was so large that its square is no number."""
+    variances = (summary.covariances[axis][axis] for axis in range(variables))
+    # Spark orders NaN above infinity.
+    return F.greatest(*variances, F.lit(0.0)) >= float("inf")
+
+
 def least_squares(summary: Column) -> Column:
     """Regress the last variable of a ``moments`` summary on the others; null without rows.
 

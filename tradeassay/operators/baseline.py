@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.config import OPEN_ACCOUNT, Baseline
-from tradeassay.functions.columns import add_all, flag, holds, total
+from tradeassay.functions.columns import add_all, flag, holds, named, total
 from tradeassay.functions.rules import country_in, multiple_of, price_deviation, suspicion_label
 from tradeassay.operators.scoring import is_suspicious
 from tradeassay.scaling.quantiles import estimated_quantiles, exact_quantiles
@@ -68,7 +68,7 @@ def label_by_rules(
         .withColumns({**flags, "small_transaction": holds(small)})
         .withColumn("suspicion_score", add_all(F.col(name) for name in flags))
         .withColumn("suspicious_label", suspicion_label(suspicious))
-        .select(*ledger.columns, *BASELINE_COLUMNS)
+        .select(*map(named, ledger.columns), *BASELINE_COLUMNS)
     )
 
 

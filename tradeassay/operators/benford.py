@@ -8,6 +8,7 @@ from tradeassay.functions.columns import add_all, as_rows, flag
 from tradeassay.functions.distributions import BENFORD_SHARES, chi2_tail_even, leading_digit
 
 BENFORD_COLUMNS = ("benford_chisq", "benford_pvalue", "benford_anomaly")
+DIGIT_COUNTS = ("n_digits", *(f"_observed_{digit}" for digit in BENFORD_SHARES))
 
 _DEGREES_OF_FREEDOM = len(BENFORD_SHARES) - 1
 

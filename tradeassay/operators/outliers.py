@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tradeassay.config import Detectors
 from tradeassay.functions.columns import add_all, all_filled, computed_once, flag
 from tradeassay.functions.distributions import chi_tail_3d
-from tradeassay.functions.moments import moments
+from tradeassay.functions.moments import has_overflowed, moments
+from tradeassay.operators.pricing import checked_models
 from tradeassay.scaling.skew import attach
 
 OUTLIER_COLUMNS = ("mahalanobis_dist", "mahalanobis_pvalue", "statistical_outlier")
@@ -19,6 +20,8 @@ _VARIABLES = ("_shape_0", "_shape_1", "_shape_2")
 _AXES = range(len(_VARIABLES))
 # Added to each variance, so that a commodity with few or identical deals still has a distance.
 _RIDGE = 1e-6
+# A later deal so far out that its squared distance overflows is put at this distance.
+_FARTHEST = 1e150
 
 
 def shape_variables() -> dict[str, Column]:
@@ -40,10 +43,12 @@ def shape_aggregate() -> Column:
 def with_shape_model(summaries: DataFrame) -> DataFrame:
     """Replace the ``shape_aggregate`` by the means and the Cholesky factor of the covariance.
 
-    The factor is null for a commodity with fewer than two measurable deals.
+    The factor is null for a commodity with fewer than two measurable deals, and for one whose
+    moments have ``overflowed``.
     """
     summary = F.col("shape_moments")
-    to_sample = F.try_divide(summary.n, summary.n - 1)
+    overflowed = has_overflowed(summary, len(_VARIABLES))
+    to_sample = F.when(~F.col("overflowed"), F.try_divide(summary.n, summary.n - 1))
     factor: dict[tuple[int, int], Column] = {}
     for row in _AXES:
         for column in range(row + 1):
@@ -56,7 +61,7 @@ def with_shape_model(summaries: DataFrame) -> DataFrame:
                 factor[row, row] = F.sqrt(F.abs(rest) + _RIDGE)
     model = {f"_mean_{axis}": summary.means[axis] for axis in _AXES}
     model |= {f"_factor_{row}{column}": value for (row, column), value in factor.items()}
-    return summaries.withColumns(model).drop("shape_moments")
+    return summaries.withColumn("overflowed", overflowed).withColumns(model).drop("shape_moments")
 
 
 def with_outlier_scores(deals_with_model: DataFrame, significance: float) -> DataFrame:
@@ -68,10 +73,12 @@ def with_outlier_scores(deals_with_model: DataFrame, significance: float) -> Dat
             rest -= F.col(f"_factor_{row}{column}") * earlier
         whitened.append(rest / F.col(f"_factor_{row}{row}"))
     distance = F.sqrt(add_all(axis * axis for axis in whitened))
+    measured = F.col("mahalanobis_dist")
+    finite = F.when(measured > _FARTHEST, _FARTHEST).otherwise(measured)
     return (
         deals_with_model.withColumns(shape_variables())
         .withColumn("mahalanobis_dist", distance)
-        .withColumn("mahalanobis_dist", computed_once(F.col("mahalanobis_dist")))
+        .withColumn("mahalanobis_dist", computed_once(finite))
         .withColumn("mahalanobis_pvalue", chi_tail_3d(F.col("mahalanobis_dist")))
         .withColumn("statistical_outlier", flag(F.col("mahalanobis_pvalue") < significance))
     )
@@ -82,6 +89,6 @@ def score_outliers(
 ) -> DataFrame:
     """Add ``OUTLIER_COLUMNS``, measuring each deal against all deals in its commodity."""
     summaries = ledger.withColumns(shape_variables()).groupBy("commodity").agg(shape_aggregate())
-    models = with_shape_model(summaries)
+    models = checked_models(with_shape_model(summaries), F.col("overflowed"))
     with_model = attach(ledger, models, ["commodity"])
     return with_outlier_scores(with_model, significance).select(*ledger.columns, *OUTLIER_COLUMNS)

@@ -1,5 +1,8 @@
 """The fair price: one least-squares model per commodity, and each deal's distance from it."""
 
+import warnings
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from tradeassay.config import LETTER_OF_CREDIT, OPEN_ACCOUNT, Detectors
 from tradeassay.functions.columns import add_all, all_filled, flag
 from tradeassay.functions.moments import least_squares, moments
 from tradeassay.scaling.skew import attach
-from tradeassay.scaling.staging import Staged
+from tradeassay.scaling.staging import Staged, stage
 
 SLOPES = ("coef_spot", "coef_log_volume", "coef_lc", "coef_oa")
 MODEL_SCHEMA = "commodity string, n_rows bigint, " + ", ".join(
@@ -19,6 +22,11 @@ PRICE_COLUMNS = ("predicted_price", "price_residual", "price_zscore", "price_ano
 _NO_SCATTER = 1e-6
 # A relative gap to a fair price of practically nothing says nothing.
 _LOWEST_FAIR_PRICE = 0.001
+_NAMED_FAILURES = 100
+
+
+class UnsolvableModelWarning(UserWarning):
+    """A commodity has no model, so none of its deals can be flagged."""
 
 
 def price_variables() -> dict[str, Column]:
@@ -60,6 +68,23 @@ def fit_price_models(ledger: DataFrame) -> DataFrame:
     return with_price_model(price_summaries(ledger))
 
 
+def lacks_price_model() -> Column:
+    """The commodity has priceable deals, but one so large that no model could be solved."""
+    return (F.col("n_rows") > 0) & F.col("sigma").isNull()
+
+
+def checked_models(models: DataFrame, has_failed: Column) -> Staged:
+    """Stage models per commodity, and warn of failed ones. The figure ``unsolvable`` names them."""
+    staged = stage(models, failures=F.count_if(has_failed))
+    names = []
+    if failures := staged.figures["failures"]:
+        failed = staged.frame.where(has_failed).select("commodity").distinct().orderBy("commodity")
+        names = [row.commodity for row in failed.take(_NAMED_FAILURES)]
+        message = f"A price overflows {failures} model(s); these deals go unscored: {names}"
+        warnings.warn(message, UnsolvableModelWarning, stacklevel=2)
+    return replace(staged, figures={"unsolvable": names})
+
+
 def with_price_scores(deals_with_model: DataFrame, zscore_limit: float) -> DataFrame:
     """Add ``PRICE_COLUMNS`` to deals that carry their commodity's model."""
     terms = (F.col(slope) * feature for slope, feature in _features().items())
@@ -78,6 +103,8 @@ def score_prices(
     deals: DataFrame, models: DataFrame | Staged, zscore_limit: float = Detectors.price_zscore_limit
 ) -> DataFrame:
     """Add ``PRICE_COLUMNS`` from the given models; a deal without one gets nulls and no flag."""
+    if not isinstance(models, Staged):
+        models = checked_models(models, lacks_price_model())
     with_model = attach(deals, models, ["commodity"])
     return with_price_scores(with_model, zscore_limit).select(*deals.columns, *PRICE_COLUMNS)
 

@@ -59,38 +59,50 @@ def screen_jurisdictions(deals: DataFrame, settings: Screening = Screening()) ->
 
 def vendor_results(ledger: DataFrame, settings: Detectors = Detectors()) -> DataFrame:
     """Per vendor, the first-digit, structuring and velocity results; scores have 4 decimals."""
-    amounts = (
-        ledger.withColumns(benford.digit_variables())
-        .groupBy("vendor_id")
-        .agg(*benford.digit_aggregates(), *vendor_activity.amount_aggregates(settings.smurfing))
-    )
-    calendars = vendor_activity.vendor_calendars(ledger, settings.smurfing.burst_days)
+    digits = (F.sum(name).alias(name) for name in benford.DIGIT_COUNTS)
+    vendors = vendor_days(ledger, settings).groupBy("vendor_id")
+    figures = vendors.agg(*digits, *vendor_activity.habit_figures())
+    return with_vendor_scores(figures, settings).select("vendor_id", *VENDOR_COLUMNS)
+
+
+def vendor_days(ledger: DataFrame, settings: Detectors) -> DataFrame:
+    """All that the three vendor detectors need, per vendor and day, from one pass."""
+    figures = *benford.digit_aggregates(), *vendor_activity.amount_aggregates(settings.smurfing)
+    days = vendor_activity.vendor_days(ledger.withColumns(benford.digit_variables()), *figures)
+    return vendor_activity.with_trailing_figures(days, settings.smurfing.burst_days)
+
+
+def with_vendor_scores(figures: DataFrame, settings: Detectors) -> DataFrame:
+    """Add ``VENDOR_COLUMNS`` to rows of digit counts and habit figures."""
     scores = ("smurf_combined", "velocity_score")
-    rounded = {name: round_half_even(F.col(name), 4) for name in scores}
     return (
-        amounts.join(calendars, "vendor_id")
-        .transform(benford.with_benford_test, settings.benford)
+        figures.transform(benford.with_benford_test, settings.benford)
         .transform(vendor_activity.with_smurf_scores, settings.smurfing)
         .transform(vendor_activity.with_velocity_scores, settings.velocity)
-        .withColumns(rounded)
-        .select("vendor_id", *VENDOR_COLUMNS)
+        .withColumns({name: round_half_even(F.col(name), 4) for name in scores})
     )
 
 
+def commodity_summaries(ledger: DataFrame, *by: str) -> DataFrame:
+    """Per commodity and any further keys, the moments of both its models, from one pass."""
+    deals = ledger.withColumns(pricing.price_variables() | outliers.shape_variables())
+    figures = *pricing.price_aggregates(), outliers.shape_aggregate()
+    return deals.groupBy("commodity", *by).agg(*figures)
+
+
 def commodity_models(ledger: DataFrame) -> DataFrame:
-    """Per commodity, the fair-price model and the outlier model, from one pass over the ledger."""
-    return (
-        ledger.withColumns(pricing.price_variables() | outliers.shape_variables())
-        .groupBy("commodity")
-        .agg(*pricing.price_aggregates(), outliers.shape_aggregate())
-        .transform(pricing.with_price_model)
-        .transform(outliers.with_shape_model)
-    )
+    """Per commodity, the fair-price model and the outlier model."""
+    return outliers.with_shape_model(pricing.with_price_model(commodity_summaries(ledger)))
+
+
+def checked_commodities(models: DataFrame) -> Staged:
+    """Stage ``commodity_models``, with a warning for any that could not be solved."""
+    return pricing.checked_models(models, pricing.lacks_price_model() | F.col("overflowed"))
 
 
 def commodity_findings(ledger: DataFrame, settings: Detectors = Detectors()) -> DataFrame:
     """Per commodity, how well its fair-price model fits and what its two detectors flag."""
-    models = commodity_models(ledger)
+    models = checked_commodities(commodity_models(ledger))
     return (
         attach(ledger, models, ["commodity"], how="inner")
         .transform(outliers.with_outlier_scores, settings.outlier_significance)
@@ -108,18 +120,22 @@ def commodity_findings(ledger: DataFrame, settings: Detectors = Detectors()) ->
 
 @dataclass(frozen=True)
 class FittedDetectors:
-    """What the detectors have learnt from a ledger: vendor results and commodity models."""
+    """What the detectors have learnt from a ledger: vendor results and commodity models.
+
+    If they differ by period, ``period`` names the column that they share with the deals.
+    """
 
     vendors: Staged
     commodities: Staged
     settings: Detectors
+    period: tuple[str, ...] = ()
 
     def apply(self, deals: DataFrame) -> DataFrame:
         """Add ``DETECTOR_COLUMNS``. A missing or unknown vendor counts as a blameless one."""
         blameless = dict.fromkeys(VENDOR_COLUMNS, 0) | {"benford_pvalue": 1}
         return (
-            deals.transform(attach, self.vendors, ["vendor_id"])
-            .transform(attach, self.commodities, ["commodity"])
+            deals.transform(attach, self.vendors, ["vendor_id", *self.period])
+            .transform(attach, self.commodities, ["commodity", *self.period])
             .fillna(blameless)
             .transform(outliers.with_outlier_scores, self.settings.outlier_significance)
             .transform(pricing.with_price_scores, self.settings.price_zscore_limit)
@@ -133,7 +149,7 @@ def fit_detectors(ledger: DataFrame, settings: Detectors = Detectors()) -> Fitte
     vendors, commodities = concurrently(
         ledger.sparkSession,
         lambda: stage(vendor_results(ledger, settings)),
-        lambda: stage(commodity_models(ledger)),
+        lambda: checked_commodities(commodity_models(ledger)),
     )
     return FittedDetectors(vendors, commodities, settings)
 

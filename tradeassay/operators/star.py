@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.config import HIGH_RISK_COUNTRIES
-from tradeassay.functions.columns import flag, month_of, rate, total
+from tradeassay.functions.columns import all_filled, flag, month_of, rate, total
 from tradeassay.functions.rules import country_in
 from tradeassay.operators.scoring import is_suspicious
 from tradeassay.scaling.skew import attach
@@ -29,6 +29,8 @@ _FACT_FLAGS = {
     "statistical_outlier": "statistical_outlier_flag",
     "benford_anomaly": "benford_flag",
 }
+# The columns of a scored ledger that the fact table is made from.
+FACT_SOURCES = (*DEAL_COLUMNS, "suspicion_index", "suspicious_label", *_FACT_FLAGS)
 # The filters that a dashboard offers, and the columns they apply to.
 _SLICERS = {"country": "vendor_country", "commodity": "commodity", "month": "txn_month"}
 _SUBTOTALS = ("deals", "value", "suspicious", "suspicious_value", "sanctioned", "scores", "scored")
@@ -44,14 +46,21 @@ def fact_table(scored: DataFrame) -> DataFrame:
     )
 
 
-def vendor_dimension(fact: DataFrame) -> DataFrame:
-    """Per vendor: its first booked country, totals, mean index and risk category."""
-    booked_with_country = F.when(F.col("vendor_country").isNotNull(), F.col("transaction_id"))
-    return (
+def vendor_dimension(fact: DataFrame, deals: DataFrame) -> DataFrame:
+    """Per vendor: its first booked country, totals, mean index and risk category.
+
+    Spark sorts its input to aggregate text. So the country comes from three columns of ``deals``,
+    the same rows with or without scores, and the totals are summed in a hash table.
+    """
+    countries = (
+        deals.where(all_filled(["vendor_id", "vendor_country"]))
+        .groupBy("vendor_id")
+        .agg(F.min_by("vendor_country", "transaction_id").alias("vendor_country"))
+    )
+    totals = (
         fact.where(F.col("vendor_id").isNotNull())
         .groupBy("vendor_id")
         .agg(
-            F.min_by("vendor_country", booked_with_country).alias("vendor_country"),
             F.count("*").alias("total_txn_count"),
             total("total_value_usd").alias("total_txn_volume_usd"),
             F.avg("usi_score").alias("avg_usi_score"),
@@ -59,6 +68,7 @@ def vendor_dimension(fact: DataFrame) -> DataFrame:
         )
         .withColumn("vendor_risk_category", _risk_category(F.col("avg_usi_score")))
     )
+    return countries.join(totals, "vendor_id", "right")
 
 
 def commodity_dimension(deals: DataFrame) -> DataFrame:
@@ -88,17 +98,14 @@ def country_dimension(
     )
 
 
-def star_tables(scored: DataFrame, deals: DataFrame) -> dict[str, DataFrame]:
-    """The four tables of the star schema, by the names under which they are exported.
-
-    Two dimensions need no scores. They are built from ``deals``, the same rows with or without.
-    """
+def star_tables(scored: DataFrame) -> dict[str, DataFrame]:
+    """The star schema of a stored scored ledger, by the names under which it is exported."""
     fact = fact_table(scored)
     return {
         "fact": fact,
-        "dim_vendor": vendor_dimension(fact),
-        "dim_commodity": commodity_dimension(deals),
-        "dim_country": country_dimension(deals),
+        "dim_vendor": vendor_dimension(fact, scored),
+        "dim_commodity": commodity_dimension(scored),
+        "dim_country": country_dimension(scored),
     }
 
 

@@ -30,16 +30,25 @@ _FLAG_COUNTS = {
 
 
 def summary(scored: DataFrame) -> DataFrame:
-    """One row: the suspicious share, the spread of the index and the flags of each detector.
+    """One row: the suspicious share, the spread of the index and the flags of each detector."""
+    return summary_of(index_histogram(scored))
+
+
+def index_histogram(scored: DataFrame, *by: str) -> DataFrame:
+    """The numbers of deals and of their flags, per value of the index and any further keys.
 
     An index from 0 to 100 with two decimals has at most 10,001 values, so its histogram is small
     and gives the exact median.
     """
-    histogram = scored.groupBy("suspicion_index").agg(
+    return scored.groupBy("suspicion_index", *by).agg(
         F.count("*").alias("deals"),
         F.sum(flag(is_suspicious())).alias("suspicious"),
         *(F.sum(name).alias(name) for name in _FLAG_COUNTS.values()),
     )
+
+
+def summary_of(histogram: DataFrame) -> DataFrame:
+    """The ``summary`` from an ``index_histogram``."""
     index, deals, suspicious = F.col("suspicion_index"), total("deals"), total("suspicious")
     indexed = F.sum(F.when(index.isNotNull(), F.col("deals")))
     return histogram.agg(

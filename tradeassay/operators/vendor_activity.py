@@ -4,7 +4,7 @@ Deals are first counted per vendor and day, so the windows below see at most one
 day however many deals a vendor has.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradeassay.config import Smurfing, Velocity
@@ -24,25 +24,57 @@ VELOCITY_COLUMNS = ("velocity_score", "velocity_anomaly")
 _ROUNDING_ERROR = 1e-12
 
 
+def vendor_days(ledger: DataFrame, *figures: Column) -> DataFrame:
+    """Per vendor and date, null included: its dated ``deals`` and any further aggregates."""
+    known = ledger.where(F.col("vendor_id").isNotNull())
+    return known.groupBy("vendor_id", "txn_date").agg(F.count("txn_date").alias("deals"), *figures)
+
+
+def day_by_day() -> WindowSpec:
+    """A vendor's ``vendor_days`` in order."""
+    return Window.partitionBy("vendor_id").orderBy(F.unix_date("txn_date"))
+
+
+def with_trailing_figures(days: DataFrame, burst_days: int) -> DataFrame:
+    """Add what ``habit_figures`` needs to ``vendor_days`` that hold the ``amount_aggregates``."""
+    return days.withColumns(
+        {
+            "burst": F.sum("deals").over(day_by_day().rangeBetween(-burst_days, 0)),
+            "_origin": F.first("_amount_mean", ignorenulls=True).over(day_by_day()),
+        }
+    )
+
+
+def habit_figures(frame: WindowSpec | None = None) -> list[Column]:
+    """A vendor's calendar and amount figures from its days: all of them, or those in a frame.
+
+    Daily means are measured from the first one, so that equal amounts have no spread at all.
+    """
+    amounts = _over(F.sum("_amounts"), frame)
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(_over(F.sum(F.col("_amounts") * value), frame), amounts)
+
+    offset = F.col("_amount_mean") - F.col("_origin")
+    variance = mean(F.pow("_amount_spread", 2) + offset * offset) - F.pow(mean(offset), 2)
+    return [
+        *_calendar_figures(frame),
+        amounts.alias("_amounts"),
+        mean(F.col("_amount_mean")).alias("_amount_mean"),
+        F.nanvl(F.sqrt(F.abs(variance)), F.lit(float("inf"))).alias("_amount_spread"),
+        _over(F.sum("_near"), frame).alias("_near"),
+    ]
+
+
 def vendor_calendars(ledger: DataFrame, burst_days: int = Smurfing.burst_days) -> DataFrame:
     """Per vendor: dated deals, active days, days from first to last, and its busiest stretch.
 
     A stretch runs from a day with a deal to ``burst_days`` later, both ends included.
     """
-    stretch = Window.partitionBy("vendor_id").orderBy(F.unix_date("txn_date"))
-    days = (
-        ledger.where(F.col("vendor_id").isNotNull())
-        .groupBy("vendor_id", "txn_date")
-        .agg(F.count("txn_date").alias("deals"))
-        .withColumn("burst", F.sum("deals").over(stretch.rangeBetween(0, burst_days)))
-    )
-    return days.groupBy("vendor_id").agg(
-        F.sum("deals").alias("dated_count"),
-        F.count("txn_date").alias("active_days"),
-        F.datediff(F.max("txn_date"), F.min("txn_date")).alias("span_days"),
-        F.max("burst").alias("max_burst"),
-        F.max_by("txn_date", F.struct("burst", -F.unix_date("txn_date"))).alias("burst_start"),
-    )
+    burst = F.sum("deals").over(day_by_day().rangeBetween(0, burst_days))
+    start = F.max_by("txn_date", F.struct("burst", -F.unix_date("txn_date"))).alias("burst_start")
+    days = vendor_days(ledger).withColumn("burst", burst)
+    return days.groupBy("vendor_id").agg(*_calendar_figures(), start)
 
 
 def burst_peaks(ledger: DataFrame, burst_days: int = Smurfing.burst_days) -> DataFrame:
@@ -79,7 +111,7 @@ def velocity_scores(ledger: DataFrame, settings: Velocity = Velocity()) -> DataF
 
 
 def amount_aggregates(settings: Smurfing) -> list[Column]:
-    """What ``with_smurf_scores`` needs to know about a vendor's amounts."""
+    """What ``habit_figures`` needs to know about the amounts of a vendor's day."""
     amount = F.col("total_value_usd")
     return [
         F.count(amount).alias("_amounts"),
@@ -90,7 +122,7 @@ def amount_aggregates(settings: Smurfing) -> list[Column]:
 
 
 def with_smurf_scores(vendors: DataFrame, settings: Smurfing) -> DataFrame:
-    """Add ``SMURF_COLUMNS`` to rows that hold ``amount_aggregates`` and ``max_burst``."""
+    """Add ``SMURF_COLUMNS`` to rows that hold the ``habit_figures``."""
     mean = F.col("_amount_mean")
     variation = F.when(mean > 0, F.col("_amount_spread") / mean).otherwise(1.0)
     burst_range = max(settings.full_burst - settings.ordinary_burst, 0)
@@ -116,10 +148,25 @@ def with_smurf_scores(vendors: DataFrame, settings: Smurfing) -> DataFrame:
 
 def smurf_scores(ledger: DataFrame, settings: Smurfing = Smurfing()) -> DataFrame:
     """Per vendor, 0..1 scores for uniform amounts, bursts and amounts just under round limits."""
-    amounts = ledger.groupBy("vendor_id").agg(*amount_aggregates(settings))
-    vendors = amounts.join(vendor_calendars(ledger, settings.burst_days), "vendor_id")
+    days = vendor_days(ledger, *amount_aggregates(settings))
+    days = with_trailing_figures(days, settings.burst_days)
+    vendors = days.groupBy("vendor_id").agg(*habit_figures())
     return with_smurf_scores(vendors, settings).select("vendor_id", *SMURF_COLUMNS)
 
 
+def _calendar_figures(frame: WindowSpec | None = None) -> list[Column]:
+    first, last = _over(F.min("txn_date"), frame), _over(F.max("txn_date"), frame)
+    return [
+        _over(F.sum("deals"), frame).alias("dated_count"),
+        _over(F.count("txn_date"), frame).alias("active_days"),
+        F.datediff(last, first).alias("span_days"),
+        _over(F.max("burst"), frame).alias("max_burst"),
+    ]
+
+
+def _over(aggregate: Column, frame: WindowSpec | None) -> Column:
+    return aggregate if frame is None else aggregate.over(frame)
+
+
 def _above(score: str, limit: float) -> Column:
     return flag(F.col(score) > limit + _ROUNDING_ERROR)

@@ -8,9 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeassay.operators import scoring, star
+from tradeassay.operators import star
 from tradeassay.plans.outputs import Outputs, figures_of, rows_of
 from tradeassay.plans.scoring import SCORED_LEDGER, scored_deals
+from tradeassay.scaling.staging import written
 from tradeassay.session import concurrently
 from tradeassay.sources.files import is_complete, read_table
 
@@ -25,16 +26,16 @@ def star_schema_export(
     """Export the scored ledger as CSV: a fact table and vendor, commodity and country dimensions.
 
     A complete scored ledger at ``scored_path``, or left in ``output_dir`` by ``score_ledger``, is
-    used as it is. Otherwise the ledger is scored first. Returns the fact table.
+    used as it is. Otherwise the ledger is scored once, into the shared folder, and all tables are
+    derived from that. Returns the fact table.
     """
     outputs = Outputs(spark, "star_schema_export", output_dir)
     saved = scored_path or outputs.path(SCORED_LEDGER)
     if is_complete(spark, saved):
-        scored = deals = spark.read.parquet(saved)
+        scored = spark.read.parquet(saved)
     else:
-        deals = read_table(spark, data_dir, "ledger")
-        scored = scoring.score(deals)
-    tables = star.star_tables(scored, deals)
+        scored = written(scored_deals(spark, data_dir, None).select(*star.FACT_SOURCES))
+    tables = star.star_tables(scored)
     export_star(spark, tables, outputs.folder)
     return tables["fact"]
 
@@ -58,7 +59,9 @@ def export_star(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir
 
 def dim_vendor(spark: SparkSession, data_dir: str, *, scored_path: str | None = None) -> DataFrame:
     """Build the vendor dimension: totals, mean suspicion index and risk category."""
-    return star.vendor_dimension(_fact(spark, data_dir, scored_path))
+    fact = _fact(spark, data_dir, scored_path)
+    deals = fact if scored_path else read_table(spark, data_dir, "ledger")
+    return star.vendor_dimension(fact, deals)
 
 
 def dim_commodity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def price_model_fit(spark: SparkSession, data_dir: str, output_dir: str | None =
     Price is explained by spot price, volume and payment method, so that bulk discounts and the cost
     of credit are not mistaken for mispricing.
     """
-    models = pricing.fit_price_models(read_table(spark, data_dir, "ledger"))
+    fitted = pricing.fit_price_models(read_table(spark, data_dir, "ledger"))
+    models = pricing.checked_models(fitted, pricing.lacks_price_model()).frame
     return Outputs(spark, "price_model_fit", output_dir).table(PRICE_MODELS, models)
 
 

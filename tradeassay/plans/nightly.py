@@ -48,7 +48,7 @@ class NightlyRun:
         """Rows, value and suspicious deals of each stored output, to reconcile them by."""
         scored = self._scored()
         stored = {"merged_ledger": self._merged.read(), SCORED_LEDGER: scored}
-        for name, table in star.star_tables(scored, scored).items():
+        for name, table in star.star_tables(scored).items():
             stored[name] = read_csv(self.spark, f"{self.folder}/{name}", table.schema)
         values = {"dim_vendor": "total_txn_volume_usd"}
         suspicious = {
@@ -77,7 +77,7 @@ class NightlyRun:
 
     def _export(self) -> None:
         scored = self._scored()
-        export_star(self.spark, star.star_tables(scored, scored), self.folder)
+        export_star(self.spark, star.star_tables(scored), self.folder)
 
     def _scored(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{SCORED_LEDGER}")

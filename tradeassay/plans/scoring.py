@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tradeassay.config import SUSPICION_THRESHOLD, Baseline, Detectors, Weights
 from tradeassay.functions.columns import add_all
 from tradeassay.ml.metrics import classification_metrics
-from tradeassay.operators import baseline, scoring, shipments, star, transfers, triage
-from tradeassay.plans.outputs import Outputs, figures_of
+from tradeassay.operators import backtest, baseline, scoring, shipments, star, transfers, triage
+from tradeassay.plans.outputs import Outputs, figures_of, rows_of
+from tradeassay.scaling.staging import checkpointed
 from tradeassay.session import concurrently
 from tradeassay.sources import storage
 from tradeassay.sources.files import read_table
@@ -32,7 +33,7 @@ def score_ledger(
     """Score every deal with six detectors, fuse them into a 0-100 index, label it and save it.
 
     The table is ``scored_ledger``. The report gives the numbers of deals, vendors and countries,
-    the run's summary and its overlap with the rule baseline.
+    the run's summary, its overlap with the rule baseline, and any commodities left without a model.
     """
     ledger = read_table(spark, data_dir, "ledger")
     return save_scores(ledger, output_dir, weights, threshold, detectors)
@@ -49,29 +50,34 @@ def save_scores(
     spark = ledger.sparkSession
     outputs = Outputs(spark, "score_ledger", output_dir)
 
-    def score_and_save() -> tuple[DataFrame, int]:
+    def score_and_save() -> tuple[DataFrame, scoring.FittedDetectors]:
         fitted = scoring.fit_detectors(ledger, detectors)
         rows = scoring.fuse(fitted.apply(ledger), weights, threshold)
-        saved = outputs.table(SCORED_LEDGER, rows.select(*scoring.SCORED_COLUMNS))
-        return saved, fitted.vendors.rows
+        return outputs.table(SCORED_LEDGER, rows.select(*scoring.SCORED_COLUMNS)), fitted
 
-    (scored, vendor_count), limits, country_count = concurrently(
-        spark,
-        score_and_save,
-        lambda: baseline.amount_limits(ledger),
-        ledger.select("vendor_country").dropna().distinct().count,
+    def sum_up() -> list:
+        histogram = checkpointed(triage.index_histogram(scored, "vendor_country"))
+        countries = histogram.select("vendor_country").dropna().distinct()
+        overall = triage.summary_of(histogram)
+        return concurrently(spark, lambda: figures_of(overall), countries.count)
+
+    (scored, fitted), limits = concurrently(
+        spark, score_and_save, lambda: baseline.amount_limits(ledger)
     )
-    summary, overlap = concurrently(
-        spark,
-        lambda: figures_of(triage.summary(scored)),
-        lambda: figures_of(baseline.overlap_with_baseline(scored, limits)),
+    (summary, country_count), overlap = concurrently(
+        spark, sum_up, lambda: figures_of(baseline.overlap_with_baseline(scored, limits))
     )
     size = {
         "txn_count": summary["txn_count"],
-        "vendor_count": vendor_count,
+        "vendor_count": fitted.vendors.rows,
         "country_count": country_count,
     }
-    outputs.report(ledger=size, summary=summary, baseline_overlap=overlap)
+    outputs.report(
+        ledger=size,
+        summary=summary,
+        baseline_overlap=overlap,
+        unsolvable_commodities=fitted.commodities.figures["unsolvable"],
+    )
     return scored
 
 
@@ -150,6 +156,43 @@ def detector_accuracy(
     return metrics.withColumnRenamed("model", "detector")
 
 
+def suspicion_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    weights: Weights = Weights(),
+    threshold: float = SUSPICION_THRESHOLD,
+    detectors: Detectors = Detectors(),
+) -> DataFrame:
+    """Score each month's deals by earlier months only, to show which would have raised an alert.
+
+    Scoring a whole ledger lets the detectors see the future; this is what they would do in use. The
+    rows are saved as ``backtest``, and the report counts them per month.
+    """
+    ledger = read_table(spark, data_dir, "ledger")
+    outputs = Outputs(spark, "suspicion_backtest", output_dir)
+    scored = backtest.score_month_by_month(ledger, weights, threshold, detectors).select(
+        "transaction_id",
+        backtest.MONTH,
+        "price_zscore",
+        "mahalanobis_pvalue",
+        "benford_pvalue",
+        "smurf_combined",
+        "velocity_score",
+        "suspicion_index",
+        "suspicious_label",
+    )
+    stored = outputs.table("backtest", scored)
+    months = stored.groupBy(F.col(backtest.MONTH).cast("string").alias("month")).agg(
+        F.count("suspicion_index").alias("scored"),
+        F.count_if(F.isnull("suspicion_index")).alias("unscored"),
+        F.count_if(scoring.is_suspicious()).alias("suspicious"),
+    )
+    outputs.report(months=rows_of(months.orderBy("month")))
+    return stored
+
+
 def review_queue(
     spark: SparkSession,
     data_dir: str,
@@ -178,7 +221,7 @@ def vendor_case_file(
     )
     deals = scored if scored_path else read_table(spark, data_dir, "ledger")
     graded = shipments.grade_delays(read_table(spark, data_dir, "shipments"))
-    vendors = star.vendor_dimension(star.fact_table(scored))
+    vendors = star.vendor_dimension(star.fact_table(scored), deals)
     return triage.case_files(vendors, deals, graded, profiles)
 
 
@@ -188,13 +231,16 @@ def rule_baseline_labels(
     output_dir: str | None = None,
     *,
     rules: Baseline = Baseline(),
+    extra_columns: bool = False,
 ) -> DataFrame:
     """Label every deal by six simple rules and save the ledger with them as ``labelled_ledger``.
 
     The rules ask for a sanctioned country, a price far from spot, a very high or round amount, an
-    open account, and many small deals. One sign is common; two make a deal suspicious.
+    open account, and many small deals. One sign is common; two make a deal suspicious. With
+    ``extra_columns``, the ledger's undeclared columns are saved too, but for earlier such labels.
     """
-    ledger = read_table(spark, data_dir, "ledger")
+    ledger = read_table(spark, data_dir, "ledger", extra_columns=extra_columns)
+    ledger = ledger.drop(*baseline.BASELINE_COLUMNS)
     outputs = Outputs(spark, "rule_baseline_labels", output_dir)
     counts = Observation()
     limits = baseline.amount_limits(ledger, rules)
