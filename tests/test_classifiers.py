@@ -2,6 +2,7 @@
 
 import csv
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     by,
     deal,
@@ -21,10 +23,9 @@ from tests.support import (
     table_rows,
     write_tables,
 )
-from tradeassay.ml.pooling import pool_deals
 from tradeassay.ml.split import with_split
-from tradeassay.ml.trees import Boosting, Forest, TreeClassifier, fit_trees
-from tradeassay.plans import classifiers
+from tradeassay.ml.trees import Boosting, Forest, TreeClassifier, fit_trees, training_examples
+from tradeassay.plans import classifiers, scoring
 from tradeassay.sources.files import read_table
 from tradeassay.sources.schemas import DEAL_CATEGORIES, DEAL_NUMBERS
 from tradeassay.sources.storage import MissingInputError
@@ -41,6 +42,10 @@ def f1_score(labels, predictions):
     return 2 * cells[1, 1] / (2 * cells[1, 1] + cells[0, 1] + cells[1, 0])
 
 
+def area_under_curve(labels, chances):
+    return (np.sign(chances[labels == 1, None] - chances[labels == 0]).mean() + 1) / 2
+
+
 def test_the_split_holds_a_fifth_of_each_label(spark, any_data):
     found = by(classifiers.stratified_split(spark, any_data), "transaction_id")
     assert {name: row["label"] for name, row in found.items()} == {
@@ -101,9 +106,8 @@ def test_trees_find_fraud_in_held_out_deals(spark, sample_data, tmp_path, plan):
     held_out = [row for row in found.values() if row["split"] == "test"]
     labels, chances = (np.array([row[n] for row in held_out]) for n in ("label", "probability"))
     f1 = f1_score(labels, chances > 0.5)
-    area_under_curve = (np.sign(chances[labels == 1, None] - chances[labels == 0]).mean() + 1) / 2
     assert f1 >= 0.5
-    assert area_under_curve >= 0.8
+    assert area_under_curve(labels, chances) >= 0.8
     assert report(tmp_path, plan.__name__)["f1_score"] == pytest.approx(f1)
 
 
@@ -111,34 +115,41 @@ def test_trees_find_fraud_in_held_out_deals(spark, sample_data, tmp_path, plan):
 def test_trees_score_rare_and_unseen_categories(spark, settings):
     training = [deal(f"R{n}", vendor_country=f"Rare {n}") for n in range(400)]
     training += [deal(f"F{n}", vendor_country="", is_fraud_ground_truth=1) for n in range(100)]
-    pooled = pool_deals(frame(spark, "ledger", training), "is_fraud_ground_truth")
-    classifier = fit_trees(pooled, settings)
+    examples = training_examples(frame(spark, "ledger", training), "is_fraud_ground_truth")
+    classifier = fit_trees(examples, settings)
     new = [deal("seen", vendor_country=""), deal("unseen"), deal("partial", volume_mt=None)]
     chance = by(classifier.score(frame(spark, "ledger", new)), "transaction_id", "probability")
     assert 0 <= chance["unseen"] < chance["seen"] <= 1
     assert chance["partial"] is None
 
 
-@pytest.mark.parametrize("copies", [1, 2_000])
-def test_pooling_keeps_every_deal_in_few_small_bundles(spark, odd_data, copies):
-    ledger = read_table(spark, odd_data, "ledger")
-    repeated = ledger.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
-    pooled = pool_deals(repeated, "is_fraud_ground_truth")
-    complete = filter(is_complete, table_rows(odd_data, "ledger"))
-    labels = Counter(row["is_fraud_ground_truth"] for row in complete)
-    originals, bundles = labels[0] + labels[1], pooled.bundles.frame
-
-    weights = by(bundles.groupBy("label").sum("deals"), "label", "sum(deals)")
-    assert weights == pytest.approx({0: copies * labels[0], 1: copies * labels[1]}, rel=1e-12)
-    assert pooled.overall_share == pytest.approx(labels[1] / originals)
-    assert originals <= pooled.bundles.rows <= originals + 20_000
-    assert bundles.agg(F.max("deals")).first()[0] <= max(copies * originals / 20_000, 1)
+def test_a_large_ledger_is_learned_from_its_own_rows_and_values(spark):
+    draw = random.Random(3)
+    ledger = []
+    for number in range(30_000):
+        amount, commodity = 10 ** draw.uniform(3, 5), f"Metal {draw.randrange(40)}"
+        amount = draw.uniform(9_800, 10_000) if number % 40 == 0 else amount
+        fraud = int(9_800 <= amount <= 10_000 or commodity == "Metal 7")
+        details = dict(total_value_usd=amount, commodity=commodity, is_fraud_ground_truth=fraud)
+        ledger.append(deal(f"T{number}", **details))
+    examples = training_examples(frame(spark, "ledger", ledger[:25_000]), "is_fraud_ground_truth")
+    codes = by(examples.levels.frame.where("category = 'commodity'"), "code")
+    assert (examples.count, len(codes)) == (25_000, 40)
+
+    probes = [deal(f"{x}", total_value_usd=float(x)) for x in (9_300, 9_900, 10_600)]
+    for settings in (Boosting(trees=10), Forest(trees=20)):
+        unseen = frame(spark, "ledger", ledger[25_000:] + probes)
+        scored = fit_trees(examples, settings).score(unseen)
+        flagged = {row["transaction_id"]: row["probability"] > 0.5 for row in rows(scored)}
+        assert [flagged.pop(row["transaction_id"]) for row in probes] == [False, True, False]
+        labels = [ledger[int(name[1:])]["is_fraud_ground_truth"] for name in flagged]
+        assert f1_score(labels, flagged.values()) > 0.9
 
 
 def test_trees_depend_neither_on_the_layout_nor_on_being_saved(spark, odd_data, tmp_path):
     ledger = read_table(spark, odd_data, "ledger")
     first, second = (
-        fit_trees(pool_deals(deals, "is_fraud_ground_truth"), SMALL_BOOSTING)
+        fit_trees(training_examples(deals, "is_fraud_ground_truth"), SMALL_BOOSTING)
         for deals in (ledger, ledger.repartition(5))
     )
     second.save(spark, str(tmp_path))
@@ -221,6 +232,63 @@ def test_labelling_learns_the_rules_and_names_them(spark, sample_data, tmp_path)
     assert sum(counts) == sum(row["is_fraud_c"] == 1 for row in found.values())
 
 
+def test_models_learn_the_suspicious_flag(spark, sample_data, tmp_path):
+    few = {"forest": Forest(trees=20), "boosting": Boosting(trees=15)}
+    scored = by(scoring.score_ledger(spark, sample_data, str(tmp_path)), "transaction_id")
+    found = rows(classifiers.scored_flag_benchmark(spark, "no tables", str(tmp_path), **few))
+    assert {row["transaction_id"]: row["suspicious_flag"] for row in found} == {
+        name: row["suspicious_label"] == "Suspicious"
+        for name, row in scored.items()
+        if is_complete(row)
+    }
+    held_out = [row for row in found if row["split"] == "test"]
+    labels = np.array([row["suspicious_flag"] for row in held_out])
+    saved = str(tmp_path / scoring.SCORED_LEDGER)
+    evaluation = classifiers.six_model_benchmark(spark, "no tables", scored_path=saved, **few)
+    table = by(evaluation, "model")
+    for model in few:
+        chances = np.array([row[f"{model}_probability"] for row in held_out])
+        assert area_under_curve(labels, chances) >= 0.75
+        assert table[model]["f1_score"] == pytest.approx(f1_score(labels, chances > 0.5))
+
+
+def test_labels_keep_extra_columns_and_are_compared_with_earlier_ones(spark, tmp_path):
+    ledger = arrow_table("ledger", [deal("A"), deal("B")]).drop_columns("is_fraud_ground_truth")
+    extras = {"Desk No.": [7, 8], "probability": ["x", None], "Is_Fraud_C": [1, 0]}
+    for name, values in extras.items():
+        ledger = ledger.append_column(name, [values])
+    pq.write_table(ledger, tmp_path / "ledger.parquet")
+    for plan, name in (
+        (classifiers.predict_and_label, "predicted_ledger"),
+        (scoring.rule_baseline_labels, "labelled_ledger"),
+    ):
+        plan(spark, str(tmp_path), str(tmp_path), extra_columns=True)
+        saved = pq.read_table(tmp_path / name).sort_by("transaction_id").to_pydict()
+        assert (saved["Desk No."], saved["probability"]) == ([7, 8], ["x", None])
+        plan(spark, str(tmp_path), str(tmp_path))
+        assert "Desk No." not in pq.read_table(tmp_path / name).column_names
+    figures = report(tmp_path, "predict_and_label")["in_sample"]
+    assert [figures[name] for name in ("compared_with", "fn", "tn")] == ["earlier_is_fraud_c", 1, 1]
+
+
+def test_corrections_raise_and_clear_labels(spark, tmp_path):
+    ledger = [deal(f"T{n}", vendor_country="Iran" if n % 2 else "Japan") for n in range(40)]
+    changes = [deal("T0", vendor_country="Iran"), deal("T1"), deal("N"), "a junk line"]
+    lines = [feed_line(number, change) for number, change in enumerate(changes)]
+    ledger.append(deal("U", volume_mt=None))
+    data_dir = write_tables(tmp_path, ledger=ledger, ledger_feed=lines)
+    result = classifiers.relabel_after_feed(spark, data_dir, data_dir, settings=SMALL_BOOSTING)
+    found = {row[0]: row[1:] for row in result.collect()}
+    assert [found[name] for name in ("T0", "T1", "T2", "N", "U")] == [
+        ("updated", 1, 0, 1, "Sanction Violation", "raised"),
+        ("updated", 0, 1, 0, "None", "cleared"),
+        ("unchanged", 0, 0, 0, "None", "same"),
+        ("inserted", 0, None, 0, "None", None),
+        ("unchanged", 0, None, None, None, None),
+    ]
+    assert report(tmp_path, "relabel_after_feed")["in_sample"]["accuracy"] == 38 / 40
+
+
 def test_labelling_writes_nothing_without_its_input(spark, tmp_path):
     with pytest.raises(MissingInputError):
         classifiers.predict_and_label(spark, str(tmp_path), str(tmp_path / "out"))
@@ -233,6 +301,8 @@ def test_an_empty_ledger_trains_nothing(spark, empty_data):
         classifiers.fraud_logistic,
         classifiers.predict_and_label,
         classifiers.feed_fraud_scores,
+        classifiers.relabel_after_feed,
+        classifiers.scored_flag_benchmark,
     ):
         assert rows(plan(spark, empty_data)) == []
     table = rows(classifiers.six_model_benchmark(spark, empty_data))

@@ -4,20 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeassay.config import FraudRules
-from tradeassay.functions.columns import flag, holds, total
+from tradeassay.functions.columns import flag, holds, mapped, total
 from tradeassay.functions.rules import any_fraud_rule, fraud_rules, typology
 from tradeassay.ml.features import has_all_features, one_hot
 from tradeassay.ml.logistic import fit_flag_model
 from tradeassay.ml.metrics import classification_metrics
-from tradeassay.ml.pooling import pool_deals
 from tradeassay.ml.split import SEED, TEST, TRAIN, with_split
-from tradeassay.ml.trees import Boosting, Forest, TreeClassifier, fit_trees, with_prediction
+from tradeassay.ml.trees import (
+    FEATURES,
+    Boosting,
+    Forest,
+    TreeClassifier,
+    fit_trees,
+    training_examples,
+    with_prediction,
+)
 from tradeassay.operators import feed
+from tradeassay.operators.scoring import is_suspicious
+from tradeassay.plans.ledger import ledger_upsert
 from tradeassay.plans.outputs import Outputs, figures_of, rows_of
-from tradeassay.scaling.staging import checkpointed
+from tradeassay.plans.scoring import SCORED_LEDGER, scored_deals
+from tradeassay.scaling.staging import Staged, checkpointed, stage, written
 from tradeassay.session import concurrently
-from tradeassay.sources.files import read_table, stored_columns
-from tradeassay.sources.schemas import GROUND_TRUTH
+from tradeassay.sources.files import is_complete, read_table, stored_columns
+from tradeassay.sources.schemas import GROUND_TRUTH, TABLES
+
+_PREDICTION, _EARLIER_PREDICTION = "is_fraud_c", "earlier_is_fraud_c"
 
 
 def stratified_split(
@@ -127,40 +139,51 @@ def six_model_benchmark(
     rules: FraudRules = FraudRules(),
     forest: Forest = Forest(),
     boosting: Boosting = Boosting(),
+    scored_path: str | None = None,
 ) -> DataFrame:
     """Judge three rules and three trained models on the same held-out deals, and save that as CSV.
 
-    A ledger without a label column is labelled by the rules, which makes them look precise.
+    If ``scored_path`` holds a scored ledger, its suspicious flag is the label. Else the analysts'
+    is. A ledger without a label column is labelled by the rules, which makes them look precise.
     """
-    examples, raised = _examples(spark, data_dir), fraud_rules(rules)
-    if GROUND_TRUTH not in stored_columns(spark, data_dir, "ledger"):
-        examples = examples.withColumn("label", flag(any_fraud_rule(rules)))
-    split = with_split(examples, seed=seed)
-    train, test = (split.where(F.col("split") == part) for part in (TRAIN, TEST))
-    logistic, pooled, eligible_rows = concurrently(
-        spark,
-        lambda: fit_flag_model(train, list(raised.values()), "label"),
-        lambda: pool_deals(train, "label"),
-        examples.where(F.col("label").isin(0, 1)).count,
-    )
-    forest_model, boosting_model = concurrently(
-        spark,
-        lambda: fit_trees(pooled, forest, seed, core_share=0.5),
-        lambda: fit_trees(pooled, boosting, seed, core_share=0.5),
-    )
-    scored = boosting_model.score(forest_model.score(test, "forest"), "boosting")
-    predictions = {f"{name}_rule": rule for name, rule in raised.items()}
-    predictions |= {name: holds(F.col(name) > 0.5) for name in ("logistic", "forest", "boosting")}
+    if scored_path and is_complete(spark, scored_path):
+        examples = _flagged_examples(spark.read.parquet(scored_path))
+    elif GROUND_TRUTH in stored_columns(spark, data_dir, "ledger"):
+        examples = _examples(spark, data_dir)
+    else:
+        examples = _examples(spark, data_dir).withColumn("label", flag(any_fraud_rule(rules)))
+    split = _stored_split(examples.where(F.col("label").isin(0, 1)), seed)
+    scored = _with_model_scores(split.frame, rules, forest, boosting, seed)
+    outputs = Outputs(spark, "six_model_benchmark", output_dir)
+    return outputs.csv("evaluation", _evaluation(scored, split.rows))
+
+
+def scored_flag_benchmark(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = SEED,
+    rules: FraudRules = FraudRules(),
+    forest: Forest = Forest(),
+    boosting: Boosting = Boosting(),
+    scored_path: str | None = None,
+) -> DataFrame:
+    """Test how well three rules and three models reproduce the suspicious flag from a deal alone.
 
-    metrics = classification_metrics(scored.withColumn("logistic", logistic), "label", predictions)
-    evaluation = metrics.select(
-        F.array_position(F.lit(list(predictions)), F.col("model")).cast("int").alias("model_no"),
-        "model",
-        F.lit(eligible_rows).cast("bigint").alias("eligible_rows"),
-        F.expr("tp + fp + fn + tn AS test_rows"),
-        *metrics.drop("model").columns,
-    )
-    return Outputs(spark, "six_model_benchmark", output_dir).csv("evaluation", evaluation)
+    What they miss is what the detectors add by knowing a vendor's and a commodity's other deals. A
+    scored ledger at ``scored_path`` or in ``output_dir`` is used, or else the ledger is scored.
+    Every deal's six verdicts are saved as ``model_scores``, and their accuracy as ``evaluation``.
+    """
+    outputs = Outputs(spark, "scored_flag_benchmark", output_dir)
+    saved = scored_path or outputs.path(SCORED_LEDGER)
+    flagged = scored_deals(spark, data_dir, saved if is_complete(spark, saved) else None)
+    split = _stored_split(written(_flagged_examples(flagged)), seed)
+    scored = _with_model_scores(split.frame, rules, forest, boosting, seed)
+    stored = outputs.table("model_scores", scored.withColumnRenamed("label", "suspicious_flag"))
+    labelled = stored.withColumnRenamed("suspicious_flag", "label")
+    outputs.csv("evaluation", _evaluation(labelled, split.rows))
+    return stored
 
 
 def predict_and_label(
@@ -171,33 +194,57 @@ def predict_and_label(
     rules: FraudRules = FraudRules(),
     settings: Boosting = Boosting(),
     seed: int = SEED,
+    extra_columns: bool = False,
 ) -> DataFrame:
     """Label the whole ledger with boosted trees trained on the rules, and name the typologies.
 
-    The analysts' labels stay out of training and are only compared with in the report. That
-    comparison is in-sample; ``six_model_benchmark`` gives held-out figures.
+    The analysts' labels stay out of training and are only compared with in the report. Without any,
+    the report compares with an earlier run's ``is_fraud_c``, if the ledger has that column. Either
+    is in-sample; ``six_model_benchmark`` gives held-out figures. With ``extra_columns``, the saved
+    ``predicted_ledger`` also keeps the ledger's undeclared columns.
     """
-    rule_label = flag(any_fraud_rule(rules))
-    ledger = read_table(spark, data_dir, "ledger").withColumn("rule_label", rule_label)
+    ledger = read_table(spark, data_dir, "ledger", extra_columns=True)
+    if not extra_columns:
+        wanted = (*TABLES["ledger"], _PREDICTION)
+        ledger = ledger.select(*(name for name in ledger.columns if name.lower() in wanted))
     outputs = Outputs(spark, "predict_and_label", output_dir)
-    scored = fit_trees(pool_deals(ledger, "rule_label"), settings, seed).score(ledger)
-    flagged = F.col("is_fraud_c") == 1
-    fraud_type = F.when(flagged, typology(rules)).when(~flagged, "None")
-    labelled = outputs.table(
-        "predicted_ledger",
-        with_prediction(scored, "is_fraud_c")
-        .drop("probability")
-        .withColumn("fraud_type", fraud_type),
+    labelled = _label(ledger, outputs, rules, settings, seed)
+    return labelled.select("transaction_id", "rule_label", _PREDICTION, "fraud_type")
+
+
+def relabel_after_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: FraudRules = FraudRules(),
+    settings: Boosting = Boosting(),
+    seed: int = SEED,
+) -> DataFrame:
+    """Label an unreviewed ledger, merge the feed, label it afresh, and show which labels changed.
+
+    The first labels are saved under ``before_feed``. The second run saves ``predicted_ledger`` with
+    all its input columns, and reports its agreement with the first.
+    """
+    outputs = Outputs(spark, "relabel_after_feed", output_dir)
+    before = Outputs(spark, "predict_and_label", outputs.path("before_feed"))
+    ledger = read_table(spark, data_dir, "ledger").drop(GROUND_TRUTH)
+    earlier, merged = concurrently(
+        spark,
+        lambda: _label(ledger, before, rules, settings, seed).select("transaction_id", _PREDICTION),
+        lambda: ledger_upsert(spark, data_dir, outputs.folder, reload=True).drop(GROUND_TRUTH),
     )
-    agreement = classification_metrics(labelled, GROUND_TRUTH, {"boosting": flagged})
-    types = labelled.where(flagged).groupBy("fraud_type").count()
-    in_sample, counts = concurrently(spark, lambda: figures_of(agreement), lambda: rows_of(types))
-    judged = any(in_sample[cell] for cell in ("tp", "fp", "fn", "tn"))
-    outputs.report(
-        in_sample=in_sample if judged else None,
-        fraud_types=sorted(counts, key=lambda row: (-row["count"], row["fraud_type"])),
+    carried = written(merged.join(earlier, "transaction_id", "left"))
+    step = F.col(_PREDICTION) - F.col(_EARLIER_PREDICTION)
+    return _label(carried, outputs, rules, settings, seed).select(
+        "transaction_id",
+        "change_kind",
+        "rule_label",
+        _EARLIER_PREDICTION,
+        _PREDICTION,
+        "fraud_type",
+        mapped({1: "raised", -1: "cleared", 0: "same"}, step, default=None).alias("label_change"),
     )
-    return labelled.select("transaction_id", "rule_label", "is_fraud_c", "fraud_type")
 
 
 def feed_fraud_scores(
@@ -217,8 +264,8 @@ def feed_fraud_scores(
     outputs = Outputs(spark, "feed_fraud_scores", output_dir)
     path = outputs.path("classifier")
     if not TreeClassifier.is_saved(spark, path):
-        pooled = pool_deals(read_table(spark, data_dir, "ledger"), GROUND_TRUTH)
-        fit_trees(pooled, settings, seed).save(spark, path)
+        examples = training_examples(read_table(spark, data_dir, "ledger"), GROUND_TRUTH)
+        fit_trees(examples, settings, seed).save(spark, path)
     delivered = checkpointed(feed.current_deals(judged))
     scored = with_prediction(TreeClassifier.load(spark, path).score(delivered))
     shown = ("transaction_id", "line_id", "vendor_id", "total_value_usd")
@@ -231,12 +278,93 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.where(has_all_features()).withColumnRenamed(GROUND_TRUTH, "label")
 
 
+def _flagged_examples(scored: DataFrame) -> DataFrame:
+    """The scored deals that have all features, with the suspicious flag as their ``label``."""
+    label = flag(is_suspicious()).alias("label")
+    return scored.where(has_all_features()).select("transaction_id", *FEATURES, label)
+
+
+def _stored_split(examples: DataFrame, seed: int) -> Staged:
+    """The examples with their ``split``, stored once for all the models that read them."""
+    narrow = examples.select("transaction_id", *FEATURES, "label")
+    return stage(with_split(narrow, seed=seed), sized=False, keep=written)
+
+
+def _with_model_scores(
+    split: DataFrame, rules: FraudRules, forest: Forest, boosting: Boosting, seed: int
+) -> DataFrame:
+    """Train three models, and give each deal their probabilities and the three rules' flags.
+
+    All six are computed in one pass without a shuffle. With a single class there is no probability.
+    """
+    spark, raised = split.sparkSession, fraud_rules(rules)
+    train = split.where(F.col("split") == TRAIN)
+    examples = training_examples(train, "label")
+    logistic, *trees = concurrently(
+        spark,
+        lambda: fit_flag_model(train, list(raised.values()), "label"),
+        lambda: fit_trees(examples, forest, seed, core_share=0.5),
+        lambda: fit_trees(examples, boosting, seed, core_share=0.5),
+    )
+    flags = {f"{name}_rule": flag(rule) for name, rule in raised.items()}
+    scored = split.withColumns(flags | {"logistic_probability": logistic})
+    for name, classifier in zip(("forest_probability", "boosting_probability"), trees, strict=True):
+        if classifier.model is None:
+            scored = scored.withColumn(name, F.lit(None).cast("double"))
+        else:
+            scored = classifier.score(scored, name)
+    return scored.drop(*FEATURES)
+
+
+def _evaluation(scored: DataFrame, eligible_rows: int) -> DataFrame:
+    """Judge each rule and model of ``_with_model_scores`` on the test rows."""
+    verdicts = scored.drop("transaction_id", "label", "split").columns
+    predictions = {name.removesuffix("_probability"): holds(F.col(name) > 0.5) for name in verdicts}
+    metrics = classification_metrics(scored.where(F.col("split") == TEST), "label", predictions)
+    return metrics.select(
+        F.array_position(F.lit(list(predictions)), F.col("model")).cast("int").alias("model_no"),
+        "model",
+        F.lit(eligible_rows).cast("bigint").alias("eligible_rows"),
+        F.expr("tp + fp + fn + tn AS test_rows"),
+        *metrics.drop("model").columns,
+    )
+
+
+def _label(
+    ledger: DataFrame, outputs: Outputs, rules: FraudRules, settings: Boosting, seed: int
+) -> DataFrame:
+    """Save the ledger with new labels, report on them, and return it as read back."""
+    if _PREDICTION in map(str.lower, ledger.columns):
+        ledger = ledger.withColumn(_EARLIER_PREDICTION, F.col(_PREDICTION).try_cast("int"))
+    deals = ledger.drop(_PREDICTION).withColumn("rule_label", flag(any_fraud_rule(rules)))
+    classifier = fit_trees(training_examples(deals, "rule_label"), settings, seed)
+    predicted = with_prediction(classifier.score(deals, "_chance"), _PREDICTION, "_chance")
+    flagged = F.col(_PREDICTION) == 1
+    fraud_type = F.when(flagged, typology(rules)).when(~flagged, "None")
+    labelled = outputs.table(
+        "predicted_ledger", predicted.drop("_chance").withColumn("fraud_type", fraud_type)
+    )
+
+    def agreement() -> dict | None:
+        for truth in (x for x in (GROUND_TRUTH, _EARLIER_PREDICTION) if x in deals.columns):
+            figures = figures_of(classification_metrics(labelled, truth, {"boosting": flagged}))
+            if any(figures[cell] for cell in ("tp", "fp", "fn", "tn")):
+                return figures | {"compared_with": truth}
+        return None
+
+    types = labelled.where(flagged).groupBy("fraud_type").count()
+    in_sample, counts = concurrently(outputs.spark, agreement, lambda: rows_of(types))
+    counts.sort(key=lambda row: (-row["count"], row["fraud_type"]))
+    outputs.report(in_sample=in_sample, fraud_types=counts)
+    return labelled
+
+
 def _train_and_score(
     examples: DataFrame, outputs: Outputs, settings: Forest | Boosting, seed: int
 ) -> DataFrame:
     deals = with_split(examples, seed=seed)
-    pooled = pool_deals(deals.where(F.col("split") == TRAIN), "label")
-    classifier = fit_trees(pooled, settings, seed)
+    training = training_examples(deals.where(F.col("split") == TRAIN), "label")
+    classifier = fit_trees(training, settings, seed)
     scores = classifier.score(deals).select("transaction_id", "label", "split", "probability")
     stored = outputs.table("fraud_scores", with_prediction(scores))
     held_out = stored.where(F.col("split") == TEST)
