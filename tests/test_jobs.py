@@ -5,7 +5,17 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, by, report, rows, stated_rows, table_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    by,
+    deal,
+    report,
+    rows,
+    stated_rows,
+    table_rows,
+    write_tables,
+)
+from tradeassay.operators.pricing import UnsolvableModelWarning
 from tradeassay.plans import (
     compliance,
     dashboard,
@@ -69,6 +79,21 @@ def test_scoring_reports_what_the_summaries_say(spark, odd_data, tmp_path):
         assert figures["ledger"][name] == profile[name]
 
 
+def test_a_price_that_overflows_is_reported_and_leaves_no_nan(spark, tmp_path):
+    deals = [deal("A"), deal("B", unit_price_usd=1e200), deal("C", volume_mt=4.0)]
+    deals += [deal(f"T{n}", commodity="Tin", volume_mt=1.0 + n) for n in range(3)]
+    data_dir = write_tables(tmp_path, ledger=deals)
+    with pytest.warns(UnsolvableModelWarning, match="Copper"):
+        scored = by(scoring.score_ledger(spark, data_dir, data_dir), "transaction_id")
+    assert report(tmp_path, "score_ledger")["unsolvable_commodities"] == ["Copper"]
+    assert [scored[name]["mahalanobis_dist"] for name in "ABC"] == [None] * 3
+    assert all(value == value for row in scored.values() for value in row.values())
+    assert scored["T0"]["suspicion_index"] is not None
+    for plan in (detectors.price_anomalies, detectors.mahalanobis_outliers):
+        with pytest.warns(UnsolvableModelWarning, match="Copper"):
+            plan(spark, data_dir)
+
+
 def test_the_export_uses_saved_scores_without_the_ledger(spark, odd_data, tmp_path):
     scoring.score_ledger(spark, odd_data, str(tmp_path))
     fact = dashboard.star_schema_export(spark, str(tmp_path / "no tables"), str(tmp_path))
@@ -194,24 +219,36 @@ def test_an_extract_by_product_code_and_partner(spark, sample_data, tmp_path):
         if [row[name] for name in codes] == ["156", "152", "M", "7403", "2023"]
     }
     assert by(records, "record_id", "value_usd") == wanted
-    assert len(exported(tmp_path / "156_imports_CHL")) == len(wanted) > 0
-    assert not (tmp_path / "Atlantis_exports").exists()
+    assert len(exported(tmp_path / "7403_2023_156_imports_CHL")) == len(wanted) > 0
+    assert not (tmp_path / "7403_2023_Atlantis_exports").exists()
     figures = report(tmp_path, "trade_flow_extract")["156_imports_CHL"]
     assert figures["total_value_usd"] == pytest.approx(sum(filter(None, wanted.values())))
 
 
+@pytest.mark.parametrize(
+    ("plan", "name"),
+    [(trade.trade_flow_extract, "CHN_imports"), (market.market_data_report, "trade_records")],
+)
+def test_an_empty_rerun_leaves_no_old_rows(spark, odd_data, empty_data, tmp_path, plan, name):
+    plan(spark, odd_data, str(tmp_path))
+    plan(spark, odd_data, str(tmp_path), year=1999)
+    assert exported(tmp_path / f"Copper_2023_{name}")
+    plan(spark, empty_data, str(tmp_path))
+    assert exported(tmp_path / f"Copper_2023_{name}") == []
+
+
 def test_the_market_report_for_an_unknown_commodity(spark, odd_data, tmp_path):
     found = market.market_data_report(spark, odd_data, str(tmp_path), commodity="Mithril")
     assert found.collect() == [("Mithril", None, 0, *[None] * 6, 0, 0.0, 0)]
     assert len(exported(tmp_path / "report")) == 1
-    assert not (tmp_path / "trade_records").exists()
+    assert not (tmp_path / "Mithril_2023_trade_records").exists()
 
 
 @pytest.mark.parametrize(
     ("plan", "exports"),
     [
         (shipments.shipment_delay_risk, {"delay_assessment": "shipment_delay_risk"}),
-        (market.market_data_report, {"trade_records": "trade_flow_extract"}),
+        (market.market_data_report, {"Copper_2023_trade_records": "trade_flow_extract"}),
         (
             payments.smurfing_screen,
             {

@@ -143,6 +143,7 @@ def _parsed_like(default: object, text: str) -> object:
     if isinstance(default, (int, float)):
         return type(default)(text)
     if isinstance(default, tuple):
-        kind, items = type(default[0]), json.loads(text)
+        items = json.loads(text)
+        kind = type([*default, *items, None][0])
         return tuple(kind(**item) if is_dataclass(kind) else kind(item) for item in items)
     raise ValueError(f"name one part of {type(default).__name__} to set, like name.part={text}")

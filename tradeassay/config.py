@@ -59,6 +59,11 @@ INDICATORS = {
     "PV.EST": "political_stability",
 }
 
+# The countries that matter most in the metals trade, whose governance is compared by default.
+PEER_COUNTRIES = tuple(
+    "CHN USA DEU JPN IND CHL PER AUS ZAF RUS BRA CAN MEX KOR IDN IRN ARE SAU TUR POL".split()
+)
+
 # The payment methods of the ledger.
 WIRE, LETTER_OF_CREDIT, OPEN_ACCOUNT = "Wire", "Letter_of_Credit", "Open_Account"
 PAYMENT_METHODS = (WIRE, LETTER_OF_CREDIT, OPEN_ACCOUNT)

@@ -1,5 +1,7 @@
 """Yearly country indicators, the governance risk that follows from them, and the trade exposed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +16,20 @@ _GOVERNANCE_SCORES = (
     "regulatory_quality",
     "government_effectiveness",
 )
+# Scores that are closer than this share a rank.
+_SAME_SCORE = 1e-9
+
 
+def indicator_panel(
+    releases: DataFrame, countries: Sequence[str] = (), years: Sequence[int] = ()
+) -> DataFrame:
+    """One row per country and year with the latest release of each known indicator.
 
-def indicator_panel(releases: DataFrame) -> DataFrame:
-    """One row per country and year with the latest release of each known indicator."""
+    Countries or years that are given restrict the panel to those.
+    """
+    for column, chosen in (("iso3", countries), ("obs_year", years)):
+        if chosen:
+            releases = releases.where(F.col(column).isin(list(chosen)))
     code = F.col("indicator_code")
     values = (
         F.max_by("obs_value", F.when(code == wanted, F.col("released_on"))).alias(name)
@@ -50,6 +62,31 @@ def with_governance_risk(panel: DataFrame) -> DataFrame:
     return panel.withColumns(risks).withColumn("composite_risk_score", composite)
 
 
+def peer_ranking(scored: DataFrame) -> DataFrame:
+    """Rank the countries of each year from the riskiest, with the change on the year before."""
+    score, year = F.col("composite_risk_score"), F.col("obs_year")
+    peers = F.collect_list(score).over(Window.partitionBy(year))
+    riskier = F.size(F.filter("peers", lambda other: other - score > _SAME_SCORE))
+    year_before = Window.partitionBy("iso3").orderBy(year).rangeBetween(-1, -1)
+    return scored.withColumns({"peers": peers, "earlier": F.max(score).over(year_before)}).select(
+        "iso3",
+        year,
+        scored.select(F.median("trade_openness_pct_gdp")).scalar().alias("peer_median"),
+        score,
+        F.when(score.isNotNull(), riskier + 1).alias("risk_rank"),
+        (score - F.col("earlier")).alias("score_change"),
+    )
+
+
+def full_panel(releases: DataFrame, countries: Sequence[str], years: Sequence[int]) -> DataFrame:
+    """The ``indicator_panel`` with a row for every given country and year, even without figures."""
+    grid = releases.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(sorted(set(countries))).cast("array<string>")).alias("iso3"),
+        F.explode(F.lit(sorted(set(years))).cast("array<int>")).alias("obs_year"),
+    )
+    return grid.join(indicator_panel(releases, countries, years), grid.columns, "left")
+
+
 def yearly_exposure(ledger: DataFrame, countries: DataFrame, risks: DataFrame) -> DataFrame:
     """Each country's trade per year, beside its latest composite risk score up to that year."""
     next_year = F.lead("obs_year").over(Window.partitionBy("iso3").orderBy("obs_year"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeassay.config import INDICATORS
+from tradeassay.config import INDICATORS, PEER_COUNTRIES
 from tradeassay.operators import governance
 from tradeassay.plans.outputs import Outputs, rows_of
 from tradeassay.scaling.staging import checkpointed
@@ -13,12 +13,20 @@ from tradeassay.sources.files import read_table
 _REPORTED_ROWS = 10
 
 
-def indicator_panel_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_panel_wide(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    countries: tuple[str, ...] = (),
+    years: tuple[int, ...] = (),
+) -> DataFrame:
     """Turn the long indicator feed into one row per country and year with eight indicators.
 
-    Figures are revised after their release, and only the latest release counts.
+    Figures are revised after their release, and only the latest release counts. Without a choice of
+    ``countries`` or ``years``, all are taken.
     """
-    return governance.indicator_panel(read_table(spark, data_dir, "country_indicators"))
+    releases = read_table(spark, data_dir, "country_indicators")
+    return governance.indicator_panel(releases, countries, years)
 
 
 def indicator_series(
@@ -36,14 +44,20 @@ def indicator_series(
 
 
 def governance_risk_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    countries: tuple[str, ...] = (),
+    years: tuple[int, ...] = (),
 ) -> DataFrame:
     """Score each country and year for governance risk, and save the panel with and without scores.
 
-    The report lists the riskiest of the rows that have a composite score.
+    The report lists the riskiest of the rows that have a composite score. A choice of ``countries``
+    or ``years`` also sets the median that trade openness is measured against.
     """
     outputs = Outputs(spark, "governance_risk_scores", output_dir)
-    panel = indicator_panel_wide(spark, data_dir)
+    panel = indicator_panel_wide(spark, data_dir, countries=countries, years=years)
     scored = checkpointed(governance.with_governance_risk(panel))
     ranking = (
         scored.select("iso3", "obs_year", "composite_risk_score")
@@ -60,6 +74,26 @@ def governance_risk_scores(
     return scored.drop(*INDICATORS.values())
 
 
+def governance_peer_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    countries: tuple[str, ...] = PEER_COUNTRIES,
+    years: tuple[int, ...] = (2020, 2021, 2022, 2023),
+) -> DataFrame:
+    """Rank a group of countries by governance risk within that group, and show yearly changes.
+
+    The group's panel and scores are saved as CSV.
+    """
+    outputs = Outputs(spark, "governance_peer_ranking", output_dir)
+    releases = read_table(spark, data_dir, "country_indicators")
+    panel = checkpointed(governance.full_panel(releases, countries, years))
+    outputs.csv("peer_panel", panel)
+    ranking = governance.peer_ranking(governance.with_governance_risk(panel))
+    return outputs.csv("peer_scores", ranking)
+
+
 def governance_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each country's yearly traded value against its most recent governance risk score.
 

@@ -40,8 +40,7 @@ def market_data_report(
     def trade_figures() -> DataFrame:
         wanted = any_of(request_conditions(spark, data_dir, commodity, year, requests))
         records = stage(extract_records(read_table(spark, data_dir, "trade_flows"), wanted))
-        if records.rows:
-            outputs.csv("trade_records", records.frame)
+        outputs.extract([commodity, year, "trade_records"], records)
         return records.frame.agg(
             F.count("*").alias("trade_records"),
             total("value_usd").alias("total_trade_value"),

@@ -3,9 +3,11 @@
 import json
 import logging
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeassay.scaling.staging import Staged
 from tradeassay.session import fresh_folder
 from tradeassay.sources import files, storage
 
@@ -33,6 +35,12 @@ class Outputs:
         files.write_csv(rows, self.path(name), partition_by)
         return files.read_csv(self.spark, self.path(name), rows.schema)
 
+    def extract(self, parts: Sequence[object], rows: Staged) -> None:
+        """Export rows under a name made of the parts; without rows, only to replace older ones."""
+        name = quote("_".join(map(str, parts)), safe="")
+        if rows.rows or storage.exists(self.spark, self.path(name)):
+            files.write_csv(rows.frame, self.path(name))
+
     def report(self, **figures: object) -> None:
         """Log the run's key figures and save them as ``<job>.json``."""
         text = json.dumps(figures, indent=2, default=str, ensure_ascii=False)

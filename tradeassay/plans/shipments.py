@@ -1,11 +1,15 @@
 """Shipment delays, graded by route tables or by a fitted model, and expected losses."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeassay.config import Delays
+from tradeassay.functions.columns import total
 from tradeassay.ml.losses import expected_losses
-from tradeassay.operators import shipments
-from tradeassay.plans.outputs import Outputs
+from tradeassay.operators import cargo, shipments
+from tradeassay.plans.outputs import Outputs, rows_of
+from tradeassay.scaling.staging import written
+from tradeassay.session import concurrently
 from tradeassay.sources.files import read_table
 
 
@@ -44,11 +48,40 @@ def route_delay_summary(
 
 
 def shipment_value_gap(spark: SparkSession, data_dir: str, *, tolerance: float = 0.2) -> DataFrame:
-    """List over- and under-shipped deals: those whose cargo is worth far from their invoice."""
+    """List over- and under-shipped deals: those whose cargo is worth far from their invoice.
+
+    It takes each consignment to carry its own part of the deal. Where they repeat the whole invoice
+    instead, use ``cargo_reconciliation``, which goes by the bills of lading.
+    """
     ledger, consignments = (read_table(spark, data_dir, name) for name in ("ledger", "shipments"))
     return shipments.value_gaps(ledger, consignments, tolerance)
 
 
+def cargo_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, allowed_gap: float = 0.2
+) -> DataFrame:
+    """Reconcile every invoice with the current bills of lading, and save those that do not match.
+
+    Missing, wrong, surplus and uninvoiced cargo all move value without a matching payment. They are
+    saved as ``cases``, and lots that name no deal as ``quarantine``. The report sums each status.
+    """
+    outputs = Outputs(spark, "cargo_reconciliation", output_dir)
+    ledger, commodities = (read_table(spark, data_dir, name) for name in ("ledger", "commodities"))
+    lots = written(cargo.current_lots(read_table(spark, data_dir, "bills_of_lading")))
+    deals = outputs.table("reconciliation", cargo.reconcile(ledger, lots, commodities, allowed_gap))
+    statuses = deals.groupBy("status").agg(
+        F.count("*").alias("txn_count"), total("invoice_usd").alias("invoice_usd")
+    )
+    figures, _, _ = concurrently(
+        spark,
+        lambda: rows_of(statuses.orderBy("status")),
+        lambda: outputs.table("cases", deals.where(F.col("status") != cargo.MATCHED)),
+        lambda: outputs.table("quarantine", lots.where(F.col("transaction_id").isNull())),
+    )
+    outputs.report(statuses=figures)
+    return deals
+
+
 def phantom_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the consignments that no booked deal accounts for.
 

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeassay.config import SANCTIONED_COUNTRIES
 from tradeassay.functions.columns import any_of, total
-from tradeassay.operators import prices, trade_flows
+from tradeassay.operators import origins, prices, trade_flows
 from tradeassay.operators.trade_flows import EXPORT, IMPORT
 from tradeassay.plans.outputs import Outputs, rows_of
 from tradeassay.scaling.skew import on_all_cores
@@ -81,7 +82,8 @@ def trade_flow_extract(
 ) -> DataFrame:
     """Extract and clean a year's trade in a commodity, and save each request's records as CSV.
 
-    The report gives each extract's size, total value and five largest partners.
+    An extract is named like ``Copper_2023_CHN_imports``. An empty one is not written, unless it has
+    an earlier one to replace. The report gives each one's size, value and five largest partners.
     """
     outputs = Outputs(spark, "trade_flow_extract", output_dir)
     conditions = request_conditions(spark, data_dir, commodity, year, requests)
@@ -91,8 +93,7 @@ def trade_flow_extract(
 
     def deliver(name: str, mark: str) -> dict:
         extract = stage(records.where(mark).drop(*marks), value=total("value_usd"))
-        if extract.rows:
-            outputs.csv(name, extract.frame)
+        outputs.extract([commodity, year, name], extract)
         partners = (
             extract.frame.where(F.col("partner").isNotNull())
             .groupBy("partner")
@@ -170,3 +171,14 @@ def mirror_trade_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     Every movement is reported twice, so a gap points to missing records or false declarations.
     """
     return trade_flows.mirror_gaps(read_table(spark, data_dir, "trade_flows"))
+
+
+def sanctioned_origin_exposure(
+    spark: SparkSession, data_dir: str, *, sanctioned: tuple[str, ...] = SANCTIONED_COUNTRIES
+) -> DataFrame:
+    """Trace how much of each country's imports may stem from sanctioned ones, through any hubs.
+
+    Metal that is rerouted through a third country passes a screen of the direct supplier.
+    """
+    flows, countries = (read_table(spark, data_dir, name) for name in ("trade_flows", "countries"))
+    return origins.traced_imports(flows, countries, sanctioned)
