@@ -13,7 +13,7 @@ LAYERS = ["functions", "scaling", "sources", "operators", "ml", "stores", "strea
 
 @pytest.mark.parametrize("layer", LAYERS)
 def test_a_package_imports_none_that_builds_on_it(layer):
-    above = tuple(f"tradeassay.{name}" for name in LAYERS[LAYERS.index(layer) + 1 :])
+    above = tuple(f"tradeassay.{name}" for name in [*LAYERS[LAYERS.index(layer) + 1 :], "llm"])
     for module in (PACKAGE / layer).rglob("*.py"):
         for node in ast.walk(ast.parse(module.read_text(encoding="utf-8"))):
             if isinstance(node, ast.ImportFrom):

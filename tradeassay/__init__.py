@@ -10,6 +10,8 @@ Each package builds only on those listed before it:
 - ``stores``: tables that are kept current between runs.
 - ``streaming``: continuous jobs.
 - ``plans``: the runnable jobs, which wire all this to a folder of tables.
+
+Apart from these, ``llm`` prepares text corpora for training language models.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
