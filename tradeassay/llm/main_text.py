@@ -158,7 +158,7 @@ def _main_texts(
                 # An article that is mostly repeated is a near copy, not a template.
                 goes &= 2 * lengths[goes].sum() < lengths.sum()
             else:
-                goes |= _apart_from_unique_text(blocks, spreads)
+                goes |= _apart_from_own_text(blocks, lengths, spreads)
         texts.append(" ".join(block.text for block in compress(blocks, ~goes)))
         removed.append(lengths[goes].sum())
     return texts, removed
@@ -174,10 +174,17 @@ def _spreads(lengths: np.ndarray, repeats: np.ndarray, min_words: int) -> np.nda
     return np.array([words[(len(words) - 1) // 2] for words in blocks])
 
 
-def _apart_from_unique_text(blocks: list[Block], spreads: np.ndarray) -> np.ndarray:
+def _apart_from_own_text(
+    blocks: list[Block], lengths: np.ndarray, spreads: np.ndarray
+) -> np.ndarray:
     """A repeated paragraph among a page's own paragraphs is a quotation; any other is boilerplate.
 
-    The page's own blocks are the least repeated ones, so an article that appears twice has some.
+    An article that appears twice has no unique block. Its own are then the least repeated ones,
+    within the element that holds the longest of them.
     """
-    own = {block.kin for block in compress(blocks, spreads == spreads.min())}
+    is_rarest = spreads == spreads.min()
+    own = {block.kin for block in compress(blocks, is_rarest)}
+    if spreads.min() > 1:
+        holder, _ = blocks[np.argmax(lengths * is_rarest)].kin
+        own = {kin for kin in own if kin[0] == holder}
     return np.array([block.kin not in own for block in blocks])
