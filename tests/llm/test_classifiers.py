@@ -95,7 +95,8 @@ def test_held_out_quality_is_recognised_in_both_classes(spark, sample_data):
     assert all(row["predicted"] == (row["score"] >= 0.7) for row in scored.values())
     unseen = [row for row in table_rows(sample_data, "labels") if fold(row["doc_id"], 4) == 2]
     for label in (0, 1):
-        predicted = [scored[row["doc_id"]]["predicted"] for row in unseen if row["quality"] == label]
+        own = [row["doc_id"] for row in unseen if row["quality"] == label]
+        predicted = [scored[doc_id]["predicted"] for doc_id in own]
         assert predicted.count(label) > 0.9 * len(predicted)
 
 

@@ -1,4 +1,4 @@
-"""Articles are kept whole, and what a site repeats around them is removed. All pages are made up."""
+"""Articles are kept whole, and what a site repeats around them goes. All pages are made up."""
 
 import numpy as np
 import pytest
@@ -44,7 +44,7 @@ def test_passages_are_counted_once_per_stream_and_never_across_two(streams, leng
         ("<form><nav>y</nav><main><p>x</p></main><p>z</p></form>", ["x"]),
         ("<p>x</p><section class=comments><article>y</article></section>", ["x"]),
         ("<article>x<article class=comment>y</article></article>", ["x"]),
-        ("<div><a href=/a>Home</a> | <a href=/b>News</a></div><p>see <a>it</a> now", ["see it now"]),
+        ("<div><a href=/a>Home</a> | <a href=/b>News</a></div><p>see <a>it</a>!", ["see it!"]),
         ("</div></p>x<svg/>y", ["xy"]),
         ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", ["�A"]),
     ],

@@ -79,7 +79,9 @@ def test_boundaries_and_validation(text, expected):
     assert found_in(text) == expected
 
 
-@pytest.mark.parametrize("unit", ["a", "a@", "1", "1..", "+1", "token=", "iban ", "account-", "://"])
+@pytest.mark.parametrize(
+    "unit", ["a", "a@", "1", "1..", "+1", "token=", "iban ", "account-", "://"]
+)
 def test_hostile_texts_take_linear_time(unit):
     assert ("email", "jo@example.org") in found_in(unit * 30_000 + "; jo@example.org")
 

@@ -37,7 +37,8 @@ def test_the_shuffle_depends_on_the_seed_and_not_on_partitions(spark):
 def test_repeated_rows_and_nulls_get_slots_of_their_own(spark, tmp_path):
     given = [(1, "same")] * 30 + [(None, None), (None, ""), (2, "x" * 2_000_000), (2, "other")]
     assigned = assign_shards(table(spark, "documents", given), 4)
-    assert in_any_order((row["doc_id"], row["text"]) for row in rows(assigned)) == in_any_order(given)
+    found = map(tuple, assigned.select("doc_id", "text").collect())
+    assert in_any_order(found) == in_any_order(given)
     write_shards(assigned, str(tmp_path / "shards"))
     for shard, size in enumerate([9, 9, 8, 8]):
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))

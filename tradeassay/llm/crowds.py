@@ -60,7 +60,7 @@ def in_doubt(sets: DataFrame, min_percent: int) -> DataFrame:
 
 
 def missed_links(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Edges that merge the components of all similar ``sets`` with one of their ``crowds`` in common.
+    """Edges that merge the components of all similar ``sets`` that share one of their ``crowds``.
 
     Sets that regions chain together form a family. Those outside its largest component are probed
     against the whole family, so the largest is never compared with itself.

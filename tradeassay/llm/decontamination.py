@@ -95,8 +95,9 @@ def _scan(docs: DataFrame, items: DataFrame, settings: Winnowing) -> tuple[DataF
     scanned = written(marks.added_to(keyed(docs, "doc_id", "text")).drop("text"))
 
     lead = (F.col("anchor") - F.col("first")).alias("lead")
+    window = F.col("words").alias("window")
     wanted = windows.narrowed(
-        lambda rows: rows.select("fingerprint", "length", "item_id", lead, rows.words.alias("window"))
+        lambda rows: rows.select("fingerprint", "length", "item_id", lead, window)
     )
     probes = scanned.select(*ROW_KEY, "n_words", F.inline("marks"))
     matches = attach(probes, wanted, ["fingerprint", "length"], "inner")

@@ -37,10 +37,10 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies footer header masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply share sharing sidebar social "
+    "sponsor sponsored subscribe toolbar".split()
 )
 # A class name with one of these parts describes a state or a subject, as in "has-sidebar".
 _QUALIFIERS = frozenset("category closed enabled has no open tag with without".split())

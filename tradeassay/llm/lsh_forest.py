@@ -106,7 +106,8 @@ def _neighbours(labels: DataFrame, forest: Forest) -> DataFrame:
     def with_depth(follower: Column) -> Column:
         depth = F.lit(forest.min_depth)
         for further in range(1, forest.max_depth - forest.min_depth + 1):
-            own, theirs = (F.substring(x, 1, further * _HASH_BYTES) for x in ("rest", follower.rest))
+            size = further * _HASH_BYTES
+            own, theirs = F.substring("rest", 1, size), F.substring(follower.rest, 1, size)
             depth += (own == theirs).cast("int")
         return F.struct(depth.alias("depth"), follower.node.alias("node"))
 

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.llm.batches import as_lists, computed, from_lists, from_strings, named, whole_text
+from tradeassay.functions.columns import named
+from tradeassay.llm.batches import as_lists, computed, from_lists, from_strings, whole_text
 from tradeassay.llm.sampling import labelled_sample
 from tradeassay.llm.shingles import distinct_runs
 from tradeassay.llm.words import BY_WHITE_SPACE, Words, split_words
@@ -170,7 +171,7 @@ def _statistics(texts: pa.Array, words: Words) -> np.ndarray:
 
 
 def _standardised(model: QualityModel, rows: Features) -> Features:
-    """The inverse sine keeps a text far outside the training range from swamping the pairs."""
+    """Statistics are damped, so that a text far outside the training range cannot swamp pairs."""
     scaled = (rows.values - model.centres[rows.columns]) / model.scales[rows.columns]
     is_statistic = rows.columns < _STATISTICS
     scaled[is_statistic] = np.arcsinh(scaled[is_statistic])

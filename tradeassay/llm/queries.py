@@ -43,7 +43,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The emails, IP addresses, cards and phone numbers in each document, and all other findings."""
+    """Each document's emails, IP addresses, cards and phone numbers, and all other findings."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.llm.batches import named
 from tradeassay.llm.rows import numbered
 
 _ROUNDS = 4
@@ -40,7 +39,7 @@ def assign_shards(
         .select(row)
     )
     counted, count = numbered(ordered, "row_number")
-    placed = counted.withColumn("position", permuted(named("row_number"), count, seed))
+    placed = counted.withColumn("position", permuted(F.col("row_number"), count, seed))
     return placed.select(
         *(row[name].alias(name) for name in rows.columns if name.lower() not in _ADDED),
         "row_number",

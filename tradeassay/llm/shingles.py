@@ -20,7 +20,7 @@ def shingle_sets(texts: pa.Array, length: int) -> Sets:
 
 
 def distinct_runs(words: Words, length: int) -> Sets:
-    """Each text's distinct runs of that many words. A shorter text is one run, an empty one none."""
+    """Each text's distinct runs of that many words. A shorter text is one run, if it has words."""
     own_length = np.minimum(words.counts, length)
     counts = np.where(own_length > 0, words.counts - own_length + 1, 0)
     bounds = bounds_of(counts)
@@ -45,7 +45,7 @@ def each_set(sets: Sets) -> list[np.ndarray]:
 
 
 def min_hashes(sets: Sets, count: int) -> np.ndarray:
-    """One row per set, with its smallest member under each of ``count`` permutations; 0 if empty."""
+    """Per set, its smallest member under each of ``count`` permutations; 0 if it is empty."""
     bounds, members = sets
     filled = np.flatnonzero(np.diff(bounds))
     starts, halves = bounds[filled], (members >> 32).astype(np.uint32)
@@ -64,7 +64,7 @@ def overlaps(left: Sets, right: Sets) -> np.ndarray:
     sizes = np.zeros((len(left[0]) - 1, len(right[0]) - 1), np.int64)
     for start in range(0, len(common), _PRODUCT_COLUMNS):
         wanted = common[start : start + _PRODUCT_COLUMNS]
-        first, second = (_incidence(*side, count, wanted) for side, count in zip(sides, sizes.shape))
+        first, second = (_incidence(*side, sets, wanted) for side, sets in zip(sides, sizes.shape))
         sizes += (first @ second.T).astype(np.int64)
     return sizes
 
@@ -75,7 +75,9 @@ def _sorted_entries(sets: Sets) -> tuple[np.ndarray, np.ndarray]:
     return members[order], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[order]
 
 
-def _incidence(members: np.ndarray, owners: np.ndarray, sets: int, wanted: np.ndarray) -> np.ndarray:
+def _incidence(
+    members: np.ndarray, owners: np.ndarray, sets: int, wanted: np.ndarray
+) -> np.ndarray:
     firsts = np.searchsorted(members, wanted)
     counts = np.searchsorted(members, wanted, side="right") - firsts
     matrix = np.zeros((sets, len(wanted)), np.float32)

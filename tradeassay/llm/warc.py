@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tradeassay.functions.columns import named
 from tradeassay.llm import warc_format
-from tradeassay.llm.batches import named, whole_text
+from tradeassay.llm.batches import whole_text
 from tradeassay.scaling.skew import attach
 from tradeassay.scaling.staging import written
 from tradeassay.sources import storage

@@ -41,7 +41,7 @@ def compressed_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def read_records(stream: BinaryIO) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
-    """The offset, stored length, fields and block of each record, one record in memory at a time."""
+    """The offset, stored length, fields and block of each record, read one at a time."""
     offset, unread = 0, b""
     while unread := unread or stream.read(_READ_BYTES):
         member, parts, length = zlib.decompressobj(_GZIP), [], 0
