@@ -13,7 +13,7 @@ from tradeassay.session import fresh_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are in no language that is likelier than not.
+    """Drop the texts that are null, have no letter, or have no language likelier than not.
 
     The languages are learned from the documents' own ``lang``, but a row is judged by its text
     alone. If no row has a language, only the texts without a letter go.
@@ -40,7 +40,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's packed token ids, with digests of them and their decoding; none for a null text."""
+    """Each row's packed token ids, none for a null text, with digests of ids and decoding."""
     return queries.tokenised(docs)
 
 
