@@ -5,11 +5,13 @@ All but the last return the documents' own columns, extra ones included, whateve
 empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeassay.llm import decontamination, language, near_duplicates, pii, queries
-from tradeassay.session import fresh_folder
+from tradeassay.session import build_session, fresh_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds the documents and the benchmark")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    folders = parser.parse_args()
+    run(build_session("corpus pipeline"), folders.data, folders.output)
