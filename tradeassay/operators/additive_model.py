@@ -2,8 +2,8 @@
 
 Rows are reduced to cells, one per group and level. For given level effects the best group effect
 is just a mean, so the groups drop out however many there are, and one equation per level is left.
-Conjugate gradients solve those: the driver holds a few numbers per level, and each step is one pass
-over the cells. The steps needed follow how well routes connect the levels, not how many there are.
+Conjugate gradients solve those, with a few numbers per level in memory and one pass over the cells
+per step. The steps needed follow how well the groups connect the levels, not how many there are.
 """
 
 import math

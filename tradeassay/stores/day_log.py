@@ -26,7 +26,7 @@ class DayLog:
     """Rows in one Parquet folder per day of their ``time`` column, or per ``period_days`` days.
 
     A batch that is run again is logged again, so every reader must count repeated rows once. Only
-    numbers of days reach the driver, and the calendar bounds those.
+    numbers of days are collected, and the calendar bounds those.
     """
 
     def __init__(
