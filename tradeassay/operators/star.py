@@ -46,12 +46,13 @@ def fact_table(scored: DataFrame) -> DataFrame:
     )
 
 
-def vendor_dimension(fact: DataFrame, deals: DataFrame) -> DataFrame:
+def vendor_dimension(fact: DataFrame, deals: DataFrame | None = None) -> DataFrame:
     """Per vendor: its first booked country, totals, mean index and risk category.
 
-    Spark sorts its input to aggregate text. So the country comes from three columns of ``deals``,
-    the same rows with or without scores, and the totals are summed in a hash table.
+    Spark sorts its input to aggregate text. So the country comes from three columns alone, and the
+    totals are summed in a hash table. ``deals``, the same rows unscored, spare a second scoring.
     """
+    deals = fact if deals is None else deals
     countries = (
         deals.where(all_filled(["vendor_id", "vendor_country"]))
         .groupBy("vendor_id")
@@ -103,7 +104,7 @@ def star_tables(scored: DataFrame) -> dict[str, DataFrame]:
     fact = fact_table(scored)
     return {
         "fact": fact,
-        "dim_vendor": vendor_dimension(fact, scored),
+        "dim_vendor": vendor_dimension(fact),
         "dim_commodity": commodity_dimension(scored),
         "dim_country": country_dimension(scored),
     }
