@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import by
 from tradeassay.scaling.quantiles import exact_quantiles
 from tradeassay.scaling.ranking import latest
-from tradeassay.scaling.skew import attach, hot_keys, matching
+from tradeassay.scaling.skew import attach, attach_to_few, hot_keys, matching
 from tradeassay.scaling.staging import stage
 from tradeassay.scaling.timelines import SplitTimeline, Timeline, per_timeline
 from tradeassay.session import BROADCAST_BYTES, concurrently, session_settings
@@ -63,6 +63,23 @@ def test_attach_parts_exact_copies(spark, as_if_huge):
     assert max(sizes.values()) < 2_000 / 3
 
 
+@pytest.mark.parametrize("limit", [0, 500, 4_000, 100_000])
+def test_attach_to_few_is_a_left_join_at_any_size(spark, skewed, as_if_huge, limit):
+    lookup = spark.range(0, 120, 2).selectExpr("id AS key", "-id AS fact")
+    with session_settings(spark, {BROADCAST_BYTES: limit}):
+        found = attach_to_few(skewed, lookup, ["key"]).collect()
+    assert Counter(found) == Counter(skewed.join(lookup, "key", "left").collect())
+
+
+def test_attach_to_few_leaves_the_rows_without_facts_in_their_tasks(spark, as_if_huge):
+    wide = spark.range(4_000, numPartitions=4).toDF("key")
+    lookup = spark.range(0, 4_000, 20).selectExpr("id AS key", "true AS is_named")
+    with session_settings(spark, {BROADCAST_BYTES: 8_000}):
+        joined = attach_to_few(wide, lookup, ["key"]).groupBy(F.spark_partition_id())
+        tasks = joined.agg(F.count("*"), F.count("is_named")).collect()
+    assert 200 <= sum(size for _, size, named in tasks if named) < 240
+
+
 @pytest.mark.parametrize("timeline", [Timeline(), SplitTimeline(1), SplitTimeline(17)])
 def test_timelines_match_a_sorted_list(spark, timeline):
     rng = random.Random(3)

@@ -5,6 +5,7 @@ rows to their own per-key aggregate, which most detectors do, is not such a join
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from tradeassay.functions.columns import total
 from tradeassay.scaling.staging import Staged, stage
-from tradeassay.session import rows_per_task
+from tradeassay.session import broadcast_bytes, rows_per_task
 
 # The list of hot keys is broadcast, so it is held to this many 16-byte entries. A key that misses
 # the list has at most 1/20,000 of all rows and is processed whole, like any ordinary key.
@@ -21,6 +22,9 @@ _MAX_HOT_KEYS = 20_000
 MAX_SLICES = 100_000
 # Slices are hashed to tasks and some will meet, so each is only this fraction of a task's rows.
 _SLICE_SHARE = 0.25
+# A key sets three bits in one 64-bit cell of a Bloom filter, and a broadcast cell takes 88 bytes.
+# With 24 keys per cell, a third of all other keys would pass, and the filter no longer pays.
+_BITS_PER_KEY, _CELL_BYTES, _MAX_KEYS_PER_CELL = 3, 88, 24
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Staged:
@@ -73,6 +77,28 @@ def attach(
     return dealt.join(copied.hint(facts.join_hint), [*keys, "_salt"], how).drop("_salt")
 
 
+def attach_to_few(rows: DataFrame, lookup: DataFrame | Staged, keys: Sequence[str]) -> DataFrame:
+    """The left join of ``attach``, for wide rows of which only a small share has any facts.
+
+    A lookup that is too large to broadcast is stood in for by a Bloom filter that is not. Only the
+    rows that pass it are shuffled; the others are read once more, and stay where they are.
+    """
+    facts = lookup if isinstance(lookup, Staged) else stage(lookup)
+    cells = broadcast_bytes(rows.sparkSession) // _CELL_BYTES
+    if facts.broadcastable or facts.rows >= cells * _MAX_KEYS_PER_CELL:
+        return attach(rows, facts, keys)
+
+    cell = F.pmod(F.xxhash64(*keys), F.lit(cells))
+    places = (F.pmod(F.hash(*keys, F.lit(turn)), F.lit(64)) for turn in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    own_bits = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    bloom = stage(facts.frame.groupBy(cell.alias("_cell")).agg(F.bit_or(own_bits).alias("_bits")))
+    probed = rows.withColumn("_cell", cell).join(F.broadcast(bloom.frame), "_cell", "left")
+    passes = F.col("_bits").bitwiseAND(own_bits).eqNullSafe(own_bits)
+    moving, staying = (probed.where(side).drop("_cell", "_bits") for side in (passes, ~passes))
+    return attach(moving, facts, keys).unionByName(staying, allowMissingColumns=True)
+
+
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Keys may be hot there, but not among ``rows``.
 
