@@ -12,21 +12,36 @@ from tests.llm.corpus import table
 from tradeassay.llm.top_k import SortedLists, nearest
 
 
+@pytest.mark.parametrize("kind", [np.float32, np.float64, np.int64])
+@pytest.mark.parametrize("party", [1, 6])
 @settings(deadline=None)
 @given(st.integers(0, 10**6), st.integers(1, 400), st.integers(1, 4), st.integers(1, 7))
-def test_a_search_is_exact_among_many_ties(seed, count, width, k):
+def test_a_search_is_exact_among_many_ties(kind, party, seed, count, width, k):
     draw = np.random.default_rng(seed)
-    vectors, query = draw.integers(-3, 4, (count, width)), draw.integers(-2, 3, width)
-    found, scores, _ = SortedLists(vectors).search(query, k, np.arange(count) == 0)
-    expected = sorted(range(1, count), key=lambda row: (-(vectors[row] @ query), row))[:k]
-    assert found.tolist() == expected
-    assert scores.tolist() == (vectors[expected] @ query).tolist()
+    vectors, queries = draw.integers(-3, 4, (count, width)), draw.integers(-2, 3, (party, width))
+    found = SortedLists(vectors.astype(kind)).search(queries.astype(kind), k, np.arange(party))
+    for own, scores in enumerate(queries @ vectors.T):
+        expected = sorted(set(range(count)) - {own}, key=lambda row: (-scores[row], row))[:k]
+        assert found.rows[found.queries == own].tolist() == expected
+        assert found.scores[found.queries == own].tolist() == scores[expected].tolist()
 
 
 def test_a_search_stops_once_the_bound_is_beaten():
-    vectors = np.random.default_rng(0).normal(0, 1000, (20_000, 3)).astype(np.int64)
-    *_, scored = SortedLists(vectors).search(np.array([5, -3, 2]), 5, np.zeros(20_000, bool))
-    assert scored < 2000
+    lists = SortedLists(np.random.default_rng(0).normal(0, 1000, (20_000, 3)).astype(np.int64))
+    decided, all_tied = [5, -3, 2], [0, 0, 0]
+    assert lists.search(np.array([decided]), 5, np.array([-1])).scored < 2000
+    assert 20_000 < lists.search(np.array([decided, all_tied]), 5, np.full(2, -1)).scored < 23_000
+
+
+def test_several_parties_of_queries_and_a_hot_vector(spark):
+    vectors = np.random.default_rng(3).integers(-4000, 4000, (300, 8))
+    vectors[::3] = vectors[0]
+    stored = table(spark, "embeddings", list(enumerate((vectors / 256).tolist())))
+    expected = []
+    for own, scores in enumerate((vectors @ vectors.T).tolist()):
+        ranked = sorted(set(range(300)) - {own}, key=lambda row: (-scores[row], row))
+        expected += [(own, rank, row, scores[row]) for rank, row in enumerate(ranked[:5], 1)]
+    assert sorted(map(tuple, nearest(stored, stored, 5).collect())) == expected
 
 
 @pytest.mark.parametrize("block_rows", [16, 8192])

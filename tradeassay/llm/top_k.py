@@ -1,15 +1,17 @@
 """Exact search for the largest inner products, by Fagin's threshold algorithm.
 
 Vectors and queries are cut into blocks, and each pair of blocks is one small job in one task.
-There, every dimension is a list of the vectors sorted by that component. A query walks down its
-lists side by side, scores each vector when it first meets it, and stops once the components at the
-current depth cannot add up to its k-th best score. The blocks' winners are then merged per query.
+There, every dimension is a list of the vectors sorted by that component. Queries walk down their
+lists side by side, score each vector when they first meet it, and stop once the components at the
+current depth cannot add up to their k-th best score. A party of queries takes its steps together,
+so that a step is one matrix product. The blocks' winners are then merged per query.
 
 How early it stops depends on the data: soon where a few vectors or dimensions stand out, and only
 after meeting nearly every vector where directions are random in many dimensions.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,10 @@ from tradeassay.scaling.staging import Staged, stage, written
 # Lists are read in steps that grow by this factor, so a search needs few array operations.
 _DEPTH_GROWTH = 3
 _FIRST_DEPTH = 16
+# So many queries walk together. Their scores of one step stay within the processor's cache.
+_PARTY = 128
+# Stands for no row. It lies below every score, and is exact in each type that scores may have.
+_NO_SCORE = -(2**63)
 
 
 def nearest(
@@ -53,6 +59,15 @@ def nearest(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+class Found(NamedTuple):
+    """Matches by query and rank, and how many pairs of query and row were scored to find them."""
+
+    queries: np.ndarray
+    rows: np.ndarray
+    scores: np.ndarray
+    scored: int
+
+
 class SortedLists:
     """A block of vectors with each dimension's list in both directions."""
 
@@ -61,26 +76,31 @@ class SortedLists:
         ascending = np.argsort(np.ascontiguousarray(vectors.T)).astype(np.int32)
         self.lists = np.stack([ascending, ascending[:, ::-1]])
 
-    def search(self, query: np.ndarray, k: int, excluded: np.ndarray) -> tuple:
-        """The best rows, their scores, and how many rows were scored. Ties go to the first row."""
-        dimensions, directions = np.arange(len(query)), (query >= 0).astype(np.intp)
-        seen = excluded.copy()
-        rows, scores = np.empty(0, np.intp), np.empty(0, query.dtype)
-        done, depth = 0, _FIRST_DEPTH
-        while not seen.all():
-            read = self.lists[directions, dimensions, done:depth]
-            before = seen.copy()
-            seen[read.ravel()] = True
+    def search(self, queries: np.ndarray, k: int, excluded: np.ndarray) -> Found:
+        """The best rows of each query, but for its ``excluded`` one. Ties go to the first row."""
+        count, width = self.vectors.shape
+        rows = np.zeros((len(queries), k), np.intp)
+        scores = np.full(rows.shape, _NO_SCORE, queries.dtype)
+        walking, seen = np.arange(len(queries)), np.zeros(count, bool)
+        done, depth, scored = 0, _FIRST_DEPTH, 0
+        while len(walking) and not seen.all():
+            asked, before = queries[walking], seen.copy()
+            descends = asked >= 0
+            read = self.lists[:, :, done:depth]
+            seen[read[np.stack([~descends.all(axis=0), descends.any(axis=0)])]] = True
             met = np.flatnonzero(seen != before)
-            rows = np.concatenate([rows, met])
-            scores = np.concatenate([scores, self.vectors.take(met, axis=0) @ query])
-            rows, scores = _best(rows, scores, k)
-            bound = self.vectors[read[:, -1], dimensions] @ query
+            products = asked @ self.vectors[met].T
+            products[excluded[walking, None] == met] = _NO_SCORE
+            scored += products.size
+            rows[walking], scores[walking] = _best(rows[walking], scores[walking], met, products)
+
+            low, high = self.vectors[read[:, :, -1], np.arange(width)]
+            bounds = (asked * np.where(descends, high, low)).sum(axis=1)
             # A row that only equals the bound could still win a tie.
-            if len(rows) == k and scores[-1] > bound:
-                break
+            walking = walking[scores[walking, -1] <= bounds]
             done, depth = depth, depth * _DEPTH_GROWTH
-        return rows, scores, np.count_nonzero(seen != excluded)
+        filled = np.nonzero(scores > _NO_SCORE)
+        return Found(filled[0], rows[filled], scores[filled].astype(np.int64), scored)
 
 
 def _quantised(rows: DataFrame, scale: int) -> Staged:
@@ -100,29 +120,38 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     tile = tile.sort_by("vec_id")
     ids, vectors = tile["vec_id"].to_numpy(), _matrix(tile["vector"])
     is_query = tile["is_probe"].to_numpy()
+    query_ids, queries = ids[is_query], vectors[is_query]
     candidates, lists = ids[~is_query], SortedLists(vectors[~is_query])
-    found = {"query_id": [], "vec_id": [], "score": []}
-    for query_id, query in zip(ids[is_query], vectors[is_query], strict=True):
-        rows, scores, _ = lists.search(query, k, candidates == query_id)
-        found["query_id"] += [query_id] * len(rows)
-        found["vec_id"] += candidates[rows].tolist()
-        found["score"] += scores.astype(np.int64).tolist()
-    return pa.table({name: pa.array(values, pa.int64()) for name, values in found.items()})
+    own_rows = pc.index_in(query_ids, pa.array(candidates)).fill_null(-1).to_numpy()
+    matches = [np.empty((3, 0), np.int64)]
+    for first in range(0, len(queries), _PARTY):
+        party = slice(first, first + _PARTY)
+        found = lists.search(queries[party], k, own_rows[party])
+        matches.append([query_ids[party][found.queries], candidates[found.rows], found.scores])
+    return pa.table(list(np.hstack(matches)), ["query_id", "vec_id", "score"])
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """The vectors padded to one length, as single floats where every sum is exact in those."""
+    """The vectors padded to one length, in the fastest type in which every sum is exact."""
     bounds, components = from_lists(vectors)
     width = max(pc.max(pc.list_value_length(vectors)).as_py(), 1)
-    is_small = int(np.abs(components).max(initial=0)) ** 2 * width < 2**24
-    matrix = np.zeros((len(vectors), width), np.float32 if is_small else np.int64)
+    largest = int(np.abs(components).max(initial=0)) ** 2 * width
+    exact = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
+    matrix = np.zeros((len(vectors), width), exact)
     matrix[np.arange(width) < np.diff(bounds)[:, None]] = components
     return matrix
 
 
-def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(rows) > k:
-        high = scores >= np.partition(scores, -k)[-k]
-        rows, scores = rows[high], scores[high]
-    order = np.lexsort((rows, -scores))[:k]
-    return rows[order], scores[order]
+def _best(
+    rows: np.ndarray, scores: np.ndarray, met: np.ndarray, products: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best rows and scores, once it has met more rows. ``products`` is used up."""
+    (count, k), all_rows, all_scores = rows.shape, [rows], [scores]
+    for _ in range(min(k, len(met))):
+        highest = np.arange(count), products.argmax(axis=1)
+        all_rows.append(met[highest[1]])
+        all_scores.append(products[highest])
+        products[highest] = _NO_SCORE
+    rows, scores = np.column_stack(all_rows), np.column_stack(all_scores)
+    order = np.lexsort((-rows, scores))[:, ::-1][:, :k]
+    return np.take_along_axis(rows, order, axis=1), np.take_along_axis(scores, order, axis=1)
