@@ -82,5 +82,20 @@ def test_the_bounds_of_a_window_and_of_contamination(spark):
     assert kept == rows(tables[0].where("doc_id != 2").orderBy("doc_id"))
 
 
+def test_a_prompt_of_all_items_and_many_documents_does_not_pair_them_up(spark):
+    prompt = prose("prompt", 12)
+    items = [(number, f"{prose(number, 5)} {prompt} {number} b c d e") for number in range(20_000)]
+    docs = [(number, f"our own {prompt} and so on") for number in range(50_000)]
+    docs[7] = (7, items[123][1])
+    tables = table(spark, "documents", docs, False), table(spark, "benchmark", items, False)
+    assert by(benchmark_overlap(*tables).where("n_hit > 0"), "doc_id", "item_ids") == {7: ["123"]}
+
+
+def test_one_word_repeated_on_both_sides_takes_linear_time(spark):
+    docs = table(spark, "documents", [(1, "0 " * 50_000)])
+    (found,) = rows(benchmark_overlap(docs, table(spark, "benchmark", [(2, "0 " * 50_000)])))
+    assert (found["n_hit"], found["item_ids"]) == (50_000, ["2"])
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert_as_brute_force(spark, [(1, prose(1, 20)), (2, None)], [], Winnowing())

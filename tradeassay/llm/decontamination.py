@@ -6,7 +6,9 @@ misses no shared window, although neighbouring windows mostly share one fingerpr
 then extended to its whole window and compared word by word, so no hash decides a result.
 
 The corpus is read once and its texts are never shuffled: a document passes on only the fingerprints
-that a Bloom filter of the benchmark admits, each with the few words around it.
+that a Bloom filter of the benchmark admits, each with the few words around it. Fingerprints and
+windows are listed once however many items hold them, so a match meets only a few rows, even in a
+prompt that all items and many documents share.
 """
 
 from collections.abc import Sequence
@@ -23,8 +25,8 @@ from tradeassay.llm import bloom
 from tradeassay.llm.batches import as_lists, bounds_of, computed, ranges, whole_text
 from tradeassay.llm.rows import ROW_KEY, keyed, packed
 from tradeassay.llm.words import BY_PUNCTUATION, Words, run_hashes, split_words
-from tradeassay.scaling.skew import attach
-from tradeassay.scaling.staging import stage, written
+from tradeassay.scaling.skew import attach, attach_to_few
+from tradeassay.scaling.staging import Staged, stage, written
 
 # A fingerprint for windows of ``length`` words: its k-gram stands at word ``anchor`` of the text,
 # and ``words`` is the stretch of the text that begins at word ``first``.
@@ -61,8 +63,11 @@ def benchmark_overlap(
     Each row is judged by its own text, also where its id is null or repeated. An item without an
     id hits words but is not listed, and a repeated one is listed once. Other columns are ignored.
     """
-    scanned, hits = _scan(docs, benchmark, settings)
-    return attach(scanned, hits, ROW_KEY).select(
+    windows = _distinct_windows(benchmark, settings)
+    scanned = _scanned(docs, windows, settings)
+    found = _occurrences(scanned, windows)
+    hits = _coverage(found, settings).join(_items(found, windows), ROW_KEY)
+    return attach(scanned.drop("marks"), hits, ROW_KEY).select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -76,51 +81,63 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: Winnowing = Winnowing()
 ) -> DataFrame:
     """The rows that ``benchmark_overlap`` finds clean, with all their columns unchanged."""
-    _, hits = _scan(docs, benchmark, settings)
+    windows = _distinct_windows(benchmark, settings)
+    hits = _coverage(_occurrences(_scanned(docs, windows, settings), windows), settings)
     unwanted = hits.where("contaminated").select(*ROW_KEY, "contaminated")
-    return attach(packed(docs), unwanted, ROW_KEY).where("contaminated IS NULL").select("_doc.*")
+    marked = attach_to_few(packed(docs), unwanted, ROW_KEY)
+    return marked.where("contaminated IS NULL").select("_doc.*")
 
 
-def _scan(docs: DataFrame, items: DataFrame, settings: Winnowing) -> tuple[DataFrame, DataFrame]:
-    """Every document's number of words, and the findings for those that have a hit."""
+def _distinct_windows(items: DataFrame, settings: Winnowing) -> Staged:
+    """Each ``window`` of the benchmark, with its fingerprint and the ``lead`` of words before it.
+
+    ``holders`` is a short name for its ``item_ids``, which the windows of a passage mostly share.
+    """
     winnowed = computed(partial(_item_marks, settings), _MARKS, whole_text()).added_to(items)
-    windows = stage(
-        winnowed.select(F.col("item_id").cast("string"), F.inline("marks")),
+    lead = (F.col("anchor") - F.col("first")).alias("lead")
+    return stage(
+        winnowed.select(F.col("item_id").cast("string"), F.inline("marks"))
+        .groupBy(F.array_join("words", " ").alias("window"), "fingerprint", "length", lead)
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("holders", F.unhex(F.sha2(F.to_json("item_ids"), 256))),
         lengths=F.collect_set("length"),
     )
+
+
+def _scanned(docs: DataFrame, windows: Staged, settings: Winnowing) -> DataFrame:
+    """Every document's number of words, and its ``marks`` that the benchmark may have too."""
     cells = bloom.build(windows.frame, "fingerprint", windows.rows)
     admitted = docs.sparkSession.sparkContext.broadcast(cells)
     lengths = sorted(windows.figures["lengths"]) or [settings.window_words]
     marks = computed(partial(_document_marks, settings, lengths, admitted), _MARKS, whole_text())
-    scanned = written(marks.added_to(keyed(docs, "doc_id", "text")).drop("text"))
+    return written(marks.added_to(keyed(docs, "doc_id", "text")).drop("text"))
 
-    lead = (F.col("anchor") - F.col("first")).alias("lead")
-    window = F.col("words").alias("window")
-    wanted = windows.narrowed(
-        lambda rows: rows.select("fingerprint", "length", "item_id", lead, window)
-    )
+
+def _occurrences(scanned: DataFrame, windows: Staged) -> DataFrame:
+    """Join the fingerprints, extend each match to a window, and keep those that items have."""
+    leads = windows.narrowed(lambda rows: rows.select("fingerprint", "length", "lead").distinct())
     probes = scanned.select(*ROW_KEY, "n_words", F.inline("marks"))
-    matches = attach(probes, wanted, ["fingerprint", "length"], "inner")
-    return scanned.drop("marks"), _findings(matches, settings)
+    start = F.col("anchor") - F.col("lead")
+    skipped = start - F.col("first")
+    words = F.when(skipped >= 0, F.slice("words", skipped + 1, F.col("length")))
+    window = F.array_join(words, " ").alias("window")
+    extended = attach(probes, leads, ["fingerprint", "length"], "inner").select(
+        *ROW_KEY, "n_words", "length", start.alias("start"), window
+    )
+    wanted = windows.narrowed(lambda rows: rows.select("window", "length", "holders"))
+    return attach(extended, wanted, ["window", "length"], "inner")
 
 
-def _findings(matches: DataFrame, settings: Winnowing) -> DataFrame:
-    """Extend matched fingerprints to their windows, and sum up the true ones per document."""
-    start, length = F.col("anchor") - F.col("lead"), F.col("length")
-    skipped = start - F.col("first")
-    extended = F.when(skipped >= 0, F.slice("words", skipped + 1, length))
-    covered = F.flatten(F.collect_set(F.sequence(start, start + length - 1)))
+def _coverage(occurrences: DataFrame, settings: Winnowing) -> DataFrame:
+    """Per document with a hit: how many of its words are hit, where, and whether too many."""
+    start = F.col("start")
+    covered = F.flatten(F.collect_set(F.sequence(start, start + F.col("length") - 1)))
     n_hit = F.size("hit").cast("long")
     return (
-        matches.where(extended == F.col("window"))
-        .groupBy(*ROW_KEY, "n_words")
-        .agg(
-            F.sort_array(F.array_distinct(covered)).alias("hit"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+        occurrences.groupBy(*ROW_KEY, "n_words")
+        .agg(F.sort_array(F.array_distinct(covered)).alias("hit"))
         .select(
             *ROW_KEY,
-            "item_ids",
             n_hit.alias("n_hit"),
             _spans(F.col("hit")).alias("spans"),
             (100 * n_hit >= settings.min_percent * F.col("n_words")).alias("contaminated"),
@@ -128,6 +145,17 @@ def _findings(matches: DataFrame, settings: Winnowing) -> DataFrame:
     )
 
 
+def _items(occurrences: DataFrame, windows: Staged) -> DataFrame:
+    """The ``item_ids`` of each document with a hit, looked up once per passage, not per window."""
+    lists = windows.narrowed(lambda rows: rows.select("holders", "item_ids").distinct())
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids"))))
+    return (
+        attach(occurrences.select(*ROW_KEY, "holders").distinct(), lists, ["holders"], "inner")
+        .groupBy(*ROW_KEY)
+        .agg(item_ids.alias("item_ids"))
+    )
+
+
 def _spans(positions: Column) -> Column:
     """Sorted distinct positions as maximal ranges."""
 
