@@ -23,7 +23,7 @@ from tradeassay.llm.html_blocks import Block, candidate_blocks
 from tradeassay.llm.suffix_array import streams_sharing
 from tradeassay.llm.urls import host
 from tradeassay.llm.words import BY_WHITE_SPACE, run_hashes, split_words
-from tradeassay.scaling.skew import attach
+from tradeassay.scaling.skew import attach, attach_to_few
 from tradeassay.scaling.staging import written
 
 # A page is a host and a hash of its HTML, so copies are one page.
@@ -73,11 +73,12 @@ def extract_main_text(pages: DataFrame, settings: Boilerplate = Boilerplate()) -
     repeats = _repeats(hosted.where("has_host"), settings)
     inputs = whole_text("html"), F.col("repeats"), F.col("host_pages")
     texts = computed(partial(_main_texts, settings), "text string, n_repeated_words long", *inputs)
-    return texts.added_to(attach(hosted, repeats, _PAGE)).select("page_id", "url", *texts.names)
+    extracted = texts.added_to(attach_to_few(hosted, repeats, _PAGE))
+    return extracted.select("page_id", "url", *texts.names)
 
 
 def _repeats(pages: DataFrame, settings: Boilerplate) -> DataFrame:
-    """Per page that has any: its ``repeats`` (position, pages), and the ``host_pages``."""
+    """Per page that may lose text: its ``repeats`` (position, pages), and the ``host_pages``."""
     size = F.coalesce(F.octet_length("html"), F.lit(0))
     load = F.greatest(size / settings.slice_bytes, F.lit(1 / settings.slice_pages))
     hosts = written(
@@ -98,20 +99,23 @@ def _repeats(pages: DataFrame, settings: Boilerplate) -> DataFrame:
         .groupBy("host", "draw")
         .applyInArrow(
             lambda dealt: _passages(dealt, settings),
-            "host long, page long, position long, passage long",
+            "host long, page long, is_marked boolean, position long, passage long",
         )
     )
+    spread, site_wide = F.col("pages"), settings.site_share * F.col("host_pages")
+    needed = F.greatest(site_wide, F.lit(settings.min_article_pages))
     counts = written(
         passages.groupBy("host", "passage")
-        .agg(F.count_distinct("page").alias("pages"))
-        .where("pages > 1")
+        .agg(F.count_distinct("page").alias("pages"), F.every("is_marked").alias("only_marked"))
+        .where(spread > 1)
+        .join(hosts.drop("slices"), "host")
+        # What only marked articles hold can go only if it is site-wide.
+        .where(~F.col("only_marked") | (spread >= needed))
     )
     return (
-        passages.distinct()
-        .join(counts, ["host", "passage"])
-        .groupBy(*_PAGE)
-        .agg(F.collect_list(F.array("position", "pages")).alias("repeats"))
-        .join(hosts.drop("slices"), "host")
+        passages.join(counts, ["host", "passage"])
+        .groupBy(*_PAGE, "host_pages")
+        .agg(F.collect_set(F.array("position", "pages")).alias("repeats"))
     )
 
 
@@ -128,14 +132,18 @@ def _passages(pages: pa.Table, settings: Boilerplate) -> pa.Table:
     words = split_words(pages["stream"].take(firsts).combine_chunks(), BY_WHITE_SPACE)
     sharing = streams_sharing(words.hashes, words.bounds, settings.min_words)
 
-    common = settings.site_share * len(ids) / _RARITY
-    needed = np.maximum(pages["is_marked"].to_numpy()[firsts] * common, 2 if is_whole_host else 1)
+    site_wide, is_marked = settings.site_share * len(ids), pages["is_marked"].to_numpy()[firsts]
+    if is_whole_host and is_marked.all():
+        needed = np.full(len(ids), max(site_wide, settings.min_article_pages, 2))
+    else:
+        needed = np.maximum(is_marked * site_wide / _RARITY, 2 if is_whole_host else 1)
     starts = np.flatnonzero(sharing >= np.repeat(needed, words.counts))
     owners = words.owners(starts)
     return pa.table(
         {
             "host": np.full(len(starts), site),
             "page": ids[owners],
+            "is_marked": is_marked[owners],
             "position": starts - words.bounds[owners],
             "passage": run_hashes(words.hashes, settings.min_words)[starts].view(np.int64),
         }
