@@ -25,7 +25,7 @@ from tradeassay.llm.crowds import are_similar, in_doubt, missed_links
 from tradeassay.llm.lsh_forest import Forest, candidate_pairs, neighbourhoods
 from tradeassay.llm.rows import ROW_KEY, keyed, packed
 from tradeassay.llm.shingles import each_set, min_hashes, shingle_sets
-from tradeassay.scaling.skew import attach
+from tradeassay.scaling.skew import attach, attach_to_few
 from tradeassay.scaling.staging import stage, written
 
 
@@ -67,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, settings: Similarity = Similarity()) -
         .select(*ROW_KEY, "component", "kept"),
         tied=F.count_if("kept"),
     )
-    marked = attach(packed(docs), exceptions, ROW_KEY)
+    marked = attach_to_few(packed(docs), exceptions, ROW_KEY)
     staying = marked.where("kept IS NULL").select("_doc")
     if exceptions.figures["tied"]:
         one = F.min_by("_doc", F.xxhash64(F.col("_doc").cast("string"))).alias("_doc")

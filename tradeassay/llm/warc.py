@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tradeassay.functions.columns import named
 from tradeassay.llm import warc_format
 from tradeassay.llm.batches import whole_text
-from tradeassay.scaling.skew import attach
+from tradeassay.scaling.skew import attach_to_few
 from tradeassay.scaling.staging import written
 from tradeassay.sources import storage
 
@@ -77,7 +77,7 @@ def write_archives(
         .drop("copies")
     )
     return written(
-        attach(captures, originals, ["content"])
+        attach_to_few(captures, originals, ["content"])
         .sortWithinPartitions("capture", "content")
         .mapInArrow(
             partial(_write_partition, folder, archive_bytes),
