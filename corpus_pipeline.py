@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tradeassay.llm import decontamination, language, near_duplicates, pii, queries
 from tradeassay.session import build_session, fresh_folder
+from tradeassay.sources.files import is_complete
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,15 +56,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume_from: str | None = None
+) -> DataFrame:
     """Apply the stages to ``documents``, and return the last one's result.
 
     Each result is written as Parquet under the stage's name, and read from there by the next stage.
     ``output_dir`` must not hold an earlier run; by default it is a new part of the shared folder.
+    If ``resume_from`` names the output of a run that stopped, work goes on after the last stage
+    that it finished. That folder is only read.
     """
     folder = output_dir or fresh_folder(spark, "corpus")
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
+    docs, remaining = queries.read_table(spark, sf_dir, "documents"), STAGES
+    for done, (name, _) in enumerate(STAGES, start=1):
+        if resume_from and is_complete(spark, f"{resume_from}/{name}"):
+            docs, remaining = spark.read.parquet(f"{resume_from}/{name}"), STAGES[done:]
+    for name, apply in remaining:
         result = apply(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
@@ -74,5 +82,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder that holds the documents and the benchmark")
     parser.add_argument("output", help="a new folder for the result of each stage")
+    parser.add_argument("--resume-from", help="the output folder of a run that stopped")
     folders = parser.parse_args()
-    run(build_session("corpus pipeline"), folders.data, folders.output)
+    run(build_session("corpus pipeline"), folders.data, folders.output, folders.resume_from)

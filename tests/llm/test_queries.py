@@ -11,11 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import CLASHING, SCHEMAS, prose, write_corpus
+from tests.llm.corpus import CLASHING, SCHEMAS, prose, table, write_corpus
 from tests.llm.test_bpe import expected_ids
 from tests.llm.test_pii import by_patterns
 from tests.support import assert_same_rows, by, rows, table_rows
 from tradeassay.llm import queries, statements
+from tradeassay.session import BROADCAST_BYTES, session_settings
 
 
 def sha256(data):
@@ -117,3 +118,30 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert (masked[1]["text"], masked[1]["n_chars"]) == (texts[1], 0)
     assert (masked[6]["text"], masked[6]["n_chars"]) == (f"{prose(6, 50)} [EMAIL]", 407)
     assert encoded == {doc_id: expected_ids(row["text"]) for doc_id, row in masked.items()}
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, benchmark=[(1, prose("item", 30))])
+    stopped, resumed = tmp_path / "stopped", tmp_path / "resumed"
+    docs = table(spark, "documents", [(1, prose(1, 30)), (2, prose("item", 30))])
+    docs.write.parquet(str(stopped / "near_dedup"))
+    (stopped / "decontamination" / "_temporary").mkdir(parents=True)
+    encoded = corpus_pipeline.run(spark, data_dir, str(resumed), str(stopped))
+    assert by(encoded, "doc_id", "token_ids") == {1: expected_ids(prose(1, 30))}
+    assert {stage.name for stage in resumed.iterdir()} == {"decontamination", "pii", "bpe"}
+
+
+def test_findings_that_are_too_many_to_broadcast_still_reach_their_rows(spark, tmp_path):
+    plea, items = prose("plea", 10), [(n, prose(n, 30)) for n in range(20)]
+    docs = [(n, prose(n % 40, 30)) for n in range(60)]
+    pages = [(n, "//a.org", f"<article>{text}<p>{plea}") for n, text in docs]
+    data_dir = write_corpus(tmp_path, benchmark=items, pages=[*pages, (60, "//b.org", "alone")])
+    given = table(spark, "documents", docs)
+    with session_settings(spark, {BROADCAST_BYTES: 1000}):
+        distinct = by(corpus_pipeline.deduplicate(spark, given, data_dir), "doc_id", "text")
+        clean = by(corpus_pipeline.decontaminate(spark, given, data_dir), "doc_id", "text")
+        originals = by(queries.archived_pages(spark, data_dir), "page_id", "refers_to")
+        articles = by(queries.page_texts(spark, data_dir), "page_id", "text")
+    assert (distinct, clean) == (dict(docs[:40]), dict(docs[20:40]))
+    assert originals == {n: n + 40 if n < 20 else None for n in range(61)}
+    assert articles == dict(docs) | {60: "alone"}
