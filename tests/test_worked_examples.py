@@ -276,6 +276,17 @@ def test_sanctioned_metal_is_traced_through_hubs_and_cycles(spark):
     assert_rows(unlisted.select("traced_usd").distinct(), (0.0,))
 
 
+def test_only_hubs_count_towards_the_size_of_a_trade_network(spark):
+    lanes = [("HUB", "RU", 2000), *(("HUB", f"from {n}", 1) for n in range(6000))]
+    lanes += [(f"to {n}", "HUB", 1) for n in range(6000)]
+    fetched = flows(spark, *((n, *lane[:2], "M", str(lane[2])) for n, lane in enumerate(lanes)))
+    countries = table(spark, "countries", "country_name numeric_code", ("Russia", "RU"))
+    traced = origins.traced_imports(fetched, countries, max_hubs=1)
+    assert_rows(traced.groupBy("traced_usd").count(), (2000.0, 1), (0.25, 6000))
+    with pytest.raises(ValueError, match="max_hubs"):
+        origins.traced_imports(fetched, countries, max_hubs=0)
+
+
 def test_route_summaries_value_gaps_and_phantom_shipments(spark):
     legs = [(-1, "T00", 60.0), (40, "T00", 60.0), (91, "T01", 79.0), (None, "T02", None)]
     legs += [(None, "t00", 1.0), (None, None, 1.0)]

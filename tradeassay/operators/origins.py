@@ -1,75 +1,127 @@
 """How much of a country's imports may stem from sanctioned countries, through any chain of hubs.
 
 A country passes on the sanctioned share of what it has to sell: its traced imports over the larger
-of its imports and its supplies. That is one linear equation per country. Records are summed into
-lanes first, so each product and year is a small system that one task solves exactly.
+of its imports and its supplies. That taint is unknown only for hubs, the unsanctioned countries
+that both import and supply. Their linear equations are solved exactly, a product and year at a
+time. All other countries follow by sums and joins, however many there are.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.config import SANCTIONED_COUNTRIES
 from tradeassay.functions.columns import all_filled
 from tradeassay.operators.trade_flows import IMPORT, current_records
 from tradeassay.scaling.skew import attach
-from tradeassay.scaling.staging import checkpointed
+from tradeassay.scaling.staging import Staged, checkpointed, stage
+
+# Five times as many as there are three-digit country codes. Their equations take 200 MB.
+MAX_HUBS = 5_000
 
 _NETWORK = ("cmd_code", "ref_period")
-_ENDS = ("reporter_code", "partner_code")
-# Country codes have three digits. Five times as many in one network means the column holds others.
-_MAX_CODES = 5_000
-_EXPOSURE = (
-    "cmd_code string, ref_period string, importer_code string, import_usd double, "
-    "direct_usd double, traced_usd double"
-)
+_IMPORTER, _SUPPLIER = _ENDS = ("importer_code", "partner_code")
 
 
 def traced_imports(
-    fetched: DataFrame, countries: DataFrame, sanctioned: Sequence[str] = SANCTIONED_COUNTRIES
+    fetched: DataFrame,
+    countries: DataFrame,
+    sanctioned: Sequence[str] = SANCTIONED_COUNTRIES,
+    max_hubs: int = MAX_HUBS,
 ) -> DataFrame:
-    """Per product, year and importer: its imports, and their direct and traced sanctioned part."""
-    codes = [*_NETWORK, *_ENDS]
+    """Per product, year and importer: its imports, and their direct and traced sanctioned part.
+
+    ``max_hubs`` bounds the memory of a task. More hubs for one product and year stop the job.
+    """
+    lanes = checkpointed(_lanes(fetched, countries, sanctioned))
+    importers = checkpointed(_importers(lanes))
+    hubs = stage(importers.where("resold_usd > 0"))
+    if oversized := hubs.frame.groupBy(*_NETWORK).count().where(F.col("count") > max_hubs).first():
+        raise ValueError(f"Check the country codes, or raise max_hubs: {oversized.asDict()}")
+    rerouted = (
+        attach(lanes, _taints(_equations(lanes, hubs)), [*_NETWORK, _SUPPLIER], "inner")
+        .groupBy(*_NETWORK, _IMPORTER)
+        .agg(F.sum(F.col("value_usd") * F.col("taint")).alias("rerouted_usd"))
+    )
+    traced = F.least(F.col("direct_usd") + F.zeroifnull("rerouted_usd"), "import_usd")
+    return importers.join(rerouted, [*_NETWORK, _IMPORTER], "left").select(
+        *_NETWORK, _IMPORTER, "import_usd", "direct_usd", traced.alias("traced_usd")
+    )
+
+
+def _lanes(fetched: DataFrame, countries: DataFrame, sanctioned: Sequence[str]) -> DataFrame:
+    """The value that each importer has from each supplier, and whether that is sanctioned."""
+    codes = [*_NETWORK, "reporter_code", _SUPPLIER]
     listed = countries.where(F.col("country_name").isin(list(sanctioned)))
-    origins = listed.selectExpr("numeric_code AS partner_code", "true AS is_origin").distinct()
-    lanes = checkpointed(
+    origins = listed.selectExpr(f"numeric_code AS {_SUPPLIER}", "true AS is_direct").distinct()
+    return (
         current_records(fetched, [*codes, "flow_code"])
         .where(all_filled(codes) & (F.col("flow_code") == IMPORT) & (F.col("value_usd") > 0))
-        .where(F.col("reporter_code") != F.col("partner_code"))
-        .groupBy(codes)
+        .withColumnRenamed("reporter_code", _IMPORTER)
+        .where(F.col(_IMPORTER) != F.col(_SUPPLIER))
+        .groupBy(*_NETWORK, *_ENDS)
         .agg(F.sum("value_usd").alias("value_usd"))
+        .transform(attach, origins, [_SUPPLIER])
+        .fillna({"is_direct": False})
     )
-    members = lanes.select(*_NETWORK, F.explode(F.array(*_ENDS))).distinct()
-    if oversized := members.groupBy(*_NETWORK).count().where(F.col("count") > _MAX_CODES).first():
-        raise ValueError(f"These cannot all be country codes: {oversized.asDict()}")
 
-    def trace(network: pa.Table) -> pa.Table:
-        ends = np.concatenate([network[name].to_numpy() for name in _ENDS])
+
+def _importers(lanes: DataFrame) -> DataFrame:
+    """Each importer's imports, their direct part, and what it resells if it is not sanctioned."""
+    imports, is_direct = F.col("code") == F.col(_IMPORTER), F.col("is_direct")
+
+    def value_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("value_usd")).otherwise(0.0))
+
+    return (
+        lanes.withColumn("code", F.explode(F.array(*_ENDS)))
+        .groupBy(*_NETWORK, "code")
+        .agg(
+            value_if(imports).alias("import_usd"),
+            value_if(imports & is_direct).alias("direct_usd"),
+            value_if(~imports & ~is_direct).alias("resold_usd"),
+        )
+        .where("import_usd > 0")
+        .withColumnRenamed("code", _IMPORTER)
+    )
+
+
+def _equations(lanes: DataFrame, hubs: Staged) -> DataFrame:
+    """The terms of: a hub's tainted turnover, less its tainted imports from hubs, is direct."""
+
+    def with_hub_as(rows: DataFrame, end: str) -> DataFrame:
+        codes = hubs.narrowed(lambda known: known.select(*_NETWORK, F.col(_IMPORTER).alias(end)))
+        return attach(rows, codes, [*_NETWORK, end], "inner")
+
+    between = lanes.transform(with_hub_as, _IMPORTER).transform(with_hub_as, _SUPPLIER)
+    own = hubs.frame.withColumn(_SUPPLIER, F.col(_IMPORTER)).selectExpr(
+        *_NETWORK, *_ENDS, "greatest(import_usd, resold_usd) AS factor", "direct_usd"
+    )
+    return own.union(between.selectExpr(*_NETWORK, *_ENDS, "-value_usd", "0D"))
+
+
+def _taints(equations: DataFrame) -> DataFrame:
+    """The ``taint`` of each hub that some chain reaches, as a supplier."""
+
+    def solve(terms: pa.Table) -> pa.Table:
+        ends = np.concatenate([terms[name].to_numpy() for name in _ENDS])
         names, places = np.unique(ends, return_inverse=True)
         importers, suppliers = places.reshape(2, -1)
-        trade = np.zeros((len(names), len(names)))
-        trade[importers, suppliers] = network["value_usd"].to_numpy()
-        taint = np.zeros(len(names))
-        taint[suppliers[network["is_origin"].is_valid().to_numpy()]] = 1
-        imports, direct = trade.sum(axis=1), (trade * taint).sum(axis=1)
+        system = np.zeros((len(names), len(names)))
+        system[importers, suppliers] = terms["factor"].to_numpy()
+        direct = np.bincount(importers, terms["direct_usd"].to_numpy())
 
         # Countries that no chain reaches stay clean, even if they trade in a closed circle.
-        reached = newly = taint > 0
+        reached = newly = direct > 0
         while newly.any():
-            newly = trade[:, newly].any(axis=1) & ~reached
+            newly = system[:, newly].any(axis=1) & ~reached
             reached = reached | newly
-        hubs = np.flatnonzero(reached & (taint == 0))
-        turnover = np.maximum(imports, trade.sum(axis=0))[hubs]
-        system = np.diag(turnover) - trade[np.ix_(hubs, hubs)]
-        taint[hubs] = np.linalg.solve(system, direct[hubs]).clip(0, 1)
-
-        figures = {"importer_code": names, "import_usd": imports, "direct_usd": direct}
-        figures["traced_usd"] = (trade * taint).sum(axis=1)
-        shared = {name: pa.repeat(network[name][0], len(names)) for name in _NETWORK}
-        return pa.table(shared | figures).filter(imports > 0)
-
-    marked = attach(lanes, origins, ["partner_code"])
-    return marked.groupBy(*_NETWORK).applyInArrow(trace, _EXPOSURE)
+        taint = np.linalg.solve(system[np.ix_(reached, reached)], direct[reached]).clip(0, 1)
+        shared = {name: pa.repeat(terms[name][0], len(taint)) for name in _NETWORK}
+        return pa.table(shared | {_SUPPLIER: pa.array(names[reached], pa.string()), "taint": taint})
+
+    schema = f"cmd_code string, ref_period string, {_SUPPLIER} string, taint double"
+    return equations.groupBy(*_NETWORK).applyInArrow(solve, schema)

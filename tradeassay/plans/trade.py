@@ -174,11 +174,16 @@ def mirror_trade_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sanctioned_origin_exposure(
-    spark: SparkSession, data_dir: str, *, sanctioned: tuple[str, ...] = SANCTIONED_COUNTRIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sanctioned: tuple[str, ...] = SANCTIONED_COUNTRIES,
+    max_hubs: int = origins.MAX_HUBS,
 ) -> DataFrame:
     """Trace how much of each country's imports may stem from sanctioned ones, through any hubs.
 
-    Metal that is rerouted through a third country passes a screen of the direct supplier.
+    Metal that is rerouted through a third country passes a screen of the direct supplier. The job
+    stops if more than ``max_hubs`` countries both import and supply one product in one year.
     """
     flows, countries = (read_table(spark, data_dir, name) for name in ("trade_flows", "countries"))
-    return origins.traced_imports(flows, countries, sanctioned)
+    return origins.traced_imports(flows, countries, sanctioned, max_hubs)
