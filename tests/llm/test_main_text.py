@@ -42,6 +42,11 @@ def test_passages_are_counted_once_per_stream_and_never_across_two(streams, leng
         ("<div class='has-sidebar shadow'>x</div><div role=navigation>y</div>", ["x"]),
         ("<article class='post comments-open'>x<p hidden>y</p></article>", ["x"]),
         ("<form><nav>y</nav><main><p>x</p></main><p>z</p></form>", ["x"]),
+        ("<form><header>y</header><article>x</article><button>z</button></form>", ["x"]),
+        ("<FORM id=page><nav>y</nav><div><p>x</p></div><footer>z</footer></FORM>", ["x"]),
+        ("<form><label>y</label></form><nav>z</nav>", []),
+        ("<p>x</p><form class=comments><article>y</article></form>", ["x"]),
+        ("<article>x<form>y<nav>z</nav></form></article>", ["x"]),
         ("<p>x</p><section class=comments><article>y</article></section>", ["x"]),
         ("<article>x<article class=comment>y</article></article>", ["x"]),
         ("<div><a href=/a>Home</a> | <a href=/b>News</a></div><p>see <a>it</a>!", ["see it!"]),
@@ -54,7 +59,9 @@ def test_what_the_markup_tells(page, expected):
     assert [block.text for block in candidate_blocks(page)[0]] == expected
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", "<div>", "</i>", '<a b="', "<!--", "<script>", "&"])
+@pytest.mark.parametrize(
+    "unit", ["<", "<a ", "<div>", "<form>", "</i>", '<a b="', "<!--", "<script>", "&"]
+)
 def test_hostile_markup_takes_linear_time(unit):
     assert candidate_blocks("<p>kept</p>" + unit * 50_000)[0][0].text == "kept"
 

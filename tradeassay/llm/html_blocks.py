@@ -11,13 +11,14 @@ from typing import NamedTuple
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
-      | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+      | <(/?)([a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
       | <[!?][^>]*+>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_FORM_OR_LANDMARK = re.compile(r"</?form[\s>]|<(article|main|nav)[\s>]", re.IGNORECASE)
 # Leading zeros and digits beyond the range of Unicode, of which Python converts only so many.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -102,7 +103,7 @@ def _blocks(page: str, use_markup: bool) -> list[Block]:
                 open_names[closed] -= 1
             open_names[name] -= 1
         if not closing and name not in _VOID and not _closes_itself(attributes):
-            stack.append(_opened(stack[-1], name, done, attributes, use_markup))
+            stack.append(_opened(stack[-1], name, tag, use_markup))
             open_names[name] += 1
     if not stack[-1].is_furniture:
         pieces.append((page[done:], stack[-1]))
@@ -114,19 +115,27 @@ def _closes_itself(attributes: str) -> bool:
     return attributes.endswith("/") and attributes[-2:-1] in " \"'"
 
 
-def _opened(parent: _Element, name: str, start: int, attributes: str, use_markup: bool) -> _Element:
+def _wraps_page(form: re.Match) -> bool:
+    """A form that holds the article or the navigation is a wrapper, not something to fill in."""
+    following = _FORM_OR_LANDMARK.search(form.string, form.end())
+    return following is not None and following[1] is not None
+
+
+def _opened(parent: _Element, name: str, tag: re.Match, use_markup: bool) -> _Element:
+    start, attributes = tag.end(), tag["attributes"]
     kin, standing, is_furniture = parent.kin, parent.standing, parent.is_furniture
     if name in _BLOCKS:
         kin = (parent.start, name)
     if use_markup and name not in ("html", "body"):
         cues, claim = _cues(attributes) if attributes else (set(), _UNMARKED)
         claim = max(claim, _CLAIMS.get(name, _UNMARKED))
-        if name in _FURNITURE_TAGS:
+        is_wrapper = name == "form" and standing != _ARTICLE and _wraps_page(tag)
+        if name in _FURNITURE_TAGS and not is_wrapper:
             cues.add(name)
         # An article's own header holds its headline.
         if standing == _ARTICLE:
             cues.discard("header")
-        # Some sites wrap the whole page, main part included, in a form or a "sidebar-layout".
+        # Some sites wrap the whole page, main part included, in a "sidebar-layout".
         is_furniture = claim != _MAIN and (is_furniture or bool(cues))
         standing = max(standing, claim)
     return _Element(name, start, kin, standing, is_furniture, parent.is_link or name == "a")
