@@ -125,3 +125,11 @@ def test_histories_are_in_global_order_across_runs_and_ranges(spark):
     for row in index:
         seen[row["url_key"]] += 1
         assert row["capture_number"] == seen[row["url_key"]]
+
+
+def test_corrupt_compressed_data_is_reported_with_its_place():
+    # The record is made up for the test, and its second copy is corrupted on purpose.
+    record = warc_format.compressed_record({"WARC-Type": "resource"}, b"text")
+    stream = io.BytesIO(record + b"\0" + record[1:])
+    with pytest.raises(warc_format.DamagedArchiveError, match=f"byte {len(record)} is corrupt"):
+        list(warc_format.read_records(stream))

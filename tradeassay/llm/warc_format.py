@@ -48,7 +48,10 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[int, int, dict[str, str], b
         while not member.eof:
             if not (unread := unread or stream.read(_READ_BYTES)):
                 raise DamagedArchiveError(f"The record at byte {offset} is cut off.")
-            parts.append(member.decompress(unread))
+            try:
+                parts.append(member.decompress(unread))
+            except zlib.error as error:
+                raise DamagedArchiveError(f"The record at byte {offset} is corrupt.") from error
             length += len(unread) - len(member.unused_data)
             unread = member.unused_data
         fields, rest = parse_message(b"".join(parts))
