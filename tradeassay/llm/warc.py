@@ -5,11 +5,13 @@ and that Arrow can open, such as a mounted volume, HDFS or an object store.
 """
 
 import datetime as dt
+import io
 import string
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,8 +24,8 @@ from pyspark.sql.types import StructType
 
 from tradeassay.functions.columns import named
 from tradeassay.llm import warc_format
-from tradeassay.llm.batches import whole_text
-from tradeassay.scaling.skew import attach_to_few
+from tradeassay.llm.batches import computed, whole_text
+from tradeassay.scaling.skew import attach, attach_to_few, matching
 from tradeassay.scaling.staging import written
 from tradeassay.sources import storage
 
@@ -35,6 +37,8 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _NO_URL = "about:blank"
 _EPOCH = dt.datetime(1970, 1, 1)
 _BUFFER_BYTES = 2**20
+# A task holds the payloads of this many fetched captures at a time.
+_FETCH_ROWS = 64
 
 
 def write_archives(
@@ -100,6 +104,30 @@ def read_archives(archives: DataFrame, *, payloads: bool = True) -> DataFrame:
     return spread.mapInArrow(partial(_read_partition, to_arrow_schema(schema)), schema)
 
 
+def fetch_payloads(wanted: DataFrame, index: DataFrame) -> DataFrame:
+    """Add the ``payload`` of each ``wanted`` capture, reading only the records that hold one.
+
+    ``index`` lists records as ``read_archives`` does, and ``wanted`` is any rows with a
+    ``payload_digest``, such as one site's part of the index. A revisit gets its response's payload.
+    The payload is null if the digest is, or if the index has no response with it. A record that is
+    not where the index says stops the job. Every row is kept, repeated ones too, an empty table
+    stays empty, and a column that is already called ``payload`` is replaced.
+    """
+    key = ["payload_digest"]
+    places = (
+        index.where(F.col("record_type") == "response")
+        .groupBy(*key)
+        .agg(F.min(F.struct("archive", "offset", "length", *key)).alias("place"))
+    )
+    captures = wanted.select(*key, F.struct("*").alias("capture"))
+    located = attach(captures, matching(places, wanted, key), key).sortWithinPartitions("place")
+    fetched = computed(_payloads_at, "payload binary", F.col("place"), max_rows=_FETCH_ROWS)
+    own = (name for name in wanted.columns if name.lower() != "payload")
+    return located.select(
+        *(F.col("capture")[name].alias(name) for name in own), fetched["payload"].alias("payload")
+    )
+
+
 def _located(path: str) -> tuple[fs.FileSystem, str]:
     """Spark spells a local path with or without ``file:``, and does not percent-encode it."""
     if path.startswith(("/", "file:")):
@@ -178,6 +206,26 @@ def _read_archive(archive: str) -> Iterator[dict]:
                 yield _capture(fields, block) | place
 
 
+def _payloads_at(places: pa.Array) -> list[list[bytes | None]]:
+    """Each file of a batch is opened once, and each of its records read once."""
+    wanted = [place and tuple(place.values()) for place in places.to_pylist()]
+    payloads = {}
+    for archive, in_archive in groupby(sorted(set(wanted) - {None}), itemgetter(0)):
+        files, path = _located(archive)
+        with files.open_input_file(path) as stored:
+            payloads |= {place: _payload_at(stored, *place) for place in in_archive}
+    return [list(map(payloads.get, wanted))]
+
+
+def _payload_at(
+    stored: pa.NativeFile, archive: str, offset: int, length: int, digest: str
+) -> bytes:
+    for *_, fields, block in warc_format.read_records(io.BytesIO(stored.read_at(length, offset))):
+        if (capture := _capture(fields, block))["payload_digest"] == digest:
+            return capture["payload"]
+    raise warc_format.DamagedArchiveError(f"{archive} lacks the indexed record at byte {offset}.")
+
+
 def _capture(fields: dict[str, str], block: bytes) -> dict:
     http, payload = warc_format.parse_message(block)
     is_response = fields["warc-type"] == "response"
