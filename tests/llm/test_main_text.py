@@ -98,6 +98,37 @@ def test_a_marked_article_loses_only_what_nearly_the_whole_site_repeats(spark, a
     assert found[20] == f"{prose(0, 30)} {quote}"
 
 
+def test_groups_of_copies_do_not_hide_a_notice_in_articles(spark):
+    notice = prose("notice", 10)
+    articles = [f"<article>{prose(n, 30)}<p>{notice}</article>" for n in range(400)]
+    others = [f"<div>{prose(f'login {n}', 8)}</div>" for n in range(100)]
+    pages = [(n, "//a.org", html) for n, html in enumerate(articles + others * 70)]
+    found = by(extract_main_text(table(spark, "pages", pages)), "page_id", "text")
+    assert sum(found[n] == prose(n, 30) for n in range(400)) == 400
+    assert all(found[n] == prose(f"login {n % 100}", 8) for n in range(400, len(pages)))
+
+
+@pytest.mark.parametrize("slice_pages", [2, 200])
+def test_one_page_decides_whether_a_notice_is_site_wide(spark, as_if_huge, slice_pages):
+    notice, pages, expected = prose("notice", 10), [], {}
+    for site, holders in [("//enough.org", 30), ("//one-short.org", 29)]:
+        for n in range(40):
+            expected[len(pages)] = 10 * (n < holders == 30)
+            pages.append((len(pages), site, f"<article>{prose(n, 30)}<p>{notice * (n < holders)}"))
+    found = extract_main_text(table(spark, "pages", pages), Boilerplate(slice_pages=slice_pages))
+    assert by(found, "page_id", "n_repeated_words") == expected
+
+
+@pytest.mark.parametrize("slice_pages", [20, 200])
+def test_a_repeat_on_an_unmarked_page_is_counted_in_articles_too(spark, slice_pages):
+    teaser, own = prose("teaser", 10), prose("own", 40)
+    pages = [(n, "//a.org", f"<article>{prose(n, 30)}<p>{teaser * (n == 0)}") for n in range(60)]
+    pages.append((60, "//a.org", f"<div>{teaser}</div><div><p>{own}</p></div>"))
+    found = extract_main_text(table(spark, "pages", pages), Boilerplate(slice_pages=slice_pages))
+    found = by(found, "page_id", "text")
+    assert (found[0], found[60]) == (f"{prose(0, 30)} {teaser}", own)
+
+
 def test_odd_rows(spark):
     long, twice = prose(1, 200_000), (4, "http://a.org/", "one page that is there twice")
     pages = [(1, None, "x"), (2, "http://b.org", None), (3, "http://b.org", ""), twice, twice]

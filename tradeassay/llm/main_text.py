@@ -2,7 +2,8 @@
 
 The word streams of a host's pages are concatenated, and a suffix array shows which long passages
 recur on distinct pages. Blocks that such passages cover are removed, and the unique runs are kept.
-A large host is dealt into slices. Each reports its passages, which are counted over the whole host.
+A large host's distinct pages are dealt into slices. These only nominate passages, and each nominee
+is then counted by its hash on all pages of the host, so no result depends on the slices.
 
 Repetition alone cannot see an advert that runs on one page, and would empty an article that was
 published twice. So what the markup declares as furniture is left out beforehand, and text that it
@@ -18,19 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeassay.llm.batches import bounds_of, computed, whole_text
+from tradeassay.llm.batches import as_lists, bounds_of, computed, whole_text
 from tradeassay.llm.html_blocks import Block, candidate_blocks
 from tradeassay.llm.suffix_array import streams_sharing
 from tradeassay.llm.urls import host
 from tradeassay.llm.words import BY_WHITE_SPACE, run_hashes, split_words
 from tradeassay.scaling.skew import attach, attach_to_few
-from tradeassay.scaling.staging import written
+from tradeassay.scaling.staging import Staged, stage, written
 
 # A page is a host and a hash of its HTML, so copies are one page.
 _PAGE = ["host", "page"]
-# Slices are random draws from their host, so a site-wide passage is common in each. In marked
-# articles, one that is this many times rarer in a slice is not worth counting.
-_RARITY = 6
+_PASSAGE = ["host", "passage"]
 
 
 @dataclass(frozen=True)
@@ -40,7 +39,7 @@ class Boilerplate:
     A passage has at least ``min_words`` words. It is site-wide if it is on ``site_share`` of its
     host's distinct pages; inside a marked article these must also be ``min_article_pages``.
     Without ``use_markup``, repetition alone decides. One suffix array covers about ``slice_pages``
-    pages, or fewer if their HTML exceeds ``slice_bytes``.
+    distinct pages, or fewer if their HTML exceeds ``slice_bytes``.
     """
 
     min_words: int = 6
@@ -81,31 +80,20 @@ def _repeats(pages: DataFrame, settings: Boilerplate) -> DataFrame:
     """Per page that may lose text: its ``repeats`` (position, pages), and the ``host_pages``."""
     size = F.coalesce(F.octet_length("html"), F.lit(0))
     load = F.greatest(size / settings.slice_bytes, F.lit(1 / settings.slice_pages))
+    sizes = written(
+        pages.groupBy(*_PAGE).agg(F.count("*").alias("copies"), F.max(load).alias("load"))
+    )
     hosts = written(
-        pages.groupBy("host")
-        .agg(F.count_distinct("page").alias("host_pages"), F.ceil(F.sum(load)).alias("slices"))
+        sizes.groupBy("host")
+        .agg(F.count("*").alias("host_pages"), F.ceil(F.sum("load")).alias("slices"))
         .where("host_pages > 1")
     )
-    streams = computed(
-        partial(_streams, settings), "stream string, is_marked boolean", whole_text("html")
-    )
-    # Copies are dealt apart by their input partition, even where their ids are equal.
-    draw = F.xxhash64("page", "page_id", F.spark_partition_id())
-    parsed = streams.added_to(pages.withColumn("draw", draw)).select(*_PAGE, "draw", *streams.names)
-    passages = written(
-        attach(parsed, hosts.where("slices > 1").select("host", "slices"), ["host"])
-        .fillna({"slices": 1})
-        .withColumn("draw", F.pmod("draw", "slices"))
-        .groupBy("host", "draw")
-        .applyInArrow(
-            lambda dealt: _passages(dealt, settings),
-            "host long, page long, is_marked boolean, position long, passage long",
-        )
-    )
+    distinct = _distinct(pages, sizes.where("copies > 1").drop("load"))
+    passages = _occurrences(distinct, hosts.where("slices > 1").select("host", "slices"), settings)
     spread, site_wide = F.col("pages"), settings.site_share * F.col("host_pages")
     needed = F.greatest(site_wide, F.lit(settings.min_article_pages))
     counts = written(
-        passages.groupBy("host", "passage")
+        passages.groupBy(*_PASSAGE)
         .agg(F.count_distinct("page").alias("pages"), F.every("is_marked").alias("only_marked"))
         .where(spread > 1)
         .join(hosts.drop("slices"), "host")
@@ -113,35 +101,93 @@ def _repeats(pages: DataFrame, settings: Boilerplate) -> DataFrame:
         .where(~F.col("only_marked") | (spread >= needed))
     )
     return (
-        passages.join(counts, ["host", "passage"])
+        passages.join(counts, _PASSAGE)
         .groupBy(*_PAGE, "host_pages")
         .agg(F.collect_set(F.array("position", "pages")).alias("repeats"))
     )
 
 
+def _distinct(pages: DataFrame, copied: DataFrame) -> DataFrame:
+    """The HTML of each page, once. Only the pages that have ``copies`` are shuffled for it."""
+    rows = attach_to_few(pages.select(*_PAGE, "html"), copied, _PAGE)
+    single, several = (rows.where(side) for side in ("copies IS NULL", "copies IS NOT NULL"))
+    return single.unionByName(several.dropDuplicates(_PAGE)).drop("copies")
+
+
+def _occurrences(pages: DataFrame, large_hosts: DataFrame, settings: Boilerplate) -> DataFrame:
+    """Every page and position of each passage that may be boilerplate."""
+    streams = computed(
+        partial(_streams, settings), "stream string, is_marked boolean", whole_text("html")
+    )
+    reported = written(
+        attach(streams.added_to(pages).drop("html"), large_hosts, ["host"])
+        .fillna({"slices": 1})
+        .withColumn("slice", F.pmod("page", "slices"))
+        .groupBy("host", "slice")
+        .applyInArrow(
+            lambda dealt: _passages(dealt, settings),
+            "host long, is_sliced boolean, page long, is_marked boolean, position long, "
+            "passage long",
+        )
+    )
+    # A slice cannot tell which passages of its articles the other slices will nominate.
+    complete = reported.where("NOT (is_sliced AND is_marked)").drop("is_sliced")
+    nominees = reported.where("is_sliced").select(*_PASSAGE, F.lit(True).alias("is_nominee"))
+    nominees = stage(nominees.distinct(), keep=written)
+    if not nominees.rows:
+        return complete
+    return complete.unionByName(written(_in_articles(pages, nominees, settings)))
+
+
+def _in_articles(pages: DataFrame, nominees: Staged, settings: Boilerplate) -> DataFrame:
+    """Where marked articles hold a nominated passage. Only hosts with any are parsed again."""
+    hosts = nominees.frame.select("host").distinct()
+    hashed = computed(
+        partial(_article_passages, settings),
+        "passages array<long>, is_marked boolean",
+        whole_text("html"),
+    )
+    passages = hashed.added_to(attach(pages, hosts, ["host"], "inner")).select(
+        *_PAGE, "is_marked", F.posexplode("passages").alias("position", "passage")
+    )
+    return attach_to_few(passages, nominees, _PASSAGE).where("is_nominee").drop("is_nominee")
+
+
 def _streams(settings: Boilerplate, pages: pa.Array) -> tuple[list[str], list[bool]]:
     parsed = [candidate_blocks(page, settings.use_markup) for page in pages.to_pylist()]
     texts = [" ".join(block.text for block in blocks) for blocks, _ in parsed]
     return texts, [is_marked for _, is_marked in parsed]
 
 
+def _article_passages(settings: Boilerplate, pages: pa.Array) -> tuple[pa.Array, list[bool]]:
+    """The hash of the passage at each position of a marked article; none for other pages."""
+    streams, is_marked = _streams(settings, pages)
+    articles = [stream if marked else "" for stream, marked in zip(streams, is_marked)]
+    words = split_words(pa.array(articles), BY_WHITE_SPACE)
+    starts = words.run_starts(settings.min_words)
+    hashes = run_hashes(words.hashes, settings.min_words)[starts].view(np.int64)
+    return as_lists(np.searchsorted(starts, words.bounds), hashes), is_marked
+
+
 def _passages(pages: pa.Table, settings: Boilerplate) -> pa.Table:
     """Where a slice's pages hold a passage that recurs here, or that may recur in another slice."""
-    site, is_whole_host = pages["host"][0].as_py(), pages["slices"][0].as_py() == 1
-    ids, firsts = np.unique(pages["page"].to_numpy(), return_index=True)
-    words = split_words(pages["stream"].take(firsts).combine_chunks(), BY_WHITE_SPACE)
+    site, is_sliced = pages["host"][0].as_py(), pages["slices"][0].as_py() > 1
+    ids, is_marked = pages["page"].to_numpy(), pages["is_marked"].to_numpy()
+    words = split_words(pages["stream"].combine_chunks(), BY_WHITE_SPACE)
     sharing = streams_sharing(words.hashes, words.bounds, settings.min_words)
 
-    site_wide, is_marked = settings.site_share * len(ids), pages["is_marked"].to_numpy()[firsts]
-    if is_whole_host and is_marked.all():
-        needed = np.full(len(ids), max(site_wide, settings.min_article_pages, 2))
+    site_wide = settings.site_share * len(ids)
+    if is_sliced:
+        # Each page is in one slice, so what is on a share of the host is on that share of a slice.
+        needed = np.repeat(np.maximum(is_marked * int(site_wide), 1), words.counts)
     else:
-        needed = np.maximum(is_marked * site_wide / _RARITY, 2 if is_whole_host else 1)
-    starts = np.flatnonzero(sharing >= np.repeat(needed, words.counts))
+        needed = max(site_wide, settings.min_article_pages, 2) if is_marked.all() else 2
+    starts = np.flatnonzero(sharing >= needed)
     owners = words.owners(starts)
     return pa.table(
         {
             "host": np.full(len(starts), site),
+            "is_sliced": np.full(len(starts), is_sliced),
             "page": ids[owners],
             "is_marked": is_marked[owners],
             "position": starts - words.bounds[owners],
