@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import CLASHING, SCHEMAS, prose, table, write_corpus
+from tests.llm.corpus import CLASHING, SCHEMAS, in_any_order, prose, table, write_corpus
 from tests.llm.test_bpe import expected_ids
 from tests.llm.test_pii import by_patterns
 from tests.support import assert_same_rows, by, rows, table_rows
@@ -61,6 +61,19 @@ def test_tokens_and_shards(spark, small_data):
     assert {8 * row["slot"] + row["shard"] for row in shards.values()} == set(range(len(shards)))
 
 
+def test_the_shards_hold_the_documents_that_are_reported(spark, tmp_path):
+    docs = [(n, prose(n, 20)) for n in range(20)] + [(3, "é"), (3, "é"), (None, ""), (21, None)]
+    data_dir, folder = write_corpus(tmp_path, documents=docs), tmp_path / "shards"
+    reported = queries.shuffled_shards(spark, data_dir, str(folder)).drop("law", "grown_shard")
+    stored = pq.read_table(folder).to_pylist()
+    assert in_any_order((doc["doc_id"], doc["text"]) for doc in stored) == in_any_order(docs)
+    expected = []
+    for doc in stored:
+        text = (doc["text"] or "").encode()
+        expected.append((doc["doc_id"], len(text) + 1, zlib.crc32(text), doc["shard"], doc["slot"]))
+    assert in_any_order(map(tuple, reported.collect())) == in_any_order(expected)
+
+
 def test_archives_and_page_texts(spark, sample_data):
     archived = by(queries.archived_pages(spark, sample_data), "page_id")
     texts = by(queries.page_texts(spark, sample_data), "page_id")

@@ -18,10 +18,16 @@ from tradeassay.llm.decontamination import benchmark_overlap
 from tradeassay.llm.main_text import extract_main_text
 from tradeassay.llm.near_duplicates import near_duplicate_groups
 from tradeassay.scaling.staging import written
-from tradeassay.session import fresh_folder
+from tradeassay.session import fresh_folder, session_settings
 from tradeassay.sources import storage
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+# Sharding sorts and stores the texts twice. Spark is to free the first sort's files before the
+# second sort begins, and to pack both stored copies tightly.
+_SHARDING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,22 +95,29 @@ def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.7
 
 
 def shuffled_shards(
-    spark: SparkSession, data_dir: str, *, shards: int = 8, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    shards: int = 8,
+    seed: int = 0,
 ) -> DataFrame:
-    """Every document's shard and slot, with its size and checksum.
+    """Shard all documents into a new folder, and read back each one's place, size and checksum.
 
     The ``law`` that the shards obey is that of equal row counts. One more shard would deal all rows
     anew, so there is no ``grown_shard``. The size counts one byte for a separator.
     """
+    folder = output_dir or fresh_folder(spark, "shards")
+    docs = read_table(spark, data_dir, "documents")
+    with session_settings(spark, _SHARDING_SETTINGS):
+        assigned = sharding.assign_shards(docs, shards, seed=seed)
+        sharding.write_shards(assigned, folder)
+    stored = spark.read.schema(assigned.schema).parquet(folder)
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    manifest = read_table(spark, data_dir, "documents").select(
+    return stored.select(
         "doc_id",
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
-    )
-    # Sorting reads its input twice, so the narrow rows are stored first.
-    return sharding.assign_shards(written(manifest), shards, seed=seed).select(
-        *manifest.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",
