@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from tests.llm.corpus import table
 from tradeassay.llm.top_k import SortedLists, nearest
@@ -49,7 +50,7 @@ def test_blocks_and_odd_vectors(spark, block_rows):
     draw = random.Random(2)
     usable = [(n, [draw.choice([-1.0, -0.001, 0.0, 0.5]) for _ in range(3)]) for n in range(60)]
     usable += [(-1, []), (61, [1.0]), (62, [2.0**20, 1.0, 0.0]), (63, [2.0**20, 0.5, 0.0])]
-    unusable = [(70, None), (71, [None, 1.0]), (72, [math.nan]), (73, [-math.inf]), (74, [1e30])]
+    unusable = [(70, None), (71, [None, 1.0]), (72, [math.nan]), (73, [-math.inf])]
     repeated = [(None, [9.0]), usable[0], (61, [0.5])]
     vectors = table(spark, "embeddings", usable + unusable + repeated)
 
@@ -63,6 +64,32 @@ def test_blocks_and_odd_vectors(spark, block_rows):
     found = nearest(vectors, vectors, 5, block_rows=block_rows).collect()
     assert sorted(map(tuple, found)) == sorted(expected)
 
+    vectors = vectors.union(table(spark, "embeddings", [(74, [1e30])]))
+    with pytest.raises(SparkRuntimeException, match="74.* exceeds 64 bits"):
+        nearest(vectors, vectors, 5, block_rows=block_rows).collect()
+
+
+@pytest.mark.parametrize("block_rows", [2, 8192])
+def test_large_vectors_take_part_where_their_scores_fit(spark, block_rows):
+    given = [(n, [n / 256] * 64) for n in range(4)] + [(4, [2.0**20] + [0.0] * 63)]
+    given += [(5, [0.0, 2.0**100, -(2.0**100), 1 / 256]), (6, [0.0] * 63 + [-(2.0**50)])]
+    expected = []
+    for own, query in given:
+        scores = [sum(int(256 * x) * int(256 * y) for x, y in zip(query, row)) for _, row in given]
+        ranked = sorted(set(range(7)) - {own}, key=lambda row: (-scores[row], row))
+        expected += [(own, rank, row, scores[row]) for rank, row in enumerate(ranked[:5], 1)]
+    vectors = table(spark, "embeddings", given)
+    found = nearest(vectors, vectors, 5, block_rows=block_rows).collect()
+    assert sorted(map(tuple, found)) == expected
+
+
+def test_a_score_below_64_bits_fails_only_if_it_is_returned(spark):
+    vectors = table(spark, "embeddings", [(0, [1.0]), (1, [-1e30]), (2, [-(2.0**47)])])
+    query = vectors.where("vec_id = 0")
+    assert nearest(query, vectors, 1, block_rows=1).collect() == [(0, 1, 2, -(2**63))]
+    with pytest.raises(SparkRuntimeException, match="0 and 1 exceeds 64 bits"):
+        nearest(query, vectors, 2).collect()
+
 
 def test_fewer_candidates_than_wanted_and_blocks_without_any(spark):
     vectors = table(spark, "embeddings", [(n, [1.0]) for n in range(3)])

@@ -11,12 +11,14 @@ after meeting nearly every vector where directions are random in many dimensions
 """
 
 import math
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeassay.llm.batches import from_lists
@@ -29,7 +31,7 @@ _DEPTH_GROWTH = 3
 _FIRST_DEPTH = 16
 # So many queries walk together. Their scores of one step stay within the processor's cache.
 _PARTY = 128
-# Stands for no row. It lies below every score, and is exact in each type that scores may have.
+# Stands for no row. In each fixed-width type that scores may have, it is exact and below them all.
 _NO_SCORE = -(2**63)
 
 
@@ -43,8 +45,9 @@ def nearest(
     id, a query never finds its own id, and one with fewer than ``k`` candidates gets them all.
 
     A row takes no part if its id, its vector or a component is null, or if a component is not
-    finite or so large that scores could overflow 64 bits. A shorter vector counts as padded with
-    zeros. Of rows with the same id, the one with the greatest integer vector is used.
+    finite. A shorter vector counts as padded with zeros. Of rows with the same id, the one with the
+    greatest integer vector is used. Large components are scored exactly too. The search fails only
+    if a score to be returned does not fit 64 bits, or if ``scale * x`` does not fit a double.
 
     A task holds about ``block_rows`` vectors and as many queries. Nothing is broadcast.
     """
@@ -53,10 +56,16 @@ def nearest(
     winners = (
         tiled(asked.frame, stored.frame, "vec_id", *blocks)
         .groupBy("probe_block", "target_block")
-        .applyInArrow(lambda tile: _search_tile(tile, k), "query_id long, vec_id long, score long")
+        .applyInArrow(
+            lambda tile: _search_tile(tile, k),
+            "query_id long, vec_id long, score long, overflow long",
+        )
     )
-    best = top_per_group(winners, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    order = [F.desc("overflow"), F.desc("score"), "vec_id"]
+    best = top_per_group(winners, ["query_id"], order, k, "rank")
+    fault = F.format_string("The score of vectors %d and %d exceeds 64 bits.", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(fault))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 class Found(NamedTuple):
@@ -80,7 +89,7 @@ class SortedLists:
         """The best rows of each query, but for its ``excluded`` one. Ties go to the first row."""
         count, width = self.vectors.shape
         rows = np.zeros((len(queries), k), np.intp)
-        scores = np.full(rows.shape, _NO_SCORE, queries.dtype)
+        scores = np.full(rows.shape, _no_score(queries), queries.dtype)
         walking, seen = np.arange(len(queries)), np.zeros(count, bool)
         done, depth, scored = 0, _FIRST_DEPTH, 0
         while len(walking) and not seen.all():
@@ -90,7 +99,7 @@ class SortedLists:
             seen[read[np.stack([~descends.all(axis=0), descends.any(axis=0)])]] = True
             met = np.flatnonzero(seen != before)
             products = asked @ self.vectors[met].T
-            products[excluded[walking, None] == met] = _NO_SCORE
+            products[excluded[walking, None] == met] = _no_score(products)
             scored += products.size
             rows[walking], scores[walking] = _best(rows[walking], scores[walking], met, products)
 
@@ -99,15 +108,19 @@ class SortedLists:
             # A row that only equals the bound could still win a tie.
             walking = walking[scores[walking, -1] <= bounds]
             done, depth = depth, depth * _DEPTH_GROWTH
-        filled = np.nonzero(scores > _NO_SCORE)
-        return Found(filled[0], rows[filled], scores[filled].astype(np.int64), scored)
+        filled = np.nonzero(scores > _no_score(scores))
+        whole = scores[filled].astype(object if scores.dtype == object else np.int64)
+        return Found(filled[0], rows[filled], whole, scored)
 
 
 def _quantised(rows: DataFrame, scale: int) -> Staged:
+    def floored(x: Column) -> Column:
+        # Spark's floor stops at the largest long, and doubles of this size are whole already.
+        return F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x)
+
     components = F.col("embedding").cast("array<double>")
-    largest = F.sqrt(F.lit(2.0**62) / F.greatest(F.size(components), F.lit(1))) / scale
-    usable = F.forall(components, lambda x: F.abs(x) < largest)
-    vector = F.transform(components, lambda x: F.floor(x * scale))
+    usable = F.forall(components, lambda x: F.abs(x) < math.inf)
+    vector = F.transform(components, lambda x: floored(x * scale))
     distinct = (
         rows.where(F.col("vec_id").isNotNull() & usable)
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
@@ -120,28 +133,53 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     tile = tile.sort_by("vec_id")
     ids, vectors = tile["vec_id"].to_numpy(), _matrix(tile["vector"])
     is_query = tile["is_probe"].to_numpy()
-    query_ids, queries = ids[is_query], vectors[is_query]
-    candidates, lists = ids[~is_query], SortedLists(vectors[~is_query])
+    # Large vectors are searched apart, so that only their own pairs pay for unbounded integers.
+    is_large = np.abs(vectors).max(axis=1) >= math.sqrt(2**62 / vectors.shape[1])
+    sides = ((side & ~is_large, side & is_large) for side in (is_query, ~is_query))
+    matches = [np.empty((4, 0), np.int64)]
+    for asked, stored in product(*sides):
+        if asked.any() and stored.any():
+            exact = _exact(vectors[asked], vectors[stored])
+            matches += _matches(ids[asked], ids[stored], *exact, k)
+    return pa.table(list(np.hstack(matches)), ["query_id", "vec_id", "score", "overflow"])
+
+
+def _matches(
+    query_ids: np.ndarray, candidates: np.ndarray, queries: np.ndarray, vectors: np.ndarray, k: int
+) -> Iterator[np.ndarray]:
+    """Per party: query ids, vector ids, scores, and the sign of each score that exceeds 64 bits."""
+    lists = SortedLists(vectors)
     own_rows = pc.index_in(query_ids, pa.array(candidates)).fill_null(-1).to_numpy()
-    matches = [np.empty((3, 0), np.int64)]
     for first in range(0, len(queries), _PARTY):
         party = slice(first, first + _PARTY)
         found = lists.search(queries[party], k, own_rows[party])
-        matches.append([query_ids[party][found.queries], candidates[found.rows], found.scores])
-    return pa.table(list(np.hstack(matches)), ["query_id", "vec_id", "score"])
+        scores = np.clip(found.scores, -(2**63), 2**63 - 1)
+        pairs = query_ids[party][found.queries], candidates[found.rows]
+        yield np.array([*pairs, scores, np.sign(found.scores - scores)], np.int64)
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """The vectors padded to one length, in the fastest type in which every sum is exact."""
+    """The vectors padded to one length."""
     bounds, components = from_lists(vectors)
     width = max(pc.max(pc.list_value_length(vectors)).as_py(), 1)
-    largest = int(np.abs(components).max(initial=0)) ** 2 * width
-    exact = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
-    matrix = np.zeros((len(vectors), width), exact)
+    matrix = np.zeros((len(vectors), width))
     matrix[np.arange(width) < np.diff(bounds)[:, None]] = components
     return matrix
 
 
+def _exact(*sides: np.ndarray) -> list[np.ndarray]:
+    """Queries and vectors in the fastest type in which every sum of their products is exact."""
+    largest = math.prod(int(np.abs(side).max(initial=1)) for side in sides) * sides[0].shape[1]
+    if largest >= 2**63:
+        return [np.frompyfunc(int, 1, 1)(side) for side in sides]
+    exact = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
+    return [side.astype(exact) for side in sides]
+
+
+def _no_score(scores: np.ndarray) -> float:
+    return -math.inf if scores.dtype == object else _NO_SCORE
+
+
 def _best(
     rows: np.ndarray, scores: np.ndarray, met: np.ndarray, products: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -151,7 +189,7 @@ def _best(
         highest = np.arange(count), products.argmax(axis=1)
         all_rows.append(met[highest[1]])
         all_scores.append(products[highest])
-        products[highest] = _NO_SCORE
+        products[highest] = _no_score(products)
     rows, scores = np.column_stack(all_rows), np.column_stack(all_scores)
     order = np.lexsort((-rows, scores))[:, ::-1][:, :k]
     return np.take_along_axis(rows, order, axis=1), np.take_along_axis(scores, order, axis=1)
