@@ -1,19 +1,21 @@
-"""Random forest and gradient-boosted trees on the raw features of a deal, trained by MLlib.
+"""Random forest and gradient-boosted trees on the raw features of a deal.
 
 Every training deal is a row of its own, and every deal is scored from its own values. Each level of
-a category keeps its identity, and trees split the levels as an unordered set.
+a category keeps its identity, and trees split the levels in the order of their risk.
 """
 
 import math
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeassay.functions.columns import flag, named, total
+from tradeassay.ml.bins import cut_points
+from tradeassay.ml.boosting import BoostedTrees, boost
 from tradeassay.ml.features import category_levels, has_all_features, with_level_codes
 from tradeassay.ml.split import SEED
 from tradeassay.scaling.staging import Staged, checkpointed, stage
@@ -25,6 +27,7 @@ FEATURES = (*DEAL_NUMBERS, *DEAL_CATEGORIES)
 
 # A task that visits fewer rows than this per pass spends more time being scheduled than working.
 _FEWEST_VISITS_PER_TASK = 30_000
+_BOOSTED_TREES = "boosted_trees.json"
 
 
 @dataclass(frozen=True)
@@ -75,16 +78,6 @@ class Boosting:
         """Each tree corrects the ones before it, so they grow one at a time."""
         return 1
 
-    def estimator(self, **common) -> Estimator:
-        """The MLlib estimator with these settings."""
-        return GBTClassifier(
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.subsample,
-            **common,
-        )
-
 
 @dataclass(frozen=True)
 class Examples:
@@ -107,7 +100,7 @@ class TreeClassifier:
     """
 
     levels: Staged
-    model: PipelineModel | None = None
+    model: PipelineModel | BoostedTrees | None = None
 
     def score(self, deals: DataFrame, probability: str = "probability") -> DataFrame:
         """Add the score for label 1, from 0 to 1; null for a deal that lacks a feature.
@@ -116,13 +109,16 @@ class TreeClassifier:
         """
         if self.model is None:
             scored, chance = deals, F.lit(_overall_share(self.levels))
+        elif isinstance(self.model, BoostedTrees):
+            scored, chance = _with_values(deals, self.levels), self.model.chance(_values())
         else:
             # Outputs without a name are not computed. Passing settings also makes MLlib use a copy,
             # which lacks the training summary; that holds the session and cannot be sent to tasks.
             (trees,) = self.model.stages
             outputs = {trees.rawPredictionCol: "", trees.predictionCol: ""}
             outputs[trees.probabilityCol] = "_chances"
-            scored = trees.transform(_with_features(deals, self.levels), outputs)
+            vectors = _with_values(deals, self.levels).select("*", _vector(self.levels))
+            scored = trees.transform(vectors, outputs)
             chance = vector_to_array(F.col("_chances"))[1]
         own = map(named, deals.columns)
         return scored.select(*own, F.when(has_all_features(), chance).alias(probability))
@@ -131,14 +127,19 @@ class TreeClassifier:
         """Each feature's share of what the trees' splits gained; empty without trees."""
         if self.model is None:
             return {}
-        shares = self.model.stages[-1].featureImportances.toArray().tolist()
+        if isinstance(self.model, BoostedTrees):
+            shares = self.model.importances()
+        else:
+            shares = self.model.stages[-1].featureImportances.toArray().tolist()
         return dict(zip(FEATURES, shares, strict=True))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the classifier to a new folder. Its levels come last and mark it as whole."""
         if self.is_saved(spark, path):
             raise FileExistsError(f"{path} already holds a classifier.")
-        if self.model is not None:
+        if isinstance(self.model, BoostedTrees):
+            storage.write_text(spark, f"{path}/trees/{_BOOSTED_TREES}", self.model.to_json())
+        elif self.model is not None:
             self.model.write().overwrite().save(f"{path}/trees")
         files.write_parquet(self.levels.frame, f"{path}/levels")
 
@@ -153,6 +154,8 @@ class TreeClassifier:
         levels = _measured(spark.read.parquet(storage.require(spark, f"{path}/levels")))
         if _overall_share(levels) in (0, 1):
             return cls(levels)
+        if storage.exists(spark, boosted := f"{path}/trees/{_BOOSTED_TREES}"):
+            return cls(levels, BoostedTrees.from_json(storage.read_text(spark, boosted)))
         return cls(levels, PipelineModel.load(f"{path}/trees"))
 
 
@@ -184,16 +187,20 @@ def fit_trees(
     if share in (0, 1):
         return TreeClassifier(levels)
 
-    class_share = F.when(F.col("label") == 1, share).otherwise(1 - share)
-    weight = 1 / (2 * class_share) if settings.balanced else F.lit(1.0)
-    # MLlib draws its samples by partition and position, so both are fixed by the id.
-    training = checkpointed(
-        _with_features(examples.deals, levels)
+    weights = (1 / (2 * (1 - share)), 1 / (2 * share)) if settings.balanced else (1.0, 1.0)
+    weight = F.when(F.col("label") == 1, weights[1]).otherwise(weights[0])
+    # Samples are drawn by partition and position, so both are fixed by the id.
+    ordered = (
+        _with_values(examples.deals, levels)
         .repartition(_task_count(examples, settings, core_share), "transaction_id")
         .sortWithinPartitions("transaction_id")
-        .select("_features", "label", weight.alias("weight"))
+        .select(*_values(), "label", weight.alias("weight"))
     )
     bins = max(settings.max_bins, *(levels.figures[name] for name in DEAL_CATEGORIES))
+    if isinstance(settings, Boosting):
+        model = _boosted(checkpointed(ordered), examples, settings, weights, bins, seed)
+        return TreeClassifier(levels, model)
+    training = checkpointed(ordered.select(_vector(levels), "label", "weight"))
     trees = settings.estimator(featuresCol="_features", weightCol="weight", maxBins=bins, seed=seed)
     return TreeClassifier(levels, Pipeline(stages=[trees]).fit(training))
 
@@ -220,16 +227,47 @@ def _overall_share(levels: Staged) -> float:
     return levels.figures["positives"] / max(levels.figures["deals"], 1)
 
 
-def _with_features(deals: DataFrame, levels: Staged) -> DataFrame:
-    """Add ``_features``, a vector in the order of ``FEATURES`` whose categories are marked."""
+def _boosted(
+    rows: DataFrame,
+    examples: Examples,
+    settings: Boosting,
+    weights: tuple[float, float],
+    bins: int,
+    seed: int,
+) -> BoostedTrees:
+    names = [f"_{name}" for name in FEATURES]
+    return boost(
+        rows,
+        dict(zip(names, cut_points(rows, names, examples.count, bins, seed), strict=True)),
+        rounds=settings.trees,
+        depth=settings.depth,
+        rate=settings.learning_rate,
+        subsample=settings.subsample,
+        weights=weights,
+        seed=seed,
+    )
+
+
+def _with_values(deals: DataFrame, levels: Staged) -> DataFrame:
+    """Add the ``_values``: the ``FEATURES`` without nulls, and with codes for the levels."""
     values = [F.zeroifnull(name) for name in DEAL_NUMBERS]
-    kinds = {"numeric": [{"idx": place} for place in range(len(values))], "nominal": []}
     for name in DEAL_CATEGORIES:
-        kinds["nominal"].append({"idx": len(values), "num_vals": levels.figures[name]})
         values.append(F.coalesce(f"{name}_code", F.lit(levels.figures[f"{name}_median"])))
-    vector = array_to_vector(F.array(*values)).alias("_features", metadata={"ml_attr": kinds})
+    added = (value.alias(f"_{name}") for name, value in zip(FEATURES, values, strict=True))
     narrow = deals.select(*FEATURES, F.struct("*").alias("_deal"))
-    return with_level_codes(narrow, levels).select("_deal.*", vector)
+    return with_level_codes(narrow, levels).select("_deal.*", *added)
+
+
+def _values() -> list[Column]:
+    return [F.col(f"_{name}") for name in FEATURES]
+
+
+def _vector(levels: Staged) -> Column:
+    """``_features``, a vector of the ``_values`` whose categories are marked."""
+    kinds = {"numeric": [{"idx": place} for place in range(len(DEAL_NUMBERS))], "nominal": []}
+    for name in DEAL_CATEGORIES:
+        kinds["nominal"].append({"idx": FEATURES.index(name), "num_vals": levels.figures[name]})
+    return array_to_vector(F.array(*_values())).alias("_features", metadata={"ml_attr": kinds})
 
 
 def _task_count(examples: Examples, settings: Forest | Boosting, core_share: float) -> int:
