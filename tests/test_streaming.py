@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
+    DAY,
     NOON,
     arrow_table,
     assert_same_rows,
@@ -85,6 +86,19 @@ def test_shuffled_arrival_and_a_replayed_batch(spark, odd_data, tmp_path, name,
     assert_same_rows(rows(inbox.deliver(records[-5:])), stated_rows(name, odd_data))
 
 
+def test_a_large_batch_is_counted_in_tasks_of_bounded_size(spark, tmp_path, as_if_huge):
+    days = [DAY + dt.timedelta(days=shift) for shift in (0, *[6] * 9, 30)]
+    ledger = [
+        deal(f"T{vendor}-{number}", vendor_id=f"V{vendor}", txn_date=day)
+        for vendor in range(200)
+        for number, day in enumerate(days)
+    ]
+    alerts = Inbox(spark, tmp_path, "ledger", deals.vendor_velocity).deliver(ledger)
+    assert by(alerts, "vendor_id", "window_start") == {f"V{vendor}": DAY for vendor in range(200)}
+    parts = [name.removeprefix("file://") for name in alerts.inputFiles()]
+    assert max(pq.read_metadata(part).num_rows for part in parts) <= 25
+
+
 def test_a_late_message_takes_its_true_place(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "transfers", payments.rapid_alerts)
 

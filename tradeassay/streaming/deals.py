@@ -3,6 +3,7 @@
 Deals are booked up to months late and must still count, so no job sets a watermark.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,10 @@ from tradeassay.config import SUSPICION_THRESHOLD, AlertRules, Detectors, Monito
 from tradeassay.functions.columns import all_filled, total
 from tradeassay.functions.rules import fraud_rules, multiple_of, price_deviation
 from tradeassay.operators import feed, pricing, scoring
+from tradeassay.operators.vendor_activity import day_by_day
 from tradeassay.scaling.skew import matching
 from tradeassay.scaling.staging import Staged, checkpointed
-from tradeassay.session import concurrently
+from tradeassay.session import concurrently, rows_per_task
 from tradeassay.sources.schemas import DEAL, DEAL_DETAILS, ddl
 from tradeassay.stores.day_log import DayLog, days_around
 from tradeassay.stores.versioned import VersionedTable
@@ -58,12 +60,15 @@ def vendor_velocity(
 
     Each batch logs its counts per vendor and day, and recounts the windows that they fall into from
     the log's nearby weeks. Its cost so follows its own size, however long the job has run.
+    A larger batch gets more tasks, not larger ones; the calendar bounds the days of one vendor.
     """
     spark, length = deals.sparkSession, settings.spike_days
     log = DayLog(spark, f"{folder}/vendor_days", _VENDOR_DAYS, "txn_date", period_days=4 * length)
     key = ["vendor_id", "window_start"]
     alerts = VersionedTable(spark, f"{folder}/alerts", _VELOCITY_ALERTS, key)
     starts = F.explode(F.sequence(F.date_sub("txn_date", length - 1), "txn_date")).alias(key[1])
+    # No window that holds a day has more deals than this, so quiet days need not be expanded.
+    within_reach = F.sum("deals").over(day_by_day().rangeBetween(1 - length, length - 1))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         counts = checkpointed(
@@ -72,9 +77,13 @@ def vendor_velocity(
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
         nearby = log.read(days_around(log.append(counts), length - 1, length - 1))
+        tasks = math.ceil(nearby.count() / rows_per_task(spark))
         windows = (
             matching(nearby, counts, ["vendor_id"])
+            .repartition(max(tasks, spark.sparkContext.defaultParallelism), "vendor_id")
             .dropDuplicates(["vendor_id", "txn_date", "batch_id"])
+            .withColumn("within_reach", within_reach)
+            .where(F.col("within_reach") >= settings.spike_deals)
             .select("*", starts)
             .groupBy(key)
             .agg(
