@@ -9,6 +9,7 @@ from tests.support import (
     assert_same_rows,
     by,
     deal,
+    feed_line,
     report,
     rows,
     stated_rows,
@@ -176,6 +177,15 @@ def test_a_night_in_two_sittings_gives_the_right_totals(spark, any_data, tmp_pat
     assert_same_rows(found, expected_control_totals(any_data, tmp_path))
 
 
+def test_a_night_writes_its_merged_ledger_once(spark, tmp_path):
+    lines = [feed_line(1, deal("B", volume_mt=4.0)), feed_line(2, deal("C"))]
+    data_dir = write_tables(tmp_path, ledger=[deal("A"), deal("B")], ledger_feed=lines)
+    nightly.NightlyRun(spark, data_dir, str(tmp_path / "night")).run(stop_after="merge")
+    (written,) = (tmp_path / "night" / "merged_ledger" / "data").iterdir()
+    kinds = by(spark.read.parquet(str(written)), "transaction_id", "change_kind")
+    assert kinds == {"A": "unchanged", "B": "updated", "C": "inserted"}
+
+
 def test_only_a_half_written_export_is_done_again(spark, odd_data, tmp_path, monkeypatch):
     write_csv = Outputs.csv
 

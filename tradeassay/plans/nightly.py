@@ -68,8 +68,8 @@ class NightlyRun:
         return reduce(DataFrame.unionByName, summaries)
 
     def _merge(self) -> None:
-        ledger_upsert(self.spark, self.data_dir, self.folder)
-        # Scoring reads the ledger several times, and would otherwise apply the changes each time.
+        # One write loads and merges, and leaves no changes for each of scoring's reads to apply.
+        ledger_upsert(self.spark, self.data_dir, self.folder, reload=not self._merged.is_loaded)
         self._merged.table.compact()
 
     def _score(self) -> None:
