@@ -6,9 +6,9 @@ a category keeps its identity, and trees split the levels in the order of their
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tradeassay.functions.columns import flag, named, total
 from tradeassay.ml.bins import cut_points
 from tradeassay.ml.boosting import BoostedTrees, boost
 from tradeassay.ml.features import category_levels, has_all_features, with_level_codes
+from tradeassay.ml.forest import RandomForest, grow_forest
 from tradeassay.ml.split import SEED
 from tradeassay.scaling.staging import Staged, checkpointed, stage
 from tradeassay.session import rows_per_task
@@ -27,7 +28,7 @@ FEATURES = (*DEAL_NUMBERS, *DEAL_CATEGORIES)
 
 # A task that visits fewer rows than this per pass spends more time being scheduled than working.
 _FEWEST_VISITS_PER_TASK = 30_000
-_BOOSTED_TREES = "boosted_trees.json"
+_MODEL_FILES = {BoostedTrees: "boosted_trees.json", RandomForest: "random_forest.json"}
 
 
 @dataclass(frozen=True)
@@ -48,16 +49,6 @@ class Forest:
         """The trees are independent, so all grow together."""
         return self.trees
 
-    def estimator(self, **common) -> Estimator:
-        """The MLlib estimator with these settings."""
-        return RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            cacheNodeIds=True,
-            **common,
-        )
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -97,10 +88,11 @@ class TreeClassifier:
     """A trained ensemble with the levels that it knows.
 
     After training on a single class it has no trees, and gives every deal the overall share.
+    Forests that earlier versions saved as MLlib pipelines are still loaded and scored.
     """
 
     levels: Staged
-    model: PipelineModel | BoostedTrees | None = None
+    model: RandomForest | BoostedTrees | PipelineModel | None = None
 
     def score(self, deals: DataFrame, probability: str = "probability") -> DataFrame:
         """Add the score for label 1, from 0 to 1; null for a deal that lacks a feature.
@@ -109,7 +101,7 @@ class TreeClassifier:
         """
         if self.model is None:
             scored, chance = deals, F.lit(_overall_share(self.levels))
-        elif isinstance(self.model, BoostedTrees):
+        elif type(self.model) in _MODEL_FILES:
             scored, chance = _with_values(deals, self.levels), self.model.chance(_values())
         else:
             # Outputs without a name are not computed. Passing settings also makes MLlib use a copy,
@@ -127,7 +119,7 @@ class TreeClassifier:
         """Each feature's share of what the trees' splits gained; empty without trees."""
         if self.model is None:
             return {}
-        if isinstance(self.model, BoostedTrees):
+        if type(self.model) in _MODEL_FILES:
             shares = self.model.importances()
         else:
             shares = self.model.stages[-1].featureImportances.toArray().tolist()
@@ -137,8 +129,8 @@ class TreeClassifier:
         """Write the classifier to a new folder. Its levels come last and mark it as whole."""
         if self.is_saved(spark, path):
             raise FileExistsError(f"{path} already holds a classifier.")
-        if isinstance(self.model, BoostedTrees):
-            storage.write_text(spark, f"{path}/trees/{_BOOSTED_TREES}", self.model.to_json())
+        if name := _MODEL_FILES.get(type(self.model)):
+            storage.write_text(spark, f"{path}/trees/{name}", self.model.to_json())
         elif self.model is not None:
             self.model.write().overwrite().save(f"{path}/trees")
         files.write_parquet(self.levels.frame, f"{path}/levels")
@@ -154,8 +146,9 @@ class TreeClassifier:
         levels = _measured(spark.read.parquet(storage.require(spark, f"{path}/levels")))
         if _overall_share(levels) in (0, 1):
             return cls(levels)
-        if storage.exists(spark, boosted := f"{path}/trees/{_BOOSTED_TREES}"):
-            return cls(levels, BoostedTrees.from_json(storage.read_text(spark, boosted)))
+        for kind, name in _MODEL_FILES.items():
+            if storage.exists(spark, saved := f"{path}/trees/{name}"):
+                return cls(levels, kind.from_json(storage.read_text(spark, saved)))
         return cls(levels, PipelineModel.load(f"{path}/trees"))
 
 
@@ -190,19 +183,22 @@ def fit_trees(
     weights = (1 / (2 * (1 - share)), 1 / (2 * share)) if settings.balanced else (1.0, 1.0)
     weight = F.when(F.col("label") == 1, weights[1]).otherwise(weights[0])
     # Samples are drawn by partition and position, so both are fixed by the id.
-    ordered = (
+    rows = checkpointed(
         _with_values(examples.deals, levels)
         .repartition(_task_count(examples, settings, core_share), "transaction_id")
         .sortWithinPartitions("transaction_id")
         .select(*_values(), "label", weight.alias("weight"))
     )
     bins = max(settings.max_bins, *(levels.figures[name] for name in DEAL_CATEGORIES))
+    names = [f"_{name}" for name in FEATURES]
+    cuts = dict(zip(names, cut_points(rows, names, examples.count, bins, seed), strict=True))
     if isinstance(settings, Boosting):
-        model = _boosted(checkpointed(ordered), examples, settings, weights, bins, seed)
-        return TreeClassifier(levels, model)
-    training = checkpointed(ordered.select(_vector(levels), "label", "weight"))
-    trees = settings.estimator(featuresCol="_features", weightCol="weight", maxBins=bins, seed=seed)
-    return TreeClassifier(levels, Pipeline(stages=[trees]).fit(training))
+        rate, subsample = settings.learning_rate, settings.subsample
+        learn = partial(boost, rounds=settings.trees, rate=rate, subsample=subsample)
+    else:
+        learn = partial(grow_forest, trees=settings.trees, min_leaf_rows=settings.min_leaf_rows)
+    model = learn(rows, cuts, depth=settings.depth, weights=weights, seed=seed)
+    return TreeClassifier(levels, model)
 
 
 def with_prediction(
@@ -227,27 +223,6 @@ def _overall_share(levels: Staged) -> float:
     return levels.figures["positives"] / max(levels.figures["deals"], 1)
 
 
-def _boosted(
-    rows: DataFrame,
-    examples: Examples,
-    settings: Boosting,
-    weights: tuple[float, float],
-    bins: int,
-    seed: int,
-) -> BoostedTrees:
-    names = [f"_{name}" for name in FEATURES]
-    return boost(
-        rows,
-        dict(zip(names, cut_points(rows, names, examples.count, bins, seed), strict=True)),
-        rounds=settings.trees,
-        depth=settings.depth,
-        rate=settings.learning_rate,
-        subsample=settings.subsample,
-        weights=weights,
-        seed=seed,
-    )
-
-
 def _with_values(deals: DataFrame, levels: Staged) -> DataFrame:
     """Add the ``_values``: the ``FEATURES`` without nulls, and with codes for the levels."""
     values = [F.zeroifnull(name) for name in DEAL_NUMBERS]
