@@ -1,6 +1,10 @@
 """Boosting on packed blocks gives MLlib's model, and caches only a few bytes per deal."""
 
+import pickle
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -60,6 +64,22 @@ def test_training_caches_few_bytes_per_deal_and_frees_them(spark, monkeypatch):
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
 
 
+def test_counting_a_block_needs_little_working_memory():
+    draw, cuts = np.random.default_rng(1), [np.linspace(0, 1, 511)] * 7
+    columns = [draw.integers(2, size=120_000), *draw.random((7, 120_000)), np.ones(120_000, int)]
+    batches = pa.table(columns, names=list("abcdefghi")).to_batches(10_000)
+    root, step = boosting.Node(), boosting._Round((), [512] * 7, (1, 1), is_first=False)
+    counted, peaks = 0, []
+    for packed in boosting._pack(iter(batches), cuts, rounds=1):
+        block = pickle.loads(packed["block"][0].as_py())
+        tracemalloc.start()
+        counted += step._tallies(root, [root], block)[0, 0].sum()
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert counted == 7 * 120_000
+    assert max(peaks) < 4 * 2**20
+
+
 def measuring(action, measure, results):
     def measured(*arguments):
         result = action(*arguments)

@@ -14,7 +14,7 @@ import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
-from itertools import islice
+from itertools import accumulate, islice
 from types import SimpleNamespace
 
 import numpy as np
@@ -30,7 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Rows by column: ``bins``, labels as ``signs``, ``margins``, and a bit of ``draws`` per round left.
 _Block = SimpleNamespace
-_BATCHES_PER_BLOCK = 12
+# Larger blocks' working arrays outgrow the processor's cache and cost time in the system, too.
+_BATCHES_PER_BLOCK = 4
 _DRAWS_PER_COLUMN = 16
 # Fused into one method, the draws of all rounds would be too long for the JVM to compile.
 _COMPILED_METHODS_ONLY = {"spark.sql.codegen.hugeMethodLimit": 8_000}
@@ -55,14 +56,14 @@ class Node:
         """This node and all below it."""
         return [self, *(node for child in self.children for node in child.nodes())]
 
-    def leaves(self, bins: list[np.ndarray], among: np.ndarray) -> Iterator[tuple]:
-        """Each leaf, with a mask of the rows that reach it."""
+    def reached(self, bins: list[np.ndarray], numbers: Mapping[int, np.integer]) -> np.ndarray:
+        """Each row's leaf, as one of the unsigned ``numbers`` that are given by node ``id``."""
         if not self.children:
-            yield self, among
-            return
-        goes_left = bins[self.feature] <= self.left
-        yield from self.children[0].leaves(bins, among & goes_left)
-        yield from self.children[1].leaves(bins, among & ~goes_left)
+            return numbers[id(self)]
+        first, second = (child.reached(bins, numbers) for child in self.children)
+        # The difference may wrap around, and the sum wraps back. ``np.where`` would branch.
+        goes_right = (bins[self.feature] > self.left).view(np.uint8)
+        return first + np.multiply(goes_right, np.subtract(second, first), dtype=first.dtype)
 
 
 @dataclass(frozen=True)
@@ -182,11 +183,10 @@ def _binned(features: list[np.ndarray], cuts: list[np.ndarray]) -> list[np.ndarr
 def _margins(margins: np.ndarray, bins: list[np.ndarray], trees: Sequence[Node]) -> np.ndarray:
     """The margins with the values of these trees added."""
     for tree in trees:
-        values, reached = [], np.zeros(len(margins), np.min_scalar_type(len(tree.nodes())))
-        for leaf, inside in tree.leaves(bins, np.ones(len(margins), bool)):
-            reached += inside.view(np.uint8) * reached.dtype.type(len(values))
-            values.append(leaf.value)
-        margins = margins + np.take(values, reached)
+        nodes = tree.nodes()
+        places = np.arange(len(nodes), dtype=np.min_scalar_type(len(nodes)))
+        reached = tree.reached(bins, dict(zip(map(id, nodes), places)))
+        margins = margins + np.take([node.value for node in nodes], reached)
     return margins
 
 
@@ -228,22 +228,31 @@ class _Round:
         return root
 
     def _tallies(self, root: Node, wanted: list[Node], block: _Block) -> np.ndarray:
-        drawn = np.unpackbits(block.draws[len(self.recent)], count=len(block.signs)).view(bool)
-        masks = {id(leaf): inside for leaf, inside in root.leaves(block.bins, drawn)}
-        return np.array([self._tally(block, np.flatnonzero(masks[id(node)])) for node in wanted])
-
-    def _tally(self, block: _Block, rows: np.ndarray) -> np.ndarray:
-        """The weight of these rows and their weighted targets, summed per bin of every feature."""
+        """Per node, the weight and weighted targets of its drawn rows, by bin of every feature."""
+        drawn = np.unpackbits(block.draws[len(self.recent)], count=len(block.signs))
+        kind = np.min_scalar_type(len(wanted)).type
+        numbers = dict.fromkeys(map(id, root.nodes()), kind(0))
+        numbers |= {id(node): kind(number) for number, node in enumerate(wanted, start=1)}
+        reached = drawn * root.reached(block.bins, numbers)
+        rows = np.flatnonzero(reached > 0)
+        bins, terms = self._terms(block, rows)
+        sums = np.zeros((len(wanted), sum(self.widths)), complex)
+        nodes = (reached.take(rows).astype(np.intp) - 1) * sum(self.widths)
+        for start, own in zip(accumulate(self.widths, initial=0), bins):
+            np.add.at(sums.ravel()[start:], nodes + own, terms)
+        return np.stack([sums.real, sums.imag], axis=1)
+
+    def _terms(self, block: _Block, rows: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """These rows' bins, and weight and weighted target as one complex number, to sum as one."""
         bins, signs = [own.take(rows) for own in block.bins], block.signs.take(rows).astype(float)
-        targets, weights = signs, None
+        targets = signs
         if not self.is_first:
             margins = _margins(block.margins.take(rows), bins, self.recent)
             targets = 4 * signs / (1 + np.exp(2 * signs * margins))
-        if self.weights != (1, 1):
-            weights = np.where(signs < 0, *self.weights)
-            targets = targets * weights
-        places = zip((own.astype(np.intp) for own in bins), self.widths, strict=True)
-        return np.hstack([[np.bincount(x, y, n) for y in (weights, targets)] for x, n in places])
+        weights = 1 if self.weights == (1, 1) else np.where(signs < 0, *self.weights)
+        terms = np.empty(len(rows), complex)
+        terms.real, terms.imag = weights, targets * weights
+        return bins, terms
 
     def _split(self, node: Node, tally: np.ndarray) -> list[Node]:
         """Split where most squared error is removed; return any children, the smaller first."""
