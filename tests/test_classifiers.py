@@ -23,6 +23,7 @@ from tests.support import (
     table_rows,
     write_tables,
 )
+from tradeassay.ml import trees
 from tradeassay.ml.split import with_split
 from tradeassay.ml.trees import Boosting, Forest, TreeClassifier, fit_trees, training_examples
 from tradeassay.plans import classifiers, scoring
@@ -252,6 +253,17 @@ def test_models_learn_the_suspicious_flag(spark, sample_data, tmp_path):
         assert table[model]["f1_score"] == pytest.approx(f1_score(labels, chances > 0.5))
 
 
+def test_both_tree_models_learn_from_one_stored_copy_of_the_deals(spark, tmp_path, monkeypatch):
+    ledger = [deal(f"T{n}", volume_mt=1.0 + n, is_fraud_ground_truth=n // 30) for n in range(60)]
+    stored, store = [], trees.checkpointed
+    monkeypatch.setattr(trees, "checkpointed", lambda deals: stored.append(deals) or store(deals))
+    table = classifiers.six_model_benchmark(
+        spark, write_tables(tmp_path, ledger=ledger), forest=SMALL_FOREST, boosting=SMALL_BOOSTING
+    )
+    assert [row["test_rows"] for row in rows(table)] == [12] * 6
+    assert [deals.count() for deals in stored] == [48]
+
+
 def test_labels_keep_extra_columns_and_are_compared_with_earlier_ones(spark, tmp_path):
     ledger = arrow_table("ledger", [deal("A"), deal("B")]).drop_columns("is_fraud_ground_truth")
     extras = {"Desk No.": [7, 8], "probability": ["x", None], "Is_Fraud_C": [1, 0]}

@@ -5,8 +5,9 @@ a category keeps its identity, and trees split the levels in the order of their
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
+from threading import Lock
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -76,12 +77,29 @@ class Examples:
 
     deals: DataFrame
     levels: Staged
+    _stored: dict[int, DataFrame] = field(default_factory=dict, init=False, compare=False)
+    _storing: Lock = field(default_factory=Lock, init=False, compare=False)
 
     @property
     def count(self) -> int:
         """The number of deals."""
         return self.levels.figures["deals"] // len(DEAL_CATEGORIES)
 
+    def ordered(self, partitions: int) -> DataFrame:
+        """The deals' values and labels, stored once for all models that want as many partitions.
+
+        Samples are drawn by partition and position, so both are fixed by the id.
+        """
+        with self._storing:
+            if partitions not in self._stored:
+                self._stored[partitions] = checkpointed(
+                    _with_values(self.deals, self.levels)
+                    .repartition(partitions, "transaction_id")
+                    .sortWithinPartitions("transaction_id")
+                    .select(*_values(), "label")
+                )
+            return self._stored[partitions]
+
 
 @dataclass(frozen=True)
 class TreeClassifier:
@@ -182,13 +200,8 @@ def fit_trees(
 
     weights = (1 / (2 * (1 - share)), 1 / (2 * share)) if settings.balanced else (1.0, 1.0)
     weight = F.when(F.col("label") == 1, weights[1]).otherwise(weights[0])
-    # Samples are drawn by partition and position, so both are fixed by the id.
-    rows = checkpointed(
-        _with_values(examples.deals, levels)
-        .repartition(_task_count(examples, settings, core_share), "transaction_id")
-        .sortWithinPartitions("transaction_id")
-        .select(*_values(), "label", weight.alias("weight"))
-    )
+    ordered = examples.ordered(_task_count(examples, settings, core_share))
+    rows = ordered.withColumn("weight", weight)
     bins = max(settings.max_bins, *(levels.figures[name] for name in DEAL_CATEGORIES))
     names = [f"_{name}" for name in FEATURES]
     cuts = dict(zip(names, cut_points(rows, names, examples.count, bins, seed), strict=True))
