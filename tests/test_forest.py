@@ -4,13 +4,15 @@ from concurrent.futures import ThreadPoolExecutor, wait
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from tests.support import by, deal, frame
 from tests.test_boosting import cached_bytes
 from tradeassay.ml import forest
-from tradeassay.ml.trees import Forest, fit_trees, training_examples
+from tradeassay.ml.trees import Forest, TreeClassifier, fit_trees, training_examples
 from tradeassay.sources.schemas import DEAL_CATEGORIES, DEAL_NUMBERS
 
 CUTS = {"price": np.arange(299) + 0.5, "lots": np.arange(19) + 0.5, "code": np.arange(6) + 0.5}
@@ -77,3 +79,30 @@ def test_training_caches_few_bytes_per_deal_and_frees_them(spark):
     assert 0 < max(sizes) < 20 * 50_000
     assert len(training.result().model.trees) == 100
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
+
+
+def test_a_forest_depends_neither_on_the_layout_nor_on_being_saved(spark, tmp_path):
+    deals = [deal(f"T{n}", volume_mt=1.0 + n, is_fraud_ground_truth=n // 40) for n in range(60)]
+    ledger = frame(spark, "ledger", deals)
+    first, second = (
+        fit_trees(training_examples(own, "is_fraud_ground_truth"), Forest(trees=10, depth=2))
+        for own in (ledger, ledger.repartition(5))
+    )
+    second.save(spark, str(tmp_path))
+    loaded = TreeClassifier.load(spark, str(tmp_path))
+    chances = by(loaded.score(ledger), "transaction_id", "probability")
+    assert loaded.model.to_json() == first.model.to_json()
+    assert chances == by(first.score(ledger), "transaction_id", "probability")
+    assert chances["T0"] < 0.5 < chances["T59"]
+
+
+def test_a_forest_saved_as_an_mllib_pipeline_still_scores(spark, tmp_path):
+    deals = [deal(f"T{n}", volume_mt=1.0 + n, is_fraud_ground_truth=n // 2) for n in range(4)]
+    ledger = frame(spark, "ledger", deals)
+    examples = training_examples(ledger, "is_fraud_ground_truth")
+    vector = array_to_vector(F.array(*DEAL_NUMBERS, *[F.lit(0.0)] * len(DEAL_CATEGORIES)))
+    learner = RandomForestClassifier(featuresCol="_features", numTrees=1, bootstrap=False)
+    model = Pipeline(stages=[learner]).fit(examples.deals.withColumn("_features", vector))
+    TreeClassifier(examples.levels, model).save(spark, str(tmp_path))
+    scored = TreeClassifier.load(spark, str(tmp_path)).score(ledger)
+    assert by(scored, "transaction_id", "probability") == {"T0": 0, "T1": 0, "T2": 1, "T3": 1}
