@@ -1,11 +1,14 @@
 """Boosting on packed blocks gives MLlib's model, and caches only a few bytes per deal."""
 
 import pickle
+import subprocess
+import sys
 import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
@@ -80,6 +83,33 @@ def test_counting_a_block_needs_little_working_memory():
     assert max(peaks) < 4 * 2**20
 
 
+def test_rows_with_the_same_leaves_share_one_stored_margin():
+    values, ones = np.random.default_rng(1).random(30_000), np.ones(30_000, int)
+    batch = pa.record_batch([ones, values, ones], names=["label", "value", "draws"])
+    (packed,) = boosting._pack(iter([batch]), [np.array([0.5])], rounds=2)
+    stump = boosting.Node(children=[boosting.Node(-0.25), boosting.Node(0.75)])
+    block = boosting._advanced(pickle.loads(packed["block"][0].as_py()), [stump])
+    assert len(pickle.dumps(block)) < 4 * 30_000
+    assert (block.margins[block.places] == np.where(values > 0.5, 0.75, -0.25)).all()
+
+
+def test_a_worker_collects_new_garbage_without_visiting_the_libraries_again():
+    root, step = boosting.Node(), boosting._Round((), [2], (1, 1), is_first=True)
+    worker = """
+import gc, pickle, sys
+task = pickle.load(sys.stdin.buffer)
+task()
+assert len(gc.get_objects()) < 1_000
+cycles = [[] for _ in range(50_000)]
+cycles.append(cycles)
+task()
+del cycles
+assert gc.collect() >= 50_000
+"""
+    task = cloudpickle.dumps(lambda: list(step._summed(root, [root], [])))
+    subprocess.run([sys.executable, "-c", worker], input=task, check=True, timeout=120)
+
+
 def measuring(action, measure, results):
     def measured(*arguments):
         result = action(*arguments)

@@ -11,7 +11,7 @@ import math
 import operator
 import pickle
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from itertools import accumulate, islice
@@ -23,12 +23,14 @@ from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeassay.ml.workers import settle_worker
 from tradeassay.session import session_settings
 
 # Tasks carry this module's functions with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Rows by column: ``bins``, labels as ``signs``, ``margins``, and a bit of ``draws`` per round left.
+# Rows by column: ``bins``, labels as ``signs``, a bit of ``draws`` per round left, and ``places``
+# among the distinct ``margins``. Those are few, as rows with the same leaves have the same one.
 _Block = SimpleNamespace
 # Larger blocks' working arrays outgrow the processor's cache and cost time in the system, too.
 _BATCHES_PER_BLOCK = 4
@@ -169,10 +171,17 @@ def _pack(
         places = (divmod(number, _DRAWS_PER_COLUMN) for number in range(rounds))
         draws = [np.packbits(columns[len(cuts) + word] >> bit & 1 == 1) for word, bit in places]
         bins, signs = _binned(columns[: len(cuts)], cuts), (2 * labels - 1).astype(np.int8)
-        block = _Block(bins=bins, signs=signs, margins=np.zeros(len(signs)), draws=np.array(draws))
+        block = _block(bins, signs, np.array(draws), np.zeros(len(signs)))
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
+def _block(bins: list, signs: np.ndarray, draws: np.ndarray, margins: np.ndarray) -> _Block:
+    coded = pa.array(margins).dictionary_encode()
+    margins = coded.dictionary.to_numpy()
+    places = coded.indices.to_numpy().astype(np.min_scalar_type(len(margins)))
+    return _Block(bins=bins, signs=signs, draws=draws, places=places, margins=margins)
+
+
 def _binned(features: list[np.ndarray], cuts: list[np.ndarray]) -> list[np.ndarray]:
     return [
         own.searchsorted(values).astype(np.min_scalar_type(len(own)))
@@ -191,8 +200,8 @@ def _margins(margins: np.ndarray, bins: list[np.ndarray], trees: Sequence[Node])
 
 
 def _advanced(block: _Block, trees: Sequence[Node]) -> _Block:
-    margins, draws = _margins(block.margins, block.bins, trees), block.draws[len(trees) :]
-    return _Block(bins=block.bins, signs=block.signs, margins=margins, draws=draws)
+    margins = _margins(block.margins.take(block.places), block.bins, trees)
+    return _block(block.bins, block.signs, block.draws[len(trees) :], margins)
 
 
 @dataclass(frozen=True)
@@ -212,7 +221,7 @@ class _Round:
         root = Node()
 
         def tallied(wanted: list[Node]) -> np.ndarray:
-            return blocks.map(partial(self._tallies, root, wanted)).reduce(operator.add)
+            return blocks.mapPartitions(partial(self._summed, root, wanted)).reduce(operator.add)
 
         (whole,) = tallied([root])
         weight, summed = whole.sum(axis=1)
@@ -227,32 +236,45 @@ class _Round:
                 growing += [(smaller, part), (larger, (whole - part) * has_rows)]
         return root
 
+    def _summed(self, root: Node, wanted: list[Node], blocks: Iterable[_Block]) -> Iterator:
+        settle_worker()
+        yield sum(self._tallies(root, wanted, block) for block in blocks)
+
     def _tallies(self, root: Node, wanted: list[Node], block: _Block) -> np.ndarray:
         """Per node, the weight and weighted targets of its drawn rows, by bin of every feature."""
         drawn = np.unpackbits(block.draws[len(self.recent)], count=len(block.signs))
-        kind = np.min_scalar_type(len(wanted)).type
-        numbers = dict.fromkeys(map(id, root.nodes()), kind(0))
-        numbers |= {id(node): kind(number) for number, node in enumerate(wanted, start=1)}
-        reached = drawn * root.reached(block.bins, numbers)
-        rows = np.flatnonzero(reached > 0)
-        bins, terms = self._terms(block, rows)
+        if root.children:
+            kind = np.min_scalar_type(len(wanted)).type
+            numbers = dict.fromkeys(map(id, root.nodes()), kind(0))
+            numbers |= {id(node): kind(number) for number, node in enumerate(wanted, start=1)}
+            reached = drawn * root.reached(block.bins, numbers)
+            rows = np.flatnonzero(reached > 0)
+            columns = (reached, block.signs, block.places, *block.bins)
+            reached, signs, places, *bins = (own.take(rows, mode="wrap") for own in columns)
+            nodes = (reached.astype(np.intp) - 1) * sum(self.widths)
+            cells, terms = (nodes + own for own in bins), self._terms(block, bins, signs, places)
+        else:
+            # Most rows are drawn, so adding zeros for the others costs less than leaving them out.
+            signs = block.signs * drawn.view(np.int8)
+            cells, terms = block.bins, self._terms(block, block.bins, signs, block.places)
         sums = np.zeros((len(wanted), sum(self.widths)), complex)
-        nodes = (reached.take(rows).astype(np.intp) - 1) * sum(self.widths)
-        for start, own in zip(accumulate(self.widths, initial=0), bins):
-            np.add.at(sums.ravel()[start:], nodes + own, terms)
+        for start, own in zip(accumulate(self.widths, initial=0), cells):
+            np.add.at(sums.ravel()[start:], own, terms)
         return np.stack([sums.real, sums.imag], axis=1)
 
-    def _terms(self, block: _Block, rows: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """These rows' bins, and weight and weighted target as one complex number, to sum as one."""
-        bins, signs = [own.take(rows) for own in block.bins], block.signs.take(rows).astype(float)
+    def _terms(
+        self, block: _Block, bins: list[np.ndarray], signs: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        """Weight and weighted target as one complex number, to sum as one; 0 for a sign of 0."""
         targets = signs
         if not self.is_first:
-            margins = _margins(block.margins.take(rows), bins, self.recent)
+            margins = _margins(block.margins.take(places, mode="wrap"), bins, self.recent)
             targets = 4 * signs / (1 + np.exp(2 * signs * margins))
-        weights = 1 if self.weights == (1, 1) else np.where(signs < 0, *self.weights)
-        terms = np.empty(len(rows), complex)
-        terms.real, terms.imag = weights, targets * weights
-        return bins, terms
+        terms = np.empty(len(signs), complex)
+        terms.real, terms.imag = np.abs(signs), targets
+        if self.weights != (1, 1):
+            terms *= np.where(signs < 0, *self.weights)
+        return terms
 
     def _split(self, node: Node, tally: np.ndarray) -> list[Node]:
         """Split where most squared error is removed; return any children, the smaller first."""
