@@ -64,6 +64,38 @@ def test_nodes_with_many_bins_are_counted_in_parts_with_the_same_result(spark, m
     assert len({tree.tobytes() for tree in whole.trees}) == 3
 
 
+def test_only_the_smaller_side_of_a_split_is_counted(spark, monkeypatch):
+    price, visited, sample = F.col("id") % 300, spark.sparkContext.accumulator(0), forest._sample
+    label = (price.between(5, 9) | (price >= 290)).cast("int")
+    rows = spark.range(6_000, numPartitions=2).select(label.alias("label"), price.alias("price"))
+
+    def counted_sample(*key, **options):
+        drawn, copies = sample(*key, **options)
+        visited.add(len(drawn))
+        return drawn, copies
+
+    monkeypatch.setattr(forest, "_sample", counted_sample)
+    model = forest.grow_forest(rows, {"price": CUTS["price"]}, trees=1, **SETTINGS)
+    assert rows.where(model.chance([F.col("price")]) != F.col("label")).count() == 0
+    assert 3_000 < visited.value < 6_000
+
+
+def test_skipping_leaves_and_counting_in_sweeps_do_not_change_the_forest(spark, monkeypatch):
+    rows = labelled_rows(spark, 6_000, partitions=3).where(F.spark_partition_id() != 1)
+    whole = forest.grow_forest(rows, CUTS, trees=3, **SETTINGS)
+    monkeypatch.setattr(forest, "_SHARE_WORTH_SKIPPING", 2)
+    monkeypatch.setattr(forest, "_BINS_PER_SWEEP", 700)
+    assert forest.grow_forest(rows, CUTS, trees=3, **SETTINGS).to_json() == whole.to_json()
+
+
+@pytest.mark.parametrize(("kind", "width"), [(np.uint8, 256), (np.uint16, 300)])
+def test_the_bits_of_a_split_are_right_for_every_cut(kind, width):
+    turning = forest._turning(np.arange(width).astype(kind)[None])
+    for left, side in np.ndindex(width, 2):
+        found = np.unpackbits(turning(0, left, side), count=width)
+        assert (found == ((np.arange(width) > left) == side)).all()
+
+
 def test_training_caches_few_bytes_per_deal_and_frees_them(spark):
     deals = spark.range(50_000).select(
         F.col("id").cast("string").alias("transaction_id"),

@@ -1,7 +1,8 @@
 """A random forest, grown from per-bin class counts over all rows.
 
 Spark keeps the rows as cached blocks of small integers. Each level of all trees is one job: tasks
-count their rows, the counts are summed by tree, and only the chosen splits are collected.
+count their rows, the counts are summed by tree, and only the chosen splits are collected. Of two
+siblings only the smaller is counted; the other has the rest of their parent's counts.
 
 The method is that of MLlib's ``RandomForestClassifier``: a Poisson bootstrap, a random square root
 of the features per node, Gini impurity, and pruning of leaves that agree. That class caches a draw
@@ -13,9 +14,10 @@ import json
 import math
 import pickle
 import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeassay.ml.workers import settle_worker
+
 # Tasks carry this module's functions with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,11 +44,18 @@ _PARTITIONS_PER_TASK = 64
 _MASKED_LEVELS = 5
 # Nodes with more bins than this together, as with very many levels, are counted in several parts.
 _BINS_PER_SEARCH = 2**20
+# A task holds the counts of about this many bins at once, and goes over its blocks again for more.
+_BINS_PER_SWEEP = 2**22
+# The sides of splits for which a bit per row of one block is kept, at 8 KB each.
+_TURNS_KEPT = 4096
+# Leaving out the rows of a leaf pays if it has this share of all, as judged by every so many rows.
+_SHARE_WORTH_SKIPPING, _ROWS_PER_PROBE = 0.004, 16
 # How often a row is in a tree's sample, for each 16-bit draw: Poisson with a mean of 1.
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 _COPIES = _POISSON.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 _LOWEST_DRAW_IN_SAMPLE = int(np.count_nonzero(_COPIES == 0))
 _ROUNDING_ERROR = 1e-12
+_COUNTED, _INHERITED = 0, 1
 
 
 @dataclass(frozen=True)
@@ -106,18 +117,21 @@ def grow_forest(
     growth = _Growth(widths, tried, depth, min_leaf_rows, np.array(weights), seed % 2**64)
     grown = [np.array([_leaf(0, 0, 0.0)], _NODE) for _ in range(trees)]
     blocks = _blocks(rows, cuts).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    searches, tallies = growth.roots(grown), None
     try:
-        for level in range(max(depth, 1)):
-            if not (searches := list(growth.searches(grown, level))):
+        while searches:
+            counts = blocks.mapPartitions(partial(growth.counts, searches))
+            if tallies is not None:
+                # The parents' tallies are summed again from the shuffle of the level before.
+                heirs = [(search.source, search.parents) for search in searches]
+                counts = counts.union(tallies.flatMap(partial(_handed_down, heirs)))
+            grouped = counts.groupByKey(min(blocks.getNumPartitions(), len(searches)))
+            tallies = grouped.map(partial(_tally, searches))
+            if not (found := tallies.map(partial(growth.splits, searches)).collectAsMap()):
                 break
-            found = (
-                blocks.mapPartitions(partial(growth.tallies, searches))
-                .reduceByKey(_added, _reducers(searches, blocks))
-                .map(partial(growth.splits, searches))
-                .collectAsMap()
-            )
             for place, search in enumerate(searches):
                 grown[search.number] = _extended(grown[search.number], search.nodes, found[place])
+            searches = list(growth.next_searches(grown, searches, found))
     finally:
         blocks.unpersist()
     return RandomForest(list(cuts.values()), list(map(_pruned, grown)))
@@ -151,22 +165,33 @@ def _binned(features: list[np.ndarray], cuts: list[np.ndarray]) -> np.ndarray:
     return np.array(bins, np.min_scalar_type(max(map(len, cuts))))
 
 
-def _sample(size: int, *key: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which of a block's rows are drawn, and how often. The same key gives the same sample."""
+def _sample(size: int, *key: int, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Which of a block's rows are drawn, and how often. The same key gives the same sample.
+
+    Given a bit per row as ``among``, the rows without theirs are left out of it.
+    """
     draws = np.random.PCG64(key).random_raw(math.ceil(size / 4)).view(np.uint16)[:size]
-    rows = np.flatnonzero(draws >= _LOWEST_DRAW_IN_SAMPLE)
-    return rows, _COPIES.take(draws.take(rows)).astype(np.int64)
+    drawn = draws >= _LOWEST_DRAW_IN_SAMPLE
+    if among is not None:
+        drawn &= np.unpackbits(among, count=size).view(bool)
+    rows = np.flatnonzero(drawn)
+    return rows, _COPIES.take(draws.take(rows, mode="wrap"), mode="wrap").astype(np.uint32)
 
 
 def _leaf(place: int, level: int, share: float) -> tuple:
     return level, 0, _ANY_BIN, place, share, 0.0
 
 
+def _pair(nodes: np.ndarray) -> np.ndarray:
+    """A number that each node shares with its sibling alone."""
+    return (nodes + 1) // 2
+
+
 def _extended(tree: np.ndarray, nodes: np.ndarray, splits: list[tuple]) -> np.ndarray:
     """The tree with these nodes' shares, and two new leaves under each that has a split."""
     tree, leaves = tree.copy(), []
     level = int(tree["level"][nodes[0]])
-    for node, (share, gain, feature, left, shares) in zip(nodes, splits, strict=True):
+    for node, (share, gain, feature, left, shares, _) in zip(nodes, splits, strict=True):
         tree[node] = level, feature, left, len(tree) + len(leaves) if shares else node, share, gain
         for own in shares:
             leaves.append(_leaf(len(tree) + len(leaves), level + 1, own))
@@ -185,26 +210,30 @@ def _pruned(tree: np.ndarray) -> np.ndarray:
 
 
 def _sparse(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A tally as it is shuffled: a bit for each cell that is filled, and the counts of those."""
-    filled = counts > 0
-    return np.packbits(filled), counts[filled].astype(np.min_scalar_type(counts.max()))
+    """Counts as they are shuffled: a bit for each cell that is filled, and the counts of those."""
+    filled = counts.ravel() > 0
+    return np.packbits(filled), counts.compress(filled).astype(np.min_scalar_type(counts.max()))
 
 
-def _dense(tally: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    filled = np.unpackbits(tally[0]).view(bool)
-    counts = np.zeros(len(filled), np.int64)
-    counts[filled] = tally[1]
-    return counts
+def _handed_down(heirs: Sequence[tuple], tallied: tuple) -> Iterator[tuple]:
+    """From a search's tally, the parents' counts for each search that follows from it."""
+    for place, (source, parents) in enumerate(heirs):
+        if source == tallied[0]:
+            yield place, (_INHERITED, *_sparse(tallied[1][parents]))
 
 
-def _added(some: tuple, more: tuple) -> tuple:
-    return _sparse(_dense(some) + _dense(more))
-
-
-def _reducers(searches: Sequence["_Search"], blocks: RDD) -> int:
-    """As many tasks as counted, or more if their sums would take too much memory."""
-    needed = math.ceil(sum(search.bins for search in searches) / (8 * _BINS_PER_SEARCH))
-    return min(max(blocks.getNumPartitions(), needed), len(searches))
+def _tally(searches: Sequence["_Search"], grouped: tuple) -> tuple[int, np.ndarray]:
+    """A search's counts of all rows, by node, label and bin of every feature."""
+    place, parts = grouped
+    nodes, counted = searches[place].nodes, searches[place].counted
+    sums = np.zeros((2, 2 * searches[place].bins), np.int64)
+    for kind, filled, counts in parts:
+        cells = np.flatnonzero(np.unpackbits(filled).view(bool))
+        np.add.at(sums[kind], cells, counts.astype(np.int64))
+    sums[_INHERITED] -= sums[_COUNTED]
+    kinds = np.where(np.isin(nodes, counted), _COUNTED, _INHERITED)
+    pairs = _pair(counted).searchsorted(_pair(nodes))
+    return place, sums.reshape(2, len(counted), 2, -1)[kinds, pairs]
 
 
 class _Routes:
@@ -217,10 +246,11 @@ class _Routes:
         self.onward = ((tree["child"].astype(np.int64) + 1) << 32) - 1 - tree["left"]
 
     def leaves(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The leaf of each of these rows."""
-        nodes = np.broadcast_to(self._below(0, bins), bins.shape[1]).take(rows).astype(np.int64)
+        """The leaf of each of these ascending rows."""
+        masked = _MASKED_LEVELS if len(rows) == bins.shape[1] else 0
+        nodes = np.full(len(rows), self._below(0, bins) if masked else 0, np.int64)
         starts = self.feature * bins.shape[1]
-        for _ in range(_MASKED_LEVELS, self.depth):
+        for _ in range(masked, self.depth):
             values = _picked(bins, starts, nodes, rows)
             nodes = self.onward.take(nodes, mode="wrap")
             nodes += values
@@ -244,15 +274,80 @@ def _picked(bins: np.ndarray, starts: np.ndarray, keys: np.ndarray, rows: np.nda
     return bins.take(places, mode="wrap")
 
 
+def _ways(tree: list[tuple], wanted: set[int], node: int = 0) -> list[tuple]:
+    """The turns at this node that lead to wanted leaves, each with the ways on from there."""
+    _, feature, left, child, *_ = tree[node]
+    return [
+        ((feature, left, side), onward)
+        for side in ((0, 1) if child != node else ())
+        if (onward := _ways(tree, wanted, child + side)) or child + side in wanted
+    ]
+
+
+def _turning(bins: np.ndarray) -> Callable[[int, int, int], np.ndarray]:
+    """A function that gives a bit per row: whether a split would send it to a side."""
+
+    @lru_cache(_TURNS_KEPT)
+    def above(feature: int, limit: int, last_digit: bool = False) -> np.ndarray:
+        return np.packbits((bins[feature] & 0xF if last_digit else bins[feature]) > limit)
+
+    @lru_cache(_TURNS_KEPT)
+    def turning(feature: int, left: int, side: int) -> np.ndarray:
+        # With the last hexadecimal digit compared apart, a few tests of all rows serve all splits.
+        right = above(feature, (left & ~0xF) - 1) & above(feature, left & 0xF, True)
+        right |= above(feature, left | 0xF)
+        return right if side else ~right
+
+    return turning
+
+
+def _following(ways: list[tuple], turning: Callable[..., np.ndarray]) -> np.ndarray:
+    """A bit per row: whether it follows one of the ways to its end."""
+    bits = [turning(*turn) & _following(on, turning) if on else turning(*turn) for turn, on in ways]
+    return bits[0] | bits[1] if len(bits) > 1 else bits[0]
+
+
 @dataclass(frozen=True)
 class _Search:
-    """Leaves of the tree of this ``number`` that may be split, each by its row of ``features``."""
+    """Leaves of the tree of this ``number`` that may be split, each by its row of ``features``.
+
+    Each of these ``nodes`` is either ``counted`` or the sibling of a leaf that is. The counted ones
+    have so many ``bins``, and their ``parents`` at these places in the earlier search ``source``.
+    """
 
     number: int
     tree: np.ndarray
     nodes: np.ndarray
     features: np.ndarray
+    counted: np.ndarray
     bins: int
+    source: int | None = None
+    parents: np.ndarray | None = None
+
+
+class _Counter:
+    """The ``counts`` of a tree's sample, by counted leaf, label and bin of every feature."""
+
+    def __init__(self, search: _Search, widths: np.ndarray, seed: int, some_bins: np.ndarray):
+        self.key, self.routes = (seed, 1, search.number), _Routes(search.tree)
+        probes = self.routes.leaves(some_bins, np.arange(0, some_bins.shape[1], _ROWS_PER_PROBE))
+        large = np.flatnonzero(np.bincount(probes) >= _SHARE_WORTH_SKIPPING * len(probes))
+        self.skipped = _ways(search.tree.tolist(), {*large.tolist()} - {*search.counted.tolist()})
+        self.starts, self.width = (widths.cumsum() - widths).tolist(), np.int64(widths.sum())
+        # Rows in the remaining leaves are counted past the end.
+        self.offsets = np.full(len(search.tree), 2 * search.bins, np.int64)
+        self.offsets[search.counted] = 2 * self.width * np.arange(len(search.counted))
+        self.cells = np.zeros(2 * (search.bins + self.width), np.uint32)
+        self.counts = self.cells[: 2 * search.bins]
+
+    def add(self, place: tuple, bins: np.ndarray, labels: np.ndarray, turning: Callable) -> None:
+        """Count a block, without sending down the rows of large leaves that are not counted."""
+        among = ~_following(self.skipped, turning) if self.skipped else None
+        rows, copies = _sample(len(labels), *self.key, *place, among=among)
+        cells = self.offsets.take(self.routes.leaves(bins, rows), mode="wrap")
+        cells += labels.take(rows, mode="wrap") * self.width
+        for start, own in zip(self.starts, bins):
+            np.add.at(self.cells[start:], cells + own.take(rows, mode="wrap"), copies)
 
 
 @dataclass(frozen=True)
@@ -266,56 +361,66 @@ class _Growth:
     weights: np.ndarray
     seed: int
 
-    def searches(self, trees: list[np.ndarray], level: int) -> Iterator[_Search]:
-        """The roots, or else the leaves of this level that hold both labels."""
-        step = max(_BINS_PER_SEARCH // np.sort(self.widths)[-self.tried :].sum(), 1)
-        for number, tree in enumerate(trees):
-            is_mixed = (level == 0) | (tree["share"] > 0) & (tree["share"] < 1)
-            nodes = np.flatnonzero((tree["level"] == level) & is_mixed)
-            draw = np.random.PCG64((self.seed, 0, number, level))
-            chosen = draw.random_raw((len(nodes), len(self.widths))).argsort()[:, : self.tried]
-            for start in range(0, len(nodes), step):
-                own, features = nodes[start : start + step], np.sort(chosen[start : start + step])
-                yield _Search(number, tree, own, features, self.widths[features].sum())
-
-    def tallies(self, searches: Sequence[_Search], blocks: Iterable[tuple]) -> Iterator[tuple]:
-        """Each search's counts of these blocks, one at a time."""
-        blocks = list(blocks)
-        for place, search in enumerate(searches):
-            yield place, _sparse(self._tally(search, blocks))
+    def roots(self, trees: list[np.ndarray]) -> list[_Search]:
+        """The first search of each tree."""
+        root, bins = np.array([0]), self.widths.sum()
+        return [
+            _Search(number, tree, root, self._features(number, 0, 1), root, bins)
+            for number, tree in enumerate(trees)
+        ]
+
+    def next_searches(
+        self, trees: list[np.ndarray], done: Sequence[_Search], found: Mapping[int, list[tuple]]
+    ) -> Iterator[_Search]:
+        """The leaves that hold both labels, under the splits that these searches found."""
+        level = int(done[0].tree["level"][done[0].nodes[0]]) + 1
+        step = max(_BINS_PER_SEARCH // self.widths.sum(), 1)
+        for source, earlier in enumerate(done if level < self.depth else ()):
+            number, tree = earlier.number, trees[earlier.number]
+            is_open = (tree["level"] == level) & (tree["share"] > 0) & (tree["share"] < 1)
+            leaves, firsts = np.flatnonzero(is_open), tree["child"][earlier.nodes]
+            chosen = self._features(number, level, len(leaves))
+            smaller = firsts + [split[-1] for split in found[source]]
+            parents = np.flatnonzero(np.isin(_pair(firsts), _pair(leaves)))
+            for start in range(0, len(parents), step):
+                own = parents[start : start + step]
+                held = np.isin(_pair(leaves), _pair(firsts[own]))
+                nodes, features, bins = leaves[held], chosen[held], self.widths.sum() * len(own)
+                yield _Search(number, tree, nodes, features, smaller[own], bins, source, own)
+
+    def counts(self, searches: Sequence[_Search], blocks: Iterable[tuple]) -> Iterator[tuple]:
+        """Each search's counts of these blocks."""
+        settle_worker()
+        if not (blocks := list(blocks)):
+            return
+        new_counter = partial(_Counter, widths=self.widths, seed=self.seed, some_bins=blocks[0][1])
+        ends = list(accumulate(search.bins for search in searches))
+        for _, places in groupby(range(len(ends)), lambda place: ends[place] // _BINS_PER_SWEEP):
+            counters = {place: new_counter(searches[place]) for place in places}
+            for place, bins, labels in blocks:
+                # The trees have most splits in common, so each is tested once for all of them.
+                turning = _turning(bins)
+                for counter in counters.values():
+                    counter.add(place, bins, labels, turning)
+            for place in list(counters):
+                yield place, (_COUNTED, *_sparse(counters.pop(place).counts))
 
     def splits(self, searches: Sequence[_Search], tallied: tuple) -> tuple[int, list[tuple]]:
         """The best split of each node of a search, from its counts of all rows."""
         place, tally = tallied
-        search = searches[place]
-        counts = _dense(tally)[: 2 * search.bins].reshape(2, -1)
-        ends = self.widths[search.features].sum(axis=1).cumsum()
-        return place, list(map(self._split, search.features, np.hsplit(counts, ends[:-1])))
-
-    def _tally(self, search: _Search, blocks: list[tuple]) -> np.ndarray:
-        """The rows of the tree's sample, counted by label, node, feature and bin."""
-        routes, widths = _Routes(search.tree), self.widths[search.features]
-        is_searched = np.isin(np.arange(len(search.tree)), search.nodes)
-        features, offsets = np.zeros((2, self.tried, len(search.tree)), np.intp)
-        features[:, search.nodes] = search.features.T
-        offsets[:, search.nodes] = (widths.cumsum().reshape(widths.shape) - widths).T
-        # Rows in other leaves are counted past the end, which costs less than leaving them out.
-        offsets[:, ~is_searched] = search.bins
-        length = search.bins + self.widths[0]
-        counts = np.zeros(2 * length, np.int64)
-        features, offsets = np.tile(features, 2), np.hstack([offsets, offsets + length])
-        for place, bins, labels in blocks:
-            rows, copies = _sample(len(labels), self.seed, 1, search.number, *place)
-            keys = routes.leaves(bins, rows)
-            keys += labels.take(rows, mode="wrap") * np.int64(len(search.tree))
-            for starts, offset in zip(features * len(labels), offsets):
-                cells = offset.take(keys, mode="wrap")
-                cells += _picked(bins, starts, keys, rows)
-                np.add.at(counts, cells, copies)
-        return counts.reshape(2, -1)[:, : search.bins].ravel()
+        by_feature = np.split(tally, self.widths.cumsum()[:-1], axis=2)
+        return place, [
+            self._split(features, np.hstack([by_feature[own][node] for own in features]))
+            for node, features in enumerate(searches[place].features)
+        ]
+
+    def _features(self, number: int, level: int, nodes: int) -> np.ndarray:
+        """The features that are tried, for each of so many nodes of a tree's level."""
+        draws = np.random.PCG64((self.seed, 0, number, level)).random_raw((nodes, len(self.widths)))
+        return np.sort(draws.argsort()[:, : self.tried])
 
     def _split(self, features: np.ndarray, counts: np.ndarray) -> tuple:
-        """A node's share, and its best split's gain, feature, last left bin and leaves' shares."""
+        """A node's share; its best split's gain, feature, last left bin, shares, smaller side."""
         widths, reached = self.widths[features], counts.cumsum(axis=1)
         whole, ends = reached[:, widths[0] - 1], widths.cumsum()
         weight = self.weights @ whole
@@ -331,8 +436,9 @@ class _Growth:
         gaps = np.abs(shares[0] - shares[1])
         gains = 2 * sizes[0] * sizes[1] / (weight or 1) * gaps**2 * (gaps > _ROUNDING_ERROR)
         if not self.depth or not gains.any():
-            return share, 0.0, 0, _ANY_BIN, []
+            return share, 0.0, 0, _ANY_BIN, [], 0
         best = np.argmax(gains >= gains.max() * (1 - _ROUNDING_ERROR))
         slot = slots[allowed[best]]
         left = filled[allowed[best]] - ends[slot] + widths[slot]
-        return share, float(gains[best]), int(features[slot]), int(left), shares[:, best].tolist()
+        leaves = shares[:, best].tolist(), int(sides[:, :, allowed[best]].sum(axis=1).argmin())
+        return share, float(gains[best]), int(features[slot]), int(left), *leaves
