@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -27,6 +28,7 @@ from tradeassay.ml import trees
 from tradeassay.ml.split import with_split
 from tradeassay.ml.trees import Boosting, Forest, TreeClassifier, fit_trees, training_examples
 from tradeassay.plans import classifiers, scoring
+from tradeassay.session import ROWS_PER_TASK, session_settings
 from tradeassay.sources.files import read_table
 from tradeassay.sources.schemas import DEAL_CATEGORIES, DEAL_NUMBERS
 from tradeassay.sources.storage import MissingInputError
@@ -264,6 +266,22 @@ def test_both_tree_models_learn_from_one_stored_copy_of_the_deals(spark, tmp_pat
     assert [deals.count() for deals in stored] == [48]
 
 
+@pytest.mark.parametrize("settings", [SMALL_FOREST, SMALL_BOOSTING])
+def test_a_model_keeps_to_its_share_of_the_cores_on_many_deals(spark, monkeypatch, settings):
+    ledger = [deal(f"T{n}", volume_mt=1.0 + n, is_fraud_ground_truth=n // 30) for n in range(60)]
+    examples = training_examples(frame(spark, "ledger", ledger), "is_fraud_ground_truth")
+    tasks, persist = [], RDD.persist
+
+    def counted_persist(blocks, level):
+        tasks.append(blocks.getNumPartitions())
+        return persist(blocks, level)
+
+    monkeypatch.setattr(RDD, "persist", counted_persist)
+    with session_settings(spark, {ROWS_PER_TASK: 5}):
+        fit_trees(examples, settings, core_share=0.5)
+    assert max(tasks) <= max(spark.sparkContext.defaultParallelism // 2, 1)
+
+
 def test_labels_keep_extra_columns_and_are_compared_with_earlier_ones(spark, tmp_path):
     ledger = arrow_table("ledger", [deal("A"), deal("B")]).drop_columns("is_fraud_ground_truth")
     extras = {"Desk No.": [7, 8], "probability": ["x", None], "Is_Fraud_C": [1, 0]}

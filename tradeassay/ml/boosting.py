@@ -113,11 +113,12 @@ def boost(
     subsample: float,
     weights: tuple[float, float],
     seed: int,
+    core_share: float = 1.0,
 ) -> BoostedTrees:
     """Learn the 0/1 ``label`` from the features that these cuts are given for.
 
     Each round draws its ``subsample`` by partition and position, so the rows must keep both.
-    ``weights`` are those of labels 0 and 1.
+    ``weights`` are those of labels 0 and 1. The rows are summed on a ``core_share`` of the cluster.
     """
     if rounds < 1 or depth < 0 or not (0 < rate <= 1 and 0 < subsample <= 1):
         raise ValueError(f"Cannot boost with {rounds=}, {depth=}, {rate=} and {subsample=}.")
@@ -126,7 +127,7 @@ def boost(
     pack = partial(_pack, cuts=list(cuts.values()), rounds=rounds)
     with session_settings(rows.sparkSession, _COMPILED_METHODS_ONLY):
         packed = drawn.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-    cores = packed.context.defaultParallelism
+    cores = max(int(core_share * packed.context.defaultParallelism), 1)
     waves = math.ceil(packed.getNumPartitions() / (cores * _PARTITIONS_PER_TASK))
     cached = [packed.coalesce(cores * waves).persist(StorageLevel.MEMORY_AND_DISK_DESER)]
     trees, recent = [], ()

@@ -104,11 +104,13 @@ def grow_forest(
     min_leaf_rows: int,
     weights: tuple[float, float],
     seed: int,
+    core_share: float = 1.0,
 ) -> RandomForest:
     """Learn the 0/1 ``label`` from the features that these cuts are given for.
 
     Each tree draws its sample by partition and position, so the rows must keep both, and a task
-    must have room for one partition. ``weights`` are those of labels 0 and 1.
+    must have room for one partition. ``weights`` are those of labels 0 and 1. The rows are counted
+    on a ``core_share`` of the cluster.
     """
     if trees < 1 or depth < 0 or min_leaf_rows < 1:
         raise ValueError(f"Cannot grow a forest with {trees=}, {depth=} and {min_leaf_rows=}.")
@@ -116,7 +118,7 @@ def grow_forest(
     tried = len(cuts) if trees == 1 else math.ceil(math.sqrt(len(cuts)))
     growth = _Growth(widths, tried, depth, min_leaf_rows, np.array(weights), seed % 2**64)
     grown = [np.array([_leaf(0, 0, 0.0)], _NODE) for _ in range(trees)]
-    blocks = _blocks(rows, cuts).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    blocks = _blocks(rows, cuts, core_share).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     searches, tallies = growth.roots(grown), None
     try:
         while searches:
@@ -137,7 +139,7 @@ def grow_forest(
     return RandomForest(list(cuts.values()), list(map(_pruned, grown)))
 
 
-def _blocks(rows: DataFrame, cuts: Mapping[str, np.ndarray]) -> RDD:
+def _blocks(rows: DataFrame, cuts: Mapping[str, np.ndarray], core_share: float) -> RDD:
     """The rows as blocks of a ``place`` that no other has, ``bins`` and ``labels``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +156,7 @@ def _blocks(rows: DataFrame, cuts: Mapping[str, np.ndarray]) -> RDD:
 
     placed = rows.select(F.spark_partition_id(), "label", *cuts)
     packed = placed.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-    cores = packed.context.defaultParallelism
+    cores = max(int(core_share * packed.context.defaultParallelism), 1)
     waves = math.ceil(packed.getNumPartitions() / (cores * _PARTITIONS_PER_TASK))
     return packed.coalesce(cores * waves)
 

@@ -210,8 +210,8 @@ def fit_trees(
         learn = partial(boost, rounds=settings.trees, rate=rate, subsample=subsample)
     else:
         learn = partial(grow_forest, trees=settings.trees, min_leaf_rows=settings.min_leaf_rows)
-    model = learn(rows, cuts, depth=settings.depth, weights=weights, seed=seed)
-    return TreeClassifier(levels, model)
+    common = dict(depth=settings.depth, weights=weights, seed=seed, core_share=core_share)
+    return TreeClassifier(levels, learn(rows, cuts, **common))
 
 
 def with_prediction(
