@@ -110,6 +110,85 @@ assert gc.collect() >= 50_000
     subprocess.run([sys.executable, "-c", worker], input=task, check=True, timeout=120)
 
 
+def test_a_category_shares_its_two_bytes_with_a_number():
+    _, _, _, blocks = packed_rows([512, 512, 512, 512, 44, 17, 8], 30_000)
+    assert len(pickle.dumps(blocks)) < 10 * 30_000
+
+
+def test_rows_with_the_same_label_and_leaves_share_one_residual(monkeypatch):
+    _, _, _, blocks = packed_rows([512, 8], 30_000)
+    stump = boosting.Node(left=99, children=[boosting.Node(-0.25), boosting.Node(0.75)])
+    root, step = boosting.Node(), boosting._Round([stump], [512, 8], (1, 1), is_first=False)
+    sizes, exp = [], np.exp
+    monkeypatch.setattr(np, "exp", lambda powers: sizes.append(len(powers)) or exp(powers))
+    step._tallies(root, [root], *blocks)
+    assert sizes == [4]
+
+
+@pytest.mark.parametrize("depth", [0, 3, 9])
+@pytest.mark.parametrize("widths", [[512, 511, 44, 8, 300], [256, 1], [70_000, 255, 257], [5]])
+def test_tallies_are_the_sums_over_single_rows(widths, depth):
+    labels, bins, draws, blocks = packed_rows(widths, 131_000)
+    draw = np.random.default_rng(2)
+    earlier = [random_tree(draw, widths, depth) for _ in range(3)]
+    root, step = random_tree(draw, widths, 2), boosting._Round(earlier[2:], widths, (1, 3), False)
+    wanted = [root.children[1].children[0], root.children[0].children[1]]
+    found = step._tallies(root, wanted, *(boosting._advanced(x, earlier[:2]) for x in blocks))
+
+    signs, margins = 2 * labels - 1, sum(leaf_values(tree, bins) for tree in earlier)
+    residuals = 4 * signs / (1 + np.exp(2 * signs * margins))
+    for leaf, tally in zip(wanted, found, strict=True):
+        weights = (1 + 2 * labels) * (draws >> 3 & 1) * (leaf_values(root, bins) == leaf.value)
+        for terms, sums in zip((weights, weights * residuals), tally, strict=True):
+            by_feature = [np.bincount(own, terms, width) for own, width in zip(bins, widths)]
+            assert np.allclose(sums, np.concatenate(by_feature), rtol=1e-10, atol=1e-7)
+
+
+def test_scoring_walks_a_tree_once_for_many_batches(monkeypatch):
+    stump = boosting.Node(children=[boosting.Node(-0.25), boosting.Node(0.75)])
+    model, walks = boosting.BoostedTrees([np.array([0.5])], [stump]), []
+    monkeypatch.setattr(boosting.Node, "leaves", measuring(boosting.Node.leaves, int, walks))
+    chances = pa.chunked_array(model._chances([[pa.array([0.0, 1.0])]] * 20))
+    assert (chances.to_numpy() > 0.5).tolist() == [False, True] * 20
+    assert len(walks) == 2
+
+
+def test_two_models_score_each_row_from_its_own_values(spark):
+    stump = boosting.Node(children=[boosting.Node(-0.25), boosting.Node(0.75)])
+    value, checks = F.col("id") % 7, []
+    for cut in (1.5, 4.5):
+        chance = boosting.BoostedTrees([np.array([cut])], [stump]).chance([value])
+        checks.append(F.count_if((chance > 0.5) == (value > cut)))
+    rows = spark.range(450_000, numPartitions=3).where(F.col("id") < 155_000)
+    assert tuple(rows.select(*checks).first()) == (155_000, 155_000)
+
+
+def packed_rows(widths, count):
+    draw = np.random.default_rng(1)
+    labels, draws = draw.integers(2, size=count), draw.integers(16, size=count)
+    bins = [draw.integers(width, size=count) for width in widths]
+    table = pa.table({str(place): own for place, own in enumerate([labels, *bins, draws])})
+    cuts = [np.arange(width - 1) + 0.5 for width in widths]
+    packed = boosting._pack(iter(table.to_batches(10_000)), cuts, rounds=4)
+    return labels, bins, draws, [pickle.loads(each["block"][0].as_py()) for each in packed]
+
+
+def random_tree(draw, widths, depth):
+    if not depth:
+        return boosting.Node(draw.normal())
+    feature = int(draw.integers(len(widths)))
+    left = int(draw.integers(widths[feature]))
+    children = [random_tree(draw, widths, depth - 1) for _ in range(2)]
+    return boosting.Node(feature=feature, left=left, children=children)
+
+
+def leaf_values(tree, bins):
+    if not tree.children:
+        return tree.value
+    sides = (leaf_values(child, bins) for child in tree.children)
+    return np.where(bins[tree.feature] <= tree.left, *sides)
+
+
 def measuring(action, measure, results):
     def measured(*arguments):
         result = action(*arguments)

@@ -14,7 +14,7 @@ import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
-from itertools import accumulate, islice
+from itertools import islice
 from types import SimpleNamespace
 
 import numpy as np
@@ -29,18 +29,30 @@ from tradeassay.session import session_settings
 # Tasks carry this module's functions with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Rows by column: ``bins``, labels as ``signs``, a bit of ``draws`` per round left, and ``places``
-# among the distinct ``margins``. Those are few, as rows with the same leaves have the same one.
+# Rows by column: the bins of features of these ``widths`` as ``cells``, a bit of ``draws`` per
+# round left, and ``places`` among the ``signs`` and ``margins``. Rows with the same label and
+# leaves share a place, so their residual is computed once.
 _Block = SimpleNamespace
-# Larger blocks' working arrays outgrow the processor's cache and cost time in the system, too.
-_BATCHES_PER_BLOCK = 4
+_Bins = Sequence[np.ndarray] | Mapping[int, np.ndarray]
+# Trees are walked by many calls on narrow arrays, and short arrays are not worth a call.
+_BATCHES_PER_BLOCK = 13
+# Sums by cell are many, so they are folded into sums by bin only after several blocks.
+_BLOCKS_PER_TALLY = 8
+# The wide terms of more rows would push those sums out of the processor's cache.
+_TERMS_AT_ONCE = 2**15
+_CELLS_PER_COLUMN = 2**16 - 1
+_TICKS_PER_KEY = 64
 _DRAWS_PER_COLUMN = 16
-# Fused into one method, the draws of all rounds would be too long for the JVM to compile.
-_COMPILED_METHODS_ONLY = {"spark.sql.codegen.hugeMethodLimit": 8_000}
+_PACKING_SETTINGS = {
+    # Fused into one method, the draws of all rounds would be too long for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": 8_000,
+    # Rows have a fixed width, so a batch need not be measured again after each.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2**31 - 1,
+}
 # Blocks are so much smaller than rows that a task takes those of up to this many partitions.
 _PARTITIONS_PER_TASK = 64
-# Applying the last few trees again costs less than caching all margins anew after each.
-_ROUNDS_PER_CACHE, _ROUNDS_PER_CHECKPOINT = 4, 100
+# Applying the last tree again costs less than caching all margins anew after each.
+_ROUNDS_PER_CACHE, _ROUNDS_PER_CHECKPOINT = 2, 100
 _ROUNDING_ERROR = 1e-10
 
 
@@ -58,14 +70,31 @@ class Node:
         """This node and all below it."""
         return [self, *(node for child in self.children for node in child.nodes())]
 
-    def reached(self, bins: list[np.ndarray], numbers: Mapping[int, np.integer]) -> np.ndarray:
-        """Each row's leaf, as one of the unsigned ``numbers`` that are given by node ``id``."""
+    def leaves(self, bins: _Bins) -> tuple[np.ndarray, np.ndarray]:
+        """The values of the leaves, and each row's place among them."""
+        values = np.array([node.value for node in self.nodes() if not node.children])
+        places = np.arange(len(values), dtype=np.min_scalar_type(len(values)))
+        return values, self._reached(bins, iter(places))
+
+    def parted(self, bins: _Bins, inside: np.ndarray) -> Iterator[tuple["Node", np.ndarray]]:
+        """Each leaf, and which of the rows marked as ``inside`` reach it."""
+        if not self.children:
+            yield self, inside
+            return
+        goes_right = bins[self.feature] > self.left
+        goes_right &= inside
+        yield from self.children[0].parted(bins, inside ^ goes_right)
+        yield from self.children[1].parted(bins, goes_right)
+
+    def _reached(self, bins: _Bins, places: Iterator[np.unsignedinteger]) -> np.ndarray:
         if not self.children:
-            return numbers[id(self)]
-        first, second = (child.reached(bins, numbers) for child in self.children)
-        # The difference may wrap around, and the sum wraps back. ``np.where`` would branch.
-        goes_right = (bins[self.feature] > self.left).view(np.uint8)
-        return first + np.multiply(goes_right, np.subtract(second, first), dtype=first.dtype)
+            return next(places)
+        first, second = (child._reached(bins, places) for child in self.children)
+        # ``np.where`` would branch for every row.
+        reached = (bins[self.feature] > self.left).view(np.uint8).astype(first.dtype, copy=False)
+        reached *= second - first
+        reached += first
+        return reached
 
 
 @dataclass(frozen=True)
@@ -79,13 +108,21 @@ class BoostedTrees:
         """The score for label 1, from features without nulls."""
 
         @F.arrow_udf("double")
-        def boosted_chance(*values: pa.Array) -> pa.Array:
-            bins = _binned([each.to_numpy() for each in values], self.cuts)
-            margins = _margins(np.zeros(len(bins[0])), bins, self.trees)
-            return pa.array(1 / (1 + np.exp(-2 * margins)))
+        def boosted_chance(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            settle_worker()
+            return self._chances(batches if len(self.cuts) > 1 else zip(batches))
 
         return boosted_chance(*features)
 
+    def _chances(self, batches: Iterable[Sequence[pa.Array]]) -> Iterator[pa.Array]:
+        for some in _batched(batches, _BATCHES_PER_BLOCK):
+            bins = _binned([pa.chunked_array(own).to_numpy() for own in zip(*some)], self.cuts)
+            margins = np.zeros(len(bins[0]))
+            for tree in self.trees:
+                values, reached = tree.leaves(bins)
+                margins += values.take(reached, mode="wrap")
+            yield pa.array(1 / (1 + np.exp(-2 * margins)))
+
     def importances(self) -> list[float]:
         """Each feature's share of the squared error that the splits removed."""
         nodes = [node for tree in self.trees for node in tree.nodes()]
@@ -125,7 +162,7 @@ def boost(
     widths = [len(own) + 1 for own in cuts.values()]
     drawn = rows.select("label", *cuts, *_draws(rounds, subsample, seed))
     pack = partial(_pack, cuts=list(cuts.values()), rounds=rounds)
-    with session_settings(rows.sparkSession, _COMPILED_METHODS_ONLY):
+    with session_settings(rows.sparkSession, _PACKING_SETTINGS):
         packed = drawn.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
     cores = max(int(core_share * packed.context.defaultParallelism), 1)
     waves = math.ceil(packed.getNumPartitions() / (cores * _PARTITIONS_PER_TASK))
@@ -155,34 +192,43 @@ def boost(
 def _draws(rounds: int, subsample: float, seed: int) -> Iterator[Column]:
     """Integers whose bits tell, round by round, whether the row takes part."""
     for first in range(0, rounds, _DRAWS_PER_COLUMN):
+        # The floor is -1, all bits set, for a draw below the share. A comparison would branch.
         bits = (
-            F.shiftleft((F.rand(seed + number + 1) < subsample).cast("int"), number - first)
+            F.floor(F.rand(seed + number + 1) - subsample).bitwiseAND(1 << (number - first))
             for number in range(rounds)[first : first + _DRAWS_PER_COLUMN]
         )
-        yield reduce(lambda some, more: some.bitwiseOR(more), bits).alias(f"_draws_{first}")
+        word = reduce(lambda some, more: some.bitwiseOR(more), bits)
+        yield word.cast("int").alias(f"_draws_{first}")
+
+
+def _batched(items: Iterable, size: int) -> Iterator[list]:
+    items = iter(items)
+    while some := list(islice(items, size)):
+        yield some
 
 
 def _pack(
     batches: Iterator[pa.RecordBatch], cuts: list[np.ndarray], rounds: int
 ) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(batches, _BATCHES_PER_BLOCK)):
+    settle_worker()
+    widths = [len(own) + 1 for own in cuts]
+    for some in _batched(batches, _BATCHES_PER_BLOCK):
         labels, *columns = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
         if not all(np.isfinite(values).all() for values in columns[: len(cuts)]):
             raise ValueError("The features of training rows must not be NaN or infinite.")
         places = (divmod(number, _DRAWS_PER_COLUMN) for number in range(rounds))
-        draws = [np.packbits(columns[len(cuts) + word] >> bit & 1 == 1) for word, bit in places]
-        bins, signs = _binned(columns[: len(cuts)], cuts), (2 * labels - 1).astype(np.int8)
-        block = _block(bins, signs, np.array(draws), np.zeros(len(signs)))
+        draws = [np.packbits(columns[len(cuts) + word] & (1 << bit) != 0) for word, bit in places]
+        block = _Block(
+            widths=widths,
+            cells=_cells(_binned(columns[: len(cuts)], cuts), widths),
+            draws=np.array(draws),
+            places=labels.astype(np.uint8),
+            signs=np.array([-1, 1], np.int8),
+            margins=np.zeros(2),
+        )
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def _block(bins: list, signs: np.ndarray, draws: np.ndarray, margins: np.ndarray) -> _Block:
-    coded = pa.array(margins).dictionary_encode()
-    margins = coded.dictionary.to_numpy()
-    places = coded.indices.to_numpy().astype(np.min_scalar_type(len(margins)))
-    return _Block(bins=bins, signs=signs, draws=draws, places=places, margins=margins)
-
-
 def _binned(features: list[np.ndarray], cuts: list[np.ndarray]) -> list[np.ndarray]:
     return [
         own.searchsorted(values).astype(np.min_scalar_type(len(own)))
@@ -190,19 +236,84 @@ def _binned(features: list[np.ndarray], cuts: list[np.ndarray]) -> list[np.ndarr
     ]
 
 
-def _margins(margins: np.ndarray, bins: list[np.ndarray], trees: Sequence[Node]) -> np.ndarray:
-    """The margins with the values of these trees added."""
-    for tree in trees:
-        nodes = tree.nodes()
-        places = np.arange(len(nodes), dtype=np.min_scalar_type(len(nodes)))
-        reached = tree.reached(bins, dict(zip(map(id, nodes), places)))
-        margins = margins + np.take([node.value for node in nodes], reached)
-    return margins
+def _columns(widths: list[int]) -> list[dict[int, int]]:
+    """Per stored column, the widths by feature: a wide one, after a narrow one where both fit.
+
+    A pair takes two bytes per row, and one addition per row counts it for both features.
+    """
+    waiting, columns = sorted(range(len(widths)), key=widths.__getitem__), []
+    while waiting:
+        features = [waiting.pop()]
+        if waiting and widths[waiting[0]] * widths[features[0]] <= _CELLS_PER_COLUMN:
+            features.insert(0, waiting.pop(0))
+        columns.append({feature: widths[feature] for feature in features})
+    return columns
+
+
+def _cells(bins: list[np.ndarray], widths: list[int]) -> list[np.ndarray]:
+    """Per stored column, each row's cell in the grid of its features' bins."""
+    cells = []
+    for column in _columns(widths):
+        own = np.ravel_multi_index([bins[feature] for feature in column], [*column.values()])
+        cells.append(own.astype(np.min_scalar_type(math.prod(column.values()))))
+    return cells
+
+
+class _StoredBins(dict):
+    """A block's bins by feature, each read from its cells only when a split asks for it."""
+
+    def __init__(self, block: _Block):
+        self.block = block
+
+    def __missing__(self, feature: int) -> np.ndarray:
+        for (*narrow, wide), cells in zip(_columns(self.block.widths), self.block.cells):
+            width = self.block.widths[wide]
+            if feature in narrow:
+                self[feature] = cells // width
+            elif feature == wide:
+                self[feature] = _remainder(cells, width) if narrow else cells
+        return self[feature]
+
+
+def _remainder(cells: np.ndarray, width: int) -> np.ndarray:
+    """Like ``cells % width``, which NumPy computes many times more slowly."""
+    return cells & (width - 1) if width.bit_count() == 1 else cells - cells // width * width
+
+
+def _changed(block: _Block, **fields: object) -> _Block:
+    return _Block(**vars(block) | fields)
 
 
 def _advanced(block: _Block, trees: Sequence[Node]) -> _Block:
-    margins = _margins(block.margins.take(block.places), block.bins, trees)
-    return _block(block.bins, block.signs, block.draws[len(trees) :], margins)
+    """The block with these trees' values added to its margins, and without their draws."""
+    if not trees:
+        return block
+    bins, places, signs, margins = _StoredBins(block), block.places, block.signs, block.margins
+    for tree in trees:
+        values, reached = tree.leaves(bins)
+        limit = len(margins) * len(values)
+        keys = places.astype(np.min_scalar_type(limit)) * len(values) + reached
+        found, places = _distinct(keys.astype(np.intp), limit)
+        before, leaves = np.divmod(found, len(values))
+        signs, margins = signs[before], margins[before] + values[leaves]
+    draws = block.draws[len(trees) :]
+    return _changed(block, draws=draws, places=places, signs=signs, margins=margins)
+
+
+def _distinct(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, all below the limit, and each key's place among them.
+
+    They are ticked off in a table, unless that is so large that sorting them costs less.
+    """
+    if limit > _TICKS_PER_KEY * len(keys):
+        found, places = np.unique(keys, return_inverse=True)
+        return found, places.astype(np.min_scalar_type(len(found)))
+    seen = np.zeros(limit, bool)
+    seen[keys] = True
+    found = np.flatnonzero(seen)
+    places = np.empty(limit, np.min_scalar_type(len(found)))
+    places[found] = np.arange(len(found))
+    return found, places.take(keys, mode="wrap")
 
 
 @dataclass(frozen=True)
@@ -239,40 +350,48 @@ class _Round:
 
     def _summed(self, root: Node, wanted: list[Node], blocks: Iterable[_Block]) -> Iterator:
         settle_worker()
-        yield sum(self._tallies(root, wanted, block) for block in blocks)
-
-    def _tallies(self, root: Node, wanted: list[Node], block: _Block) -> np.ndarray:
-        """Per node, the weight and weighted targets of its drawn rows, by bin of every feature."""
-        drawn = np.unpackbits(block.draws[len(self.recent)], count=len(block.signs))
-        if root.children:
-            kind = np.min_scalar_type(len(wanted)).type
-            numbers = dict.fromkeys(map(id, root.nodes()), kind(0))
-            numbers |= {id(node): kind(number) for number, node in enumerate(wanted, start=1)}
-            reached = drawn * root.reached(block.bins, numbers)
-            rows = np.flatnonzero(reached > 0)
-            columns = (reached, block.signs, block.places, *block.bins)
-            reached, signs, places, *bins = (own.take(rows, mode="wrap") for own in columns)
-            nodes = (reached.astype(np.intp) - 1) * sum(self.widths)
-            cells, terms = (nodes + own for own in bins), self._terms(block, bins, signs, places)
-        else:
-            # Most rows are drawn, so adding zeros for the others costs less than leaving them out.
-            signs = block.signs * drawn.view(np.int8)
-            cells, terms = block.bins, self._terms(block, block.bins, signs, block.places)
-        sums = np.zeros((len(wanted), sum(self.widths)), complex)
-        for start, own in zip(accumulate(self.widths, initial=0), cells):
-            np.add.at(sums.ravel()[start:], own, terms)
-        return np.stack([sums.real, sums.imag], axis=1)
-
-    def _terms(
-        self, block: _Block, bins: list[np.ndarray], signs: np.ndarray, places: np.ndarray
-    ) -> np.ndarray:
-        """Weight and weighted target as one complex number, to sum as one; 0 for a sign of 0."""
-        targets = signs
+        groups = _batched(blocks, _BLOCKS_PER_TALLY)
+        yield sum(self._tallies(root, wanted, *some) for some in groups)
+
+    def _tallies(self, root: Node, wanted: list[Node], *blocks: _Block) -> np.ndarray:
+        """Per leaf, the weight and weighted targets of its drawn rows, by bin of every feature."""
+        parts = {id(node): [] for node in wanted}
+        for block in blocks:
+            drawn = np.unpackbits(block.draws[len(self.recent)], count=len(block.places))
+            for leaf, inside in root.parted(_StoredBins(block), drawn.view(bool)):
+                if id(leaf) in parts:
+                    parts[id(leaf)].append(self._part(block, np.flatnonzero(inside)))
+        return np.array([self._tally(own) for own in parts.values()])
+
+    def _part(self, block: _Block, rows: np.ndarray) -> _Block:
+        """The cells and current margins of these rows."""
+        places, *cells = (own.take(rows, mode="wrap") for own in (block.places, *block.cells))
+        return _advanced(_changed(block, cells=cells, places=places, draws=()), self.recent)
+
+    def _tally(self, parts: Iterable[_Block]) -> np.ndarray:
+        columns = _columns(self.widths)
+        grids = [np.zeros([*column.values()], complex) for column in columns]
+        for part in parts:
+            by_place = self._terms(part)
+            for start in range(0, len(part.places), _TERMS_AT_ONCE):
+                rows = slice(start, start + _TERMS_AT_ONCE)
+                terms = by_place.take(part.places[rows], mode="wrap")
+                for grid, cells in zip(grids, part.cells, strict=True):
+                    np.add.at(grid.ravel(), cells[rows], terms)
+        by_feature = {}
+        for column, grid in zip(columns, grids, strict=True):
+            for axis, feature in enumerate(column):
+                by_feature[feature] = grid.sum(axis=1 - axis) if len(column) == 2 else grid
+        sums = np.concatenate([by_feature[feature] for feature in range(len(self.widths))])
+        return np.array([sums.real, sums.imag])
+
+    def _terms(self, block: _Block) -> np.ndarray:
+        """Per place, weight and weighted target as one complex number, to sum as one."""
+        targets = signs = block.signs
         if not self.is_first:
-            margins = _margins(block.margins.take(places, mode="wrap"), bins, self.recent)
-            targets = 4 * signs / (1 + np.exp(2 * signs * margins))
-        terms = np.empty(len(signs), complex)
-        terms.real, terms.imag = np.abs(signs), targets
+            targets = 4 * signs / (1 + np.exp(2 * signs * block.margins))
+        terms = np.ones(len(signs), complex)
+        terms.imag = targets
         if self.weights != (1, 1):
             terms *= np.where(signs < 0, *self.weights)
         return terms
